@@ -1,0 +1,120 @@
+"""A folder of Parquet input tables, each stored as `NAME.parquet`."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from termloom.operators.clean import parse, project
+from termloom.operators.consolidate import Build, consolidate
+from termloom.operators.resolve import PrefixRegistry
+from termloom.runtime import spread
+from termloom.settings import Layout, Source, sources_from_table
+from termloom.sources.raw_files import RawFiles
+from termloom.storage import Folder
+
+SCHEMAS = {
+    "annotations": (
+        "record_id bigint, source_name string, study string, bioentity string, "
+        "property_type string, property_value string, semantic_tag string, annotator string, "
+        "annotation_date string, submitted_at timestamp"
+    ),
+    "trait_annotations": (
+        "source_name string, reported_trait string, term_label string, term_uri string, "
+        "remark string"
+    ),
+    "source_chunks": "chunk_id bigint, file_path string, content binary",
+    "published_mappings": (
+        "source_name string, set_path string, subject_label string, subject_category string, "
+        "predicate_id string, object_id string, object_label string, "
+        "mapping_justification string, author_label string, mapping_date string"
+    ),
+    "published_files": (
+        "set_path string, written_at timestamp, "
+        "curie_map array<struct<prefix: string, expansion: string>>"
+    ),
+    "source_configs": (
+        "source_name string, config_order int, import_url string, subject_source string, "
+        "description string, date_format string, "
+        "column_map array<struct<input_name: string, role_name: string>>, "
+        "object_label_column string, split boolean, split_count int"
+    ),
+    "uri_prefixes": "uri_prefix string, prefix string",
+    "uri_prefixes_next": "uri_prefix string, prefix string",
+    "curie_prefixes": "prefix string, preferred_prefix string, canonical_uri_prefix string",
+}
+
+TRAIT_LAYOUT = Layout.of(
+    [("reported_trait", "PROPERTY_VALUE"), ("term_uri", "SEMANTIC_TAG")], "term_label"
+)
+
+
+class Tables:
+    """The input tables of one folder, and the stages of a build that most jobs start from."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = str(data_dir)
+
+    def path_of(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+
+    def __contains__(self, name: str) -> bool:
+        return Folder(self.spark, self.path_of(name)).exists()
+
+    @cached_property
+    def sources(self) -> list[Source]:
+        return sources_from_table(self["source_configs"])
+
+    @cached_property
+    def registry(self) -> PrefixRegistry:
+        return PrefixRegistry(self["uri_prefixes"], self["curie_prefixes"])
+
+    @cached_property
+    def uri_registry(self) -> PrefixRegistry:
+        """The registry without preferred spellings, for jobs that only ask what resolves."""
+        return PrefixRegistry(self["uri_prefixes"])
+
+    @cached_property
+    def annotations(self) -> DataFrame:
+        return spread(self["annotations"])
+
+    @property
+    def traits(self) -> DataFrame:
+        """`trait_annotations` in the common layout."""
+        return project(self["trait_annotations"], TRAIT_LAYOUT)
+
+    @property
+    def published(self) -> DataFrame:
+        return self["published_mappings"]
+
+    def raw_files(self) -> RawFiles:
+        return RawFiles.from_chunks(self["source_chunks"])
+
+    def parsed(self) -> DataFrame:
+        """The annotations cleaned to one row per label and URI."""
+        return parse(self.annotations, self.sources)
+
+    def resolved(self) -> DataFrame:
+        """The parsed rows whose URI resolves, with their `object_id`."""
+        return self.registry.attach_ids(self.parsed())
+
+    def mappings(self) -> DataFrame:
+        """The mapping sets of the annotations, as a lazy plan."""
+        return consolidate(self.resolved())
+
+    def trait_mappings(self) -> DataFrame:
+        """The mapping sets of the trait annotations, as a lazy plan."""
+        return consolidate(self.registry.attach_ids(parse(self.traits)))
+
+    def build(self, only: Sequence[Source] | None = None) -> Build:
+        """The mapping sets of all annotations, or of `only` some sources, with their rejects."""
+        rows = self.annotations
+        if only is not None:
+            rows = rows.where(rows.source_name.isin([source.name for source in only]))
+        return Build(self.registry.resolve(parse(rows, self.sources)))
