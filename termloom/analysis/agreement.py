@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.analysis.labels import label_supporters
-from termloom.functions.text import sorted_set
+from termloom.operators.grouping import sorted_set
 from termloom.runtime import collect_bounded, local_table, materialize
 from termloom.settings import MAX_SOURCES
 

@@ -52,21 +52,22 @@ def distinct_counts(annotations: DataFrame) -> DataFrame:
 def frequent_labels(annotations: DataFrame, one_in: int = 1000) -> DataFrame:
     """All labels on at least one in `one_in` labelled rows, and none on under half as many.
 
-    The frequent-items sketch is sized to miscount by less than a quarter of that threshold, and
-    labels are reported from three quarters of it.
+    Each merge group keeps the top of a frequent-items sketch. The sketch and the cut-off are each
+    sized to miscount by under an eighth of the threshold, and labels are reported from three
+    quarters of it.
     """
-    tracked = 10 * one_in + one_in // 2
-    sketches = (
+    top = F.expr(f"approx_top_k(label, {8 * one_in}, {21 * one_in})")
+    return (
         _in_merge_groups(annotations.where(has_text("property_value")))
         .withColumn("label", trim("property_value"))
         .groupBy("merge_group")
-        .agg(F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(label, {tracked}) AS sketch"))
-    )
-    merged = sketches.selectExpr("sum(n_rows) AS n_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    return (
-        merged.selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
-        .where(F.col("count") * (4 * one_in) >= F.col("n_rows") * 3)
-        .selectExpr("item AS label", "count AS approx_rows")
+        .agg(F.count("*").alias("n_rows"), top.alias("top"))
+        .selectExpr("sum(n_rows) AS n_rows", "flatten(collect_list(top)) AS tops")
+        .selectExpr("n_rows", "inline(tops)")
+        .groupBy(F.col("item").alias("label"), "n_rows")
+        .agg(F.sum("count").alias("approx_rows"))
+        .where(F.col("approx_rows") * (4 * one_in) >= F.col("n_rows") * 3)
+        .drop("n_rows")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.text import sorted_set
+from termloom.operators.grouping import sorted_set
 from termloom.operators.ordering import in_range_blocks
 from termloom.runtime import materialize
 

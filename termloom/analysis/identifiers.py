@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termloom.functions.curies import is_builtin, is_well_formed, local_id_of, prefix_of
 from termloom.functions.text import non_empty
 from termloom.operators.clean import explode_tags
+from termloom.operators.grouping import count_few
 from termloom.operators.joins import Lookup, lookup_join
 from termloom.operators.resolve import PrefixRegistry, preferred_spelling
 from termloom.runtime import materialize
@@ -28,7 +29,7 @@ def source_expansions(resolved_counts: DataFrame) -> DataFrame:
     """Per source and prefix, the smallest URI prefix in use, which its files declare."""
     return resolved_counts.groupBy("source_name", "prefix").agg(
         F.min("expansion").alias("expansion"),
-        F.size(F.collect_set("expansion")).cast("long").alias("n_expansions"),
+        count_few("expansion").alias("n_expansions"),
         F.sum("n_rows").alias("n_rows"),
     )
 
@@ -39,7 +40,7 @@ def unknown_namespaces(unresolved_counts: DataFrame) -> DataFrame:
     return unresolved_counts.groupBy(namespace.alias("namespace")).agg(
         F.sum("n_rows").alias("skipped_rows"),
         F.countDistinct("uri").alias("distinct_uris"),
-        F.size(F.collect_set("source_name")).cast("long").alias("n_sources"),
+        count_few("source_name").alias("n_sources"),
         F.min("uri").alias("example_uri"),
     )
 

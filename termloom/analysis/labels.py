@@ -5,14 +5,15 @@ from __future__ import annotations
 import string
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.curies import prefix_of
 from termloom.functions.dates import is_iso_day
-from termloom.functions.text import has_text, label_key, non_empty, normal_form, sorted_set
+from termloom.functions.text import has_text, label_key, non_empty, normal_form
 from termloom.operators.edit_distance import one_edit_links
 from termloom.operators.graph import connected_components
+from termloom.operators.grouping import count_few, most_supported, sorted_set
 from termloom.operators.joins import Lookup, lookup_join, pair_join
 from termloom.operators.set_similarity import similar_sets, with_trigrams
 from termloom.runtime import materialize, with_row_ids
@@ -33,15 +34,10 @@ def label_supporters(published: DataFrame) -> DataFrame:
     return with_label(published).groupBy("label", "object_id").agg(sorted_set("source_name").alias("sources"))
 
 
-def most_supported(value: str, support: Column | str) -> Column:
-    """Aggregate: the `value` with the largest `support`, the smallest one on a tie."""
-    return F.min(F.struct(F.negative(support).alias("rank"), value))[value]
-
-
 def ambiguous(published: DataFrame) -> DataFrame:
     """Labels with several terms of one prefix; `within_source` if one source alone has two."""
     claims = with_label(published).where(F.col("object_id").contains(":"))
-    n_sources = F.size(F.collect_set("source_name")).cast("long")
+    n_sources = count_few("source_name")
     return (
         claims.select("label", "object_id", "source_name")
         .distinct()
@@ -114,7 +110,7 @@ def typo_clusters(published: DataFrame) -> DataFrame:
 
     The main label is the one that most sources publish.
     """
-    n_sources = F.size(F.collect_set("source_name")).alias("n_sources")
+    n_sources = count_few("source_name").alias("n_sources")
     labels = with_row_ids(with_label(published).groupBy("label").agg(n_sources))
     links = one_edit_links(labels.withColumnRenamed("label", "text"), fixed=string.digits)
     members = materialize(labels.join(connected_components(links).toDF("id", "cluster"), "id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from termloom.functions.curies import is_builtin, is_well_formed, prefix_of
 from termloom.functions.dates import is_iso_day
 from termloom.functions.shards import bucket_of, shard_hash
-from termloom.functions.text import or_empty, sorted_set, trim
+from termloom.functions.text import or_empty, trim
 from termloom.operators.consolidate import key_of
+from termloom.operators.grouping import aggregate_by, sorted_set
 from termloom.operators.joins import Lookup, lookup_join
 from termloom.runtime import materialize
 from termloom.standard import JUSTIFICATION, MAPPING_COLUMNS, PREDICATE, STANDARD_KEY
@@ -32,6 +33,12 @@ def _both_sides(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataF
     return before.union(with_all_cells(new).select(*columns, F.lit(True)))
 
 
+def _per_side(aggregate: Callable[[Column], Column], value: Column) -> list[Column]:
+    """An aggregate of `_both_sides` for each side, as `old` and `new`."""
+    sides = {"old": ~F.col("is_new"), "new": F.col("is_new")}
+    return [aggregate(F.when(is_side, value)).alias(name) for name, is_side in sides.items()]
+
+
 def mapping_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
     """The mappings that `fresh` has `added`, `removed` or `changed`, for the sources it covers.
 
@@ -40,11 +47,10 @@ def mapping_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
     fresh = materialize(fresh)
     rebuilt = lookup_join(published, fresh.select("source_name").distinct(), ["source_name"], "left_semi")
     sides = _both_sides(rebuilt, fresh, [*STANDARD_KEY, "mapping_date", "author_label"])
-    cells, is_new = F.struct("mapping_date", "author_label"), F.col("is_new")
+    cells = F.struct("mapping_date", "author_label")
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
-        sides.groupBy(key_of(sides))
-        .agg(F.min(F.when(~is_new, cells)).alias("old"), F.min(F.when(is_new, cells)).alias("new"))
+        aggregate_by(sides, STANDARD_KEY, *_per_side(F.min, cells))
         .where(~F.equal_null("old", "new"))
         .select(
             *STANDARD_KEY,
@@ -59,7 +65,8 @@ def mapping_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def label_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
     """The labels of both releases whose set of terms is `extended`, `reduced` or `replaced`."""
-    is_new, term = F.col("is_new"), F.col("object_id")
+    label = ["source_name", "subject_label", "subject_category"]
+    sides = _both_sides(published, fresh, STANDARD_KEY)
     kind = (
         F.when(F.size("terms_removed") == 0, "extended")
         .when(F.size("terms_added") == 0, "reduced")
@@ -71,12 +78,10 @@ def label_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
         "terms_kept": F.array_intersect("old", "new"),
     }
     return (
-        _both_sides(published, fresh, STANDARD_KEY)
-        .groupBy("subject_label", "source_name", "subject_category")
-        .agg(sorted_set(F.when(~is_new, term)).alias("old"), sorted_set(F.when(is_new, term)).alias("new"))
+        aggregate_by(sides, label, *_per_side(sorted_set, F.col("object_id")))
         .where("size(old) > 0 AND size(new) > 0 AND old != new")
         .withColumns(terms)
-        .select("source_name", "subject_label", "subject_category", kind.alias("kind"), *terms)
+        .select(*label, kind.alias("kind"), *terms)
     )
 
 

@@ -8,10 +8,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.analysis.labels import label_links, most_supported
+from termloom.analysis.labels import label_links
 from termloom.functions.curies import prefix_of
-from termloom.functions.text import sorted_set
 from termloom.operators.graph import connected_components, nearest_seeds
+from termloom.operators.grouping import count_few, most_supported, sorted_set
 from termloom.operators.joins import Lookup, lookup_join, pair_join
 from termloom.runtime import materialize, tuning
 
@@ -29,7 +29,7 @@ def synonyms(published: DataFrame) -> DataFrame:
     terms = labels.withColumn("source_name", F.explode("sources")).groupBy("object_id").agg(
         most_supported("subject_label", F.size("sources")).alias("usual_label"),
         sorted_set("subject_label").alias("labels"),
-        F.size(F.collect_set("source_name")).cast("long").alias("n_sources"),
+        count_few("source_name").alias("n_sources"),
     )
     others = F.array_remove("labels", F.col("usual_label"))
     return terms.select("object_id", "usual_label", others.alias("synonyms"), "n_sources")

@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.analysis.labels import label_supporters, most_supported, with_label
-from termloom.functions.text import (
-    decode_entities,
-    has_text,
-    label_key,
-    non_empty,
-    sorted_set,
-    tokens,
-    trim,
-)
+from termloom.analysis.labels import label_supporters, with_label
+from termloom.functions.text import decode_entities, has_text, label_key, non_empty, tokens, trim
 from termloom.operators.clean import explode_tags_outer
 from termloom.operators.edit_distance import within_two_edits
+from termloom.operators.grouping import most_supported, sorted_set
 from termloom.operators.joins import Lookup, lookup_join
 from termloom.operators.ordering import top_per_group
 from termloom.operators.phrases import find_phrases

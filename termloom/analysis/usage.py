@@ -72,7 +72,7 @@ def evidence(resolved: DataFrame) -> DataFrame:
         F.countDistinct("record_id").alias("n_records"),
         F.countDistinct(non_empty("study")).alias("n_studies"),
         F.countDistinct(F.when(is_sample, F.struct("study", "bioentity"))).alias("n_samples"),
-        F.size(F.collect_set("uri")).cast("long").alias("n_uris"),
+        F.countDistinct("uri").alias("n_uris"),
         F.min("submitted_at").alias("first_submitted"),
         F.max("submitted_at").alias("last_submitted"),
     )

@@ -28,7 +28,10 @@ _DIRECTIVES = {
 
 
 def _pattern(date_format: str) -> str | None:
-    """A Java pattern for a numeric format that names one day; None for any other format."""
+    """A Java pattern for a numeric format that names one day; None for any other format.
+
+    Text in another format matches too, but leaves the groups empty and so names no day.
+    """
     pattern = ""
     for part in re.findall(r"%.?|\s+|[^%\s]+", date_format):
         if part in _DIRECTIVES:
@@ -38,7 +41,7 @@ def _pattern(date_format: str) -> str | None:
         else:
             pattern += r"\p{IsWhite_Space}+" if part.isspace() else re.escape(part)
     names_a_day = all(pattern.count(f"(?<{name}>") == 1 for name in ("year", "month", "day"))
-    return rf"\A{pattern}\z" if names_a_day else None
+    return rf"(?s)\A(?:{pattern}\z|.*)" if names_a_day else None
 
 
 def _parse_in_python(text: Column, date_format: str) -> Column:
@@ -65,7 +68,7 @@ def parse_day(text: Column, date_format: str) -> Column:
         day = F.regexp_replace(this_century, "^20(?=69|[789])", "19")
     else:
         day = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-    return F.when(text.rlike(pattern), day.try_cast("date"))
+    return day.try_cast("date")
 
 
 def is_iso_day(text: Column) -> Column:

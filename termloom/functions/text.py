@@ -66,7 +66,9 @@ def map_distinct(text: Column | str, function: Callable[[str], str | None]) -> C
 
 def decode_entities(text: Column) -> Column:
     """`text` with its HTML5 entities decoded once. The result is not trimmed."""
-    return F.coalesce(map_distinct(F.when(text.contains("&"), text), html.unescape), text)
+    # Python refuses numbers of thousands of digits; eight are as far out of range as any more.
+    tamed = F.regexp_replace(text, "&#0*([0-9]{1,8})[0-9]*", "&#$1")
+    return F.coalesce(map_distinct(F.when(text.contains("&"), tamed), html.unescape), text)
 
 
 def normal_form(text: Column) -> Column:
@@ -74,8 +76,3 @@ def normal_form(text: Column) -> Column:
     beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
     composed = map_distinct(beyond_ascii, lambda value: unicodedata.normalize("NFKC", value))
     return F.array_join(tokens(F.lower(F.coalesce(composed, text))), " ")
-
-
-def sorted_set(value: Column | str) -> Column:
-    """Aggregate: the distinct non-null values in ascending order, text by code point."""
-    return F.sort_array(F.collect_set(value))

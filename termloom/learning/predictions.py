@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.analysis.labels import label_links, most_supported, with_label
+from termloom.analysis.labels import label_links, with_label
 from termloom.functions.curies import prefix_of
-from termloom.functions.text import label_key, non_empty, sorted_set, tokens
+from termloom.functions.text import label_key, non_empty, tokens
 from termloom.learning.features import (
     each_feature,
     fold_of,
@@ -16,6 +16,7 @@ from termloom.learning.features import (
     with_name_features,
 )
 from termloom.learning.voting import VotingClassifier
+from termloom.operators.grouping import most_supported, sorted_set
 from termloom.operators.joins import lookup_join
 from termloom.operators.ordering import top_per_group
 from termloom.runtime import materialize, spread, with_row_ids

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termloom.analysis.labels import with_label
 from termloom.functions.curies import prefix_of
 from termloom.functions.text import label_key, tokens
+from termloom.operators.grouping import count_few
 from termloom.operators.joins import Lookup, lookup_join
 from termloom.operators.ordering import in_range_blocks, number_rows
 from termloom.runtime import materialize, with_row_ids
@@ -84,7 +85,7 @@ def _real_and_drawn(claims: Lookup) -> DataFrame:
 
 def _with_evidence(examples: DataFrame, claims: DataFrame) -> DataFrame:
     links = Lookup(materialize(claims.groupBy("label", "object_id").agg(F.collect_set("source_name").alias("sources"))))
-    labels = claims.groupBy("label").agg(F.size(F.collect_set("source_name")).alias("label_sources"))
+    labels = claims.groupBy("label").agg(count_few("source_name").alias("label_sources"))
     terms = links.rows.groupBy("object_id").agg(F.count("*").alias("term_labels"))
     prefix = prefix_of("object_id").alias("prefix")
     in_category = F.sum("count").over(Window.partitionBy("category")).alias("in_category")

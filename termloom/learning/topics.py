@@ -7,12 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.analysis.labels import most_supported, with_label
+from termloom.analysis.labels import with_label
 from termloom.analysis.untagged import unmapped, untagged_records
 from termloom.functions.curies import prefix_of
 from termloom.functions.text import non_empty, tokens
 from termloom.learning.features import with_kind_features
 from termloom.learning.voting import VotingClassifier
+from termloom.operators.grouping import most_supported
 from termloom.operators.ordering import top_per_group
 from termloom.runtime import materialize, spread, with_row_ids
 
@@ -23,7 +24,7 @@ _DIMENSIONS = 128
 _WORDS_PER_TOPIC = 5
 
 
-def backlog_topics(annotations: DataFrame, published: DataFrame, n_topics: int = 16) -> DataFrame:
+def backlog_topics(annotations: DataFrame, published: DataFrame, n_topics: int) -> DataFrame:
     """Each untagged, unmapped `label` with its `n_records` and its topic.
 
     The published mappings teach which ontologies and categories each word and ending goes with.

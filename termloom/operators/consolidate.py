@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.text import non_empty, or_empty, sorted_set
+from termloom.functions.text import non_empty, or_empty
+from termloom.operators.grouping import aggregate_by, sorted_set
 from termloom.operators.ordering import top_per_group
 from termloom.runtime import materialize
 from termloom.standard import JUSTIFICATION, MAPPING_COLUMNS, MAPPING_KEY, PREDICATE
@@ -14,24 +15,23 @@ EXAMPLES_PER_SOURCE = 5
 
 
 def key_of(rows: DataFrame) -> list[str]:
-    """The columns of the mapping key that `rows` has.
+    """The columns of the mapping key that `rows` has."""
+    return [name for name in MAPPING_KEY if name in rows.columns]
 
-    The label leads, because Spark sorts by a prefix of the first grouping column.
-    """
-    others = [name for name in MAPPING_KEY if name != "subject_label" and name in rows.columns]
-    return ["subject_label", *others]
 
+def joined_authors(cell: Column | str) -> Column:
+    """Aggregate: the distinct non-empty author cells, sorted and joined by semicolons."""
+    return F.array_join(sorted_set(non_empty(cell)), ";").alias("author_label")
 
-def _merged_cells(rows: DataFrame) -> list[Column]:
-    """Aggregates for the author and the date, as far as `rows` has them.
 
-    Author cells are opaque and never split. Dates compare as text, unparsed ones included.
-    """
-    merged = {
-        "author_label": F.array_join(sorted_set(non_empty("author_label")), ";"),
-        "mapping_date": or_empty(F.min(non_empty("mapping_date"))),
-    }
-    return [value.alias(name) for name, value in merged.items() if name in rows.columns]
+def earliest_date() -> Column:
+    """Aggregate: the smallest non-empty date, compared as text so that unparsed ones count too."""
+    return or_empty(F.min(non_empty("mapping_date"))).alias("mapping_date")
+
+
+def _merged_cells(rows: DataFrame) -> list[Column]:
+    merged = {"author_label": joined_authors("author_label"), "mapping_date": earliest_date()}
+    return [aggregate for name, aggregate in merged.items() if name in rows.columns]
 
 
 def add_constants(rows: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def consolidate(resolved: DataFrame) -> DataFrame:
     most of the input sends one row per task.
     """
     key, merged = key_of(resolved), _merged_cells(resolved)
-    mappings = resolved.groupBy(key).agg(*merged) if merged else resolved.select(key).distinct()
+    mappings = aggregate_by(resolved, key, *merged) if merged else resolved.select(key).distinct()
     return mapping_columns(add_constants(mappings))
 
 
@@ -78,21 +78,20 @@ class Build:
 
     def __init__(self, rows: DataFrame):
         resolves = F.col("prefix").isNotNull()
-        cells = [name for name in MAPPING_COLUMNS if name in rows.columns]
-        self._tally = materialize(
-            rows.withColumns({name: F.when(resolves, F.col(name)) for name in cells})
-            .groupBy(*key_of(rows), "prefix", F.when(~resolves, F.col("uri")).alias("uri"))
-            .agg(
-                *_merged_cells(rows),
-                F.min("expansion").alias("expansion"),
-                F.count("*").alias("n_rows"),
-            )
+        cells = {name: F.when(resolves, rows[name]) for name in MAPPING_COLUMNS if name in rows.columns}
+        tally = aggregate_by(
+            rows.withColumns({**cells, "uri": F.when(~resolves, rows.uri)}),
+            [*key_of(rows), "uri"],
+            *_merged_cells(rows),
+            F.min("expansion").alias("expansion"),
+            F.count("*").alias("n_rows"),
         )
+        self._tally = materialize(tally)
 
     @property
     def publishable(self) -> DataFrame:
         """The mappings, each with the smallest `expansion` that its URIs were written in."""
-        return add_constants(self._tally.where(F.col("uri").isNull()).drop("uri", "prefix", "n_rows"))
+        return add_constants(self._tally.where(F.col("uri").isNull()).drop("uri", "n_rows"))
 
     @property
     def mappings(self) -> DataFrame:

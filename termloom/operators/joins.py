@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from termloom.runtime import materialize, tuning
 
@@ -23,7 +23,7 @@ _ROW_OVERHEAD_BYTES = 32
 def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")
     for column in rows.schema:
-        if isinstance(column.dataType, (StringType, ArrayType, MapType, StructType)):
+        if isinstance(column.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
     return size
 

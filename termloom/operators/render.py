@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from termloom.functions.curies import is_builtin, prefix_of
 from termloom.functions.quoting import quote_cell, quote_header_value
 from termloom.functions.shards import bucket_of, set_path, shard_hash
-from termloom.functions.text import non_empty, sorted_set
+from termloom.functions.text import non_empty
+from termloom.operators.grouping import sorted_set
 from termloom.runtime import local_table
 from termloom.settings import Source
 from termloom.standard import MAPPING_COLUMNS, SUBJECT_TYPE

@@ -1,4 +1,7 @@
-"""Shortening term URIs to CURIEs by the longest registered URI prefix."""
+"""Shortening term URIs to CURIEs by the longest registered URI prefix.
+
+Matching works on UTF-8 bytes, which Spark can measure and cut without walking the text.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.text import WHITE_SPACE, non_empty, trim
+from termloom.functions.text import WHITE_SPACE, non_empty
 from termloom.operators.joins import Lookup, lookup_join
 from termloom.runtime import collect_bounded, local_table, materialize, tuning
 
@@ -24,7 +27,7 @@ def preferred_spelling() -> Column:
     return F.coalesce(non_empty("preferred_prefix"), "prefix")
 
 
-def _search_stems(prefixes: Mapping[str, str], lengths: list[int]) -> list[tuple]:
+def _search_stems(prefixes: Mapping[bytes, str], lengths: list[int]) -> list[tuple]:
     """Rows (stem, length of its longest registered start, that start's prefix).
 
     The stems are the URI prefixes themselves and those of their beginnings at which a binary
@@ -56,35 +59,37 @@ class PrefixRegistry:
         self._spark = uri_prefixes.sparkSession
         if vocabularies is not None:
             uri_prefixes = uri_prefixes.join(vocabularies, "prefix", "left")
-            uri_prefixes = uri_prefixes.withColumn("prefix", preferred_spelling())
-        self._prefixes = uri_prefixes.select("uri_prefix", "prefix")
+        spelling = F.col("prefix") if vocabularies is None else preferred_spelling()
+        self._prefixes = uri_prefixes.select(
+            F.col("uri_prefix").cast("binary").alias("_stem"), spelling.alias("_prefix")
+        )
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add `expansion`, `prefix`, `local_id` and `object_id` for `uri`; null without a match.
 
         The match is the longest URI prefix that leaves a non-empty local id. Case matters.
         """
-        bare = rows.withColumn("_uri", trim("uri", _URI_PADDING))
-        # Matching against all but the last character guarantees that a local id is left.
-        uri = F.col("_uri")
-        bare = bare.withColumn("_head", F.when(uri != "", F.left(uri, F.length(uri) - 1)))
-        matched = self._match_by_dictionary(bare) if self._index is None else self._match_in_place(bare)
-        local_id = F.substr(uri, F.col("_matched") + 1)
-        return matched.select(
-            *rows.columns,
-            F.left(uri, "_matched").alias("expansion"),
-            F.col("_prefix").alias("prefix"),
-            local_id.alias("local_id"),
-            F.concat("_prefix", F.lit(":"), local_id).alias("object_id"),
+        bare = rows.withColumn("_uri", F.btrim("uri", F.lit(_URI_PADDING)).cast("binary"))
+        # Matching against all but the last byte guarantees that a local id is left.
+        heads = bare.selectExpr(
+            "*", "if(length(_uri) > 0, substr(_uri, 1, length(_uri) - 1), null) AS _head"
+        )
+        match = self._match_by_dictionary if self._index is None else self._match_in_place
+        return match(heads).selectExpr(
+            *[f"`{name}`" for name in rows.columns],
+            "string(substr(_uri, 1, _matched)) AS expansion",
+            "_prefix AS prefix",
+            "string(substr(_uri, _matched + 1)) AS local_id",
+            "concat(_prefix, ':', string(substr(_uri, _matched + 1))) AS object_id",
         )
 
     def attach_ids(self, rows: DataFrame) -> DataFrame:
         """The rows whose `uri` resolves, with the columns of `resolve`."""
-        return self.resolve(rows).where(F.col("prefix").isNotNull())
+        return self.resolve(rows).where("prefix IS NOT NULL")
 
     def unresolved(self, rows: DataFrame) -> DataFrame:
         """The rows whose `uri` does not resolve."""
-        return self.resolve(rows).where(F.col("prefix").isNull()).select(rows.columns)
+        return self.resolve(rows).where("prefix IS NULL").select(rows.columns)
 
     @cached_property
     def _index(self) -> tuple[list[int], DataFrame] | None:
@@ -92,49 +97,48 @@ class PrefixRegistry:
         fetched = self._prefixes.limit(MAX_INDEXED_PREFIXES + 1).collect()
         if len(fetched) > MAX_INDEXED_PREFIXES:
             return None
-        prefixes = dict(fetched)
-        lengths = sorted({len(uri_prefix) for uri_prefix in prefixes}) or [0]
+        prefixes = {bytes(stem): prefix for stem, prefix in fetched}
+        lengths = sorted(set(map(len, prefixes))) or [0]
         stems = _search_stems(prefixes, lengths)
-        n_bytes = sum(len(stem.encode()) + _STEM_OVERHEAD_BYTES for stem, _, _ in stems)
+        n_bytes = sum(len(stem) + len(prefix or "") + _STEM_OVERHEAD_BYTES for stem, _, prefix in stems)
         if n_bytes > tuning(self._spark, "termloom.broadcastBytes"):
             return None
-        schema = "_stem string, _stem_matched int, _stem_prefix string"
-        return lengths, local_table(self._spark, stems, schema)
+        schema = "_stem binary NOT NULL, _stem_matched int, _stem_prefix string"
+        return lengths, F.broadcast(local_table(self._spark, stems, schema))
 
     def _match_in_place(self, rows: DataFrame) -> DataFrame:
         """Binary search over the prefix lengths: a few probes of one broadcast, and no shuffle."""
         lengths, stems = self._index
-        steps = [1 << bit for bit in reversed(range(len(lengths).bit_length()))]
         listed = ", ".join(map(str, lengths))
-        kept = [f"`{name}`" for name in rows.columns]
-        search = rows.selectExpr("*", "0 AS _rank", "int(null) AS _matched", "string(null) AS _prefix")
-        for step in steps:
-            length = f"element_at(array({listed}), least(_rank + {step}, {len(lengths)}))"
-            probed = search.join(F.broadcast(stems), F.expr(f"left(_head, {length}) = _stem"), "left")
-            search = probed.selectExpr(
-                *kept,
-                f"_rank + if(_stem IS NULL, 0, {step}) AS _rank",
-                "coalesce(_stem_matched, _matched) AS _matched",
-                "coalesce(_stem_prefix, _prefix) AS _prefix",
-            )
-        return search
+        rank, probes = "0", []
+        for bit in reversed(range(len(lengths).bit_length())):
+            probe, step = f"probe{bit}", 1 << bit
+            length = f"element_at(array({listed}), least({rank} + {step}, {len(lengths)}))"
+            rows = rows.join(stems.alias(probe), F.expr(f"substr(_head, 1, {length}) = {probe}._stem"), "left")
+            rank += f" + if({probe}._stem IS NULL, 0, {step})"
+            probes.insert(0, probe)
+
+        def last_hit(column: str) -> Column:
+            return F.coalesce(*[f"{probe}._stem{column}" for probe in probes]).alias(column)
+
+        return rows.select("*", last_hit("_matched"), last_hit("_prefix"))
 
     def _match_by_dictionary(self, rows: DataFrame) -> DataFrame:
         """For a registry of any size: match each distinct URI once, and join the result back."""
         rows = materialize(rows)
-        distinct_lengths = self._prefixes.select(F.length("uri_prefix")).distinct()
+        distinct_lengths = self._prefixes.select(F.length("_stem")).distinct()
         lengths = collect_bounded(distinct_lengths, MAX_INDEXED_PREFIXES, "URI prefix lengths")
         starts = (
             rows.select("_head")
             .distinct()
             .withColumn("_matched", F.explode(F.lit([length for (length,) in lengths])))
-            .where(F.col("_matched") <= F.length("_head"))
-            .withColumn("uri_prefix", F.left("_head", "_matched"))
+            .where("_matched <= length(_head)")
+            .selectExpr("*", "substr(_head, 1, _matched) AS _stem")
         )
         dictionary = (
             Lookup(self._prefixes)
-            .join(starts, ["uri_prefix"])
+            .join(starts, ["_stem"])
             .groupBy("_head")
-            .agg(F.max("_matched").alias("_matched"), F.max_by("prefix", "_matched").alias("_prefix"))
+            .agg(F.max("_matched").alias("_matched"), F.max_by("_prefix", "_matched").alias("_prefix"))
         )
         return lookup_join(rows, dictionary, ["_head"], "left")

@@ -10,9 +10,8 @@ from termloom.operators.consolidate import Build
 from termloom.runtime import new_folder
 from termloom.sinks.reports import log_unresolved, store, store_by_source
 from termloom.sources.tables import Tables
-from termloom.storage import Folder
 from termloom.workflows.from_files import Delivery
-from termloom.workflows.incremental import IncrementalSets, MappingArchive, split_by_quarter
+from termloom.workflows.incremental import IncrementalSets, MappingArchive
 
 
 def _store_build(spark: SparkSession, build: Build, out_dir: str | None) -> DataFrame:
@@ -22,10 +21,6 @@ def _store_build(spark: SparkSession, build: Build, out_dir: str | None) -> Data
     return store_by_source(build.mappings, f"{out_dir}/mapping_sets")
 
 
-def _fresh_mappings(tables: Tables) -> DataFrame:
-    return tables.mappings().unionByName(tables.trait_mappings(), allowMissingColumns=True)
-
-
 def build_mapping_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build each source's mapping set: which terms a label maps to, by whom and since when."""
     return _store_build(spark, Tables(spark, data_dir).build(), out_dir)
@@ -45,13 +40,12 @@ def build_sets_from_files(
     """Build mapping sets from the raw files, leaving out any source that has a bad header."""
     tables = Tables(spark, data_dir)
     delivery = Delivery(tables.raw_files(), tables.sources)
-    usable, _ = delivery.triage(tables.sources)
-    return _store_build(spark, delivery.build(usable, tables.registry), out_dir)
+    return _store_build(spark, delivery.build(tables.registry), out_dir)
 
 
 def merge_mapping_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one lookup table of the fresh mappings of all sources, with their provenance."""
-    merged = lookup_table(_fresh_mappings(Tables(spark, data_dir)))
+    merged = lookup_table(Tables(spark, data_dir).all_mappings())
     return store(merged, out_dir or new_folder(spark, "lookup"))
 
 
@@ -62,7 +56,7 @@ def upsert_published_mappings(
     tables = Tables(spark, data_dir)
     archive = MappingArchive(spark, out_dir or new_folder(spark, "archive"))
     archive.seed(tables.published)
-    archive.add(_fresh_mappings(tables))
+    archive.add(tables.all_mappings())
     return archive.read()
 
 
@@ -73,8 +67,6 @@ def incremental_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "incremental")
-    periods = Folder(spark, new_folder(spark, "quarters"))
-    split_by_quarter(tables["annotations"], periods)
     sets = IncrementalSets(spark, out_dir, tables.sources, tables.registry)
-    sets.catch_up(periods)
+    sets.catch_up(tables.annotations)
     return sets.read()

@@ -55,7 +55,7 @@ def score_suspect_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspects.rank_suspects(Tables(spark, data_dir).published)
 
 
-def cluster_backlog_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_backlog_topics(spark: SparkSession, data_dir: str, n_topics: int = 16) -> DataFrame:
     """Group the untagged, unmapped values into topics that curators can work through together."""
     tables = Tables(spark, data_dir)
-    return topics.backlog_topics(tables["annotations"], tables.published)
+    return topics.backlog_topics(tables["annotations"], tables.published, n_topics)

@@ -7,10 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.ordering import number_rows
-from termloom.operators.render import assign_files, describe_files, header_lines, with_headers
+from termloom.operators.render import assign_files, header_lines, with_headers
 from termloom.runtime import new_folder
 from termloom.settings import Catalogue
-from termloom.sinks.archive import unpack_chunks
 from termloom.sinks.manifest import listed_sets, write_manifest
 from termloom.sinks.release import Release
 from termloom.sources.tables import Tables
@@ -60,10 +59,7 @@ def build_local_sources_strict(
     Without `input_dir`, the downloaded chunks are unpacked into such a folder.
     """
     tables = Tables(spark, data_dir)
-    if input_dir is None:
-        input_dir = new_folder(spark, "delivery")
-        with unpack_chunks(tables["source_chunks"], Folder(spark, input_dir)) as staged:
-            staged.publish(staged.uris)
+    input_dir = input_dir or tables.unpacked_files()
     out_dir = out_dir or new_folder(spark, "release")
     summary = build_release(spark, tables.sources, tables.registry, input_dir, out_dir, strict=True)
     return summary.drop("parsed_rows", "unresolved_rows")
@@ -77,8 +73,7 @@ def publish_mapping_files(
     release = _release(spark, out_dir)
     whole = [source for source in tables.sources if not source.shard_count]
     delivery = Delivery(tables.raw_files(), whole)
-    usable, _ = delivery.triage(whole)
-    delivery.publish(delivery.build(usable, tables.registry), usable, release)
+    delivery.publish(delivery.build(tables.registry), release)
     return release.lines()
 
 
@@ -108,8 +103,7 @@ def read_mapping_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def render_set_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the metadata block of every file of the next release, line by line."""
     tables = Tables(spark, data_dir)
-    files = describe_files(assign_files(tables.resolved(), tables.sources))
-    return header_lines(with_headers(files, tables.sources, Catalogue().base_url))
+    return header_lines(with_headers(tables.next_files(), tables.sources, Catalogue().base_url))
 
 
 def registry_manifest(

@@ -28,7 +28,7 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Store each annotation record once, although the feed delivers some again."""
     job = RecordStore(spark, _work_dir(spark, out_dir))
-    return backfill_annotations(job, Tables(spark, data_dir)["annotations"])
+    return backfill_annotations(job, Tables(spark, data_dir).path_of("annotations"))
 
 
 def stream_build_mappings(
@@ -37,14 +37,14 @@ def stream_build_mappings(
     """Keep the mapping sets current as annotations arrive, instead of rebuilding daily."""
     tables = Tables(spark, data_dir)
     job = LiveMappingSets(spark, _work_dir(spark, out_dir), tables.sources, tables.registry)
-    return backfill_annotations(job, tables.annotations)
+    return backfill_annotations(job, tables.path_of("annotations"))
 
 
 def stream_new_mappings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a feed of the arriving mappings that the published release does not have."""
     tables = Tables(spark, data_dir)
     job = NewMappingFeed(spark, _work_dir(spark, out_dir), tables.registry, tables.published)
-    return backfill_annotations(job, tables.annotations)
+    return backfill_annotations(job, tables.path_of("annotations"))
 
 
 def stream_label_conflicts(
@@ -53,7 +53,7 @@ def stream_label_conflicts(
     """Raise an alert when a source gives a label a second term of the same ontology."""
     tables = Tables(spark, data_dir)
     job = LabelConflictAlerts(spark, _work_dir(spark, out_dir), tables.registry)
-    return backfill_annotations(job, tables.annotations)
+    return backfill_annotations(job, tables.path_of("annotations"))
 
 
 def stream_source_health(
@@ -62,7 +62,7 @@ def stream_source_health(
     """Watch each source's volume and rejects per daily build window."""
     tables = Tables(spark, data_dir)
     job = SourceHealth(spark, _work_dir(spark, out_dir), tables.uri_registry)
-    return backfill_annotations(job, tables.annotations)
+    return backfill_annotations(job, tables.path_of("annotations"))
 
 
 def stream_curation_sessions(
@@ -70,7 +70,7 @@ def stream_curation_sessions(
 ) -> DataFrame:
     """Group each curator's submissions into sessions, so that a bad one can be checked whole."""
     job = CurationSessions(spark, _work_dir(spark, out_dir))
-    return backfill_annotations(job, Tables(spark, data_dir)["annotations"])
+    return backfill_annotations(job, Tables(spark, data_dir).path_of("annotations"))
 
 
 def stream_untagged_followup(
@@ -78,4 +78,4 @@ def stream_untagged_followup(
 ) -> DataFrame:
     """Pair each untagged record with the first tagged one of its value in the following week."""
     job = UntaggedFollowUps(spark, _work_dir(spark, out_dir))
-    return backfill_annotations(job, Tables(spark, data_dir)["annotations"])
+    return backfill_annotations(job, Tables(spark, data_dir).path_of("annotations"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termloom.operators.render import SET_ORDER, describe_files, file_lines, with_headers
 from termloom.runtime import collect_bounded, local_table, materialize
 from termloom.settings import Catalogue, Source
-from termloom.sinks.manifest import MANIFEST_NAME, MAX_FILES, SETS_FOLDER, listed_sets, write_manifest
+from termloom.sinks.manifest import MAX_FILES, SETS_FOLDER, listed_sets, write_manifest
 from termloom.sinks.text_files import StagedFiles, stage_files
 from termloom.sources.mapping_files import read_mapping_folder
 from termloom.sources.text_lines import number_lines, read_lf_lines
@@ -65,10 +65,6 @@ class Release:
         files = local_table(self.spark, zip(self.sets.files()), "set_path string")
         write_manifest(listed_sets(files, sources, self.catalogue.base_url), self.catalogue, self.root)
 
-    @property
-    def has_manifest(self) -> bool:
-        return self.root.exists(MANIFEST_NAME)
-
     def mappings(self) -> DataFrame:
         return read_mapping_folder(self.sets)
 

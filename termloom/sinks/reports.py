@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termloom.functions.text import or_empty
 from termloom.runtime import collect_bounded

@@ -60,13 +60,6 @@ def stage_files(lines: DataFrame, order: Sequence[str], folder: Folder) -> Itera
         yield StagedFiles(folder, dict(sorted(uris.items())))
 
 
-def write_files(lines: DataFrame, order: Sequence[str], folder: Folder) -> list[str]:
-    """Stage and publish files in one go, and return their paths."""
-    with stage_files(lines, order, folder) as staged:
-        staged.publish(staged.uris)
-    return list(staged.uris)
-
-
 def _task_number(part: str) -> int:
     return int(part.rpartition("/")[2].split("-")[1])
 

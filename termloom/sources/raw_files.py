@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import Lookup
+from termloom.operators.ordering import top_per_group
 from termloom.runtime import local_table, materialize, spread
 from termloom.sources.text_lines import number_lines, pin_lines, relative_path, with_origin
 from termloom.storage import Folder
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A block holds 2**12 consecutive chunk ids. They are unique, so that bounds its size.
 _BLOCK_BITS = 12
@@ -39,12 +40,40 @@ def _place(chunk_id: Column, index: Column) -> list[Column]:
     ]
 
 
-def _headers(first_lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    delimiter = F.when(line.contains("\t"), "\t").otherwise(",")
-    names = F.coalesce(F.split(line, delimiter), F.array())
+def _text_of_chunk() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string"))
+
+
+def _opening_lines(chunks: DataFrame) -> DataFrame:
+    """The first line, or null, of those few chunks of each file that can hold its header.
+
+    The header is in the first chunk that has a line, or in the second if the first has nothing
+    but the byte order mark. That counts as a mark only at the very start of the file.
+    """
+    text, chunk_id = F.col("text"), F.col("chunk_id")
+    up_to_a_line = F.regexp_extract(_text_of_chunk(), rf"\A{_BYTE_ORDER_MARK}?[\r\n]*[^\r\n]*", 0)
+    openings = chunks.select("file_path", chunk_id, up_to_a_line.alias("text")).withColumns(
+        {"has_bytes": text != "", "has_line": text.rlike(r"[^\r\n]")}
+    )
+    leading = top_per_group(openings, ["file_path", "has_bytes", "has_line"], [chunk_id], 2, "nth")
+    start = F.min(F.when(F.col("has_bytes"), chunk_id)).over(Window.partitionBy("file_path"))
+    is_marked = (chunk_id == F.col("start")) & text.startswith(_BYTE_ORDER_MARK)
+    lines = _non_empty_lines(F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text))
+    index = F.size(_non_empty_lines(text)) - F.size(lines)
+    return leading.withColumn("start", start).select(
+        "file_path", *_place(chunk_id, index), F.get(lines, 0).alias("line")
+    )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's first non-empty line, as `RawFiles.headers`."""
+    placed = F.struct(F.struct("block", "position").alias("header_at"), "line")
+    firsts = lines.groupBy("file_path").agg(F.min(F.when(lines.line != "", placed)).alias("first"))
+    header = F.col("first.line")
+    delimiter = F.when(header.contains("\t"), "\t").otherwise(",")
+    names = F.coalesce(F.split(header, delimiter), F.array()).alias("names")
     return materialize(
-        first_lines.select("file_path", delimiter.alias("delimiter"), names.alias("names"), "header_at")
+        firsts.select("file_path", delimiter.alias("delimiter"), names, "first.header_at")
     )
 
 
@@ -62,37 +91,10 @@ class RawFiles:
     @classmethod
     def from_chunks(cls, chunks: DataFrame) -> RawFiles:
         """Files archived as rows of `chunk_id`, `file_path` and `content`, which is whole lines."""
-        text = F.make_valid_utf8(F.col("content").cast("string"))
-        chunk_id = F.col("chunk_id")
-        lines = spread(chunks).select(
-            "file_path", "chunk_id", F.posexplode(_non_empty_lines(text)).alias("index", "line")
-        )
-
-        up_to_a_line = F.regexp_extract(text, rf"\A{_BYTE_ORDER_MARK}?+[\r\n]*[^\r\n]+", 0)
-        opening = F.when(F.col("text") != "", F.struct("chunk_id", "text"))
-        openings = (
-            chunks.withColumn("text", up_to_a_line)
-            .groupBy("file_path")
-            .agg(
-                F.min(F.when(F.length("content") > 0, chunk_id)).alias("first_chunk_id"),
-                F.min(opening).alias("opening"),
-            )
-            .select("file_path", "first_chunk_id", "opening.*")
-        )
-        # A mark counts only at the very start. Alone on its line, it pushes the header one down.
-        unmarked = F.when(
-            chunk_id == F.col("first_chunk_id"), F.regexp_replace("text", rf"\A{_BYTE_ORDER_MARK}", "")
-        ).otherwise(F.col("text"))
-        skipped = F.size(_non_empty_lines(F.col("text"))) - F.size(_non_empty_lines(unmarked))
-        first_lines = openings.select(
-            "file_path",
-            F.get(_non_empty_lines(unmarked), 0).alias("line"),
-            F.struct(_place(chunk_id, skipped)).alias("header_at"),
-        )
-        return cls(
-            lines.select("file_path", *_place(chunk_id, F.col("index")), "line"),
-            _headers(first_lines),
-        )
+        numbered = F.posexplode(_non_empty_lines(_text_of_chunk())).alias("index", "line")
+        lines = spread(chunks).select("file_path", "chunk_id", numbered)
+        lines = lines.select("file_path", *_place(F.col("chunk_id"), F.col("index")), "line")
+        return cls(lines, _headers(_opening_lines(chunks)))
 
     @classmethod
     def from_folder(cls, folder: Folder) -> RawFiles:
@@ -105,11 +107,8 @@ class RawFiles:
     @classmethod
     def from_lines(cls, lines: DataFrame, listed: DataFrame | None = None) -> RawFiles:
         """Files given as `pin_lines`. `listed` adds the paths of files that have no bytes."""
-        has_text = F.col("line") != ""
         seen = lines if listed is None else lines.unionByName(listed, allowMissingColumns=True)
-        placed_line = F.struct(F.struct("block", "position").alias("header_at"), "line")
-        first_lines = seen.groupBy("file_path").agg(F.min(F.when(has_text, placed_line)).alias("first"))
-        return cls(lines.where(has_text), _headers(first_lines.select("file_path", "first.*")))
+        return cls(lines.where(lines.line != ""), _headers(seen))
 
     def data_lines(self, headers: DataFrame | None = None) -> DataFrame:
         """The lines after each header, with their `fields` and the header's columns.

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.clean import parse, project
 from termloom.operators.consolidate import Build, consolidate
+from termloom.operators.render import assign_files, describe_files
 from termloom.operators.resolve import PrefixRegistry
-from termloom.runtime import spread
+from termloom.runtime import new_folder, spread
 from termloom.settings import Layout, Source, sources_from_table
+from termloom.sinks.archive import unpack_chunks
 from termloom.sources.raw_files import RawFiles
 from termloom.storage import Folder
 
@@ -96,6 +98,13 @@ class Tables:
     def raw_files(self) -> RawFiles:
         return RawFiles.from_chunks(self["source_chunks"])
 
+    def unpacked_files(self) -> str:
+        """A new folder that holds the downloaded chunks as the files they came from."""
+        folder = Folder(self.spark, new_folder(self.spark, "delivery"))
+        with unpack_chunks(self["source_chunks"], folder) as staged:
+            staged.publish(staged.uris)
+        return folder.uri
+
     def parsed(self) -> DataFrame:
         """The annotations cleaned to one row per label and URI."""
         return parse(self.annotations, self.sources)
@@ -112,6 +121,17 @@ class Tables:
         """The mapping sets of the trait annotations, as a lazy plan."""
         return consolidate(self.registry.attach_ids(parse(self.traits)))
 
+    def all_mappings(self) -> DataFrame:
+        """The mapping sets of both layouts, with null where a layout lacks a column."""
+        return self.mappings().unionByName(self.trait_mappings(), allowMissingColumns=True)
+
+    def next_files(self) -> DataFrame:
+        """The files that the annotations would be published in, with their prefix maps.
+
+        These do not depend on merging duplicates, so that shuffle is left out.
+        """
+        return describe_files(assign_files(self.resolved(), self.sources)).drop("mappings")
+
     def build(self, only: Sequence[Source] | None = None) -> Build:
         """The mapping sets of all annotations, or of `only` some sources, with their rejects."""
         rows = self.annotations

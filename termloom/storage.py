@@ -24,9 +24,8 @@ class Folder:
         root = self._new_path(str(path))
         system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = system.makeQualified(root).toString().rstrip("/")
-        self.is_mounted = self.uri.startswith("file:")
         # The raw system leaves no checksum files next to published ones.
-        self._system = system.getRawFileSystem() if self.is_mounted else system
+        self._system = system.getRawFileSystem() if self.uri.startswith("file:") else system
 
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
@@ -85,6 +84,11 @@ class Folder:
             context = self._hadoop.FileContext.getFileContext(target.toUri(), self._system.getConf())
             context.rename(source, target, self._java_array(rename, [rename.OVERWRITE]))
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether tasks can open the files here as ordinary ones."""
+        return self.uri.startswith("file:")
+
     @property
     def can_concat(self) -> bool:
         return self._system.hasPathCapability(

@@ -119,7 +119,6 @@ class UntaggedFollowUps(StreamJob):
         self.records = self.table(
             "records",
             "value string, source_name string, period bigint, micros bigint, record_id bigint, tag string",
-            DataFrame.distinct,
         )
         self.followups = self.table(
             "followups",
@@ -137,6 +136,7 @@ class UntaggedFollowUps(StreamJob):
             "record_id",
             non_empty(trim("semantic_tag")).alias("tag"),
         )
+        arrived = materialize(arrived.distinct())
         self.records.upsert(arrived, batch_id)
 
         # A period is one wait long. A tagged record can answer records of its own period and the
@@ -144,8 +144,10 @@ class UntaggedFollowUps(StreamJob):
         place = [*self._VALUE, "period"]
         reach = F.expr("explode(array(period, period + if(tag IS NULL, 1, -1)))")
         affected = Lookup(materialize(arrived.select(*self._VALUE, reach.alias("period")).distinct()))
-        records = self.records.read(lambda stored: affected.join(stored, place, "left_semi"))
-        self.followups.upsert(self._look_ahead(records), batch_id)
+        # The range lets the scan pass over the stored batches of other times.
+        first, last = affected.rows.select(F.min("period"), F.max("period")).first()
+        nearby = self.records.read().where(F.col("period").between(first, last))
+        self.followups.upsert(self._look_ahead(affected.join(nearby, place, "left_semi")), batch_id)
 
     def result(self) -> DataFrame:
         return self.followups.read().selectExpr(

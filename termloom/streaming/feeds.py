@@ -4,42 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from termloom.runtime import spread
 from termloom.sinks.archive import unpack_chunks
 from termloom.sources.tables import SCHEMAS
 from termloom.sources.text_lines import with_origin
 from termloom.storage import Folder
 from termloom.streaming.job import StreamJob
 
-MAX_BYTES_PER_BATCH = 256 * 2**30
+FILES_PER_BATCH = 2000
 BACKFILL_DELIVERIES = 3
 
 
-def annotation_stream(landing: Folder, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """Parquet files of annotations, as they appear anywhere below `landing`."""
+def annotation_stream(landing: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Parquet files of annotations, as they appear in `landing` or its partition folders."""
     reader = landing.spark.readStream.schema(SCHEMAS["annotations"])
-    return reader.option("maxBytesPerTrigger", max_bytes).parquet(landing.uri, recursiveFileLookup=True)
+    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing.uri)
+    return stream.select(StructType.fromDDL(SCHEMAS["annotations"]).names)
 
 
-def raw_file_stream(landing: Folder, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The lines of delimited files, as they appear anywhere below `landing`. A file is in one batch."""
-    reader = landing.spark.readStream.option("maxBytesPerTrigger", max_bytes)
+def raw_file_stream(landing: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of delimited files, as they appear anywhere below `landing`.
+
+    All lines of a file are in one batch. A file without a single byte goes unnoticed.
+    """
+    reader = landing.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return with_origin(reader.text(landing.uri, recursiveFileLookup=True), landing)
 
 
 def backfill_annotations(
-    job: StreamJob, annotations: DataFrame, deliveries: int = BACKFILL_DELIVERIES
+    job: StreamJob, table_path: str, deliveries: int = BACKFILL_DELIVERIES
 ) -> DataFrame:
-    """Land a stored table in several deliveries, resume `job` after each, and return its result.
+    """Run `job` over a stored table in several batches, and return its result.
 
-    Rows are dealt out in turn, so deliveries are equally large and in no order of time.
+    A table of many files is streamed where it lies. One of too few files is dealt out, row by
+    row, into `deliveries` that land one after another, and the job is resumed after each.
     """
+    table = job.spark.read.schema(SCHEMAS["annotations"]).parquet(table_path)
+    if per_batch := min(len(table.inputFiles()) // deliveries, FILES_PER_BATCH):
+        job.catch_up(annotation_stream(Folder(job.spark, table_path), per_batch))
+        return job.result()
+
     landing = Folder(job.spark, f"{job.work_dir}/landing")
-    delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
     with landing.staging() as staging:
-        annotations.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging.uri)
+        spread(table).withColumn("delivery", turn).write.partitionBy("delivery").parquet(staging.uri)
         for name in staging.names():
-            landing.move_in(staging / name, name.replace("=", "-"))
+            landing.move_in(staging / name, name)
             job.catch_up(annotation_stream(landing))
     return job.result()
 

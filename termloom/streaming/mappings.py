@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.curies import prefix_of
-from termloom.functions.text import non_empty, or_empty, sorted_set
+from termloom.functions.text import non_empty
 from termloom.operators.clean import parse
-from termloom.operators.consolidate import key_of
+from termloom.operators.consolidate import earliest_date
+from termloom.operators.grouping import aggregate_by, sorted_set
 from termloom.operators.joins import Lookup
 from termloom.operators.ordering import top_per_group
 from termloom.operators.resolve import PrefixRegistry
@@ -56,9 +57,11 @@ class LiveMappingSets(StreamJob):
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("author", F.explode_outer("authors")).groupBy(key_of(rows)).agg(
+        return aggregate_by(
+            rows.withColumn("author", F.explode_outer("authors")),
+            STANDARD_KEY,
             sorted_set(non_empty("author")).alias("authors"),
-            or_empty(F.min(non_empty("mapping_date"))).alias("mapping_date"),
+            earliest_date(),
             F.max("last_submitted").alias("last_submitted"),
         )
 
@@ -83,11 +86,9 @@ class NewMappingFeed(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(
-            self.registry.attach_ids(parse(batch))
-            .groupBy(key_of(self._known.rows))
-            .agg(F.min(F.struct("submitted_at", "record_id")).alias("first"))
-        )
+        rows = self.registry.attach_ids(parse(batch))
+        first = F.min(F.struct("submitted_at", "record_id")).alias("first")
+        arrived = materialize(aggregate_by(rows, STANDARD_KEY, first))
         new = self._known.join(arrived, STANDARD_KEY, "left_anti")
         new = self._publishers.join(new, ["subject_label", "object_id"], "left")
         others = F.array_size(F.array_remove("publishers", F.col("source_name")))
@@ -103,9 +104,8 @@ class NewMappingFeed(StreamJob):
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key_of(rows)).agg(
-            F.min("first").alias("first"), F.bool_or("published_elsewhere").alias("published_elsewhere")
-        )
+        firsts = [F.min(name).alias(name) for name in ("first", "published_elsewhere")]
+        return aggregate_by(rows, STANDARD_KEY, *firsts)
 
 
 class LabelConflictAlerts(StreamJob):

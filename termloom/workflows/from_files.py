@@ -6,14 +6,14 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.text import sorted_set
 from termloom.operators.clean import MAPPING_NAMES, parse
 from termloom.operators.consolidate import Build
+from termloom.operators.grouping import sorted_set
 from termloom.operators.layouts import COMMON_CELLS, check_headers, common_cells
-from termloom.operators.render import assign_files
+from termloom.operators.render import SET_ORDER, assign_files
 from termloom.operators.resolve import PrefixRegistry
 from termloom.runtime import collect_bounded, local_table, materialize
 from termloom.settings import MAX_SOURCES, Catalogue, Source
@@ -32,64 +32,71 @@ SUMMARY_SCHEMA = (
 
 
 class Delivery:
-    """Raw files matched to their sources, with every header checked before anything is built."""
+    """Raw files matched to their sources, with every header checked before anything is built.
 
-    def __init__(self, files: RawFiles, sources: Sequence[Source]):
+    `usable` lists the sources to build. `skipped` tells for each other one whether it is
+    `missing` or `failed`, or, with `strict`, `not_run` because an earlier one failed.
+    """
+
+    def __init__(self, files: RawFiles, sources: Sequence[Source], strict: bool = False):
         self._files = files
         self._checked = materialize(check_headers(files.headers, sources))
-        per_source = (
+        self._findings = self._findings_by_source()
+        self.usable: list[Source] = []
+        self.skipped: dict[str, str] = {}
+        self.was_cut_short = False
+        for source in sources:
+            if status := "not_run" if self.was_cut_short else self._problem_of(source):
+                self.skipped[source.name] = status
+                self.was_cut_short |= strict and status == "failed"
+            else:
+                self.usable.append(source)
+
+    def _findings_by_source(self) -> dict[str, Row]:
+        findings = (
             self._checked.where(F.col("verdict") != "unknown_file")
             .withColumn("missing_column", F.explode_outer("missing_columns"))
             .groupBy("source_name")
             .agg(
-                F.bool_and(F.col("verdict") == "ok").alias("is_usable"),
-                sorted_set("missing_column").alias("missing_columns"),
+                F.min(F.when(F.col("verdict") != "ok", F.col("file_path"))).alias("bad_file"),
+                sorted_set("missing_column").alias("missing"),
                 *[F.count(f"cell_at.{cell}").alias(cell) for cell in COMMON_CELLS],
             )
         )
-        self._found = {row.source_name: row for row in collect_bounded(per_source, MAX_SOURCES, "sources")}
-
-    def triage(self, sources: Sequence[Source], strict: bool = False) -> tuple[list[Source], dict[str, str]]:
-        """The sources to build, and why each other one is `missing`, `failed` or `not_run`.
-
-        With `strict`, no source after the first failed one is built.
-        """
-        usable, skipped = [], {}
-        for source in sources:
-            found = self._found.get(source.name)
-            if strict and "failed" in skipped.values():
-                skipped[source.name] = "not_run"
-            elif found is None:
-                skipped[source.name] = "missing"
-                log.warning("%s: skipped, no file is named %s", source.name, source.file_name)
-            elif not found.is_usable:
-                skipped[source.name] = "failed"
-                reason = f"missing columns {found.missing_columns}" if found.missing_columns else "bad column map"
-                log.error("%s: failed, %s", source.name, reason)
-            else:
-                usable.append(source)
-        return usable, skipped
-
-    def rows(self, sources: Sequence[Source]) -> DataFrame:
-        """The data lines of usable `sources` as raw cells in the common layout."""
-        wanted = F.col("source_name").isin([source.name for source in sources])
-        return common_cells(self._files.data_lines(self._checked.where(wanted & (F.col("verdict") == "ok"))))
-
-    def build(self, sources: Sequence[Source], registry: PrefixRegistry) -> Build:
-        return Build(registry.resolve(parse(self.rows(sources), sources)))
-
-    def publish(self, build: Build, sources: Sequence[Source], release: Release) -> Counter:
-        """Write the mapping files of `sources`, and count them by source.
+        return {row.source_name: row for row in collect_bounded(findings, MAX_SOURCES, "sources")}
+
+    def _problem_of(self, source: Source) -> str | None:
+        found = self._findings.get(source.name)
+        if found is None:
+            log.warning("%s: skipped, no file is named %s", source.name, source.file_name)
+            return "missing"
+        if found.bad_file is not None:
+            reason = f"missing columns {found.missing}" if found.missing else "bad column map"
+            log.error("%s: failed at %s, %s", source.name, found.bad_file, reason)
+            return "failed"
+        return None
+
+    def rows(self) -> DataFrame:
+        """The data lines of the usable sources, as raw cells in the common layout."""
+        is_usable = F.col("source_name").isin([source.name for source in self.usable])
+        accepted = self._checked.where(is_usable & (F.col("verdict") == "ok"))
+        return common_cells(self._files.data_lines(accepted))
+
+    def build(self, registry: PrefixRegistry) -> Build:
+        return Build(registry.resolve(parse(self.rows(), self.usable)))
+
+    def publish(self, build: Build, release: Release) -> Counter:
+        """Write the mapping files of the usable sources, and count them by source.
 
         A source's files have only those optional columns that one of its inputs supplies.
         """
-        supplied = {}
+        mappings, supplied = build.publishable, {}
         for cell in COMMON_CELLS:
-            if (column := MAPPING_NAMES.get(cell, cell)) in build.publishable.columns:
-                suppliers = [name for name, found in self._found.items() if found[cell]]
+            if (column := MAPPING_NAMES.get(cell, cell)) in mappings.columns:
+                suppliers = [name for name, found in self._findings.items() if found[cell]]
                 supplied[column] = F.when(F.col("source_name").isin(suppliers), F.col(column))
-        placed = assign_files(build.publishable.withColumns(supplied), sources)
-        return Counter(file.source_name for file in release.publish(placed, sources))
+        placed = assign_files(mappings.withColumns(supplied), self.usable)
+        return Counter(file.source_name for file in release.publish(placed, self.usable))
 
 
 def read_delivery(spark: SparkSession, input_dir: str, input_format: str) -> RawFiles:
@@ -111,6 +118,7 @@ def build_release(
     input_format: str = "text",
     strict: bool = False,
     catalogue: Catalogue = Catalogue(),
+    set_order: Sequence[str] = SET_ORDER,
 ) -> DataFrame:
     """Build and publish every source that has files in `input_dir`, then write the manifest.
 
@@ -118,23 +126,22 @@ def build_release(
     over; with `strict` it ends the run instead, and only the sources before it are published,
     without a manifest. Returns one row of `SUMMARY_SCHEMA` per source.
     """
-    release = Release(spark, output_dir, catalogue)
-    delivery = Delivery(read_delivery(spark, input_dir, input_format), sources)
-    usable, skipped = delivery.triage(sources, strict)
-    build = delivery.build(usable, registry)
+    release = Release(spark, output_dir, catalogue, set_order)
+    delivery = Delivery(read_delivery(spark, input_dir, input_format), sources, strict)
+    build = delivery.build(registry)
     log_unresolved(build.unresolved_report)
     counts = {
         row.source_name: (row.parsed_rows, row.unresolved_rows, row.mappings)
         for row in collect_bounded(build.counts, MAX_SOURCES, "sources")
     }
-    files = delivery.publish(build, usable, release)
-    is_finished = not (strict and "failed" in skipped.values())
+    files = delivery.publish(build, release)
+    is_finished = not delivery.was_cut_short
     if is_finished:
         release.write_manifest(sources)
 
     summary = []
     for name in (source.name for source in sources):
-        status = skipped.get(name) or ("built" if files[name] else "empty")
+        status = delivery.skipped.get(name) or ("built" if files[name] else "empty")
         if status == "empty":
             log.warning("%s: no mappings, nothing written", name)
         summary.append((name, status, *counts.get(name, (0, 0, 0)), files[name], is_finished))

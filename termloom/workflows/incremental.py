@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from termloom.analysis.releases import with_all_cells
 from termloom.functions.dates import utc_quarter
-from termloom.functions.text import non_empty, or_empty, sorted_set, trim
-from termloom.operators.clean import parse
-from termloom.operators.consolidate import key_of
+from termloom.functions.text import or_empty, trim
+from termloom.operators.clean import MAPPING_NAMES, parse
+from termloom.operators.consolidate import earliest_date, joined_authors
+from termloom.operators.grouping import aggregate_by
 from termloom.operators.resolve import PrefixRegistry
+from termloom.runtime import new_folder
 from termloom.settings import Source
 from termloom.sinks.merge_table import MergeTable
-from termloom.sources.tables import SCHEMAS
-from termloom.standard import STANDARD_KEY
+from termloom.standard import MAPPING_KEY, STANDARD_KEY
 from termloom.storage import Folder
 
 
@@ -47,19 +48,15 @@ class MappingArchive:
     def _merge(rows: DataFrame) -> DataFrame:
         """Author lists are split into names, which makes merging the same rows again harmless."""
         names = rows.withColumn("name", F.explode(F.split("author_label", ";")))
-        return names.groupBy(key_of(rows)).agg(
-            F.array_join(sorted_set(non_empty(trim("name"))), ";").alias("author_label"),
-            or_empty(F.min(non_empty("mapping_date"))).alias("mapping_date"),
+        return aggregate_by(
+            names,
+            MAPPING_KEY,
+            joined_authors(trim("name")),
+            earliest_date(),
             F.expr("if(min(origin) = max(origin), min(origin), 'both')").alias("origin"),
         )
 
 
-def split_by_quarter(annotations: DataFrame, periods: Folder) -> None:
-    """Store annotations in one folder `period=YYYY-Qn` per UTC quarter of their submission."""
-    dated = annotations.withColumn("period", utc_quarter("submitted_at"))
-    dated.write.partitionBy("period").parquet(periods.uri)
-
-
 class IncrementalSets:
     """Mapping sets that are loaded period by period and always equal a full build so far.
 
@@ -77,15 +74,24 @@ class IncrementalSets:
         self._sources = sources
         self._registry = registry
 
-    def catch_up(self, periods: Folder) -> list[str]:
-        """Load the `period=NAME` folders that are not applied yet, in order, and name them."""
-        applied = set(self._table.applied())
+    def catch_up(self, annotations: DataFrame) -> list[str]:
+        """Load the UTC quarters of submission that are not applied yet, in order, and name them.
+
+        The annotations are scanned once, to set those quarters apart.
+        """
+        spark = annotations.sparkSession
+        pending = (
+            annotations.withColumn("period", utc_quarter("submitted_at"))
+            .where(~F.col("period").isin(self._table.applied()))
+            .select("period", "source_name", "semantic_tag", *MAPPING_NAMES)
+        )
+        reader = spark.read.schema(pending.drop("period").schema)
+        periods = Folder(spark, new_folder(spark, "quarters"))
+        pending.write.partitionBy("period").parquet(periods.uri)
         names = [folder.removeprefix("period=") for folder in periods.names()]
-        pending = [name for name in names if name not in applied]
-        reader = periods.spark.read.schema(SCHEMAS["annotations"])
-        for name in pending:
+        for name in names:
             self.apply(reader.parquet(periods / f"period={name}"), name)
-        return pending
+        return names
 
     def apply(self, annotations: DataFrame, period: str) -> None:
         """Load one period. Names must sort in time order; a name that was applied is ignored."""
@@ -97,19 +103,18 @@ class IncrementalSets:
 
     def read(self) -> DataFrame:
         """The mappings, with the periods that inserted and last changed each."""
-        cells = self._table.read()
         earliest = F.min("earliest")
         newest_author = F.max(F.when(F.col("author_label") != "", F.col("period")))
-        mappings = cells.groupBy(key_of(cells)).agg(
-            F.array_join(sorted_set(non_empty("author_label")), ";").alias("author_label"),
+        return aggregate_by(
+            self._table.read(),
+            STANDARD_KEY,
+            joined_authors("author_label"),
             or_empty(earliest["date"]).alias("mapping_date"),
             F.min("period").alias("first_batch"),
             F.greatest(F.min("period"), newest_author, earliest["period"]).alias("last_changed_batch"),
         )
-        return mappings.select(*STANDARD_KEY, *mappings.columns[len(STANDARD_KEY) :])
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key_of(rows), "author_label").agg(
-            F.min("period").alias("period"), F.min("earliest").alias("earliest")
-        )
+        firsts = [F.min(name).alias(name) for name in ("period", "earliest")]
+        return aggregate_by(rows, [*STANDARD_KEY, "author_label"], *firsts)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from termloom.analysis.identifiers import with_declared_expansion
 from termloom.analysis.releases import file_changes
-from termloom.functions.text import or_empty, sorted_set
+from termloom.functions.text import or_empty
 from termloom.operators.consolidate import Build
+from termloom.operators.grouping import sorted_set
 from termloom.operators.joins import lookup_join
 from termloom.operators.render import assign_files
 from termloom.runtime import materialize
