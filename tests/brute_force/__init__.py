@@ -1 +1,9 @@
 """Plain-Python versions of the jobs: slow and simple, and sharing no code with the library."""
+
+from tests.brute_force import builds, files, published, stages
+
+
+def expectation(job):
+    """The function from `Data` to a job's rows; None for a job that estimates or learns."""
+    modules = (builds, files, published, stages)
+    return next((getattr(module, job) for module in modules if hasattr(module, job)), None)

@@ -2,8 +2,9 @@
 
 import math
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -82,3 +83,17 @@ def write_tables(folder, **tables):
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
         pq.write_table(table, f"{folder}/{name}.parquet", row_group_size=200)
     return str(folder)
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    printed = StringIO()
+    with redirect_stdout(printed):
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def texts_in(folder):
+    """The text of every file below `folder`, hidden ones too, by relative path."""
+    paths = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes().decode() for path in paths}
