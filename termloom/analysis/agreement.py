@@ -27,7 +27,7 @@ def _source_pairs(patterns: DataFrame, sources: Column | str) -> DataFrame:
 
 
 def pairwise_agreement(published: DataFrame) -> DataFrame:
-    """Per pair of sources: their shared labels by how the terms compare, and their Jaccard overlap."""
+    """Per pair of sources: shared labels by how their terms compare, and Jaccard overlap."""
     supporters = materialize(label_supporters(published).drop("object_id"))
     patterns = (
         supporters.groupBy("label")
@@ -50,7 +50,11 @@ def pairwise_agreement(published: DataFrame) -> DataFrame:
         )
     )
     camps = supporters.groupBy("sources").agg(F.count("*").alias("n_links"))
-    common = _source_pairs(camps, "sources").groupBy("source_a", "source_b").agg(F.sum("n_links").alias("n_both"))
+    common = (
+        _source_pairs(camps, "sources")
+        .groupBy("source_a", "source_b")
+        .agg(F.sum("n_links").alias("n_both"))
+    )
     sizes = camps.select(F.explode("sources").alias("source"), "n_links").groupBy("source").sum()
     return (
         labels.join(common, ["source_a", "source_b"], "left")
@@ -90,7 +94,9 @@ def trust_scores(published: DataFrame, iterations: int = 10) -> DataFrame:
     for _ in range(iterations):
         trust = {row.source_name: row.trust for row in scores}
         scores = collect_bounded(_updated_trust(patterns, trust), MAX_SOURCES, "sources")
-    return local_table(published.sparkSession, scores, "source_name string, n_claims bigint, trust double")
+    return local_table(
+        published.sparkSession, scores, "source_name string, n_claims bigint, trust double"
+    )
 
 
 def _updated_trust(patterns: DataFrame, trust: dict[str, float]) -> DataFrame:

@@ -76,7 +76,9 @@ def submission_lag(annotations: DataFrame, sources: Sequence[Source]) -> DataFra
     dated = annotations.withColumn("date", trim("annotation_date"))
     lag = F.datediff(utc_day("submitted_at"), curation_day(F.col("date"), sources)).cast("long")
     percents = (50, 90, 99)
-    quantiles = F.percentile_approx("lag", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(
+        "lag", [percent / 100 for percent in percents], _QUANTILE_ACCURACY
+    )
     return (
         dated.select("source_name", lag.alias("lag"))
         .groupBy("source_name")
@@ -85,6 +87,9 @@ def submission_lag(annotations: DataFrame, sources: Sequence[Source]) -> DataFra
         .select(
             "source_name",
             "n_rows",
-            *[F.get("days", index).alias(f"p{percent}_days") for index, percent in enumerate(percents)],
+            *[
+                F.get("days", index).alias(f"p{percent}_days")
+                for index, percent in enumerate(percents)
+            ],
         )
     )

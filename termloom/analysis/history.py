@@ -78,10 +78,15 @@ def _block_context(marks: DataFrame) -> DataFrame:
 
     opens = ~F.col("first_terms").eqNullSafe(F.lag("last_terms").over(label.orderBy("block")))
     blocks = blocks.withColumns(
-        {"opens_version": opens, "records_before": F.coalesce(F.sum("n_records").over(earlier), F.lit(0))}
+        {
+            "opens_version": opens,
+            "records_before": F.coalesce(F.sum("n_records").over(earlier), F.lit(0)),
+        }
     )
     first = F.when(F.col("opens_version"), F.col("first_record")).otherwise(F.col("first_change"))
-    first_start = F.when(first.isNotNull(), _start(F.col("records_before") + first["rank"], first.submitted_at))
+    first_start = F.when(
+        first.isNotNull(), _start(F.col("records_before") + first["rank"], first.submitted_at)
+    )
     past_the_end = _start(F.sum("n_records").over(label) + 1, F.lit(None).cast("timestamp"))
     n_versions = F.col("n_changes") + F.col("opens_version").cast("long")
     return blocks.select(

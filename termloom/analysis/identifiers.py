@@ -25,12 +25,13 @@ def uri_dictionary(annotations: DataFrame, registry: PrefixRegistry) -> DataFram
     return registry.resolve(uris).select("uri", "prefix", "local_id", "object_id", "occurrences")
 
 
-def source_expansions(resolved_counts: DataFrame) -> DataFrame:
+def source_expansions(resolved: DataFrame) -> DataFrame:
     """Per source and prefix, the smallest URI prefix in use, which its files declare."""
-    return resolved_counts.groupBy("source_name", "prefix").agg(
+    in_use = resolved.groupBy("source_name", "prefix", "expansion").count()
+    return in_use.groupBy("source_name", "prefix").agg(
         F.min("expansion").alias("expansion"),
-        count_few("expansion").alias("n_expansions"),
-        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_expansions"),
+        F.sum("count").alias("n_rows"),
     )
 
 
@@ -87,7 +88,9 @@ def unrecoverable_uris(resolved_counts: DataFrame) -> DataFrame:
 def _with_canonical_expansions(rows: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """Add the registry's expansion of `prefix` as `canonical`, and of its lower case too."""
     registry = Lookup(
-        vocabularies.select(F.col("prefix").alias("key"), non_empty("canonical_uri_prefix").alias("found"))
+        vocabularies.select(
+            F.col("prefix").alias("key"), non_empty("canonical_uri_prefix").alias("found")
+        )
     )
     for name, key in (("canonical", F.col("prefix")), ("canonical_lower", F.lower("prefix"))):
         found = registry.join(rows.withColumn("key", key), ["key"], "left")
@@ -154,6 +157,7 @@ def expanded_ids(published: DataFrame, files: DataFrame, vocabularies: DataFrame
 def standard_ids(published: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """Each published id in the preferred spelling: `ok`, `respelled`, `unknown` or `malformed`."""
     ids = published.groupBy("object_id").agg(F.count("*").alias("n_rows"))
+    ids = ids.withColumn("prefix", F.lower(prefix_of("object_id")))
     spellings = Lookup(vocabularies.select("prefix", preferred_spelling().alias("spelling")))
     respelled = F.concat("spelling", F.lit(":"), local_id_of("object_id"))
     status = (
@@ -163,7 +167,7 @@ def standard_ids(published: DataFrame, vocabularies: DataFrame) -> DataFrame:
         .otherwise("respelled")
     )
     return (
-        spellings.join(ids.withColumn("prefix", F.lower(prefix_of("object_id"))), ["prefix"], "left")
+        spellings.join(ids, ["prefix"], "left")
         .withColumn("standard_id", F.when(is_well_formed("object_id"), respelled))
         .select("object_id", "standard_id", status.alias("status"), "n_rows")
     )

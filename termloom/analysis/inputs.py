@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 
 from termloom.functions.dates import parse_day
 from termloom.functions.text import decode_entities, has_text, or_empty, trim
-from termloom.operators.clean import curation_day, explode_tags_outer, is_complete
-from termloom.operators.consolidate import Build
+from termloom.operators.clean import curation_day, explode_tags_outer, is_complete, parse
+from termloom.operators.consolidate import count_stages
 from termloom.operators.resolve import PrefixRegistry
-from termloom.runtime import local_table
+from termloom.runtime import parameter_table
 from termloom.settings import STANDARD_CELLS, Source
 from termloom.sources.raw_files import RawFiles
+from termloom.standard import STANDARD_KEY
 
 # Date formats that sources are known to use, in order of preference.
 KNOWN_DATE_FORMATS = ("%Y-%m-%d %H:%M:%S", "%d/%m/%y %H:%M", "%d/%m/%Y %H:%M")
 
 
 def decoded_labels(labels: DataFrame) -> DataFrame:
-    """Each distinct trimmed `raw_label` with an ampersand, its decoded `label` and `occurrences`."""
+    """Each trimmed `raw_label` with an ampersand, its decoded `label` and its `occurrences`."""
     return (
         labels.where(F.col("raw_label").contains("&"))
         .groupBy(trim("raw_label").alias("raw_label"))
@@ -47,11 +48,13 @@ def converted_dates(annotations: DataFrame, sources: Sequence[Source]) -> DataFr
 
 
 def date_format_fit(
-    annotations: DataFrame, sources: Sequence[Source], candidates: Sequence[str] = KNOWN_DATE_FORMATS
+    annotations: DataFrame,
+    sources: Sequence[Source],
+    candidates: Sequence[str] = KNOWN_DATE_FORMATS,
 ) -> DataFrame:
     """How many of each source's dates each candidate format parses. The earlier wins a tie."""
     parses = [F.count(parse_day(F.col("date"), candidate)) for candidate in candidates]
-    configured = local_table(
+    configured = parameter_table(
         annotations.sparkSession,
         [(source.name, source.date_format) for source in sources],
         "source_name string, date_format string",
@@ -62,7 +65,7 @@ def date_format_fit(
         .select("source_name", trim("annotation_date").alias("date"))
         .groupBy("source_name")
         .agg(F.count("*").alias("n_dates"), F.array(parses).alias("parsed"))
-        .join(F.broadcast(configured), "source_name", "left")
+        .join(configured, "source_name", "left")
         .select("*", F.posexplode(F.lit(list(candidates))).alias("index", "candidate"))
         .select(
             "source_name",
@@ -127,12 +130,14 @@ def rejected_records(annotations: DataFrame, registry: PrefixRegistry) -> DataFr
     )
 
 
-def stage_counts(annotations: DataFrame, build: Build) -> DataFrame:
-    """Each source's rows at every stage of `build`, from input to mappings."""
+def stage_counts(annotations: DataFrame, registry: PrefixRegistry) -> DataFrame:
+    """Each source's rows at every stage of a build, from input to mappings."""
     received = annotations.groupBy("source_name").agg(
         F.count("*").alias("input_rows"), F.count_if(is_complete()).alias("complete_rows")
     )
-    return received.join(build.counts, "source_name", "left").fillna(0)
+    rows = registry.resolve(parse(annotations))
+    tally = rows.groupBy(*STANDARD_KEY).agg(F.count("*").alias("n_rows"))
+    return received.join(count_stages(tally), "source_name", "left").fillna(0)
 
 
 def line_audit(files: RawFiles) -> DataFrame:

@@ -21,7 +21,8 @@ from termloom.runtime import materialize, with_row_ids
 
 def with_label(published: DataFrame) -> DataFrame:
     """Add `label`, the trimmed lower-case `subject_label`, and drop rows where it is empty."""
-    return published.where(has_text("subject_label")).withColumn("label", label_key("subject_label"))
+    labelled = published.where(has_text("subject_label"))
+    return labelled.withColumn("label", label_key("subject_label"))
 
 
 def label_links(published: DataFrame) -> DataFrame:
@@ -30,8 +31,12 @@ def label_links(published: DataFrame) -> DataFrame:
 
 
 def label_supporters(published: DataFrame) -> DataFrame:
-    """The distinct pairs of `label` and `object_id`, with the sorted `sources` that publish them."""
-    return with_label(published).groupBy("label", "object_id").agg(sorted_set("source_name").alias("sources"))
+    """The distinct pairs of `label` and `object_id`, with their sorted `sources`."""
+    return (
+        with_label(published)
+        .groupBy("label", "object_id")
+        .agg(sorted_set("source_name").alias("sources"))
+    )
 
 
 def ambiguous(published: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def consensus(published: DataFrame) -> DataFrame:
         .agg(F.min("object_id").alias("object_id"), F.count("*").alias("n_terms"))
         .groupBy("label")
         .agg(
-            F.sort_array(F.collect_list(F.struct("votes", "object_id", "n_terms")), asc=False).alias("tiers"),
+            F.reverse(sorted_set(F.struct("votes", "object_id", "n_terms"))).alias("tiers"),
             F.sum(F.col("votes") * F.col("n_terms")).alias("all_votes"),
         )
     )
@@ -76,7 +81,7 @@ def consensus(published: DataFrame) -> DataFrame:
 
 
 def lookup_table(mappings: DataFrame) -> DataFrame:
-    """One row per label and term across sources, with where it comes from and its first real day."""
+    """One row per label and term across sources, with its provenance and its first real day."""
     date = F.col("mapping_date")
     return mappings.groupBy("subject_label", "object_id").agg(
         sorted_set(non_empty("source_name")).alias("source_names"),
@@ -88,13 +93,14 @@ def lookup_table(mappings: DataFrame) -> DataFrame:
 
 def spelling_variants(mappings: DataFrame) -> DataFrame:
     """Labels that share a normal form, and whether all spellings map to the same terms."""
+    spelling = F.when(F.col("normal_form") != "", F.col("subject_label"))
     forms = (
         mappings.select("subject_label", "object_id")
         .distinct()
         .withColumn("normal_form", normal_form(F.col("subject_label")))
         .groupBy("normal_form")
         .agg(
-            sorted_set(F.when(F.col("normal_form") != "", F.col("subject_label"))).alias("spellings"),
+            sorted_set(spelling).alias("spellings"),
             F.countDistinct("object_id").alias("n_terms"),
             F.count("*").alias("n_links"),
         )
@@ -121,7 +127,7 @@ def typo_clusters(published: DataFrame) -> DataFrame:
 
 
 def similar_pairs(published: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """All pairs of labels whose trigram sets reach a Jaccard `threshold`, and if they share a term."""
+    """All label pairs whose trigram sets reach a Jaccard `threshold`, and if they share a term."""
     links = materialize(label_links(published))
     labels = with_row_ids(with_trigrams(links.select("label").distinct(), "label", "elements"))
     names = Lookup(labels.select("id", "label"))

@@ -23,7 +23,10 @@ SHARD_COUNTS_TO_COMPARE = (1, 7, 16, 32, 100)
 def with_all_cells(mappings: DataFrame) -> DataFrame:
     """Give every mapping column a value: null and absent cells become empty."""
     return mappings.withColumns(
-        {name: or_empty(name) if name in mappings.columns else F.lit("") for name in MAPPING_COLUMNS}
+        {
+            name: or_empty(name) if name in mappings.columns else F.lit("")
+            for name in MAPPING_COLUMNS
+        }
     )
 
 
@@ -45,7 +48,9 @@ def mapping_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
     Of published rows with one key, that with the smallest date, then author, counts.
     """
     fresh = materialize(fresh)
-    rebuilt = lookup_join(published, fresh.select("source_name").distinct(), ["source_name"], "left_semi")
+    rebuilt = lookup_join(
+        published, fresh.select("source_name").distinct(), ["source_name"], "left_semi"
+    )
     sides = _both_sides(rebuilt, fresh, [*STANDARD_KEY, "mapping_date", "author_label"])
     cells = F.struct("mapping_date", "author_label")
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
@@ -131,7 +136,8 @@ def violations(published: DataFrame, files: DataFrame) -> DataFrame:
     }
     # After this a key has one row per file, which bounds the window over it.
     per_file = rows.groupBy(*key_of(rows), "set_path").agg(
-        F.count("*").alias("n_rows"), *[F.count_if(rule).alias(name) for name, rule in row_rules.items()]
+        F.count("*").alias("n_rows"),
+        *[F.count_if(rule).alias(name) for name, rule in row_rules.items()],
     )
     per_file = per_file.withColumn("key_rows", F.sum(n_rows).over(Window.partitionBy(key_of(rows))))
 
@@ -162,7 +168,9 @@ def _line_bytes(mappings: DataFrame) -> Column:
     return sum(map(F.octet_length, cells), F.lit(len(cells)))
 
 
-def shard_sizes(mappings: DataFrame, shard_counts: Sequence[int] = SHARD_COUNTS_TO_COMPARE) -> DataFrame:
+def shard_sizes(
+    mappings: DataFrame, shard_counts: Sequence[int] = SHARD_COUNTS_TO_COMPARE
+) -> DataFrame:
     """The number and sizes of the files that each source would have under each shard count."""
     return (
         mappings.select(

@@ -79,7 +79,9 @@ def crosswalk(published: DataFrame) -> DataFrame:
     ontologies = links.groupBy("label").agg(F.collect_set("ontology").alias("ontologies"))
     visitors = (
         lookup_join(links, ontologies.where(F.size("ontologies") > 1), ["label"])
-        .selectExpr("label", "object_id AS visitor", "ontology AS home", "explode(ontologies) AS ontology")
+        .selectExpr(
+            "label", "object_id AS visitor", "ontology AS home", "explode(ontologies) AS ontology"
+        )
         .where("home < ontology")
     )
     pairs = (
@@ -90,7 +92,7 @@ def crosswalk(published: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("shared_labels"), F.min("label").alias("example_label"))
     )
-    sizes = Lookup(materialize(links.groupBy("object_id").agg(F.count("*").alias("n"))))
+    sizes = Lookup.of(links.groupBy("object_id").agg(F.count("*").alias("n")))
     return _with_both_terms(pairs, sizes).selectExpr(
         "object_a",
         "object_b",
@@ -109,7 +111,10 @@ def cooccurrence(resolved: DataFrame) -> DataFrame:
     """
     members = materialize(
         resolved.where("study != '' AND bioentity != ''")
-        .select(F.sha1(F.to_json(F.struct("source_name", "study", "bioentity"))).alias("sample"), "object_id")
+        .select(
+            F.sha1(F.to_json(F.struct("source_name", "study", "bioentity"))).alias("sample"),
+            "object_id",
+        )
         .distinct()
     )
     sizes = materialize(members.groupBy("sample").count())
@@ -120,7 +125,7 @@ def cooccurrence(resolved: DataFrame) -> DataFrame:
         bit = F.when(F.col("sample") == row["sample"], 1 << index).otherwise(bit)
 
     counted = members.groupBy("object_id").agg(F.count("*").alias("n"), F.bit_or(bit).alias("mask"))
-    terms = Lookup(materialize(counted.where("n > 1")))
+    terms = Lookup.of(counted.where("n > 1"))
     baskets = terms.join(members.where(bit == 0), ["object_id"], "left_semi").select(
         "sample", "object_id", F.lit(1).alias("weight")
     )
@@ -140,7 +145,13 @@ def cooccurrence(resolved: DataFrame) -> DataFrame:
     )
     return (
         _with_both_terms(pairs, terms)
-        .selectExpr("object_a", "object_b", "n_ordinary + bit_count(mask_a & mask_b) AS n_both", "n_a", "n_b")
+        .selectExpr(
+            "object_a",
+            "object_b",
+            "n_ordinary + bit_count(mask_a & mask_b) AS n_both",
+            "n_a",
+            "n_b",
+        )
         .where("n_both > 1")
         .withColumn("lift", F.expr(f"double(n_both) * {sizes.count()} / (double(n_a) * n_b)"))
     )
@@ -148,7 +159,9 @@ def cooccurrence(resolved: DataFrame) -> DataFrame:
 
 def components(published: DataFrame) -> DataFrame:
     """Each term's component in the graph of labels and terms, named after its smallest term."""
-    edges = label_links(published).selectExpr("concat('T', object_id) AS a", "concat('L', label) AS b")
+    edges = label_links(published).selectExpr(
+        "concat('T', object_id) AS a", "concat('L', label) AS b"
+    )
     nodes = materialize(
         connected_components(edges).selectExpr(
             "component", "if(startswith(node, 'T'), substr(node, 2), null) AS object_id"
@@ -159,7 +172,8 @@ def components(published: DataFrame) -> DataFrame:
         F.count("object_id").alias("n_terms"),
         F.count_if(F.isnull("object_id")).alias("n_labels"),
     )
-    return lookup_join(nodes.where(F.isnotnull("object_id")), summaries, ["component"]).drop("component")
+    terms = nodes.where(F.isnotnull("object_id"))
+    return lookup_join(terms, summaries, ["component"]).drop("component")
 
 
 def nearest_targets(published: DataFrame, target_prefix: str) -> DataFrame:

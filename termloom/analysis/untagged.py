@@ -23,11 +23,11 @@ def _comparable(value: Column) -> Column:
 
 
 def untagged_records(annotations: DataFrame, *cells: str) -> DataFrame:
-    """Each record without a tag once: `record_id`, `source_name`, its non-empty `label`, `cells`."""
+    """Each untagged record once: `record_id`, `source_name`, its non-empty `label` and `cells`."""
     rows = annotations.where(~has_text("semantic_tag") & has_text("property_value"))
     records = rows.select("record_id", "source_name", "property_value", *cells).distinct()
-    labelled = records.withColumn("label", _comparable(F.col("property_value"))).drop("property_value")
-    return materialize(labelled).where(F.col("label") != "")
+    labelled = records.withColumn("label", _comparable(F.col("property_value")))
+    return materialize(labelled.drop("property_value")).where(F.col("label") != "")
 
 
 def unmapped(rows: DataFrame, published: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def unmapped(rows: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def proposed_tags(annotations: DataFrame, published: DataFrame) -> DataFrame:
-    """A term for each untagged record: its own source's if there is one, else the most published."""
+    """A term for each untagged record: its own source's if any, else the most published."""
     choices = (
         label_supporters(published)
         .withColumn("source_name", F.explode("sources"))
@@ -44,13 +44,17 @@ def proposed_tags(annotations: DataFrame, published: DataFrame) -> DataFrame:
         .agg(F.min(F.struct((-F.size("sources")).alias("rank"), "object_id")).alias("best"))
         .groupBy("label")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("source_name", "best.object_id"))).alias("by_source"),
+            F.map_from_entries(
+                F.collect_list(F.struct("source_name", "best.object_id"))
+            ).alias("by_source"),
             F.min("best")["object_id"].alias("overall"),
         )
     )
     own = F.try_element_at("by_source", "source_name")
     matched_in = (
-        F.when(own.isNotNull(), "own_source").when(F.isnotnull("overall"), "other_source").otherwise("none")
+        F.when(own.isNotNull(), "own_source")
+        .when(F.isnotnull("overall"), "other_source")
+        .otherwise("none")
     )
     return lookup_join(untagged_records(annotations), choices, ["label"], "left").select(
         "record_id",
@@ -89,26 +93,24 @@ def near_matches(annotations: DataFrame, published: DataFrame) -> DataFrame:
 
 def contained_labels(annotations: DataFrame, published: DataFrame) -> DataFrame:
     """The published labels that occur, token for token, inside each untagged record's value."""
-    phrases = Lookup(
-        materialize(
-            published.groupBy(F.array_join(tokens(F.lower("subject_label")), " ").alias("phrase")).agg(
-                sorted_set("object_id").alias("object_ids")
-            )
-        )
-    )
+    phrase = F.array_join(tokens(F.lower("subject_label")), " ").alias("phrase")
+    phrases = Lookup.of(published.groupBy(phrase).agg(sorted_set("object_id").alias("object_ids")))
+    # Each distinct value is searched once, however many records have it.
     records = untagged_records(annotations).withColumn("text_id", F.unhex(F.sha1("label")))
-    texts = materialize(
-        records.select("text_id", "label").distinct().select("text_id", tokens("label").alias("tokens"))
+    values = records.select("text_id", "label").distinct()
+    found = find_phrases(
+        materialize(values.select("text_id", tokens("label").alias("tokens"))), phrases
     )
-    found = lookup_join(records.select("text_id", "record_id"), find_phrases(texts, phrases), ["text_id"])
-    return phrases.join(found, ["phrase"]).select(
+    in_records = lookup_join(records.select("text_id", "record_id"), found, ["text_id"])
+    return phrases.join(in_records, ["phrase"]).select(
         "record_id", "phrase", "first_token", "occurrences", "object_ids"
     )
 
 
 def backlog(annotations: DataFrame, published: DataFrame, k: int = 50) -> DataFrame:
     """Each source's `k` unmapped labels that occur in most studies, then in most records."""
-    labels = untagged_records(annotations, "study", "submitted_at").groupBy("source_name", "label").agg(
+    records = untagged_records(annotations, "study", "submitted_at")
+    labels = records.groupBy("source_name", "label").agg(
         F.countDistinct(non_empty(trim("study"))).alias("n_studies"),
         F.count("*").alias("n_records"),
         F.min("submitted_at").alias("first_submitted"),

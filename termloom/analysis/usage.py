@@ -21,7 +21,11 @@ def prefix_totals(mappings: DataFrame) -> DataFrame:
     """
     places = (
         mappings.withColumn("prefix", prefix_of("object_id"))
-        .selectExpr("source_name", "prefix", "stack(2, subject_label, true, object_id, false) AS (value, is_label)")
+        .selectExpr(
+            "source_name",
+            "prefix",
+            "stack(2, subject_label, true, object_id, false) AS (value, is_label)",
+        )
         .groupBy("value", "is_label")
         .agg(F.collect_set(F.struct("source_name", "prefix")).alias("places"))
     )
@@ -30,7 +34,12 @@ def prefix_totals(mappings: DataFrame) -> DataFrame:
         struct('source' AS grain, place.source_name, '' AS prefix),
         struct('prefix' AS grain, '' AS source_name, place.prefix),
         struct('total' AS grain, '' AS source_name, '' AS prefix))"""
-    values = places.selectExpr("places", "0L AS n_mappings", "bigint(is_label) AS n_labels", "bigint(NOT is_label) AS n_terms")
+    values = places.selectExpr(
+        "places",
+        "0L AS n_mappings",
+        "bigint(is_label) AS n_labels",
+        "bigint(NOT is_label) AS n_terms",
+    )
     rows = (
         mappings.groupBy("source_name", prefix_of("object_id").alias("prefix"))
         .count()
@@ -52,7 +61,9 @@ def monthly_growth(mappings: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("source_name").orderBy(month)
     return (
         mappings.where(is_iso_day(F.col("mapping_date")))
-        .groupBy("source_name", "object_id", F.substring("mapping_date", 1, 7).alias("mapping_month"))
+        .groupBy(
+            "source_name", "object_id", F.substring("mapping_date", 1, 7).alias("mapping_month")
+        )
         .count()
         .withColumn("is_first", month == first_month)
         .groupBy("source_name", "mapping_month")
@@ -79,11 +90,17 @@ def evidence(resolved: DataFrame) -> DataFrame:
 
 
 def curator_work(resolved: DataFrame) -> DataFrame:
-    """Per curator: records, sources, decisions (label and term), and decisions that others share."""
+    """Per curator: records, sources, decisions (label and term), and those that others share."""
     credited = materialize(
         resolved.withColumn("curator", F.explode(F.split("author_label", ";")))
         .where(has_text("curator"))
-        .select(trim("curator").alias("curator"), "record_id", "source_name", "subject_label", "object_id")
+        .select(
+            trim("curator").alias("curator"),
+            "record_id",
+            "source_name",
+            "subject_label",
+            "object_id",
+        )
     )
     records = (
         credited.groupBy("curator", "source_name")
@@ -112,7 +129,9 @@ def top_terms(resolved: DataFrame, k: int = 10) -> DataFrame:
     """The `k` terms of each lower-cased category that most studies, then most records, use."""
     # A record has one study, so the records of a term's studies add up.
     terms = (
-        resolved.groupBy(F.lower("subject_category").alias("category"), "object_id", "source_name", "study")
+        resolved.groupBy(
+            F.lower("subject_category").alias("category"), "object_id", "source_name", "study"
+        )
         .agg(F.countDistinct("record_id").alias("n_records"))
         .groupBy("category", "object_id")
         .agg(F.count(non_empty("study")).alias("n_studies"), F.sum("n_records").alias("n_records"))

@@ -44,9 +44,13 @@ def predict_categories(published: DataFrame) -> DataFrame:
     )
     labels = with_kind_features(with_row_ids(labels), "label")
     is_training = F.isnotnull("actual_category") & ~is_held_out("label")
-    model = VotingClassifier(labels.where(is_training).withColumn("classes", F.array("actual_category")))
+    model = VotingClassifier(
+        labels.where(is_training).withColumn("classes", F.array("actual_category"))
+    )
     predictions = model.predict(labels.where(~is_training))
-    return predictions.select("label", "actual_category", F.col("predicted").alias("predicted_category"))
+    return predictions.select(
+        "label", "actual_category", F.col("predicted").alias("predicted_category")
+    )
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:
@@ -61,9 +65,15 @@ def predict_prefixes(mappings: DataFrame) -> DataFrame:
     the training labels that a first model had not seen.
     """
     key = ["source_name", "subject_label", "subject_category"]
-    examples = with_row_ids(mappings.groupBy(key).agg(sorted_set(prefix_of("object_id")).alias("classes")))
-    category_words = F.transform(tokens(F.lower("subject_category")), lambda word: F.concat(F.lit("#"), word))
-    in_source = F.transform("features", lambda feature: F.concat("source_name", F.lit("|"), feature))
+    examples = with_row_ids(
+        mappings.groupBy(key).agg(sorted_set(prefix_of("object_id")).alias("classes"))
+    )
+    category_words = F.transform(
+        tokens(F.lower("subject_category")), lambda word: F.concat(F.lit("#"), word)
+    )
+    in_source = F.transform(
+        "features", lambda feature: F.concat("source_name", F.lit("|"), feature)
+    )
     examples = materialize(
         with_kind_features(examples, "subject_label")
         .withColumn("features", F.array_union("features", category_words))
@@ -83,9 +93,13 @@ def _calibrated_confidence(training: DataFrame) -> Column:
     is_trial = fold_of("subject_label").isin(*_CALIBRATION_FOLDS)
     step = F.floor(F.col("vote_share") * _SHARE_STEPS).cast("int")
     trials = VotingClassifier(training.where(~is_trial)).predict(training.where(is_trial))
-    tally = trials.groupBy(step).agg(F.count_if(F.array_contains("classes", F.col("predicted"))), F.count("*"))
+    tally = trials.groupBy(step).agg(
+        F.count_if(F.array_contains("classes", F.col("predicted"))), F.count("*")
+    )
     outcomes = {number: (right, tried) for number, right, tried in tally.collect()}
-    overall = (1 + sum(right for right, _ in outcomes.values())) / (2 + sum(tried for _, tried in outcomes.values()))
+    n_right = sum(right for right, _ in outcomes.values())
+    n_tried = sum(tried for _, tried in outcomes.values())
+    overall = (n_right + 1) / (n_tried + 2)
     chances = []
     for number in range(_SHARE_STEPS + 1):
         right, tried = outcomes.get(number, (0, 0))
@@ -105,7 +119,9 @@ def suggest(links: DataFrame, labels: DataFrame, k: int = 5) -> DataFrame:
     model keeps just those, and the ranking is still the one over all terms.
     """
     counts = materialize(
-        each_feature(with_name_features(spread(links), "label"), "object_id").groupBy("feature", "object_id").count()
+        each_feature(with_name_features(spread(links), "label"), "object_id")
+        .groupBy("feature", "object_id")
+        .count()
     )
     totals = counts.groupBy("feature").agg(F.sum("count").alias("total"))
     rules = (

@@ -40,12 +40,10 @@ def rank_suspects(published: DataFrame) -> DataFrame:
     largest share of them that has one of this label's words. `category_fit` is the share of the
     category's other mappings that use the term's prefix.
     """
-    claims = Lookup(
-        materialize(
-            with_label(published)
-            .groupBy("label", "source_name", "object_id")
-            .agg(F.max(label_key("subject_category")).alias("category"))
-        )
+    claims = Lookup.of(
+        with_label(published)
+        .groupBy("label", "source_name", "object_id")
+        .agg(F.max(label_key("subject_category")).alias("category"))
     )
     examples = materialize(_with_evidence(with_row_ids(_real_and_drawn(claims)), claims.rows))
     suspicion = F.lit(0.5)
@@ -56,7 +54,9 @@ def rank_suspects(published: DataFrame) -> DataFrame:
         weighted = (value * float(weight) for value, weight in zip(evidence, model.coefficients))
         suspicion = F.round(1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept)))), 6)
 
-    scored = examples.where("is_drawn = 0").withColumns({"suspicion": suspicion, "rank": -suspicion})
+    scored = examples.where("is_drawn = 0").withColumns(
+        {"suspicion": suspicion, "rank": -suspicion}
+    )
     order = ["rank", "label", "source_name", "object_id"]
     return number_rows(in_range_blocks(scored, order), [], order, "place").select(
         "place",
@@ -75,16 +75,25 @@ def rank_suspects(published: DataFrame) -> DataFrame:
 def _real_and_drawn(claims: Lookup) -> DataFrame:
     """Every claim, and a copy with the term of its neighbour in a random order."""
     shuffled = F.xxhash64("label", "source_name", "object_id")
-    draw = Window.partitionBy(F.pmod(shuffled, F.lit(1 + claims.n_rows // _CLAIMS_PER_DRAW))).orderBy(shuffled)
+    draw = Window.partitionBy(
+        F.pmod(shuffled, F.lit(1 + claims.n_rows // _CLAIMS_PER_DRAW))
+    ).orderBy(shuffled)
     return (
         claims.rows.withColumn("drawn", F.nullif(F.lead("object_id").over(draw), "object_id"))
-        .selectExpr("label", "source_name", "category", "stack(2, object_id, 0, drawn, 1) AS (object_id, is_drawn)")
+        .selectExpr(
+            "label",
+            "source_name",
+            "category",
+            "stack(2, object_id, 0, drawn, 1) AS (object_id, is_drawn)",
+        )
         .where(F.isnotnull("object_id"))
     )
 
 
 def _with_evidence(examples: DataFrame, claims: DataFrame) -> DataFrame:
-    links = Lookup(materialize(claims.groupBy("label", "object_id").agg(F.collect_set("source_name").alias("sources"))))
+    links = Lookup.of(
+        claims.groupBy("label", "object_id").agg(F.collect_set("source_name").alias("sources"))
+    )
     labels = claims.groupBy("label").agg(count_few("source_name").alias("label_sources"))
     terms = links.rows.groupBy("object_id").agg(F.count("*").alias("term_labels"))
     prefix = prefix_of("object_id").alias("prefix")
@@ -121,5 +130,7 @@ def _shared_wording(examples: DataFrame, links: DataFrame) -> DataFrame:
     """Per example, the most labels of its term that have any one word of its label."""
     word = F.explode(F.array_distinct(tokens("label"))).alias("word")
     term_words = links.select("object_id", word).groupBy("object_id", "word").count()
-    matched = lookup_join(examples.select("id", "object_id", word), term_words, ["object_id", "word"])
+    matched = lookup_join(
+        examples.select("id", "object_id", word), term_words, ["object_id", "word"]
+    )
     return matched.groupBy("id").agg(F.max("count").alias("worded_alike"))

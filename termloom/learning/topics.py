@@ -45,9 +45,15 @@ def backlog_topics(annotations: DataFrame, published: DataFrame, n_topics: int)
         .groupBy("topic_id")
         .agg(most_supported("class", "votes").alias("topic_context"))
     )
-    word_counts = members.select("topic_id", F.explode(tokens("label")).alias("word")).groupBy("topic_id", "word").count()
+    word_counts = (
+        members.select("topic_id", F.explode(tokens("label")).alias("word"))
+        .groupBy("topic_id", "word")
+        .count()
+    )
     words = (
-        top_per_group(word_counts, ["topic_id"], [F.desc("count"), "word"], _WORDS_PER_TOPIC, "place")
+        top_per_group(
+            word_counts, ["topic_id"], [F.desc("count"), "word"], _WORDS_PER_TOPIC, "place"
+        )
         .groupBy("topic_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("topic_words"))
     )
@@ -62,9 +68,12 @@ def backlog_topics(annotations: DataFrame, published: DataFrame, n_topics: int)
 def _context_model(published: DataFrame) -> VotingClassifier:
     category = non_empty(F.array_join(tokens(F.lower("subject_category")), " "))
     contexts = F.array(
-        F.concat(F.lit("ontology "), F.lower(prefix_of("object_id"))), F.concat(F.lit("category "), category)
+        F.concat(F.lit("ontology "), F.lower(prefix_of("object_id"))),
+        F.concat(F.lit("category "), category),
+    )
+    examples = with_label(spread(published)).select(
+        "label", F.array_compact(contexts).alias("classes")
     )
-    examples = with_label(spread(published)).select("label", F.array_compact(contexts).alias("classes"))
     return VotingClassifier(with_kind_features(examples.distinct(), "label"))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from termloom.learning.features import each_feature
 from termloom.operators.joins import Lookup
-from termloom.runtime import materialize
 
 # Votes are whole numbers, so their sums do not depend on the order of addition.
 _FULL_VOTE = 10_000
@@ -28,7 +27,9 @@ class VotingClassifier:
         seen = F.sum("count").over(Window.partitionBy("feature"))
         vote = F.round(F.pow(F.col("count") / (seen + _SMOOTHING), 2) * _FULL_VOTE).cast("long")
         counts = each_feature(classed, "class").groupBy("feature", "class").count()
-        self._votes = Lookup(materialize(counts.select("feature", "class", vote.alias("vote")).where("vote > 0")))
+        self._votes = Lookup.of(
+            counts.select("feature", "class", vote.alias("vote")).where("vote > 0")
+        )
         self._classed = classed
 
     def scores(self, rows: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ class VotingClassifier:
         return votes.groupBy("id", "class").agg(F.sum("vote").alias("votes"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the `predicted` class and its `vote_share`. Without votes it is the commonest class."""
+        """Add the `predicted` class, the commonest one if nothing votes, and its `vote_share`."""
         commonest = self._classed.groupBy("class").count().orderBy(F.desc("count"), "class").first()
         winners = self.scores(rows).groupBy("id").agg(
             F.min(F.struct(-F.col("votes"), "class"))["class"].alias("predicted"),

@@ -65,11 +65,12 @@ def _notable_blocks(
     n_left = F.col("n_left").cast("double")
     is_crowded = n_left * F.col("n_splittable") > comparisons_per_row * F.col("rows_if_split")
     is_large = F.greatest(n_left, F.lit(1)) * F.greatest("n_entries", F.lit(1)) > per_task
+    n_postponed = F.when(is_crowded, F.col("n_splittable")).otherwise(0)
     return blocks.where(is_crowded | is_large).select(
         "block",
         is_crowded.alias("is_crowded"),
         "n_left",
-        (F.col("n_entries") - F.when(is_crowded, F.col("n_splittable")).otherwise(0)).alias("n_right"),
+        (F.col("n_entries") - n_postponed).alias("n_right"),
     )
 
 

@@ -100,7 +100,9 @@ def explode_tags_outer(raw: DataFrame) -> DataFrame:
 
     `opens_row` marks one output row per input row, so that both can be counted in one pass.
     """
-    pieces = raw.select("*", F.posexplode_outer(tag_pieces("semantic_tag")).alias("piece_no", "uri"))
+    pieces = raw.select(
+        "*", F.posexplode_outer(tag_pieces("semantic_tag")).alias("piece_no", "uri")
+    )
     return pieces.withColumns(
         {
             "uri": F.when(has_text("uri"), trim("uri")),

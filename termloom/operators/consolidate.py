@@ -69,6 +69,20 @@ def summarize_unresolved(uri_counts: DataFrame) -> DataFrame:
     return totals.join(examples, "source_name")
 
 
+def count_stages(tally: DataFrame) -> DataFrame:
+    """Per source: `parsed_rows`, `resolved_rows`, `unresolved_rows` and `mappings`.
+
+    `tally` has the `n_rows` of each mapping, and those of rejects under a null `object_id`.
+    """
+    resolves, n_rows = F.isnotnull("object_id"), F.col("n_rows")
+    return tally.groupBy("source_name").agg(
+        F.sum(n_rows).alias("parsed_rows"),
+        F.sum(F.when(resolves, n_rows).otherwise(0)).alias("resolved_rows"),
+        F.sum(F.when(resolves, 0).otherwise(n_rows)).alias("unresolved_rows"),
+        F.count_if(resolves).alias("mappings"),
+    )
+
+
 class Build:
     """Mapping sets with their prefix expansions and rejects, from one pass over the input.
 
@@ -78,7 +92,9 @@ class Build:
 
     def __init__(self, rows: DataFrame):
         resolves = F.col("prefix").isNotNull()
-        cells = {name: F.when(resolves, rows[name]) for name in MAPPING_COLUMNS if name in rows.columns}
+        cells = {
+            name: F.when(resolves, rows[name]) for name in MAPPING_COLUMNS if name in rows.columns
+        }
         tally = aggregate_by(
             rows.withColumns({**cells, "uri": F.when(~resolves, rows.uri)}),
             [*key_of(rows), "uri"],
@@ -103,11 +119,4 @@ class Build:
 
     @property
     def counts(self) -> DataFrame:
-        """Per source: `parsed_rows`, `resolved_rows`, `unresolved_rows` and `mappings`."""
-        resolves, n_rows = F.col("uri").isNull(), F.col("n_rows")
-        return self._tally.groupBy("source_name").agg(
-            F.sum(n_rows).alias("parsed_rows"),
-            F.sum(F.when(resolves, n_rows).otherwise(0)).alias("resolved_rows"),
-            F.sum(F.when(resolves, 0).otherwise(n_rows)).alias("unresolved_rows"),
-            F.count_if(resolves).alias("mappings"),
-        )
+        return count_stages(self._tally)

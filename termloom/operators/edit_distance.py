@@ -35,7 +35,9 @@ def _apply_cuts(rows: DataFrame, cuts: Sequence[tuple[int, ...]]) -> DataFrame:
     listed = ", ".join(f"struct{cut}" for cut in cuts)
     return (
         rows.selectExpr("block", "item", "rest", "length(rest) AS n")
-        .selectExpr("*", f"inline(array({listed})) AS (from_1, to_1, from_2, to_2, grown_1, grown_2)")
+        .selectExpr(
+            "*", f"inline(array({listed})) AS (from_1, to_1, from_2, to_2, grown_1, grown_2)"
+        )
         .selectExpr("*", "n - grown_1 - grown_2 AS original")
         .selectExpr(
             "*",
@@ -93,14 +95,22 @@ def one_edit_links(texts: DataFrame, fixed: str = "") -> DataFrame:
         around = f"concat(left(text, start), substr(text, start + {width} + 1))"
         return f"unhex(md5(nullif({around}, ''))) AS context"
 
-    windows = texts.selectExpr("id", "text", f"explode(sequence(0, length(text), {_WINDOW})) AS start")
+    windows = texts.selectExpr(
+        "id", "text", f"explode(sequence(0, length(text), {_WINDOW})) AS start"
+    )
     shortened = (
         windows.where("start < length(text)")
-        .selectExpr("id", "start", context(_WINDOW), f"substr(text, start + 1, {_WINDOW}) AS window")
+        .selectExpr(
+            "id", "start", context(_WINDOW), f"substr(text, start + 1, {_WINDOW}) AS window"
+        )
         .selectExpr("*", "explode(sequence(1, length(window))) AS at")
         .where(~F.lit(fixed).contains(F.expr("substr(window, at, 1)")))
         .selectExpr(
-            "concat(left(window, at - 1), substr(window, at + 1)) AS core", "start", "context", "at", "id"
+            "concat(left(window, at - 1), substr(window, at + 1)) AS core",
+            "start",
+            "context",
+            "at",
+            "id",
         )
     )
     intact = windows.selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import Lookup, lookup_join
-from termloom.runtime import materialize
+from termloom.runtime import materialize, new_folder, store
 
 # Arrow batches that a task holds at once while it collapses its own edges.
 _BATCHES_PER_SLAB = 64
@@ -29,13 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_collapse_locally(edges, seed))
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         lowest = F.least(F.min(_ranked("neighbour", seed)), _ranked("node", seed))
-        merged = Lookup(materialize(ends.groupBy("node").agg(lowest["node"].alias("component"))))
+        merged = Lookup.of(ends.groupBy("node").agg(lowest["node"].alias("component")))
         levels.append(merged.rows)
         for _ in range(2):
             renamed = merged.join(edges.toDF("node", "other"), ["node"])
             edges = renamed.select(F.col("other").alias("a"), F.col("component").alias("b"))
         edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(edges.distinct())
+        # A checkpoint would keep Spark's size estimate, which is cubed in every pass.
+        edges = store(edges.distinct(), new_folder(edges.sparkSession, "edges"))
         if edges.isEmpty():
             return reduce(_follow, reversed(levels))
 
@@ -70,7 +71,9 @@ def _collapse_locally(edges: DataFrame, seed: int) -> DataFrame:
             nodes = ends.dictionary.take(by_rank)
             yield pa.record_batch({"a": nodes, "b": nodes.take(root)})
 
-    ranked = edges.select("a", "b", *[_ranked(end, seed)["rank"].alias(f"rank_{end}") for end in "ab"])
+    ranked = edges.select(
+        "a", "b", *[_ranked(end, seed)["rank"].alias(f"rank_{end}") for end in "ab"]
+    )
     node_type = edges.schema["a"].dataType.simpleString()
     return ranked.mapInArrow(collapse, f"a {node_type}, b {node_type}")
 
@@ -84,15 +87,18 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     shared = memberships.groupBy("via").agg((F.min("node") < F.max("node")).alias("is_shared"))
     links = materialize(lookup_join(memberships, shared.where("is_shared"), ["via"], "left_semi"))
-    frontier = Lookup(materialize(seeds.select("node", F.col("node").alias("seed")).distinct()))
+    frontier = Lookup.of(seeds.select("node", F.col("node").alias("seed")).distinct())
     layers = [frontier.rows]
     while frontier.n_rows:
         entered = frontier.join(links, ["node"]).groupBy("via").agg(F.min("seed").alias("seed"))
-        reached = lookup_join(links, entered, ["via"]).groupBy("node").agg(F.min("seed").alias("seed"))
+        reached = (
+            lookup_join(links, entered, ["via"]).groupBy("node").agg(F.min("seed").alias("seed"))
+        )
         # In an undirected graph, a neighbour that was seen before is in one of the last two layers.
         recent = reduce(DataFrame.union, layers[-2:])
-        frontier = Lookup(materialize(reached.join(recent, "node", "left_anti")))
+        frontier = Lookup.of(reached.join(recent, "node", "left_anti"))
         layers.append(frontier.rows)
     return reduce(
-        DataFrame.union, [layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers)]
+        DataFrame.union,
+        [layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers)],
     )

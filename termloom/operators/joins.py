@@ -40,6 +40,11 @@ class Lookup:
         self.n_rows, n_bytes = rows.select(F.count("*"), F.sum(_row_bytes(rows))).first()
         self.is_small = (n_bytes or 0) <= tuning(rows.sparkSession, "termloom.broadcastBytes")
 
+    @classmethod
+    def of(cls, table: DataFrame) -> Lookup:
+        """Compute and store `table` first."""
+        return cls(materialize(table))
+
     def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """`facts` joined to this table; `how` is inner, left, left_semi or left_anti."""
         if self.is_small:
@@ -51,7 +56,7 @@ def lookup_join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Compute `table` once and join it to `facts` as a `Lookup`."""
-    return Lookup(materialize(table)).join(facts, on, how)
+    return Lookup.of(table).join(facts, on, how)
 
 
 def pair_join(
@@ -106,10 +111,12 @@ def _tiled_join(
 
     def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
         hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        # The partition number spreads exact copies too, and is the same when a task is retried.
+        salt = F.xxhash64(*hashable, F.spark_partition_id())
         tiled = rows.join(F.broadcast(tiling), F.xxhash64(*on) == F.col("_key"), "left")
         return tiled.fillna(1, ["_left_tiles", "_right_tiles"]).select(
             *rows.columns,
-            F.pmod(F.xxhash64(*hashable), f"{own}_tiles").alias(own),
+            F.pmod(salt, f"{own}_tiles").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(other),
         )
 

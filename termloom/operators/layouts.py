@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import or_empty
-from termloom.runtime import local_table
+from termloom.runtime import parameter_table
 from termloom.settings import Source
 
 # The cells that a build takes from a file.
@@ -28,7 +28,7 @@ def check_headers(headers: DataFrame, sources: Sequence[Source]) -> DataFrame:
     Adds `source_name` (empty if there is none), `missing_columns`, `verdict` (`ok`,
     `bad_header` or `unknown_file`) and `cell_at`, each cell's field number or null.
     """
-    layouts = local_table(
+    layouts = parameter_table(
         headers.sparkSession,
         [
             (
@@ -54,7 +54,7 @@ def check_headers(headers: DataFrame, sources: Sequence[Source]) -> DataFrame:
         F.nullifzero(F.array_position("names", F.get("cell_names", index))).cast("int").alias(cell)
         for index, cell in enumerate(COMMON_CELLS)
     ]
-    return delivered.join(F.broadcast(layouts), "file_name", "left").select(
+    return delivered.join(layouts, "file_name", "left").select(
         *headers.columns,
         or_empty("source_name").alias("source_name"),
         missing.alias("missing_columns"),

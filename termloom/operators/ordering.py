@@ -28,19 +28,25 @@ def running_sums(
         Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
     so_far = (
-        Window.partitionBy(*group, "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy(*group, "block")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
     carried = (
         rows.groupBy(*group, "block")
         .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-        .withColumns({name: F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)) for name in sums})
+        .withColumns(
+            {name: F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)) for name in sums}
+        )
     )
     return lookup_join(rows, carried, [*group, "block"]).withColumns(
         {name: F.col(name) + F.sum(value).over(so_far) for name, value in sums.items()}
     )
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Number each group's rows from 1, ordered by `block`, then `order`."""
     return running_sums(rows, group, order, {name: F.lit(1)})
 
@@ -50,7 +56,9 @@ def least_from_here(
 ) -> DataFrame:
     """Add the smallest non-null `value` of the row itself and all later rows of its group."""
     later_blocks = (
-        Window.partitionBy(*group).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*group)
+        .orderBy(F.desc("block"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     from_here = (
         Window.partitionBy(*group, "block")

@@ -12,7 +12,7 @@ from termloom.functions.quoting import quote_cell, quote_header_value
 from termloom.functions.shards import bucket_of, set_path, shard_hash
 from termloom.functions.text import non_empty
 from termloom.operators.grouping import sorted_set
-from termloom.runtime import local_table
+from termloom.runtime import parameter_table
 from termloom.settings import Source
 from termloom.standard import MAPPING_COLUMNS, SUBJECT_TYPE
 
@@ -30,13 +30,13 @@ SHARD_ORDER = (
 
 def assign_files(mappings: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """The mappings of `sources` with their `set_path`, and their `bucket` if they are sharded."""
-    shard_counts = local_table(
+    shard_counts = parameter_table(
         mappings.sparkSession,
         [(source.name, source.shard_count) for source in sources],
         "source_name string, shard_count int",
     )
     return (
-        mappings.join(F.broadcast(shard_counts), "source_name")
+        mappings.join(shard_counts, "source_name")
         .withColumn("bucket", bucket_of(shard_hash("subject_label", "object_id"), "shard_count"))
         .withColumn("set_path", set_path("source_name", F.col("bucket")))
         .drop("shard_count")
@@ -50,35 +50,41 @@ def describe_files(placed: DataFrame) -> DataFrame:
     whole source, so that shards agree. It has the columns that are not null in its rows.
     """
     columns = [name for name in MAPPING_COLUMNS if name in placed.columns]
-    used = placed.groupBy("set_path", prefix_of("object_id").alias("prefix")).agg(
-        F.min("source_name").alias("source_name"),
-        F.min("expansion").alias("expansion"),
-        *[F.count(name).alias(name) for name in columns],
-    )
     agreed = F.min("expansion").over(Window.partitionBy("source_name", "prefix"))
-    is_declared = ~is_builtin("prefix") & F.col("expansion").isNotNull()
-    return (
-        used.withColumn("expansion", agreed)
-        .groupBy("set_path")
-        .agg(
-            F.min("source_name").alias("source_name"),
-            sorted_set(F.when(is_declared, F.struct("prefix", "expansion"))).alias("curie_map"),
-            F.array_compact(F.array([F.when(F.sum(name) > 0, name) for name in columns])).alias("columns"),
-            F.sum("object_id").alias("mappings"),
+    used = (
+        placed.groupBy(
+            "set_path", "source_name", prefix_of("object_id").alias("prefix"), "expansion"
         )
+        .agg(*[F.count(name).alias(name) for name in columns])
+        .withColumn("expansion", agreed)
+    )
+    is_declared = ~is_builtin("prefix") & F.col("expansion").isNotNull()
+    entries = sorted_set(F.when(is_declared, F.struct("prefix", "expansion")))
+    # Only a file that mixes sources can have two entries for a prefix.
+    curie_map = F.filter(
+        entries, lambda entry, i: ~entry.prefix.eqNullSafe(F.get(entries, i - 1).prefix)
+    )
+    present = F.array_compact(F.array([F.when(F.sum(name) > 0, name) for name in columns]))
+    return used.groupBy("set_path").agg(
+        F.min("source_name").alias("source_name"),
+        curie_map.alias("curie_map"),
+        present.alias("columns"),
+        F.sum("object_id").alias("mappings"),
     )
 
 
 def with_headers(files: DataFrame, sources: Sequence[Source], base_url: str) -> DataFrame:
     """Add `header`, the lines of the commented YAML block, to the rows of `describe_files`."""
-    details = local_table(
+    details = parameter_table(
         files.sparkSession,
         [(source.name, source.description, source.subject_source) for source in sources],
         "source_name string, description string, subject_source string",
     )
 
     def declaration(entry: Column) -> Column:
-        return F.concat(F.lit("#  "), entry.prefix, F.lit(": "), quote_header_value(entry.expansion))
+        return F.concat(
+            F.lit("#  "), entry.prefix, F.lit(": "), quote_header_value(entry.expansion)
+        )
 
     def if_set(key: str, setting: str) -> Column:
         return F.concat(F.lit(f"#{key}: "), quote_header_value(non_empty(setting)))
@@ -93,7 +99,7 @@ def with_headers(files: DataFrame, sources: Sequence[Source], base_url: str) ->
             if_set("subject_source", "subject_source"),
         ),
     )
-    described = files.join(F.broadcast(details), "source_name", "left")
+    described = files.join(details, "source_name", "left")
     return described.select(*files.columns, F.array_compact(lines).alias("header"))
 
 
@@ -114,9 +120,9 @@ def file_lines(
     def present(names: Sequence[str]) -> list[Column]:
         return [F.col(name) for name in names if name in placed.columns]
 
+    above_the_rows = F.array_append("header", F.array_join("columns", "\t"))
     opening = files.select(
-        F.col("set_path").alias("path"),
-        F.posexplode(F.array_append("header", F.array_join("columns", "\t"))).alias("section", "line"),
+        F.col("set_path").alias("path"), F.posexplode(above_the_rows).alias("section", "line")
     )
     body = placed.select(
         F.col("set_path").alias("path"),

@@ -100,7 +100,9 @@ class PrefixRegistry:
         prefixes = {bytes(stem): prefix for stem, prefix in fetched}
         lengths = sorted(set(map(len, prefixes))) or [0]
         stems = _search_stems(prefixes, lengths)
-        n_bytes = sum(len(stem) + len(prefix or "") + _STEM_OVERHEAD_BYTES for stem, _, prefix in stems)
+        n_bytes = sum(
+            len(stem) + len(prefix or "") + _STEM_OVERHEAD_BYTES for stem, _, prefix in stems
+        )
         if n_bytes > tuning(self._spark, "termloom.broadcastBytes"):
             return None
         schema = "_stem binary NOT NULL, _stem_matched int, _stem_prefix string"
@@ -114,7 +116,9 @@ class PrefixRegistry:
         for bit in reversed(range(len(lengths).bit_length())):
             probe, step = f"probe{bit}", 1 << bit
             length = f"element_at(array({listed}), least({rank} + {step}, {len(lengths)}))"
-            rows = rows.join(stems.alias(probe), F.expr(f"substr(_head, 1, {length}) = {probe}._stem"), "left")
+            rows = rows.join(
+                stems.alias(probe), F.expr(f"substr(_head, 1, {length}) = {probe}._stem"), "left"
+            )
             rank += f" + if({probe}._stem IS NULL, 0, {step})"
             probes.insert(0, probe)
 
@@ -139,6 +143,9 @@ class PrefixRegistry:
             Lookup(self._prefixes)
             .join(starts, ["_stem"])
             .groupBy("_head")
-            .agg(F.max("_matched").alias("_matched"), F.max_by("_prefix", "_matched").alias("_prefix"))
+            .agg(
+                F.max("_matched").alias("_matched"),
+                F.max_by("_prefix", "_matched").alias("_prefix"),
+            )
         )
         return lookup_join(rows, dictionary, ["_head"], "left")

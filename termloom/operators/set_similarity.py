@@ -26,8 +26,12 @@ def with_trigrams(rows: DataFrame, text: str, name: str) -> DataFrame:
     packed = "shiftleft(_codes[i], 42) | shiftleft(_codes[i + 1], 21) | _codes[i + 2]"
     return (
         rows.where(F.length(text) >= 3)
-        .withColumn("_codes", F.transform(F.split(text, ""), lambda char: F.ascii(char).cast("long")))
-        .withColumn(name, F.expr(f"array_distinct(transform(sequence(0, size(_codes) - 3), i -> {packed}))"))
+        .withColumn(
+            "_codes", F.transform(F.split(text, ""), lambda char: F.ascii(char).cast("long"))
+        )
+        .withColumn(
+            name, F.expr(f"array_distinct(transform(sequence(0, size(_codes) - 3), i -> {packed}))")
+        )
         .drop("_codes")
     )
 
@@ -39,7 +43,7 @@ def similar_sets(
 
     `sets` is a stored table of a unique `id` and its distinct, non-empty `elements`.
     """
-    ordered = Lookup(materialize(_rarest_first(sets)))
+    ordered = Lookup.of(_rarest_first(sets))
     size = F.col("item.size")
     items = ordered.rows.select(
         F.struct(
@@ -105,14 +109,16 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 def _match_one_more(rows: DataFrame) -> DataFrame:
     """One row for each element that can be the next common one."""
-    return rows.where("item.matched + item.skipped < item.size").selectExpr(
-        "*",
-        "explode(sequence(item.skipped, item.size - greatest(needed, item.matched + 1))) AS skipped",
-    ).selectExpr(
-        "xxhash64(block, elements[item.matched + skipped]) AS block",
-        "struct(item.id, item.size, item.sketch, item.matched + 1 AS matched, skipped) AS item",
-        "needed",
-        "if(item.matched + 1 < needed, item.size - needed - skipped + 1, null) AS fanout",
+    most_skipped = "item.size - greatest(needed, item.matched + 1)"
+    return (
+        rows.where("item.matched + item.skipped < item.size")
+        .selectExpr("*", f"explode(sequence(item.skipped, {most_skipped})) AS skipped")
+        .selectExpr(
+            "xxhash64(block, elements[item.matched + skipped]) AS block",
+            "struct(item.id, item.size, item.sketch, item.matched + 1 AS matched, skipped) AS item",
+            "needed",
+            "if(item.matched + 1 < needed, item.size - needed - skipped + 1, null) AS fanout",
+        )
     )
 
 
@@ -121,7 +127,7 @@ def _may_reach(threshold: Fraction) -> Column:
     probe, entry = F.col("probe"), F.col("entry")
     total = probe["size"] + entry["size"]
     needed = _share(total, threshold / (1 + threshold))
-    in_order = (entry["size"] < probe["size"]) | ((entry["size"] == probe["size"]) & (entry.id < probe.id))
+    in_order = F.expr("(entry.size, entry.id) < (probe.size, probe.id)")
     return (
         (F.bit_count(probe.sketch.bitwiseXOR(entry.sketch)) <= total - 2 * needed)
         & in_order

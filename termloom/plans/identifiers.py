@@ -44,7 +44,7 @@ def unknown_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the expansion that each source uses for each prefix, and where it uses several."""
     tables = Tables(spark, data_dir)
-    return identifiers.source_expansions(tables.resolved().withColumn("n_rows", F.lit(1)))
+    return identifiers.source_expansions(tables.resolved())
 
 
 def uri_round_trip_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def quarantine_annotations(
 def source_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source's rows at every stage of the build, to see where they are lost."""
     tables = Tables(spark, data_dir)
-    return inputs.stage_counts(tables["annotations"], tables.build())
+    return inputs.stage_counts(tables.annotations, tables.registry)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

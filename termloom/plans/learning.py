@@ -9,8 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.learning import predictions, suspects, topics
-from termloom.runtime import new_folder
-from termloom.sinks.reports import store
+from termloom.runtime import new_folder, store
 from termloom.sources.tables import Tables
 
 log = logging.getLogger(__name__)

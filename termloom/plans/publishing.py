@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.ordering import number_rows
 from termloom.operators.render import assign_files, header_lines, with_headers
 from termloom.runtime import new_folder
-from termloom.settings import Catalogue
+from termloom.settings import Catalogue, Source
 from termloom.sinks.manifest import listed_sets, write_manifest
 from termloom.sinks.release import Release
 from termloom.sources.tables import Tables
@@ -30,10 +31,16 @@ def _listing(tables: Tables) -> DataFrame | None:
     return tables["published_files"] if "published_files" in tables else None
 
 
-def _write_shards(tables: Tables, out_dir: str | None) -> Release:
+def _from_annotations(tables: Tables, sources: Sequence[Source], out_dir: str | None) -> Release:
     release = _release(tables.spark, out_dir)
-    sharded = [source for source in tables.sources if source.shard_count]
-    release.publish(assign_files(tables.build(sharded).publishable, sharded), sharded)
+    release.publish(assign_files(tables.build(sources).publishable, sources), sources)
+    return release
+
+
+def _from_raw_files(tables: Tables, sources: Sequence[Source], out_dir: str | None) -> Release:
+    release = _release(tables.spark, out_dir)
+    delivery = Delivery(tables.raw_files(), sources)
+    delivery.publish(delivery.build(tables.registry), release)
     return release
 
 
@@ -70,23 +77,35 @@ def publish_mapping_files(
 ) -> DataFrame:
     """Write one sorted file per unsharded source from its raw files; return the written lines."""
     tables = Tables(spark, data_dir)
-    release = _release(spark, out_dir)
-    whole = [source for source in tables.sources if not source.shard_count]
-    delivery = Delivery(tables.raw_files(), whole)
-    delivery.publish(delivery.build(tables.registry), release)
-    return release.lines()
+    return _from_raw_files(tables, tables.unsharded_sources, out_dir).lines()
 
 
 def publish_sharded_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the sets of the sharded sources as hash shards; return the written lines."""
-    return _write_shards(Tables(spark, data_dir), out_dir).lines()
+    """Write the sharded sources' annotations as hash shards; return the written lines."""
+    tables = Tables(spark, data_dir)
+    return _from_annotations(tables, tables.sharded_sources, out_dir).lines()
+
+
+def write_sssom(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one sorted file per unsharded source from the annotations; return the written lines."""
+    tables = Tables(spark, data_dir)
+    return _from_annotations(tables, tables.unsharded_sources, out_dir).lines()
+
+
+def write_sssom_sharded(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the sharded sources' raw files as hash shards; return the written lines."""
+    tables = Tables(spark, data_dir)
+    return _from_raw_files(tables, tables.sharded_sources, out_dir).lines()
 
 
 def read_mapping_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the shards and load them again as a consumer would, from the files alone."""
-    mappings = _write_shards(Tables(spark, data_dir), out_dir).mappings()
+    tables = Tables(spark, data_dir)
+    mappings = _from_annotations(tables, tables.sharded_sources, out_dir).mappings()
     return mappings.select(
         "set_path",
         "row_no",

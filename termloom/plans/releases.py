@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.analysis import releases, usage
-from termloom.runtime import new_folder
-from termloom.sinks.reports import store
+from termloom.runtime import new_folder, store
 from termloom.sources.tables import Tables
 
 

@@ -36,4 +36,6 @@ def statement(name: str) -> str:
         generate = _GENERATED.get(match[1])
         return f"({generate() if generate else statement(f'parts/{match[1]}')})"
 
-    return re.sub(r"\{\{(\w+)\}\}", part, files(__name__).joinpath(f"{name}.sql").read_text("utf-8"))
+    return re.sub(
+        r"\{\{(\w+)\}\}", part, files(__name__).joinpath(f"{name}.sql").read_text("utf-8")
+    )

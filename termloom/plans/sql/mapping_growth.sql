@@ -1,5 +1,6 @@
 SELECT source_name, mapping_month, count(*) AS new_mappings,
-    (sum(count(*)) OVER (PARTITION BY source_name ORDER BY mapping_month))::BIGINT AS total_mappings,
+    (sum(count(*)) OVER (PARTITION BY source_name ORDER BY mapping_month))::BIGINT
+        AS total_mappings,
     count(DISTINCT object_id) FILTER (mapping_month = first_month) AS new_terms
 FROM (
     SELECT *, mapping_date[:7] AS mapping_month,

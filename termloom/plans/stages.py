@@ -23,9 +23,7 @@ from termloom.operators.consolidate import (
 )
 from termloom.operators.ordering import in_range_blocks, number_rows, top_per_group
 from termloom.operators.render import SET_ORDER, SHARD_ORDER, assign_files, with_headers
-from termloom.runtime import new_folder
 from termloom.settings import Catalogue, Layout
-from termloom.sinks.release import Release
 from termloom.sources.raw_files import RawFiles
 from termloom.sources.tables import Tables
 from termloom.sources.text_lines import number_lines
@@ -51,7 +49,9 @@ def scan_tolerant(spark: SparkSession, data_dir: str, input_dir: str | None = No
 
 
 def _projected(tables: Tables, standard: bool) -> DataFrame:
-    sources = [source for source in tables.sources if (source.layout == Layout.standard()) == standard]
+    sources = [
+        source for source in tables.sources if (source.layout == Layout.standard()) == standard
+    ]
     return Delivery(tables.raw_files(), sources).rows()
 
 
@@ -181,7 +181,7 @@ def exclude_builtin_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the bucket and file of each mapping of the sharded sources."""
     tables = Tables(spark, data_dir)
-    sharded = [source for source in tables.sources if source.shard_count]
+    sharded = tables.sharded_sources
     return assign_files(tables.build(sharded).mappings, sharded)
 
 
@@ -211,21 +211,3 @@ def render_set_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     files = with_headers(tables.next_files(), tables.sources, Catalogue().base_url)
     return files.select("set_path", F.array_join("header", "\n").alias("metadata"))
-
-
-def write_sssom(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the files of the unsharded sources from the annotations; return the written lines."""
-    tables = Tables(spark, data_dir)
-    release = Release(spark, out_dir or new_folder(spark, "release"))
-    whole = [source for source in tables.sources if not source.shard_count]
-    release.publish(assign_files(tables.build(whole).publishable, whole), whole)
-    return release.lines()
-
-
-def write_sssom_sharded(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the shards of the sharded sources from their raw files; return the written lines."""
-    tables = Tables(spark, data_dir)
-    release = Release(spark, out_dir or new_folder(spark, "release"))
-    delivery = Delivery(tables.raw_files(), [source for source in tables.sources if source.shard_count])
-    delivery.publish(delivery.build(tables.registry), release)
-    return release.lines()

@@ -16,7 +16,9 @@ def _work_dir(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "stream")
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ingest_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Take in raw files as they land: append good ones to one table, and quarantine the rest."""
     tables = Tables(spark, data_dir)
     job = FileIngest(spark, _work_dir(spark, out_dir), tables.sources)
@@ -40,7 +42,9 @@ def stream_build_mappings(
     return backfill_annotations(job, tables.path_of("annotations"))
 
 
-def stream_new_mappings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_new_mappings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep a feed of the arriving mappings that the published release does not have."""
     tables = Tables(spark, data_dir)
     job = NewMappingFeed(spark, _work_dir(spark, out_dir), tables.registry, tables.published)

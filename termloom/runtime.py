@@ -51,6 +51,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to a new folder, and return them as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table the size of a configuration, and refuse one that is larger."""
     fetched = rows.limit(limit + 1).collect()
@@ -59,11 +65,26 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def _as_arrow(rows: Iterable[Sequence], fields: StructType) -> pa.Table:
+    return pa.Table.from_pylist(
+        [dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields)
+    )
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Job parameters as a table. Going through Arrow keeps Python workers out of its scan."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(_as_arrow(rows, fields), fields)
+
+
+def parameter_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A `local_table` to join with, broadcast if it fits `termloom.broadcastBytes`."""
+    fields = StructType.fromDDL(schema)
+    values = _as_arrow(rows, fields)
+    table = spark.createDataFrame(values, fields)
+    return (
+        F.broadcast(table) if values.nbytes <= tuning(spark, "termloom.broadcastBytes") else table
+    )
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ class Layout:
         pairs = list(column_map)
         if not pairs:
             return cls.standard()
-        usable = [(name, role) for name, role in pairs if name is not None and role in ASSIGNABLE_ROLES]
+        usable = [
+            (name, role) for name, role in pairs if name is not None and role in ASSIGNABLE_ROLES
+        ]
         roles = {role for _, role in usable}
         columns = {role.lower(): name for name, role in usable}
         if object_label_column:

@@ -25,6 +25,8 @@ def unpack_chunks(chunks: DataFrame, folder: Folder) -> AbstractContextManager[S
         # Empty chunks go last, where their line feed cannot come before a byte order mark.
         (size == 0).alias("is_empty"),
         "chunk_id",
-        F.substring("content", 1, size - ends_in_line_feed.cast("int")).cast("string").alias("line"),
+        F.substring("content", 1, size - ends_in_line_feed.cast("int"))
+        .cast("string")
+        .alias("line"),
     )
     return stage_files(lines, ["is_empty", "chunk_id"], folder)

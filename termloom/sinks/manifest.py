@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from termloom.runtime import collect_bounded, local_table
+from termloom.runtime import collect_bounded, parameter_table
 from termloom.settings import Catalogue, Source
 from termloom.standard import FILE_SUFFIX
 from termloom.storage import Folder
@@ -21,7 +21,9 @@ MAX_FILES = 1_000_000
 _ENTRY_FIELDS = ("mapping_set_id", "local_name", "mapping_set_group")
 
 # Text that YAML is sure to read back as it stands. Anything else is written in quotes.
-_PLAIN = re.compile(r"(?!(?:true|false|null|yes|no|on|off|y|n)\Z)[a-z](?:[ :]?[\w./-])*", re.I | re.A)
+_PLAIN = re.compile(
+    r"(?!(?:true|false|null|yes|no|on|off|y|n)\Z)[a-z](?:[ :]?[\w./-])*", re.I | re.A
+)
 
 
 def listed_sets(files: DataFrame, sources: Sequence[Source], base_url: str) -> DataFrame:
@@ -30,10 +32,14 @@ def listed_sets(files: DataFrame, sources: Sequence[Source], base_url: str) -> D
     A sharded source owns all mapping files directly in its folder, obsolete shards included.
     Any other source owns the one top-level file of its name.
     """
-    owners = local_table(
+    owners = parameter_table(
         files.sparkSession,
         [
-            (source.name + (FILE_SUFFIX if source.shard_count is None else "/"), source.name, source.order)
+            (
+                source.name + (FILE_SUFFIX if source.shard_count is None else "/"),
+                source.name,
+                source.order,
+            )
             for source in sources
         ],
         "location string, source_name string, config_order int",
@@ -43,7 +49,7 @@ def listed_sets(files: DataFrame, sources: Sequence[Source], base_url: str) -> D
     located = files.where(path.endswith(FILE_SUFFIX)).select(
         path, F.when(path.contains("/"), folder).otherwise(path).alias("location")
     )
-    return located.join(F.broadcast(owners), "location").select(
+    return located.join(owners, "location").select(
         "config_order",
         F.concat(F.lit(f"{base_url}/"), path).alias("mapping_set_id"),
         F.concat(F.lit(f"{SETS_FOLDER}/"), path).alias("local_name"),

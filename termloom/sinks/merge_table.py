@@ -54,7 +54,9 @@ class MergeTable:
             rows = self._merge(rows)
         segment = f"segments/{uuid.uuid4().hex}"
         rows.to(self._empty.schema).write.parquet(self._folder / segment)
-        self._folder.write_text(f"commits/{len(applied):010d}-{batch}", json.dumps([*segments, segment]))
+        self._folder.write_text(
+            f"commits/{len(applied):010d}-{batch}", json.dumps([*segments, segment])
+        )
         return True
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

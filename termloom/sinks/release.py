@@ -63,7 +63,9 @@ class Release:
     def write_manifest(self, sources: Sequence[Source]) -> None:
         """Catalogue the files of `sources` that are present now."""
         files = local_table(self.spark, zip(self.sets.files()), "set_path string")
-        write_manifest(listed_sets(files, sources, self.catalogue.base_url), self.catalogue, self.root)
+        write_manifest(
+            listed_sets(files, sources, self.catalogue.base_url), self.catalogue, self.root
+        )
 
     def mappings(self) -> DataFrame:
         return read_mapping_folder(self.sets)

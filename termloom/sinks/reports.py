@@ -13,12 +13,6 @@ from termloom.settings import MAX_SOURCES
 log = logging.getLogger(__name__)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table and return it as stored."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def store_by_source(rows: DataFrame, path: str) -> DataFrame:
     """Write a table with one subfolder per source, and return it as stored.
 

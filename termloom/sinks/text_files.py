@@ -18,6 +18,7 @@ from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termloom.runtime import local_table
 from termloom.storage import Folder, is_plain_path
@@ -40,7 +41,9 @@ class StagedFiles:
 def stage_files(lines: DataFrame, order: Sequence[str], folder: Folder) -> Iterator[StagedFiles]:
     """Write each `line`, ended by LF, to the file `path`, sorted by the `order` columns."""
     if folder.is_mounted or folder.can_concat:
-        lines = lines.repartitionByRange("path", *order)
+        # Equal lines may come in any order, so their origin lets a range end among them.
+        lines = lines.withColumn("origin", F.spark_partition_id())
+        lines = lines.repartitionByRange("path", *order, "origin")
     else:
         lines = lines.repartition("path")
     with folder.staging() as staging:

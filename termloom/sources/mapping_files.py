@@ -36,15 +36,17 @@ def read_mapping_folder(folder: Folder) -> DataFrame:
     """
     lines = read_lf_lines(folder, FILE_SUFFIX).withColumn("at", F.struct("block", "position"))
     is_comment = F.col("line").startswith("#")
-    column_lines = Lookup(
-        materialize(
-            lines.where(~is_comment)
-            .groupBy("file_path")
-            .agg(F.min("at").alias("names_at"), F.split(F.min_by("line", "at"), "\t").alias("names"))
+    column_lines = Lookup.of(
+        lines.where(~is_comment)
+        .groupBy("file_path")
+        .agg(
+            F.min("at").alias("names_at"), F.split(F.min_by("line", "at"), "\t").alias("names")
         )
     )
     lines = column_lines.join(lines, ["file_path"])
-    header = materialize(lines.where(F.col("at") < F.col("names_at")).select("file_path", "at", "line"))
+    header = materialize(
+        lines.where(F.col("at") < F.col("names_at")).select("file_path", "at", "line")
+    )
     records = _records(lines.where(F.col("at") > F.col("names_at")))
 
     files = column_lines.rows.join(_metadata(header), "file_path", "left")
@@ -92,7 +94,9 @@ def _metadata(header: DataFrame) -> DataFrame:
         value = F.when(F.col("line").startswith(opening), F.substr("line", F.lit(len(opening) + 1)))
         return unquote_header_value(F.min(value))
 
-    return header.groupBy("file_path").agg(*[value_of(key).alias(name) for key, name in _METADATA.items()])
+    return header.groupBy("file_path").agg(
+        *[value_of(key).alias(name) for key, name in _METADATA.items()]
+    )
 
 
 def _declarations(header: DataFrame) -> DataFrame:

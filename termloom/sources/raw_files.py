@@ -128,4 +128,6 @@ class RawFiles:
         padded = F.concat("fields", F.array_repeat(F.lit(""), width - F.size("fields")))
         rows = self.data_lines().withColumn("cells", F.slice(padded, 1, width))
         header_rows = self.headers.where(width > 0).select("file_path", F.lit(0), "names")
-        return number_lines(rows, "row_no").select("file_path", "row_no", "cells").union(header_rows)
+        return (
+            number_lines(rows, "row_no").select("file_path", "row_no", "cells").union(header_rows)
+        )

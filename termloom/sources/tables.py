@@ -73,6 +73,14 @@ class Tables:
     def sources(self) -> list[Source]:
         return sources_from_table(self["source_configs"])
 
+    @property
+    def sharded_sources(self) -> list[Source]:
+        return [source for source in self.sources if source.shard_count]
+
+    @property
+    def unsharded_sources(self) -> list[Source]:
+        return [source for source in self.sources if not source.shard_count]
+
     @cached_property
     def registry(self) -> PrefixRegistry:
         return PrefixRegistry(self["uri_prefixes"], self["curie_prefixes"])

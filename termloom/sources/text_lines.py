@@ -1,4 +1,4 @@
-"""Text files as lines that know their file and their place in it. Large files are read in splits."""
+"""Text files, read in splits, as lines that know their file and their place in it."""
 
 from __future__ import annotations
 

@@ -81,7 +81,9 @@ class Folder:
         self._system.mkdirs(target.getParent())
         if not self._system.rename(source, target):
             rename = getattr(self._hadoop, "Options$Rename")
-            context = self._hadoop.FileContext.getFileContext(target.toUri(), self._system.getConf())
+            context = self._hadoop.FileContext.getFileContext(
+                target.toUri(), self._system.getConf()
+            )
             context.rename(source, target, self._java_array(rename, [rename.OVERWRITE]))
 
     @property

@@ -17,20 +17,26 @@ from termloom.streaming.job import StreamJob
 
 
 class SourceHealth(StreamJob):
-    """Deliveries and rejects per source and day. A day starts with the build, at `build_hour` UTC."""
+    """Deliveries and rejects per source and day. Days start at `build_hour` UTC."""
 
     _COUNTS = ("n_rows", "n_incomplete", "n_uris", "n_unresolved")
 
-    def __init__(self, spark: SparkSession, work_dir: str, registry: PrefixRegistry, build_hour: int = 3):
+    def __init__(
+        self, spark: SparkSession, work_dir: str, registry: PrefixRegistry, build_hour: int = 3
+    ):
         super().__init__(spark, work_dir)
         self.registry = registry
         self.build_hour = build_hour
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.windows = self.table("windows", f"source_name string, window_start timestamp, {counts}", self._add_up)
+        self.windows = self.table(
+            "windows", f"source_name string, window_start timestamp, {counts}", self._add_up
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         day = F.window("submitted_at", "24 hours", startTime=f"{self.build_hour} hours")
-        rows = batch.select("source_name", day.alias("day"), is_complete().alias("is_complete"), "semantic_tag")
+        rows = batch.select(
+            "source_name", day.alias("day"), is_complete().alias("is_complete"), "semantic_tag"
+        )
         counted = self.registry.resolve(explode_tags_outer(rows)).selectExpr(
             "source_name",
             "day.start AS window_start",
@@ -45,7 +51,9 @@ class SourceHealth(StreamJob):
         return self.windows.read()
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("source_name", "window_start").agg(*[F.sum(name).alias(name) for name in self._COUNTS])
+        return rows.groupBy("source_name", "window_start").agg(
+            *[F.sum(name).alias(name) for name in self._COUNTS]
+        )
 
 
 class CurationSessions(StreamJob):
@@ -88,7 +96,9 @@ class CurationSessions(StreamJob):
     def _join_up(self, intervals: DataFrame) -> DataFrame:
         # Intervals that start in the same slot, one gap long, are in the same session. Merging
         # them first leaves the window one row per slot, however many records a curator has.
-        slots = self._merged(intervals.withColumn("part", period_number("session_start", self.gap_micros)))
+        slots = self._merged(
+            intervals.withColumn("part", period_number("session_start", self.gap_micros))
+        )
         in_time = Window.partitionBy(self._CURATOR).orderBy("session_start")
         reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         gap = F.unix_micros("session_start") - F.unix_micros(reached)
@@ -118,7 +128,8 @@ class UntaggedFollowUps(StreamJob):
         self.wait_micros = wait_hours * MICROS_PER_HOUR
         self.records = self.table(
             "records",
-            "value string, source_name string, period bigint, micros bigint, record_id bigint, tag string",
+            "value string, source_name string, period bigint, micros bigint, "
+            "record_id bigint, tag string",
         )
         self.followups = self.table(
             "followups",
@@ -143,7 +154,7 @@ class UntaggedFollowUps(StreamJob):
         # one before; an untagged record can be answered in its own and the next.
         place = [*self._VALUE, "period"]
         reach = F.expr("explode(array(period, period + if(tag IS NULL, 1, -1)))")
-        affected = Lookup(materialize(arrived.select(*self._VALUE, reach.alias("period")).distinct()))
+        affected = Lookup.of(arrived.select(*self._VALUE, reach.alias("period")).distinct())
         # The range lets the scan pass over the stored batches of other times.
         first, last = affected.rows.select(F.min("period"), F.max("period")).first()
         nearby = self.records.read().where(F.col("period").between(first, last))
@@ -160,7 +171,9 @@ class UntaggedFollowUps(StreamJob):
 
     def _look_ahead(self, records: DataFrame) -> DataFrame:
         order = ["micros", "is_tagged", "record_id"]
-        blocks = in_range_blocks(records.withColumn("is_tagged", F.isnotnull("tag")), [*self._VALUE, *order])
+        blocks = in_range_blocks(
+            records.withColumn("is_tagged", F.isnotnull("tag")), [*self._VALUE, *order]
+        )
         tagged = F.when(F.col("is_tagged"), F.struct("micros", "record_id", "tag"))
         in_time = F.col("next.micros") - F.col("micros") <= self.wait_micros
         return (
@@ -171,4 +184,6 @@ class UntaggedFollowUps(StreamJob):
 
     @staticmethod
     def _earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("record_id", "source_name", "micros").agg(F.min("followup").alias("followup"))
+        return rows.groupBy("record_id", "source_name", "micros").agg(
+            F.min("followup").alias("followup")
+        )

@@ -48,15 +48,18 @@ def backfill_annotations(
 
     landing = Folder(job.spark, f"{job.work_dir}/landing")
     turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+    dealt = spread(table).withColumn("delivery", turn)
     with landing.staging() as staging:
-        spread(table).withColumn("delivery", turn).write.partitionBy("delivery").parquet(staging.uri)
+        dealt.write.partitionBy("delivery").parquet(staging.uri)
         for name in staging.names():
             landing.move_in(staging / name, name)
             job.catch_up(annotation_stream(landing))
     return job.result()
 
 
-def backfill_files(job: StreamJob, chunks: DataFrame, deliveries: int = BACKFILL_DELIVERIES) -> DataFrame:
+def backfill_files(
+    job: StreamJob, chunks: DataFrame, deliveries: int = BACKFILL_DELIVERIES
+) -> DataFrame:
     """Land archived files in several deliveries, resume `job` after each, and return its result."""
     landing = Folder(job.spark, f"{job.work_dir}/landing")
     with unpack_chunks(chunks, landing) as staged:

@@ -55,7 +55,9 @@ class FileIngest(StreamJob):
         super().__init__(spark, work_dir)
         self.sources = sources
         cells = ", ".join(f"{cell} string" for cell in COMMON_CELLS)
-        self.lines = self.table("lines", f"source_name string, file_path string, row_no bigint, {cells}")
+        self.lines = self.table(
+            "lines", f"source_name string, file_path string, row_no bigint, {cells}"
+        )
         self.quarantine = self.table(
             "quarantine",
             "file_path string, source_name string, verdict string, missing_columns array<string>",
@@ -66,7 +68,9 @@ class FileIngest(StreamJob):
         checked = materialize(check_headers(files.headers, self.sources))
         is_accepted = F.col("verdict") == "ok"
         self.quarantine.upsert(checked.where(~is_accepted), batch_id)
-        lines = common_cells(files.data_lines(checked.where(is_accepted)), ["file_path", "block", "position"])
+        lines = common_cells(
+            files.data_lines(checked.where(is_accepted)), ["file_path", "block", "position"]
+        )
         self.lines.upsert(number_lines(lines, "row_no", per=["source_name"]), batch_id)
 
     def result(self) -> DataFrame:

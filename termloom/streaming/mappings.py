@@ -26,7 +26,13 @@ _KEY_SCHEMA = ", ".join(f"{name} string" for name in STANDARD_KEY)
 class LiveMappingSets(StreamJob):
     """The mapping sets of all annotations so far. Rows with unresolved URIs are set aside."""
 
-    def __init__(self, spark: SparkSession, work_dir: str, sources: Sequence[Source], registry: PrefixRegistry):
+    def __init__(
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        sources: Sequence[Source],
+        registry: PrefixRegistry,
+    ):
         super().__init__(spark, work_dir)
         self.sources = sources
         self.registry = registry
@@ -37,7 +43,8 @@ class LiveMappingSets(StreamJob):
         )
         self.unresolved = self.table(
             "unresolved",
-            "record_id bigint, source_name string, subject_label string, uri string, submitted_at timestamp",
+            "record_id bigint, source_name string, subject_label string, uri string, "
+            "submitted_at timestamp",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,15 +76,17 @@ class LiveMappingSets(StreamJob):
 class NewMappingFeed(StreamJob):
     """The arriving mappings that a published release lacks, each with its first record."""
 
-    def __init__(self, spark: SparkSession, work_dir: str, registry: PrefixRegistry, published: DataFrame):
+    def __init__(
+        self, spark: SparkSession, work_dir: str, registry: PrefixRegistry, published: DataFrame
+    ):
         super().__init__(spark, work_dir)
         self.registry = registry
         known = published.fillna("", ["subject_category"]).select(*STANDARD_KEY).distinct()
-        self._known = Lookup(materialize(known))
+        self._known = Lookup.of(known)
         publishers = self._known.rows.groupBy("subject_label", "object_id").agg(
             F.collect_set("source_name").alias("publishers")
         )
-        self._publishers = Lookup(materialize(publishers))
+        self._publishers = Lookup.of(publishers)
         self.feed = self.table(
             "feed",
             f"{_KEY_SCHEMA}, first struct<submitted_at: timestamp, record_id: bigint>, "
@@ -92,7 +101,9 @@ class NewMappingFeed(StreamJob):
         new = self._known.join(arrived, STANDARD_KEY, "left_anti")
         new = self._publishers.join(new, ["subject_label", "object_id"], "left")
         others = F.array_size(F.array_remove("publishers", F.col("source_name")))
-        self.feed.upsert(new.withColumn("published_elsewhere", (others > 0).eqNullSafe(True)), batch_id)
+        self.feed.upsert(
+            new.withColumn("published_elsewhere", (others > 0).eqNullSafe(True)), batch_id
+        )
 
     def result(self) -> DataFrame:
         return self.feed.read().select(
@@ -117,7 +128,9 @@ class LabelConflictAlerts(StreamJob):
         super().__init__(spark, work_dir)
         self.registry = registry
         group = "source_name string, subject_label string, prefix string"
-        self.terms = self.table("terms", f"{group}, object_id string, since timestamp", self._first_uses)
+        self.terms = self.table(
+            "terms", f"{group}, object_id string, since timestamp", self._first_uses
+        )
         self.alerts = self.table(
             "alerts",
             f"{group}, first_term string, second_term string, conflict_since timestamp, "
@@ -132,9 +145,11 @@ class LabelConflictAlerts(StreamJob):
         uses = materialize(self._first_uses(uses))
         self.terms.upsert(uses, batch_id)
 
-        touched = Lookup(materialize(uses.select(self._GROUP).distinct()))
+        touched = Lookup.of(uses.select(self._GROUP).distinct())
         terms = self.terms.read(lambda stored: touched.join(stored, self._GROUP, "left_semi"))
-        conflicts = terms.groupBy(self._GROUP).agg(F.count("since").alias("n_terms")).where("n_terms > 1")
+        conflicts = (
+            terms.groupBy(self._GROUP).agg(F.count("since").alias("n_terms")).where("n_terms > 1")
+        )
         leaders = (
             top_per_group(terms, self._GROUP, ["since", "object_id"], 2, "place")
             .groupBy(self._GROUP)

@@ -22,7 +22,7 @@ from termloom.storage import Folder
 
 
 class MappingArchive:
-    """Every mapping ever published, with all its authors and its earliest date. Nothing is deleted."""
+    """Every mapping ever published, with all its authors and its earliest date."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (
@@ -34,7 +34,9 @@ class MappingArchive:
 
     def seed(self, published: DataFrame) -> None:
         """Start from the mappings of an existing release, with origin `published`. Works once."""
-        self._table.upsert(with_all_cells(published).withColumn("origin", F.lit("published")), "seed")
+        self._table.upsert(
+            with_all_cells(published).withColumn("origin", F.lit("published")), "seed"
+        )
 
     def add(self, mappings: DataFrame) -> None:
         """Merge in a build. Its keys have origin `new`, or `both` if they were published too."""
@@ -65,7 +67,9 @@ class IncrementalSets:
     earliest date under it. That also tells when the mapping last changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sources: Sequence[Source], registry: PrefixRegistry):
+    def __init__(
+        self, spark: SparkSession, path: str, sources: Sequence[Source], registry: PrefixRegistry
+    ):
         schema = (
             "source_name string, subject_label string, subject_category string, object_id string, "
             "author_label string, period string, earliest struct<date: string, period: string>"
@@ -105,13 +109,14 @@ class IncrementalSets:
         """The mappings, with the periods that inserted and last changed each."""
         earliest = F.min("earliest")
         newest_author = F.max(F.when(F.col("author_label") != "", F.col("period")))
+        last_change = F.greatest(F.min("period"), newest_author, earliest["period"])
         return aggregate_by(
             self._table.read(),
             STANDARD_KEY,
             joined_authors("author_label"),
             or_empty(earliest["date"]).alias("mapping_date"),
             F.min("period").alias("first_batch"),
-            F.greatest(F.min("period"), newest_author, earliest["period"]).alias("last_changed_batch"),
+            last_change.alias("last_changed_batch"),
         )
 
     @staticmethod

@@ -29,13 +29,17 @@ def _as_placed(published: DataFrame, files: DataFrame | None) -> DataFrame:
     else:
         rows = with_declared_expansion(published, files)
     bucket = F.when(F.col("set_path").contains("/"), 0)
-    return rows.select("source_name", "set_path", bucket.alias("bucket"), "expansion", *MAPPING_COLUMNS)
+    return rows.select(
+        "source_name", "set_path", bucket.alias("bucket"), "expansion", *MAPPING_COLUMNS
+    )
 
 
 def _rectangular(placed: DataFrame) -> DataFrame:
     """Fill the nulls of each column that some row of the same file has."""
     blanks = placed.groupBy("set_path").agg(
-        F.struct([F.when(F.count(name) > 0, "").alias(name) for name in _OPTIONAL_COLUMNS]).alias("blank")
+        F.struct(
+            [F.when(F.count(name) > 0, "").alias(name) for name in _OPTIONAL_COLUMNS]
+        ).alias("blank")
     )
     filled = {name: F.coalesce(name, f"blank.{name}") for name in _OPTIONAL_COLUMNS}
     return lookup_join(placed, blanks, ["set_path"]).withColumns(filled).drop("blank")
@@ -79,7 +83,9 @@ def reshard(
     required = [name for name in MAPPING_COLUMNS if name not in _OPTIONAL_COLUMNS]
     merged = (
         rows.where(is_configured)
-        .groupBy(*required, "source_name", F.array(*map(or_empty, _OPTIONAL_COLUMNS)).alias("cells"))
+        .groupBy(
+            *required, "source_name", F.array(*map(or_empty, _OPTIONAL_COLUMNS)).alias("cells")
+        )
         .agg(
             *[F.max(name).alias(name) for name in _OPTIONAL_COLUMNS],
             F.min("expansion").alias("expansion"),
@@ -88,7 +94,9 @@ def reshard(
         )
     )
     moved = materialize(assign_files(merged.drop("cells"), sources))
-    release.publish(_rectangular(moved.select(rows.columns).union(rows.where(~is_configured))), sources)
+    release.publish(
+        _rectangular(moved.select(rows.columns).union(rows.where(~is_configured))), sources
+    )
     release.write_manifest(sources)
 
     is_first = F.col("index") == 0

@@ -30,7 +30,11 @@ class ResumableBuild:
     """
 
     def __init__(
-        self, release: Release, sources: Sequence[Source], registry: PrefixRegistry, wave_size: int = 32
+        self,
+        release: Release,
+        sources: Sequence[Source],
+        registry: PrefixRegistry,
+        wave_size: int = 32,
     ):
         self._release = release
         self._sources = sources
@@ -61,11 +65,17 @@ class ResumableBuild:
         self._release.write_manifest(self._sources)
 
     def _publish(
-        self, build: Build, wave: Sequence[Source], run_no: int, should_stop: Callable[[Source], bool]
+        self,
+        build: Build,
+        wave: Sequence[Source],
+        run_no: int,
+        should_stop: Callable[[Source], bool],
     ) -> None:
         with self._release.stage(assign_files(build.publishable, wave), wave) as (staged, listing):
             for source in wave:
-                files = {row.set_path: row.mappings for row in listing if row.source_name == source.name}
+                files = {
+                    row.set_path: row.mappings for row in listing if row.source_name == source.name
+                }
                 for path in files:
                     staged.publish([path])
                     if should_stop(source):
@@ -75,7 +85,7 @@ class ResumableBuild:
                 self._progress.write_text(name, json.dumps(record))
 
     def files(self) -> DataFrame:
-        """The files of the finished sources: their rows, size on disk and the run that wrote them."""
+        """The finished sources' files: their rows, size on disk and the run that wrote them."""
         sizes = self._release.sets.files()
         return local_table(
             self._release.spark,
@@ -84,5 +94,6 @@ class ResumableBuild:
                 for record in self._finished()
                 for path, mappings in record["files"].items()
             ],
-            "set_path string, source_name string, mappings bigint, file_bytes bigint, written_by_run int",
+            "set_path string, source_name string, mappings bigint, file_bytes bigint, "
+            "written_by_run int",
         )

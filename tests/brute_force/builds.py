@@ -24,7 +24,9 @@ from tests.brute_force.data import (
     trim,
 )
 
-RAW_CELLS = "study bioentity property_type property_value semantic_tag annotator annotation_date".split()
+RAW_CELLS = (
+    "study bioentity property_type property_value semantic_tag annotator annotation_date"
+).split()
 
 
 def values(rows, names):
@@ -58,8 +60,12 @@ def parse_annotations(data):
 
 def unescape_labels(data):
     cells = [row.property_value for row in data.annotations]
-    cells += [cell for row in data.trait_annotations for cell in (row.reported_trait, row.term_label)]
-    return [(raw, html.unescape(raw), n) for raw, n in Counter(map(trim, cells)).items() if "&" in raw]
+    cells += [
+        cell for row in data.trait_annotations for cell in (row.reported_trait, row.term_label)
+    ]
+    return [
+        (raw, html.unescape(raw), n) for raw, n in Counter(map(trim, cells)).items() if "&" in raw
+    ]
 
 
 def normalize_dates(data):
@@ -72,7 +78,9 @@ def normalize_dates(data):
 def detect_date_formats(data):
     candidates = ["%Y-%m-%d %H:%M:%S", "%d/%m/%y %H:%M", "%d/%m/%Y %H:%M"]
     for source, rows in by_source(r for r in data.annotations if trim(r.annotation_date)).items():
-        parsed = {c: sum(bool(day_of(trim(r.annotation_date), c)) for r in rows) for c in candidates}
+        parsed = {
+            c: sum(bool(day_of(trim(r.annotation_date), c)) for r in rows) for c in candidates
+        }
         for candidate, n in parsed.items():
             is_best = n > 0 and candidate == max(candidates, key=parsed.get)
             yield source, candidate, len(rows), n, candidate == data.date_format(source), is_best
@@ -97,22 +105,32 @@ def profile_annotation_columns(data):
 def quarantine_annotations(data):
     for row in data.records:
         uris = set(pieces(row.semantic_tag))
-        tests = {"no_label": trim(row.property_value), "no_tag": trim(row.semantic_tag), "empty_tag_list": uris}
+        tests = {
+            "no_label": trim(row.property_value),
+            "no_tag": trim(row.semantic_tag),
+            "empty_tag_list": uris,
+        }
         reasons = [(reason, "") for reason, passed in tests.items() if not passed][:1]
-        reasons = reasons or [("unresolved_uri", uri) for uri in uris if not data.resolve(uri).object_id]
+        reasons = (
+            reasons or [("unresolved_uri", uri) for uri in uris if not data.resolve(uri).object_id]
+        )
         for reason in reasons:
             yield row.record_id, *reason, row.source_name, row.property_value, row.semantic_tag
 
 
 def source_statistics(data):
-    stages = [by_source(rows) for rows in (data.parsed, data.resolved, data.unresolved, data.mappings)]
+    stages = [
+        by_source(rows) for rows in (data.parsed, data.resolved, data.unresolved, data.mappings)
+    ]
     for source, rows in by_source(data.annotations).items():
         complete = sum(bool(trim(row.property_value) and trim(row.semantic_tag)) for row in rows)
         yield source, len(rows), complete, *[len(stage.get(source, ())) for stage in stages]
 
 
 def compress_uris(data):
-    for uri, n in Counter(uri for row in data.annotations for uri in pieces(row.semantic_tag)).items():
+    for uri, n in Counter(
+        uri for row in data.annotations for uri in pieces(row.semantic_tag)
+    ).items():
         match = data.resolve(uri)
         yield uri, match.prefix, match.local_id, match.object_id, n
 
@@ -141,12 +159,15 @@ def registry_upgrade_impact(data):
     for (source, uri), n in Counter(values(data.parsed, ["source_name", "uri"])).items():
         old, new = data.resolve(uri).object_id, data.resolve(uri, upcoming).object_id
         if old != new:
-            yield source, uri, old, new, "gained" if not old else "lost" if not new else "renamed", n
+            change = "gained" if not old else "lost" if not new else "renamed"
+            yield source, uri, old, new, change, n
 
 
 def uri_round_trip_losses(data):
     observed = expansions(data.resolved)
-    for (source, uri), rows in grouped(data.resolved, lambda row: (row.source_name, row.uri)).items():
+    for (source, uri), rows in grouped(
+        data.resolved, lambda row: (row.source_name, row.uri)
+    ).items():
         expanded = observed[source, rows[0].prefix] + rows[0].local_id
         if expanded != uri:
             yield source, uri, rows[0].object_id, expanded, len(rows)
@@ -154,14 +175,18 @@ def uri_round_trip_losses(data):
 
 def build_curie_maps(data):
     observed = expansions(data.resolved)
-    for source, path, used in {(r.source_name, r.set_path, prefix(r.object_id)) for r in data.published_mappings}:
+    for source, path, used in {
+        (r.source_name, r.set_path, prefix(r.object_id)) for r in data.published_mappings
+    }:
         options = [
             (observed.get((source, used)), "observed"),
             (data.canonical(used), "registry"),
             (data.canonical(used.lower()), "registry_lower"),
         ]
         if used.lower() not in BUILTIN:
-            yield source, path, used, *next((option for option in options if option[0]), (None, "missing"))
+            yield source, path, used, *next(
+                (option for option in options if option[0]), (None, "missing")
+            )
 
 
 def release_diff(data):
@@ -198,7 +223,9 @@ def upsert_published_mappings(data):
 
 
 def incremental_build(data):
-    quarters = grouped(data.resolved, lambda r: f"{r.submitted_at.year}-Q{(r.submitted_at.month + 2) // 3}")
+    quarters = grouped(
+        data.resolved, lambda r: f"{r.submitted_at.year}-Q{(r.submitted_at.month + 2) // 3}"
+    )
     table, so_far = {}, []
     for quarter in sorted(quarters):
         so_far += quarters[quarter]
@@ -242,9 +269,13 @@ def label_spelling_variants(data):
 
 
 def merge_mapping_sets(data):
-    groups = grouped(data.mappings + data.trait_mappings, lambda row: (row.subject_label, row.object_id))
+    groups = grouped(
+        data.mappings + data.trait_mappings, lambda row: (row.subject_label, row.object_id)
+    )
     for key, rows in groups.items():
-        lists = [distinct(rows, name) for name in ("source_name", "subject_category", "object_label")]
+        lists = [
+            distinct(rows, name) for name in ("source_name", "subject_category", "object_label")
+        ]
         yield *key, *lists, min(filter(is_day, distinct(rows, "mapping_date")), default=None)
 
 
@@ -256,7 +287,9 @@ def prefix_usage(data):
         lambda row: ("total", "", ""),
     ):
         for key, rows in grouped(data.mappings, grain).items():
-            yield *key, len(rows), len({row.subject_label for row in rows}), len(distinct(rows, "object_id"))
+            yield *key, len(rows), len({row.subject_label for row in rows}), len(
+                distinct(rows, "object_id")
+            )
 
 
 def mapping_growth(data):
@@ -272,7 +305,9 @@ def mapping_growth(data):
 def mapping_evidence(data):
     for key, rows in grouped(data.resolved, mapping_key).items():
         samples = {(row.study, row.bioentity) for row in rows if row.study and row.bioentity}
-        n_records, n_studies, n_uris = (len(distinct(rows, name)) for name in ("record_id", "study", "uri"))
+        n_records, n_studies, n_uris = (
+            len(distinct(rows, name)) for name in ("record_id", "study", "uri")
+        )
         times = distinct(rows, "submitted_at")
         yield *key, n_records, n_studies, len(samples), n_uris, times[0], times[-1]
 
@@ -289,12 +324,16 @@ def mapping_history(data):
 
 def curator_activity(data):
     credits = [(name, row) for row in data.resolved for name in pieces(row.author_label, ";")]
-    holders = Counter((label, term) for _, label, term in {(n, r.subject_label, r.object_id) for n, r in credits})
+    holders = Counter(
+        (label, term) for _, label, term in {(n, r.subject_label, r.object_id) for n, r in credits}
+    )
     for name, pairs in grouped(credits, lambda credit: credit[0]).items():
         rows = [row for _, row in pairs]
         decisions = set(values(rows, ["subject_label", "object_id"]))
         confirmed = sum(holders[decision] > 1 for decision in decisions)
-        yield name, len(distinct(rows, "record_id")), len(by_source(rows)), len(decisions), confirmed
+        yield name, len(distinct(rows, "record_id")), len(
+            by_source(rows)
+        ), len(decisions), confirmed
 
 
 def term_cooccurrence(data):
@@ -310,7 +349,11 @@ def term_cooccurrence(data):
 def top_terms_per_category(data):
     for category, rows in grouped(data.resolved, lambda row: row.subject_category.lower()).items():
         ranked = sorted(
-            (-len({(r.source_name, r.study) for r in uses if r.study}), -len(distinct(uses, "record_id")), term)
+            (
+                -len({(r.source_name, r.study) for r in uses if r.study}),
+                -len(distinct(uses, "record_id")),
+                term,
+            )
             for term, uses in grouped(rows, lambda row: row.object_id).items()
         )
         for place, (studies, records, term) in enumerate(ranked[:10], 1):
@@ -319,7 +362,9 @@ def top_terms_per_category(data):
 
 def stream_build_mappings(data):
     for row in data.mappings:
-        yield *mapping_key(row), row.author_label, row.mapping_date, distinct(row.rows, "submitted_at")[-1]
+        yield *mapping_key(row), row.author_label, row.mapping_date, distinct(
+            row.rows, "submitted_at"
+        )[-1]
 
 
 def stream_drop_redeliveries(data):
@@ -328,7 +373,9 @@ def stream_drop_redeliveries(data):
 
 def stream_source_health(data):
     def window(row):
-        start = (row.submitted_at - timedelta(hours=3)).replace(hour=3, minute=0, second=0, microsecond=0)
+        start = (row.submitted_at - timedelta(hours=3)).replace(
+            hour=3, minute=0, second=0, microsecond=0
+        )
         return row.source_name, start
 
     for key, rows in grouped(data.annotations, window).items():
@@ -348,7 +395,9 @@ def stream_new_mappings(data):
 
 
 def stream_label_conflicts(data):
-    groups = grouped(data.resolved, lambda row: (row.source_name, row.subject_label, prefix(row.object_id)))
+    groups = grouped(
+        data.resolved, lambda row: (row.source_name, row.subject_label, prefix(row.object_id))
+    )
     for key, rows in groups.items():
         uses = grouped(rows, lambda row: row.object_id)
         terms = sorted((distinct(same, "submitted_at")[0], term) for term, same in uses.items())
@@ -361,7 +410,10 @@ def stream_curation_sessions(data):
     for key, rows in grouped(curated, lambda row: (row.source_name, trim(row.annotator))).items():
         sessions = []
         for row in sorted(rows, key=lambda row: row.submitted_at):
-            if not sessions or row.submitted_at - sessions[-1][-1].submitted_at > timedelta(minutes=30):
+            if (
+                not sessions
+                or row.submitted_at - sessions[-1][-1].submitted_at > timedelta(minutes=30)
+            ):
                 sessions.append([])
             sessions[-1].append(row)
         for session in sessions:
@@ -374,7 +426,12 @@ def stream_untagged_followup(data):
     for rows in grouped(valued, lambda row: (row.source_name, trim(row.property_value))).values():
         tagged = [row for row in rows if trim(row.semantic_tag)]
         for row in (row for row in rows if not trim(row.semantic_tag)):
-            waits = [(t.submitted_at - row.submitted_at, t.record_id, trim(t.semantic_tag)) for t in tagged]
-            first = min((w for w in waits if timedelta(0) <= w[0] <= timedelta(hours=168)), default=None)
+            waits = [
+                (t.submitted_at - row.submitted_at, t.record_id, trim(t.semantic_tag))
+                for t in tagged
+            ]
+            first = min(
+                (w for w in waits if timedelta(0) <= w[0] <= timedelta(hours=168)), default=None
+            )
             found = (*first[1:], first[0] // timedelta(seconds=1)) if first else (None, None, None)
             yield row.record_id, row.source_name, *found

@@ -126,7 +126,9 @@ class Data:
             if uri[:cut] in registry:
                 spelt = self.spelling(registry[uri[:cut]])
                 rest = uri[cut:]
-                return Record(expansion=uri[:cut], prefix=spelt, local_id=rest, object_id=f"{spelt}:{rest}")
+                return Record(
+                    expansion=uri[:cut], prefix=spelt, local_id=rest, object_id=f"{spelt}:{rest}"
+                )
         return Record(expansion=None, prefix=None, local_id=None, object_id=None)
 
     def parse(self, raw_rows):
@@ -201,7 +203,9 @@ class Data:
         """Each published label's set of (source, term)."""
         groups = grouped(self.published_mappings, lambda row: trim(row.subject_label).lower())
         groups.pop("", None)
-        return {label: {(r.source_name, r.object_id) for r in rows} for label, rows in groups.items()}
+        return {
+            label: {(r.source_name, r.object_id) for r in rows} for label, rows in groups.items()
+        }
 
     @cached_property
     def terms_of(self):

@@ -48,7 +48,9 @@ def checked_files(data):
                 columns = {entry["role_name"].lower(): entry["input_name"] for entry in entries}
                 columns["object_label"] = config.object_label_column or None
             missing = sorted(set(needed) - set(file.names))
-            at = {cell: file.names.index(name) for cell, name in columns.items() if name in file.names}
+            at = {
+                cell: file.names.index(name) for cell, name in columns.items() if name in file.names
+            }
             lines = [
                 {cell: row[index] if index < len(row) else "" for cell, index in at.items()}
                 for row in file.rows[1:]
@@ -65,7 +67,9 @@ def checked_files(data):
 
 
 def file_builds(data):
-    owned = grouped((f for f in checked_files(data) if f.verdict != "unknown_file"), lambda f: f.source)
+    owned = grouped(
+        (f for f in checked_files(data) if f.verdict != "unknown_file"), lambda f: f.source
+    )
     for name in data.configs:
         files = owned.get(name, [])
         if not files or any(file.verdict != "ok" for file in files):
@@ -94,7 +98,9 @@ def header(data, path, rows, observed):
     source = rows[0].source_name
     config = data.configs[source]
     used = sorted({prefix(row.object_id) for row in rows})
-    declared = [f"#  {p}: {header_value(observed[source, p])}" for p in used if p.lower() not in BUILTIN]
+    declared = [
+        f"#  {p}: {header_value(observed[source, p])}" for p in used if p.lower() not in BUILTIN
+    ]
     lines = [
         declared and "#curie_map:",
         *declared,
@@ -122,8 +128,12 @@ def rendered(data, mappings, columns=STANDARD_COLUMNS):
     observed = expansions(row for mapping in mappings for row in mapping.rows)
     texts = {}
     for path, rows in data.in_files(mappings).items():
-        body = ["\t".join(cell(getattr(row, c)) for c in columns) for row in in_file_order(path, rows)]
-        texts[path] = "\n".join([*header(data, path, rows, observed), "\t".join(columns), *body, ""])
+        body = [
+            "\t".join(cell(getattr(row, c)) for c in columns) for row in in_file_order(path, rows)
+        ]
+        texts[path] = "\n".join(
+            [*header(data, path, rows, observed), "\t".join(columns), *body, ""]
+        )
     return texts
 
 
@@ -240,7 +250,9 @@ def manifest_entries(data, paths):
     entries = []
     for name, config in data.configs.items():
         pattern = re.escape(name) + ("/[^/]*" if config.split else "") + r"\.sssom\.tsv"
-        entries += [(config.config_order, path, name) for path in paths if re.fullmatch(pattern, path)]
+        entries += [
+            (config.config_order, path, name) for path in paths if re.fullmatch(pattern, path)
+        ]
     for number, (_, path, name) in enumerate(sorted(entries), 1):
         yield number, f"https://mappings.example/sets/{path}", f"mappings/{path}", name
 
@@ -267,6 +279,8 @@ def daily_rebuild(data):
 
 def reshard_published_sets(data):
     moved = (row for row in data.published_mappings if row.source_name in data.configs)
-    for key, rows in grouped(moved, lambda r: (r.source_name, r.subject_label, r.object_id)).items():
+    for key, rows in grouped(
+        moved, lambda r: (r.source_name, r.subject_label, r.object_id)
+    ).items():
         old_paths = sorted({row.set_path for row in rows})
         yield *key, data.path_of(rows[0]), old_paths, len(rows), len(set(map(cells_of, rows)))

@@ -50,7 +50,9 @@ def validate_published_mappings(data):
     broken = Counter()
     for row in data.published_mappings:
         left, _, right = row.object_id.partition(":")
-        known = left.lower() in BUILTIN or left in [e["prefix"] for e in declared.get(row.set_path, ())]
+        known = (
+            left.lower() in BUILTIN or left in [e["prefix"] for e in declared.get(row.set_path, ())]
+        )
         rules = {
             "empty_label": row.subject_label == "",
             "padded_label": row.subject_label != trim(row.subject_label),
@@ -61,7 +63,9 @@ def validate_published_mappings(data):
             "bad_date": row.mapping_date and not is_day(row.mapping_date),
             "repeated_key": keys[*mapping_key(row), row.object_label or ""] > 1,
         }
-        broken.update((row.set_path, row.subject_label, row.object_id, r) for r in rules if rules[r])
+        broken.update(
+            (row.set_path, row.subject_label, row.object_id, r) for r in rules if rules[r]
+        )
     return [(*key, n) for key, n in broken.items()]
 
 
@@ -69,7 +73,9 @@ def expand_curies(data):
     declared = declarations(data)
     for path, term in {(row.set_path, row.object_id) for row in data.published_mappings}:
         left, colon, right = term.partition(":")
-        options = [(e["expansion"], "header") for e in declared.get(path, ()) if e["prefix"] == left]
+        options = [
+            (e["expansion"], "header") for e in declared.get(path, ()) if e["prefix"] == left
+        ]
         options += [(data.canonical(left), "registry"), (data.canonical(left.lower()), "registry")]
         found = [(start + right, origin) for start, origin in options if start and colon]
         yield path, term, *(found[0] if found else (None, "missing"))
@@ -89,8 +95,12 @@ def standardize_curies(data):
 
 def ambiguous_labels(data):
     for label, claims in data.claims.items():
-        for spelt, same in grouped((c for c in claims if ":" in c[1]), lambda c: prefix(c[1])).items():
-            terms, sources = sorted({term for _, term in same}), Counter(source for source, _ in same)
+        for spelt, same in grouped(
+            (c for c in claims if ":" in c[1]), lambda c: prefix(c[1])
+        ).items():
+            terms, sources = sorted({term for _, term in same}), Counter(
+                source for source, _ in same
+            )
             if len(terms) > 1:
                 yield label, spelt, terms, len(sources), max(sources.values()) > 1
 
@@ -105,8 +115,12 @@ def consensus_mappings(data):
 def term_synonyms(data):
     labelled = (row for row in data.published_mappings if row.subject_label)
     for term, rows in grouped(labelled, lambda row: row.object_id).items():
-        support = Counter(label for label, _ in {(row.subject_label, row.source_name) for row in rows})
-        yield term, winner(support), sorted(support.keys() - {winner(support)}), len(by_source(rows))
+        support = Counter(
+            label for label, _ in {(row.subject_label, row.source_name) for row in rows}
+        )
+        yield term, winner(support), sorted(support.keys() - {winner(support)}), len(
+            by_source(rows)
+        )
 
 
 def source_agreement(data):
@@ -115,15 +129,21 @@ def source_agreement(data):
         for source, term in claims:
             sets[source][label].add(term)
     for a, b in combinations(sorted(sets), 2):
-        if shared := [(sets[a][label], sets[b][label]) for label in sets[a].keys() & sets[b].keys()]:
+        if shared := [
+            (sets[a][label], sets[b][label]) for label in sets[a].keys() & sets[b].keys()
+        ]:
             same, disjoint = sum(x == y for x, y in shared), sum(not x & y for x, y in shared)
-            in_a, in_b = ({(label, t) for label, terms in sets[s].items() for t in terms} for s in (a, b))
+            in_a, in_b = (
+                {(label, t) for label, terms in sets[s].items() for t in terms} for s in (a, b)
+            )
             jaccard = len(in_a & in_b) / len(in_a | in_b)
             yield a, b, len(shared), same, len(shared) - same - disjoint, disjoint, jaccard
 
 
 def source_trust(data):
-    contested = [claims for claims in data.claims.values() if len({source for source, _ in claims}) > 1]
+    contested = [
+        claims for claims in data.claims.values() if len({source for source, _ in claims}) > 1
+    ]
     trust = defaultdict(lambda: 1.0)
     for _ in range(10):
         beliefs = defaultdict(list)
@@ -139,12 +159,16 @@ def ontology_crosswalk(data):
     pairs = {pair for terms in data.terms_of.values() for pair in combinations(sorted(terms), 2)}
     for a, b in pairs:
         if ":" in a and ":" in b and prefix(a).lower() != prefix(b).lower():
-            shared, either = data.labels_of[a] & data.labels_of[b], data.labels_of[a] | data.labels_of[b]
+            shared, either = (
+                data.labels_of[a] & data.labels_of[b], data.labels_of[a] | data.labels_of[b]
+            )
             yield a, b, len(shared), len(shared) / len(either), min(shared)
 
 
 def mapping_components(data):
-    edges = [(("label", label), ("term", t)) for label, terms in data.terms_of.items() for t in terms]
+    edges = [
+        (("label", label), ("term", t)) for label, terms in data.terms_of.items() for t in terms
+    ]
     for component in connected(edges):
         terms = sorted(name for kind, name in component if kind == "term")
         for term in terms:
@@ -157,7 +181,9 @@ def nearest_target_terms(data):
     while best != previous:
         previous = dict(best)
         for term, (hops, target) in previous.items():
-            for other in {other for label in data.labels_of[term] for other in data.terms_of[label]}:
+            for other in {
+                other for label in data.labels_of[term] for other in data.terms_of[label]
+            }:
                 best[other] = min(best.get(other, (hops + 1, target)), (hops + 1, target))
     return [(term, target, hops) for term, (hops, target) in best.items()]
 
@@ -166,7 +192,9 @@ def label_typo_clusters(data):
     same_digits = grouped(data.claims, lambda label: re.sub("[^0-9]", "", label)).values()
     links = [pair for labels in same_digits for pair in combinations(labels, 2) if within(*pair, 1)]
     for cluster in connected(links):
-        main = winner({label: len({source for source, _ in data.claims[label]}) for label in cluster})
+        main = winner(
+            {label: len({source for source, _ in data.claims[label]}) for label in cluster}
+        )
         for label in cluster:
             yield label, main, len(cluster)
 
@@ -185,14 +213,22 @@ def annotate_untagged_rows(data):
         found = (None, "none")
         if row.label in data.claims:
             counts = votes(data, row.label)
-            own = {term: counts[term] for source, term in data.claims[row.label] if source == row.source_name}
+            own = {
+                term: counts[term]
+                for source, term in data.claims[row.label]
+                if source == row.source_name
+            }
             found = (winner(own), "own_source") if own else (winner(counts), "other_source")
         yield row.record_id, row.source_name, row.label, *found
 
 
 def fuzzy_match_untagged(data):
-    for label, n in Counter(row.label for row in data.untagged if row.label not in data.claims).items():
-        if near := [(2 - within(label, known, 1), known) for known in data.claims if within(label, known, 2)]:
+    for label, n in Counter(
+        row.label for row in data.untagged if row.label not in data.claims
+    ).items():
+        if near := [
+            (2 - within(label, known, 1), known) for known in data.claims if within(label, known, 2)
+        ]:
             distance, matched = min(near)
             yield label, matched, distance, winner(votes(data, matched)), n
 
@@ -212,9 +248,16 @@ def find_labels_in_text(data):
 
 
 def curation_backlog(data):
-    for source, rows in by_source(row for row in data.untagged if row.label not in data.claims).items():
+    for source, rows in by_source(
+        row for row in data.untagged if row.label not in data.claims
+    ).items():
         ranked = sorted(
-            (-len({trim(row.study) for row in same} - {""}), -len(same), label, distinct(same, "submitted_at")[0])
+            (
+                -len({trim(row.study) for row in same} - {""}),
+                -len(same),
+                label,
+                distinct(same, "submitted_at")[0],
+            )
             for label, same in grouped(rows, lambda row: row.label).items()
         )
         for priority, (studies, records, label, first) in enumerate(ranked[:50], 1):
@@ -225,7 +268,9 @@ def study_coverage(data):
     fillable = {row.record_id for row in data.untagged if row.label in data.claims}
     usable = (row for row in data.records if trim(row.study) and trim(row.property_value))
     for key, rows in grouped(usable, lambda row: (row.source_name, trim(row.study))).items():
-        resolved = sum(any(data.resolve(uri).object_id for uri in pieces(r.semantic_tag)) for r in rows)
+        resolved = sum(
+            any(data.resolve(uri).object_id for uri in pieces(r.semantic_tag)) for r in rows
+        )
         untagged = sum(not trim(row.semantic_tag) for row in rows)
         n_fillable = sum(row.record_id in fillable for row in rows)
         rest = len(rows) - resolved - untagged

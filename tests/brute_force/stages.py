@@ -12,7 +12,9 @@ CONSTANTS = ("skos:closeMatch", "semapv:ManualMappingCuration")
 
 
 def without(rows, *absent):
-    return values(rows, ["source_name", *[c for c in COLUMNS if c not in ("object_label", *absent)]])
+    return values(
+        rows, ["source_name", *[c for c in COLUMNS if c not in ("object_label", *absent)]]
+    )
 
 
 def shards(data):
@@ -27,7 +29,9 @@ def projected(data, cells, is_mapped):
 
 
 def numbered(name, path, rows):
-    ordered = values(files.in_file_order(path, rows), ["subject_label", "subject_category", "object_id"])
+    ordered = values(
+        files.in_file_order(path, rows), ["subject_label", "subject_category", "object_id"]
+    )
     return [(name, number, *cells) for number, cells in enumerate(ordered, 1)]
 
 
@@ -53,11 +57,15 @@ def project_mapped(data):
 
 
 def fill_missing(data):
-    return [(row.source_name, row.set_path, *files.cells_of(row)) for row in data.published_mappings]
+    return [
+        (row.source_name, row.set_path, *files.cells_of(row)) for row in data.published_mappings
+    ]
 
 
 def filter_required(data):
-    complete = (row for row in data.annotations if trim(row.property_value) and trim(row.semantic_tag))
+    complete = (
+        row for row in data.annotations if trim(row.property_value) and trim(row.semantic_tag)
+    )
     return values(complete, ["record_id", "source_name", *RAW_CELLS, "submitted_at"])
 
 
@@ -83,7 +91,9 @@ def attach_object_ids(data):
 
 
 def prefer_prefixes(data):
-    return {(r.uri, f"{data.registry[r.expansion]}:{r.local_id}", r.object_id) for r in data.resolved}
+    return {
+        (r.uri, f"{data.registry[r.expansion]}:{r.local_id}", r.object_id) for r in data.resolved
+    }
 
 
 def unresolved_rows(data):
@@ -136,7 +146,9 @@ def project_sssom(data):
         (data.trait_mappings, ["subject_category", "author_label", "mapping_date"]),
     ):
         for row in rows:
-            yield row.source_name, *[None if name in absent else getattr(row, name) for name in COLUMNS]
+            yield row.source_name, *[
+                None if name in absent else getattr(row, name) for name in COLUMNS
+            ]
 
 
 def split_curies(data):

@@ -80,7 +80,9 @@ def assert_same_rows(actual, expected):
 def write_tables(folder, **tables):
     """Write all input tables to `folder` from lists of dictionaries. Absent ones are empty."""
     for name, schema in SCHEMAS.items():
-        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
+        table = pa.Table.from_pylist(
+            tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema))
+        )
         pq.write_table(table, f"{folder}/{name}.parquet", row_group_size=200)
     return str(folder)
 

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All names and corrupted bytes are made up for the tests."""
+"""Small tables of awkward rows. All names and corrupted bytes are made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -7,15 +7,49 @@ NO_BREAK, WIDE_SPACE, MARK = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{
 LONG_NOTE = " ".join(f"word{n % 7} note" for n in range(40))
 
 LABELS = [
-    *["asthma", "Asthma", " asthma\t", f"{NO_BREAK}ASTHMA{WIDE_SPACE}", "asthmas", "astma", "azthmo"],
+    *[
+        "asthma",
+        "Asthma",
+        " asthma\t",
+        f"{NO_BREAK}ASTHMA{WIDE_SPACE}",
+        "asthmas",
+        "astma",
+        "azthmo",
+    ],
     *["ear &amp; eye", "ear & eye", "ear-eye", "&amp;lt;", "a&#9;b", "a&#10;#b", "a&#13;b", "&#1;"],
-    *["&nbsp;x", "x", "xy", "y", "&#10;&#10;", 'say "hi"', '"', "#top", "R&D", "---", "back\\slash"],
-    *["café", "cafe\N{COMBINING ACUTE ACCENT}", "ＣＡＦÉ", "𝛽 cell", "\N{REPLACEMENT CHARACTER} cell", "型"],
+    *[
+        "&nbsp;x",
+        "x",
+        "xy",
+        "y",
+        "&#10;&#10;",
+        'say "hi"',
+        '"',
+        "#top",
+        "R&D",
+        "---",
+        "back\\slash",
+    ],
+    *[
+        "café",
+        "cafe\N{COMBINING ACUTE ACCENT}",
+        "ＣＡＦÉ",
+        "𝛽 cell",
+        "\N{REPLACEMENT CHARACTER} cell",
+        "型",
+    ],
     *["type 1", "type 2", "type1", "type 12", "typo 1", "aaa", "aaaa", "cell", "cell cell cell"],
-    *[LONG_NOTE, LONG_NOTE + "s", LONG_NOTE[:31] + LONG_NOTE[32:], LONG_NOTE[:64] + "z" + LONG_NOTE[64:]],
+    *[
+        LONG_NOTE,
+        LONG_NOTE + "s",
+        LONG_NOTE[:31] + LONG_NOTE[32:],
+        LONG_NOTE[:64] + "z" + LONG_NOTE[64:],
+    ],
     *["severe chronic asthma attack", "severe chronic asthma attacks", "", "  ", None],
 ]
-UNSEEN = ["astmha", "z", "zz", "xyzw", "tpye 1", f"so, {LONG_NOTE}; Asthma", LONG_NOTE[1:-1], "qqqqqqq"]
+UNSEEN = [
+    "astmha", "z", "zz", "xyzw", "tpye 1", f"so, {LONG_NOTE}; Asthma", LONG_NOTE[1:-1], "qqqqqqq"
+]
 
 URI_PREFIXES = {
     "http://o.example/": "outer",
@@ -31,12 +65,24 @@ URIS = [
     *[f"http://o.example/XFAQ_{n}" for n in ("01", "02", "M", "M7", "")],
     *[f"http://o.example/BB_{n}" for n in range(9)],
     *["https://alias.example/xfaq/01", "urn:cc:a:b", "\x1curn:cc:1\x1f", "http://é.example/𝛽#ü"],
-    *["http://std.example/owl#Thing", "http://o.example/", "HTTP://O.EXAMPLE/BB_1", "XFAQ:01", "\x1d"],
+    *[
+        "http://std.example/owl#Thing",
+        "http://o.example/",
+        "HTTP://O.EXAMPLE/BB_1",
+        "XFAQ:01",
+        "\x1d",
+    ],
     *[f"http://lost.example/t?id={n}" for n in range(7)],
     *["junk", "", " "],
 ]
 DATES = [
-    *["2016-07-27 01:02:03", "2016-7-2 1:2:3", "2016-07-27", "2016-07-27 01:02:60", "0000-01-01 0:0:0"],
+    *[
+        "2016-07-27 01:02:03",
+        "2016-7-2 1:2:3",
+        "2016-07-27",
+        "2016-07-27 01:02:60",
+        "0000-01-01 0:0:0",
+    ],
     *["1/2/69 3:04", "01/02/68 03:04", f"1/2/16 {NO_BREAK}3:04", "31/02/16 3:04", "29/2/00 0:0"],
     *["1/2/2016 3:04", "1/2/16 24:00", "2023-02-30", "01 May", " 5/3/16 9:05 ", "", None],
 ]
@@ -69,11 +115,15 @@ def _tag(rng):
 
 def _annotations(rng):
     start = datetime(2023, 3, 31, 23, tzinfo=UTC)
-    steps = [timedelta(minutes=30), timedelta(hours=4), timedelta(hours=168), timedelta(microseconds=1)]
+    steps = [
+        timedelta(minutes=30), timedelta(hours=4), timedelta(hours=168), timedelta(microseconds=1)
+    ]
     rows = []
     for record_id in range(700):
         is_hot, is_untagged = rng.random() < 0.35, rng.random() < 0.25
-        offset = sum((step * rng.randrange(3) for step in steps), timedelta(days=rng.choice([0, 0, 99])))
+        offset = sum(
+            (step * rng.randrange(3) for step in steps), timedelta(days=rng.choice([0, 0, 99]))
+        )
         tag = rng.choice([URIS[0]] * 3 + [_tag(rng)]) if is_hot else _tag(rng)
         rows.append(
             {
@@ -82,7 +132,9 @@ def _annotations(rng):
                 "study": rng.choice(["s1", "s1", " s1", "S1", "s2", "", None]),
                 "bioentity": rng.choice(["b", "b", f"b{rng.randrange(30)}", NO_BREAK, None]),
                 "property_type": "disease" if is_hot else rng.choice(CATEGORIES),
-                "property_value": "asthma" if is_hot else rng.choice(LABELS + UNSEEN * 4 * is_untagged),
+                "property_value": "asthma"
+                if is_hot
+                else rng.choice(LABELS + UNSEEN * 4 * is_untagged),
                 "semantic_tag": rng.choice([None, "", WIDE_SPACE]) if is_untagged else tag,
                 "annotator": rng.choice(AUTHORS),
                 "annotation_date": rng.choice(DATES),
@@ -96,7 +148,9 @@ def _annotations(rng):
 
 def _published(rng):
     rows = []
-    chain = [(f"link {n}", f"CH:{n + step}") for n in range(4) for step in (0, 1)] + [("link 0", "XFAQ:03")]
+    chain = [(f"link {n}", f"CH:{n + step}") for n in range(4) for step in (0, 1)] + [
+        ("link 0", "XFAQ:03")
+    ]
     labels = [label for label in LABELS if label is not None] + ["asthma"] * 20
     for label, term in chain + [(rng.choice(labels), rng.choice(TERMS)) for _ in range(220)]:
         source = rng.choice([*SOURCE_NAMES[:-1], "traits"])
@@ -136,16 +190,29 @@ def _chunks(rng):
             chunk = b""
             for _ in range(5):
                 line = delimiter.join(cell_makers.get(name, str)() or "" for name in names).encode()
-                faults = [b"", header, b"\xff\xed\xa0" + line, line[:9], line + b"\t,more", MARK.encode() + line]
+                faults = [
+                    b"",
+                    header,
+                    b"\xff\xed\xa0" + line,
+                    line[:9],
+                    line + b"\t,more",
+                    MARK.encode() + line,
+                ]
                 chunk += rng.choice([line] * 12 + faults) + rng.choice([b"\n", b"\r\n", b"\r"])
             chunks.append(rng.choice([chunk, chunk.rstrip(b"\r\n")]))
         return chunks
 
     required, mark = ["PROPERTY_VALUE", "SEMANTIC_TAG"], MARK.encode()
     files = {
-        "a/big.txt": file([*required, "PROPERTY_TYPE", "ANNOTATION_DATE"], n_chunks=30, opening=[mark]),
-        "b/big.txt": file(["ANNOTATOR", *reversed(required), "PROPERTY_VALUE"], ",", opening=[b"", mark]),
-        "a/whole.txt": file([*required, "ANNOTATION_DATE"], n_chunks=20, opening=[mark + b"\n", b"\r\n"]),
+        "a/big.txt": file(
+            [*required, "PROPERTY_TYPE", "ANNOTATION_DATE"], n_chunks=30, opening=[mark]
+        ),
+        "b/big.txt": file(
+            ["ANNOTATOR", *reversed(required), "PROPERTY_VALUE"], ",", opening=[b"", mark]
+        ),
+        "a/whole.txt": file(
+            [*required, "ANNOTATION_DATE"], n_chunks=20, opening=[mark + b"\n", b"\r\n"]
+        ),
         "a/traits.txt": file(["uri", "by", "name", "trait (as.given)"], opening=[mark + b"\n\n"]),
         "a/header+only.txt": file(required, n_chunks=0),
         "a b/späte %41.txt": file(required, ","),
@@ -166,10 +233,16 @@ def _chunks(rng):
 def odd_tables(seed=0):
     rng = random.Random(seed)
     published = _published(rng)
-    declared = [("BB", ""), ("BB", "http://first/"), ("BB", "http://second/"), (None, "x"), ("cc", None)]
-    curie_map = [None, *[{"prefix": prefix, "expansion": expansion} for prefix, expansion in declared]]
+    declared = [
+        ("BB", ""), ("BB", "http://first/"), ("BB", "http://second/"), (None, "x"), ("cc", None)
+    ]
+    curie_map = [
+        None, *[{"prefix": prefix, "expansion": expansion} for prefix, expansion in declared]
+    ]
     listed = sorted({row["set_path"] for row in published})[1:]
-    listed += ["big/sub/x.sssom.tsv", "big/x.sssom.tsv.tmp", "Whole.sssom.tsv", "big/by-hand.sssom.tsv"]
+    listed += [
+        "big/sub/x.sssom.tsv", "big/x.sssom.tsv.tmp", "Whole.sssom.tsv", "big/by-hand.sssom.tsv"
+    ]
     upcoming = {**URI_PREFIXES, "http://lost.example/t?id=": "found", "http://o.example/BB_": "cc"}
     del upcoming["urn:cc:"]
     return {
@@ -199,15 +272,30 @@ def odd_tables(seed=0):
                 "import_url": f"https://files.example/{name}.txt",
                 **values,
                 "column_map": values.get("column_map")
-                and [{"input_name": column, "role_name": role} for column, role in values["column_map"]],
+                and [
+                    {"input_name": column, "role_name": role}
+                    for column, role in values["column_map"]
+                ],
             }
             for name, values in SOURCES.items()
         ],
-        "uri_prefixes": [{"uri_prefix": start, "prefix": key} for start, key in URI_PREFIXES.items()],
-        "uri_prefixes_next": [{"uri_prefix": start, "prefix": key} for start, key in upcoming.items()],
+        "uri_prefixes": [
+            {"uri_prefix": start, "prefix": key} for start, key in URI_PREFIXES.items()
+        ],
+        "uri_prefixes_next": [
+            {"uri_prefix": start, "prefix": key} for start, key in upcoming.items()
+        ],
         "curie_prefixes": [
-            {"prefix": "xfaq", "preferred_prefix": "XFAQ", "canonical_uri_prefix": "http://c.example/x/"},
-            {"prefix": "bb", "preferred_prefix": "BB", "canonical_uri_prefix": "http://c.example/b/"},
+            {
+                "prefix": "xfaq",
+                "preferred_prefix": "XFAQ",
+                "canonical_uri_prefix": "http://c.example/x/",
+            },
+            {
+                "prefix": "bb",
+                "preferred_prefix": "BB",
+                "canonical_uri_prefix": "http://c.example/b/",
+            },
             {"prefix": "mix", "preferred_prefix": "", "canonical_uri_prefix": None},
             {"prefix": "cc", "preferred_prefix": None, "canonical_uri_prefix": ""},
         ],

@@ -34,8 +34,10 @@ def test_worked_example(spark):
         ("disease", "gout", "http://unknown/9", "Al", ""),
         (None, "&#1;", "http://e/5", "Al", "31/02/16 3:04"),
     ]
-    cells = "source_name property_type property_value semantic_tag annotator annotation_date".split()
-    table = local_table(spark, [("s", *row) for row in raw], ", ".join(f"{c} string" for c in cells))
+    cells = "source_name property_type property_value semantic_tag annotator annotation_date"
+    table = local_table(
+        spark, [("s", *row) for row in raw], ", ".join(f"{c} string" for c in cells.split())
+    )
     registry = registry_of(spark, {"http://e/": "E", "https://alias/": "E", "http://h/": "H"})
     build = Build(registry.resolve(parse(table, [Source("s", date_format="%d/%m/%y %H:%M")])))
 

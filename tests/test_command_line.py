@@ -41,7 +41,8 @@ def test_build_from_a_settings_file(spark, odd, tmp_path, strict):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/broken.csv").write_text("")
     (tmp_path / "in/traits.tsv").write_text(
-        "Trait\tURI\tTerm\nheight\thttp://o.example/BB_1\tsize &amp; shape\nweight\thttp://o.example/BB_2"
+        "Trait\tURI\tTerm\nheight\thttp://o.example/BB_1\tsize &amp; shape\n"
+        "weight\thttp://o.example/BB_2"
     )
     arguments = ["build", "--settings", f"{tmp_path}/sources.yml", "--registry", odd.folder]
     arguments += ["--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
@@ -51,7 +52,9 @@ def test_build_from_a_settings_file(spark, odd, tmp_path, strict):
 
 
 def test_run_stores_a_result(spark, odd, tmp_path):
-    assert main(["run", "consensus_mappings", "--data", odd.folder, "--result", f"{tmp_path}/votes"]) == 0
+    assert main(
+        ["run", "consensus_mappings", "--data", odd.folder, "--result", f"{tmp_path}/votes"]
+    ) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/votes"), consensus_mappings(odd))
     with pytest.raises(SystemExit, match="writes no files"):
         main(["run", "consensus_mappings", "--data", odd.folder, "--output", str(tmp_path)])
@@ -66,6 +69,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 def test_shard_settings():
     variants = [{}, {"split_count": 4}, {"split": True}, {"split": True, "split_count": -1}]
     variants.append({"split": True, "split_count": 4})
-    document = {"sources": {f"s{n}": {"import_url": "x", **values} for n, values in enumerate(variants)}}
+    document = {
+        "sources": {f"s{n}": {"import_url": "x", **values} for n, values in enumerate(variants)}
+    }
     sources, _ = parse_settings(json.dumps(document))
     assert [source.shard_count for source in sources] == [None, None, 16, 16, 4]

@@ -31,7 +31,9 @@ def assert_frequent(reported, labels, one_in):
 def test_distinct_counts_are_within_five_percent(spark, data):
     groups = {("source", source): rows for source, rows in by_source(data.annotations).items()}
     groups["total", ""] = data.annotations
-    for grain, source, n_rows, *estimates in rows_of(inputs.approx_distinct_counts(spark, data.folder)):
+    for grain, source, n_rows, *estimates in rows_of(
+        inputs.approx_distinct_counts(spark, data.folder)
+    ):
         rows = groups.pop((grain, source))
         values = (
             {trim(row.property_value) for row in rows},
@@ -49,14 +51,18 @@ def test_frequent_labels(spark, data):
 
 
 def test_frequent_labels_when_the_sketches_overflow(spark):
-    labels = [f"rare {n}" for n in range(60_000)] + [f"common {n}" for n in range(40) for _ in range(n * 50)]
+    labels = [f"rare {n}" for n in range(60_000)] + [
+        f"common {n}" for n in range(40) for _ in range(n * 50)
+    ]
     random.Random(0).shuffle(labels)
     table = local_table(spark, zip(labels), "property_value string")
     assert_frequent(rows_of(frequent_labels(table, one_in=100)), labels, 100)
 
 
 def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, data):
-    reported = {source: rest for source, *rest in rows_of(inputs.approx_submission_lag(spark, data.folder))}
+    reported = {
+        source: rest for source, *rest in rows_of(inputs.approx_submission_lag(spark, data.folder))
+    }
     for source, rows in by_source(data.annotations).items():
         days = [(row, day_of(trim(row.annotation_date), data.date_format(source))) for row in rows]
         if lags := sorted((row.submitted_at.date() - day).days for row, day in days if day):
@@ -65,5 +71,9 @@ def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, data):
             slack = 0.005 * n_rows + 1
             for share, lag in zip((0.5, 0.9, 0.99), estimates):
                 assert lag in lags
-                assert bisect_left(lags, lag) + 1 - slack <= share * n_rows <= bisect_right(lags, lag) + slack
+                assert (
+                    bisect_left(lags, lag) + 1 - slack
+                    <= share * n_rows
+                    <= bisect_right(lags, lag) + slack
+                )
     assert not reported

@@ -17,24 +17,32 @@ from tests.helpers import assert_same_rows, texts_in
 
 def test_a_folder_of_dirty_files(spark, tmp_path):
     # The faults in these bytes are made up for the test.
-    (tmp_path / "a+b %20.tsv").write_bytes(b'\xef\xbb\xbfA,B,C\r\n"x,y",z\rshort\n1,2,3,4\r\n\n#h,\xff,\0\\')
+    (tmp_path / "a+b %20.tsv").write_bytes(
+        b'\xef\xbb\xbfA,B,C\r\n"x,y",z\rshort\n1,2,3,4\r\n\n#h,\xff,\0\\'
+    )
     (tmp_path / "empty.csv").write_bytes(b"")
     files = RawFiles.from_folder(Folder(spark, tmp_path))
     rows = [["A", "B", "C"], ['"x', 'y"', "z"], ["short", "", ""], ["1", "2", "3"]]
     rows.append(["#h", "\N{REPLACEMENT CHARACTER}", "\0\\"])
     assert_same_rows(files.cells(), [("a+b %20.tsv", *row) for row in enumerate(rows)])
-    assert_same_rows(files.headers.select("file_path", "names"), [("a+b %20.tsv", rows[0]), ("empty.csv", [])])
+    assert_same_rows(
+        files.headers.select("file_path", "names"), [("a+b %20.tsv", rows[0]), ("empty.csv", [])]
+    )
 
 
 def test_random_bytes_are_read_as_python_reads_them(spark, either_scale):
     # Deliberately corrupted text, made up for the test.
     rng = random.Random(0)
-    parts = [b"a", b",", b"\t", b"\n", b"\r", b'"', b"\xef\xbb\xbf", b"\xed\xa0", b"\xf0\x9d", b"\x80"]
+    parts = [
+        b"a", b",", b"\t", b"\n", b"\r", b'"', b"\xef\xbb\xbf", b"\xed\xa0", b"\xf0\x9d", b"\x80"
+    ]
     chunks = [
         (chunk_id, f"file{rng.randrange(900)}", b"".join(rng.choices(parts, k=rng.randrange(5))))
         for chunk_id in rng.sample(range(-9000, 9000), 3000)
     ]
-    data = Record(source_chunks=[Record(chunk_id=n, file_path=path, content=raw) for n, path, raw in chunks])
+    data = Record(
+        source_chunks=[Record(chunk_id=n, file_path=path, content=raw) for n, path, raw in chunks]
+    )
     files = RawFiles.from_chunks(local_table(spark, chunks, SCHEMAS["source_chunks"]))
     assert_same_rows(files.cells(), scan_source_files(data))
 
@@ -48,12 +56,19 @@ def test_a_mapping_file_with_its_own_column_order(spark, tmp_path):
     wanted = ["row_no", "subject_label", "object_id", "author_label", "description", "object_uri"]
     assert_same_rows(
         read_mapping_folder(Folder(spark, tmp_path)).select(wanted),
-        [(1, "two\n\n#lines", "A:1", None, '5" disk', "urn:a:1"), (2, "", "#B:2", None, '5" disk', None)],
+        [
+            (1, "two\n\n#lines", "A:1", None, '5" disk', "urn:a:1"),
+            (2, "", "#B:2", None, '5" disk', None),
+        ],
     )
 
 
-@pytest.mark.parametrize(("is_mounted", "can_concat"), [(True, True), (False, True), (False, False)])
-def test_large_files_are_assembled_in_order(spark, tmp_path, as_if_huge, monkeypatch, is_mounted, can_concat):
+@pytest.mark.parametrize(
+    ("is_mounted", "can_concat"), [(True, True), (False, True), (False, False)]
+)
+def test_large_files_are_assembled_in_order(
+    spark, tmp_path, as_if_huge, monkeypatch, is_mounted, can_concat
+):
     monkeypatch.setattr(Folder, "is_mounted", is_mounted)
     monkeypatch.setattr(Folder, "can_concat", can_concat)
     (tmp_path / "small=%2F").write_text("an earlier edition\n")
@@ -70,6 +85,9 @@ def test_large_files_are_assembled_in_order(spark, tmp_path, as_if_huge, monkeyp
 @pytest.mark.parametrize("path", ["../outside", "/absolute", "a/_hidden", ""])
 def test_unsafe_paths_are_refused(spark, tmp_path, path):
     lines = local_table(spark, [(path, "x")], "path string, line string")
-    with pytest.raises(ValueError, match="inside"), stage_files(lines, [], Folder(spark, tmp_path / "out")):
+    with (
+        pytest.raises(ValueError, match="inside"),
+        stage_files(lines, [], Folder(spark, tmp_path / "out")),
+    ):
         pass
     assert texts_in(tmp_path) == {}

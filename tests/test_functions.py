@@ -34,7 +34,9 @@ def test_entities_are_decoded_once(spark):
     values = ["a &amp; b", "&amp;lt;", "R&D", "&copy 2020", "&notit;", "&#150;", "&#0;", "&#1;"]
     values += ["&#x1D6FD;", "&#000000000065;", "&#123456789;", "&#xD800;", "&", "plain", "&amp;"]
     check(spark, text.decode_entities, {value: html.unescape(value) for value in values})
-    check(spark, text.decode_entities, {f"&#{'9' * 5000};": "\N{REPLACEMENT CHARACTER}", None: None})
+    check(
+        spark, text.decode_entities, {f"&#{'9' * 5000};": "\N{REPLACEMENT CHARACTER}", None: None}
+    )
 
 
 def test_normal_form(spark):
@@ -91,7 +93,9 @@ def test_curies_split_at_their_first_colon(spark):
 @pytest.mark.parametrize("count", [7, 16, 2**31 - 1])
 def test_buckets_follow_the_little_endian_digest(spark, count):
     def expected(label):
-        return int.from_bytes(hashlib.sha1(f"{label}\tEX:1".encode()).digest()[:8], "little") % count
+        return int.from_bytes(
+            hashlib.sha1(f"{label}\tEX:1".encode()).digest()[:8], "little"
+        ) % count
 
     def bucket(label):
         return shards.bucket_of(shards.shard_hash(label, F.lit("EX:1")), F.lit(count))

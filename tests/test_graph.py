@@ -10,12 +10,16 @@ from tests.helpers import assert_same_rows, rows_of, settings
 def test_components_of_a_long_path_a_hub_and_scattered_edges(spark):
     rng = random.Random(0)
     edges = [(n, n + 1) for n in range(1500)] + [(-1, -n) for n in range(1, 800)]
-    edges += [(rng.randrange(2000, 3000), rng.randrange(2000, 3000)) for _ in range(500)] + [(9999, 9999)]
+    edges += [
+        (rng.randrange(2000, 3000), rng.randrange(2000, 3000)) for _ in range(500)
+    ] + [(9999, 9999)]
     rng.shuffle(edges)
     # With several partitions throughout, no task sees enough to finish a component by itself.
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = rows_of(connected_components(local_table(spark, edges, "a bigint, b bigint")))
-    components = [sorted(node for node, _ in rows) for rows in grouped(found, lambda row: row[1]).values()]
+    components = [
+        sorted(node for node, _ in rows) for rows in grouped(found, lambda row: row[1]).values()
+    ]
     assert sorted(components) == sorted(map(sorted, connected(edges)))
 
 

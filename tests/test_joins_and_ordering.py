@@ -58,14 +58,24 @@ def test_hot_key_of_a_pair_join_is_tiled(spark, as_if_huge, facts):
 def test_values_are_carried_across_blocks(spark, as_if_huge):
     rng = random.Random(0)
     groups = {"hot": [rng.randrange(999) for _ in range(300)], "cold": [5, 1, 7]}
-    rows = [(name, place, value) for name, values in groups.items() for place, value in enumerate(values)]
-    blocks = in_range_blocks(local_table(spark, rows, "name string, place int, value int"), ["name", "place"])
+    rows = [
+        (name, place, value)
+        for name, values in groups.items()
+        for place, value in enumerate(values)
+    ]
+    blocks = in_range_blocks(
+        local_table(spark, rows, "name string, place int, value int"), ["name", "place"]
+    )
     assert blocks.where("name = 'hot'").select("block").distinct().count() > 2
 
     summed = running_sums(blocks, ["name"], ["place"], {"total": F.col("value")})
     assert_same_rows(
         summed.select("name", "place", "total"),
-        [(name, *total) for name, values in groups.items() for total in enumerate(accumulate(values))],
+        [
+            (name, *total)
+            for name, values in groups.items()
+            for total in enumerate(accumulate(values))
+        ],
     )
     lowest = least_from_here(blocks, ["name"], ["place"], F.col("value"), "lowest")
     assert_same_rows(
@@ -75,7 +85,9 @@ def test_values_are_carried_across_blocks(spark, as_if_huge):
 
 
 def test_top_lists_are_trimmed_before_the_shuffle(facts):
-    assert "row_number(), 3, Partial" in plan_of(top_per_group(facts, ["key"], ["fact"], 3, "place"))
+    assert "row_number(), 3, Partial" in plan_of(
+        top_per_group(facts, ["key"], ["fact"], 3, "place")
+    )
 
 
 def test_an_oversized_table_is_refused_rather_than_cut(spark):

@@ -31,8 +31,12 @@ def reported_accuracy(spark, folder):
 def test_categories(spark, sample, tmp_path):
     rows = rows_of(learning.predict_label_category(spark, sample.folder, str(tmp_path)))
     expected = []
-    for label, same in grouped(sample.published_mappings, lambda row: trim(row.subject_label).lower()).items():
-        counts = Counter(trim(row.subject_category).lower() for row in same if trim(row.subject_category))
+    for label, same in grouped(
+        sample.published_mappings, lambda row: trim(row.subject_label).lower()
+    ).items():
+        counts = Counter(
+            trim(row.subject_category).lower() for row in same if trim(row.subject_category)
+        )
         if label and (is_held_out(label) or not counts):
             expected.append((label, winner(counts) if counts else None))
     assert_same_rows([row[:2] for row in rows], expected)
@@ -43,7 +47,9 @@ def test_categories(spark, sample, tmp_path):
 
 def test_held_out_labels_teach_nothing(spark):
     labels = [f"label {number}" for number in range(40)]
-    rows = [(label, "unseen" if is_held_out(label) else "seen") for label in labels] + [("--", None)]
+    rows = [
+        (label, "unseen" if is_held_out(label) else "seen") for label in labels
+    ] + [("--", None)]
     published = local_table(spark, rows, "subject_label string, subject_category string")
     assert {row[2] for row in rows_of(predict_categories(published))} == {"seen"}
     untrained = predict_categories(published.where("subject_category = 'unseen'"))
@@ -53,7 +59,9 @@ def test_held_out_labels_teach_nothing(spark):
 def test_ontologies_and_their_confidence(spark, sample, tmp_path):
     rows = rows_of(learning.predict_target_ontology(spark, sample.folder, str(tmp_path)))
     examples = grouped(sample.mappings, lambda row: mapping_key(row)[:3])
-    expected = [(*key, sorted({prefix(row.object_id) for row in same})) for key, same in examples.items()]
+    expected = [
+        (*key, sorted({prefix(row.object_id) for row in same})) for key, same in examples.items()
+    ]
     assert_same_rows([row[:4] for row in rows], [row for row in expected if is_held_out(row[1])])
 
     outcomes = [(confidence, predicted in actual) for *_, actual, predicted, confidence in rows]
@@ -61,19 +69,29 @@ def test_ontologies_and_their_confidence(spark, sample, tmp_path):
     assert accuracy > 0.8
     assert reported_accuracy(spark, tmp_path) == pytest.approx(accuracy)
     assert expected_accuracy == pytest.approx(accuracy, abs=0.05)
-    assert mean(right for confidence, right in outcomes if confidence < expected_accuracy) < accuracy
+    assert mean(
+        right for confidence, right in outcomes if confidence < expected_accuracy
+    ) < accuracy
 
 
 def test_suggested_terms(spark, sample, tmp_path):
     rows = sorted(rows_of(learning.suggest_terms(spark, sample.folder, str(tmp_path))))
-    seen = {term for label, terms in sample.terms_of.items() if not is_held_out(label) for term in terms}
+    seen = {
+        term for label, terms in sample.terms_of.items() if not is_held_out(label) for term in terms
+    }
     suggested = {}
     for label, own in grouped(rows, lambda row: row[0]).items():
         suggested[label] = {term for _, _, term in own}
         assert is_held_out(label) and suggested[label] <= seen
         assert [place for _, place, _ in own] == [1, 2, 3, 4, 5][: len(suggested[label])]
-    answerable = {label: terms for label, terms in sample.terms_of.items() if is_held_out(label) and terms & seen}
-    accuracy = mean(bool(terms & suggested.get(label, set())) for label, terms in answerable.items())
+    answerable = {
+        label: terms
+        for label, terms in sample.terms_of.items()
+        if is_held_out(label) and terms & seen
+    }
+    accuracy = mean(
+        bool(terms & suggested.get(label, set())) for label, terms in answerable.items()
+    )
     assert accuracy > 0.6
     assert reported_accuracy(spark, tmp_path) == pytest.approx(accuracy)
 
@@ -110,7 +128,9 @@ def test_planted_errors_are_the_top_suspects(spark, tmp_path):
     rng, rows = random.Random(1), planted_mappings()
     wrong = rng.sample(rows, 12)
     for row in wrong:
-        row["object_id"] = rng.choice([r["object_id"] for r in rows if r["object_id"] != row["object_id"]])
+        row["object_id"] = rng.choice(
+            [r["object_id"] for r in rows if r["object_id"] != row["object_id"]]
+        )
     folder = write_tables(tmp_path, published_mappings=rows)
     ranked = learning.score_suspect_mappings(spark, folder).orderBy("place").collect()
     assert [row.place for row in ranked] == list(range(1, len(rows) + 1))
@@ -125,13 +145,18 @@ def test_every_odd_mapping_gets_a_suspicion(spark, odd):
 
 
 def test_topics_follow_meaning_rather_than_shared_words(spark, tmp_path):
-    values = [f"new{n} {ending}" for n in range(5) for _, endings in KINDS.values() for ending in endings]
+    values = [
+        f"new{n} {ending}" for n in range(5) for _, endings in KINDS.values() for ending in endings
+    ]
     annotations = [
         {"record_id": number, "source_name": "a", "property_value": value}
         for number, value in enumerate([*values, "???"])
     ]
     folder = write_tables(tmp_path, annotations=annotations, published_mappings=planted_mappings())
-    topics = grouped(learning.cluster_backlog_topics(spark, folder, n_topics=2).collect(), lambda row: row.topic_id)
+    topics = grouped(
+        learning.cluster_backlog_topics(spark, folder, n_topics=2).collect(),
+        lambda row: row.topic_id,
+    )
     assert [row.label for row in topics.pop(0)] == ["???"]
     endings = [sorted({row.label.split()[1] for row in rows}) for rows in topics.values()]
     assert sorted(endings) == [["duct", "gland"], ["fever", "syndrome"]]

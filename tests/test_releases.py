@@ -45,7 +45,9 @@ def test_a_strict_run_keeps_what_came_before_the_failure(spark, odd, tmp_path, c
 
 def test_manifest_values_survive_yaml(spark, odd, tmp_path):
     details = ["urn:x:", "No", 'a: "b" #c\nd', "2024-01-01", ""]
-    publishing.registry_manifest(spark, odd.folder, str(tmp_path), Catalogue(Catalogue.base_url, *details))
+    publishing.registry_manifest(
+        spark, odd.folder, str(tmp_path), Catalogue(Catalogue.base_url, *details)
+    )
     assert list(yaml.safe_load((tmp_path / "mappings.yml").read_bytes()).values())[:5] == details
     assert_manifest_lists(odd, tmp_path, [file.set_path for file in odd.published_files])
 
@@ -87,7 +89,9 @@ def test_a_resumed_build_ends_like_an_uninterrupted_one(spark, odd, tmp_path):
 
     def run(**options):
         release = Release(spark, str(tmp_path))
-        ResumableBuild(release, tables.sources, tables.registry, wave_size=5).run(tables.annotations, **options)
+        ResumableBuild(release, tables.sources, tables.registry, wave_size=5).run(
+            tables.annotations, **options
+        )
 
     with pytest.raises(RunStopped):
         run(should_stop=lambda source: source.order > 8)

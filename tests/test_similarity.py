@@ -45,7 +45,9 @@ def test_no_pair_within_two_edits_is_missed(spark, comparisons_per_row):
 
 def test_a_shared_wording_does_not_make_all_pairs_candidates(spark, monkeypatch):
     rng = random.Random(0)
-    texts = [f"{''.join(rng.choices(string.ascii_lowercase, k=8))} syndrome type" for _ in range(1000)]
+    texts = [
+        f"{''.join(rng.choices(string.ascii_lowercase, k=8))} syndrome type" for _ in range(1000)
+    ]
     table = local_table(spark, zip(texts), "text string")
     candidates = []
 
@@ -66,14 +68,18 @@ def test_one_edit_links_connect_the_same_texts_as_all_pairs(spark):
         for a, b in combinations(range(len(texts)), 2)
         if digits[a] == digits[b] and within(texts[a], texts[b], 1)
     }
-    links = rows_of(one_edit_links(local_table(spark, enumerate(texts), "id int, text string"), "1"))
+    links = rows_of(
+        one_edit_links(local_table(spark, enumerate(texts), "id int, text string"), "1")
+    )
     assert {tuple(sorted(link)) for link in links} <= pairs
     assert sorted(map(sorted, connected(links))) == sorted(map(sorted, connected(pairs)))
 
 
 def test_texts_that_differ_in_one_place_get_a_linear_number_of_links(spark):
     texts = [f"type {chr(0x4E00 + number)}" for number in range(500)]
-    assert one_edit_links(local_table(spark, enumerate(texts), "id int, text string")).count() == 499
+    assert one_edit_links(
+        local_table(spark, enumerate(texts), "id int, text string")
+    ).count() == 499
 
 
 @pytest.mark.parametrize(
@@ -81,10 +87,15 @@ def test_texts_that_differ_in_one_place_get_a_linear_number_of_links(spark):
 )
 def test_similar_sets_are_found_exactly(spark, threshold, comparisons_per_row):
     rng = random.Random(2)
-    sets = [set(rng.sample(range(size + size // 3), size)) for size in rng.choices(range(1, 12), k=250)]
+    sets = [
+        set(rng.sample(range(size + size // 3), size)) for size in rng.choices(range(1, 12), k=250)
+    ]
     table = local_table(spark, enumerate(map(list, sets)), "id int, elements array<int>")
     found = similar_sets(table, threshold, comparisons_per_row)
-    scored = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(enumerate(sets), 2))
+    scored = (
+        (a, b, Fraction(len(x & y), len(x | y)))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+    )
     assert_same_rows(
         found.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "jaccard"),
         [(a, b, float(jaccard)) for a, b, jaccard in scored if jaccard >= threshold],

@@ -28,14 +28,18 @@ def test_batches_count_once_across_compactions(spark, tmp_path):
     for batch in range(1, 5):
         assert totals(spark, tmp_path).upsert(ones(spark, batch), batch)
         assert not totals(spark, tmp_path).upsert(ones(spark, 9), 1)
-        assert_same_rows(totals(spark, tmp_path).read(), [(key, batch - key) for key in range(batch)])
+        assert_same_rows(
+            totals(spark, tmp_path).read(), [(key, batch - key) for key in range(batch)]
+        )
     assert totals(spark, tmp_path).applied() == ["1", "2", "3", "4"]
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
     table = totals(spark, tmp_path)
     table.upsert(ones(spark, 1), "first")
-    failing = ones(spark, 50).withColumn("n", F.expr("if(key = 49, int(raise_error('cut off')), 1)"))
+    failing = ones(spark, 50).withColumn(
+        "n", F.expr("if(key = 49, int(raise_error('cut off')), 1)")
+    )
     with pytest.raises(Exception, match="cut off"):
         table.upsert(failing, "second")
     assert_same_rows(table.read(), [(0, 1)])
@@ -45,8 +49,12 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
 def test_a_build_stores_sets_by_source_and_never_overwrites(spark, odd, tmp_path):
     build_mapping_sets(spark, odd.folder, str(tmp_path))
     whole = spark.read.parquet(str(tmp_path / "mapping_sets/source_name=whole"))
-    assert_same_rows(whole, [row[1:] for row in builds.build_mapping_sets(odd) if row[0] == "whole"])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "unresolved")), builds.unresolved_report(odd))
+    assert_same_rows(
+        whole, [row[1:] for row in builds.build_mapping_sets(odd) if row[0] == "whole"]
+    )
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "unresolved")), builds.unresolved_report(odd)
+    )
     with pytest.raises(AnalysisException, match="already exists"):
         build_mapping_sets(spark, odd.folder, str(tmp_path))
 

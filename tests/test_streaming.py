@@ -47,7 +47,9 @@ def crash_in_second_batch(monkeypatch):
 
 
 @pytest.mark.parametrize("name", ANNOTATION_STREAMS)
-def test_a_restart_neither_loses_nor_doubles_rows(spark, odd, many_files, tmp_path, crash_in_second_batch, name):
+def test_a_restart_neither_loses_nor_doubles_rows(
+    spark, odd, many_files, tmp_path, crash_in_second_batch, name
+):
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         JOBS[name](spark, many_files, str(tmp_path))
     assert_same_rows(JOBS[name](spark, many_files, str(tmp_path)), expectation(name)(odd))
@@ -62,4 +64,6 @@ def test_each_file_is_taken_or_quarantined_once(spark, odd, tmp_path, crash_in_s
     job.catch_up(stream)
     assert_same_rows(job.result(), files.stream_ingest_files(odd))
     refused = (file for file in files.checked_files(odd) if file.verdict != "ok")
-    assert_same_rows(job.quarantine.read(), [(f.path, f.source, f.verdict, f.missing) for f in refused])
+    assert_same_rows(
+        job.quarantine.read(), [(f.path, f.source, f.verdict, f.missing) for f in refused]
+    )
