@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 from termloom.operators.render import SET_ORDER
 from termloom.plans import all_jobs
 from termloom.settings import parse_settings
-from termloom.sources.tables import Tables
 from termloom.standard import MAPPING_COLUMNS
+from termloom.tables import Tables
 from termloom.workflows.from_files import build_release
 
 

@@ -54,6 +54,7 @@ def predict_categories(published: DataFrame) -> DataFrame:
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:
+    """Of the held-out labels that have a category, those predicted right."""
     known = predictions.where(F.isnotnull("actual_category"))
     return _accuracy(known, F.col("predicted_category") == F.col("actual_category"))
 
@@ -68,17 +69,7 @@ def predict_prefixes(mappings: DataFrame) -> DataFrame:
     examples = with_row_ids(
         mappings.groupBy(key).agg(sorted_set(prefix_of("object_id")).alias("classes"))
     )
-    category_words = F.transform(
-        tokens(F.lower("subject_category")), lambda word: F.concat(F.lit("#"), word)
-    )
-    in_source = F.transform(
-        "features", lambda feature: F.concat("source_name", F.lit("|"), feature)
-    )
-    examples = materialize(
-        with_kind_features(examples, "subject_label")
-        .withColumn("features", F.array_union("features", category_words))
-        .withColumn("features", F.concat("features", in_source))
-    )
+    examples = materialize(_with_context_features(examples))
     training = examples.where(~is_held_out("subject_label"))
     predictions = VotingClassifier(training).predict(examples.where(is_held_out("subject_label")))
     return predictions.select(
@@ -89,6 +80,19 @@ def predict_prefixes(mappings: DataFrame) -> DataFrame:
     )
 
 
+def _with_context_features(examples: DataFrame) -> DataFrame:
+    """Features of the label and the category, alone and paired with the source."""
+    words = tokens(F.lower("subject_category"))
+    whole = F.concat(F.lit("="), F.array_join(words, " "))
+    category = F.transform(F.array_append(words, whole), lambda part: F.concat(F.lit("#"), part))
+    in_source = F.transform("features", lambda feature: F.concat_ws("|", "source_name", feature))
+    return (
+        with_kind_features(examples, "subject_label")
+        .withColumn("features", F.array_union("features", category))
+        .withColumn("features", F.concat("features", in_source))
+    )
+
+
 def _calibrated_confidence(training: DataFrame) -> Column:
     is_trial = fold_of("subject_label").isin(*_CALIBRATION_FOLDS)
     step = F.floor(F.col("vote_share") * _SHARE_STEPS).cast("int")
@@ -108,6 +112,7 @@ def _calibrated_confidence(training: DataFrame) -> Column:
 
 
 def prefix_accuracy(predictions: DataFrame) -> DataFrame:
+    """Of the held-out examples, those predicted one of their prefixes."""
     return _accuracy(predictions, F.array_contains("actual_prefixes", F.col("predicted_prefix")))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.analysis.labels import with_label
@@ -13,7 +13,7 @@ from termloom.functions.curies import prefix_of
 from termloom.functions.text import non_empty, tokens
 from termloom.learning.features import with_kind_features
 from termloom.learning.voting import VotingClassifier
-from termloom.operators.grouping import most_supported
+from termloom.operators.grouping import most_supported, sorted_set
 from termloom.operators.ordering import top_per_group
 from termloom.runtime import materialize, spread, with_row_ids
 
@@ -30,7 +30,7 @@ def backlog_topics(annotations: DataFrame, published: DataFrame, n_topics: int)
     The published mappings teach which ontologies and categories each word and ending goes with.
     That places every value in a space of such contexts, where values can be near one another
     without sharing a word, and k-means groups them there. A topic has a `topic_id`, its strongest
-    `topic_context` and its commonest `topic_words`.
+    `topic_context` and its most typical `topic_words`.
     """
     counted = untagged_records(annotations).groupBy("label").agg(F.count("*").alias("n_records"))
     labels = with_row_ids(unmapped(counted, published))
@@ -38,30 +38,33 @@ def backlog_topics(annotations: DataFrame, published: DataFrame, n_topics: int)
     topics = _cluster(scores, n_topics)
     members = materialize(labels.join(topics, "id", "left").fillna(UNPLACED_TOPIC, ["topic_id"]))
 
-    contexts = (
+    # Both descriptions have one row per topic, which bounds their broadcasts.
+    return (
+        members.join(F.broadcast(_strongest_contexts(scores, members)), "topic_id", "left")
+        .join(F.broadcast(_typical_words(members)), "topic_id", "left")
+        .select("topic_id", "topic_context", "topic_words", "label", "n_records")
+    )
+
+
+def _strongest_contexts(scores: DataFrame, members: DataFrame) -> DataFrame:
+    return (
         scores.join(members, "id")
         .groupBy("topic_id", "class")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("topic_id")
         .agg(most_supported("class", "votes").alias("topic_context"))
     )
-    word_counts = (
-        members.select("topic_id", F.explode(tokens("label")).alias("word"))
-        .groupBy("topic_id", "word")
-        .count()
-    )
-    words = (
-        top_per_group(
-            word_counts, ["topic_id"], [F.desc("count"), "word"], _WORDS_PER_TOPIC, "place"
-        )
-        .groupBy("topic_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("topic_words"))
-    )
-    # Both descriptions have one row per topic.
+
+
+def _typical_words(members: DataFrame) -> DataFrame:
+    """Each topic's top words, by their values in it times the share of their values that it has."""
+    words = members.select("topic_id", F.explode(F.array_distinct(tokens("label"))).alias("word"))
+    weight = F.pow("count", 2) / F.sum("count").over(Window.partitionBy("word"))
+    weighted = words.groupBy("topic_id", "word").count().withColumn("weight", weight)
     return (
-        members.join(F.broadcast(contexts), "topic_id", "left")
-        .join(F.broadcast(words), "topic_id", "left")
-        .select("topic_id", "topic_context", "topic_words", "label", "n_records")
+        top_per_group(weighted, ["topic_id"], [F.desc("weight"), "word"], _WORDS_PER_TOPIC, "place")
+        .groupBy("topic_id")
+        .agg(sorted_set(F.struct("place", "word"))["word"].alias("topic_words"))
     )
 
 

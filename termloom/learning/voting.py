@@ -18,14 +18,14 @@ _SMOOTHING = 2
 class VotingClassifier:
     """Trained on `examples` with `features` and `classes`, both arrays of strings.
 
-    A feature's vote for a class is the square of its smoothed precision, so one telling feature
+    A feature's vote for a class is the cube of its smoothed precision, so one telling feature
     outweighs many vague ones. The model is a sparse table, whatever the number of classes.
     """
 
     def __init__(self, examples: DataFrame):
         classed = examples.select("features", F.explode("classes").alias("class"))
         seen = F.sum("count").over(Window.partitionBy("feature"))
-        vote = F.round(F.pow(F.col("count") / (seen + _SMOOTHING), 2) * _FULL_VOTE).cast("long")
+        vote = F.round(F.pow(F.col("count") / (seen + _SMOOTHING), 3) * _FULL_VOTE).cast("long")
         counts = each_feature(classed, "class").groupBy("feature", "class").count()
         self._votes = Lookup.of(
             counts.select("feature", "class", vote.alias("vote")).where("vote > 0")

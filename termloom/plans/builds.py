@@ -9,7 +9,7 @@ from termloom.operators.clean import parse
 from termloom.operators.consolidate import Build
 from termloom.runtime import new_folder, store
 from termloom.sinks.reports import log_unresolved, store_by_source
-from termloom.sources.tables import Tables
+from termloom.tables import Tables
 from termloom.workflows.from_files import Delivery
 from termloom.workflows.incremental import IncrementalSets, MappingArchive
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.analysis import history, untagged, usage
-from termloom.sources.tables import Tables
+from termloom.tables import Tables
 
 
 def mapping_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from termloom.analysis import identifiers
 from termloom.operators.consolidate import summarize_unresolved
 from termloom.operators.resolve import PrefixRegistry
 from termloom.runtime import materialize
-from termloom.sources.tables import Tables
+from termloom.tables import Tables
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from termloom.analysis import estimates, inputs
 from termloom.operators.layouts import check_headers
 from termloom.runtime import new_folder
 from termloom.sinks.reports import store_by_source
-from termloom.sources.tables import Tables
+from termloom.tables import Tables
 
 
 def scan_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

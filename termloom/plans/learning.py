@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.learning import predictions, suspects, topics
 from termloom.runtime import new_folder, store
-from termloom.sources.tables import Tables
+from termloom.tables import Tables
 
 log = logging.getLogger(__name__)
 

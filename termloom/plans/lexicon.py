@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.analysis import agreement, labels, terms
-from termloom.sources.tables import Tables
+from termloom.tables import Tables
 
 
 def ambiguous_labels(spark: SparkSession, data_dir: str) -> DataFrame:

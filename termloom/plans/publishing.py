@@ -13,8 +13,8 @@ from termloom.runtime import new_folder
 from termloom.settings import Catalogue, Source
 from termloom.sinks.manifest import listed_sets, write_manifest
 from termloom.sinks.release import Release
-from termloom.sources.tables import Tables
 from termloom.storage import Folder
+from termloom.tables import Tables
 from termloom.workflows import republish
 from termloom.workflows.from_files import Delivery, build_release
 from termloom.workflows.resumable import ResumableBuild, RunStopped

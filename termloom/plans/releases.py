@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.analysis import releases, usage
 from termloom.runtime import new_folder, store
-from termloom.sources.tables import Tables
+from termloom.tables import Tables
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:

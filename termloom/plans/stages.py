@@ -25,9 +25,9 @@ from termloom.operators.ordering import in_range_blocks, number_rows, top_per_gr
 from termloom.operators.render import SET_ORDER, SHARD_ORDER, assign_files, with_headers
 from termloom.settings import Catalogue, Layout
 from termloom.sources.raw_files import RawFiles
-from termloom.sources.tables import Tables
 from termloom.sources.text_lines import number_lines
 from termloom.storage import Folder
+from termloom.tables import Tables
 from termloom.workflows.from_files import Delivery
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.runtime import new_folder
-from termloom.sources.tables import Tables
 from termloom.streaming.activity import CurationSessions, SourceHealth, UntaggedFollowUps
 from termloom.streaming.feeds import backfill_annotations, backfill_files
 from termloom.streaming.ingest import FileIngest, RecordStore
 from termloom.streaming.mappings import LabelConflictAlerts, LiveMappingSets, NewMappingFeed
+from termloom.tables import Tables
 
 
 def _work_dir(spark: SparkSession, out_dir: str | None) -> str:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,20 @@ from termloom.runtime import local_table
 from termloom.storage import Folder
 
 
+class _Commit(NamedTuple):
+    """The parts of a commit file's name. A `full` segment supersedes all earlier ones."""
+
+    number: str
+    kind: str
+    segment: str
+    batch: str
+
+
+def _live_segments(commits: list[_Commit]) -> list[str]:
+    start = max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0)
+    return [commit.segment for commit in commits[start:]]
+
+
 class MergeTable:
     """A stored table that batches are upserted into.
 
@@ -20,7 +34,7 @@ class MergeTable:
     others and merged with them on reading. Once there are `max_segments`, the next batch is
     merged with all of them into one. Without `merge` the table only appends.
 
-    A batch counts once a small commit file names its folder, so a run that is stopped leaves the
+    A batch counts once an empty commit file names its folder, so a run that is stopped leaves the
     table as it was. Superseded folders stay for readers of older commits. One writer at a time.
     """
 
@@ -39,29 +53,26 @@ class MergeTable:
 
     def applied(self) -> list[str]:
         """The names of the committed batches, oldest first."""
-        return [commit.partition("-")[2] for commit in self._folder.names("commits")]
+        return [commit.batch for commit in self._commits()]
 
     def upsert(self, rows: DataFrame, batch: str | int) -> bool:
         """Apply a batch unless one of this name was applied before; tell whether it was new."""
-        applied = self.applied()
-        if str(batch) in applied:
+        commits = self._commits()
+        if any(commit.batch == str(batch) for commit in commits):
             return False
-        segments = self._segments()
-        rows = rows.select(self._empty.columns)
+        rows, kind = rows.select(self._empty.columns), "delta"
         if self._merge:
-            if len(segments) >= self._max_segments:
-                rows, segments = rows.union(self._scan(segments)), []
+            if len(segments := _live_segments(commits)) >= self._max_segments:
+                rows, kind = rows.union(self._scan(segments)), "full"
             rows = self._merge(rows)
-        segment = f"segments/{uuid.uuid4().hex}"
-        rows.to(self._empty.schema).write.parquet(self._folder / segment)
-        self._folder.write_text(
-            f"commits/{len(applied):010d}-{batch}", json.dumps([*segments, segment])
-        )
+        commit = _Commit(f"{len(commits):010d}", kind, uuid.uuid4().hex, str(batch))
+        rows.to(self._empty.schema).write.parquet(self._folder / f"segments/{commit.segment}")
+        self._folder.write_text(f"commits/{'-'.join(commit)}", "")
         return True
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of the last commit. `narrow` picks whole keys before they are merged."""
-        segments = self._segments()
+        segments = _live_segments(self._commits())
         rows = self._scan(segments)
         if narrow:
             rows = narrow(rows)
@@ -69,12 +80,11 @@ class MergeTable:
             rows = self._merge(rows)
         return rows.select(self._empty.columns)
 
-    def _segments(self) -> list[str]:
-        commits = self._folder.names("commits")
-        return json.loads(self._folder.read_text(f"commits/{commits[-1]}")) if commits else []
+    def _commits(self) -> list[_Commit]:
+        return [_Commit(*name.split("-", 3)) for name in self._folder.names("commits")]
 
     def _scan(self, segments: list[str]) -> DataFrame:
         if not segments:
             return self._empty
         reader = self._folder.spark.read.schema(self._empty.schema)
-        return reader.parquet(*[self._folder / segment for segment in segments])
+        return reader.parquet(*[self._folder / f"segments/{segment}" for segment in segments])

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from termloom.runtime import spread
 from termloom.sinks.archive import unpack_chunks
-from termloom.sources.tables import SCHEMAS
+from termloom.sources.schemas import SCHEMAS, read_table
 from termloom.sources.text_lines import with_origin
 from termloom.storage import Folder
 from termloom.streaming.job import StreamJob
@@ -41,7 +41,7 @@ def backfill_annotations(
     A table of many files is streamed where it lies. One of too few files is dealt out, row by
     row, into `deliveries` that land one after another, and the job is resumed after each.
     """
-    table = job.spark.read.schema(SCHEMAS["annotations"]).parquet(table_path)
+    table = read_table(job.spark, "annotations", table_path)
     if per_batch := min(len(table.inputFiles()) // deliveries, FILES_PER_BATCH):
         job.catch_up(annotation_stream(Folder(job.spark, table_path), per_batch))
         return job.result()

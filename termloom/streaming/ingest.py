@@ -12,7 +12,7 @@ from termloom.operators.layouts import COMMON_CELLS, check_headers, common_cells
 from termloom.runtime import materialize
 from termloom.settings import Source
 from termloom.sources.raw_files import RawFiles
-from termloom.sources.tables import SCHEMAS
+from termloom.sources.schemas import SCHEMAS
 from termloom.sources.text_lines import number_lines, pin_lines
 from termloom.streaming.job import StreamJob
 

@@ -15,39 +15,9 @@ from termloom.runtime import new_folder, spread
 from termloom.settings import Layout, Source, sources_from_table
 from termloom.sinks.archive import unpack_chunks
 from termloom.sources.raw_files import RawFiles
+from termloom.sources.schemas import read_table
 from termloom.storage import Folder
 
-SCHEMAS = {
-    "annotations": (
-        "record_id bigint, source_name string, study string, bioentity string, "
-        "property_type string, property_value string, semantic_tag string, annotator string, "
-        "annotation_date string, submitted_at timestamp"
-    ),
-    "trait_annotations": (
-        "source_name string, reported_trait string, term_label string, term_uri string, "
-        "remark string"
-    ),
-    "source_chunks": "chunk_id bigint, file_path string, content binary",
-    "published_mappings": (
-        "source_name string, set_path string, subject_label string, subject_category string, "
-        "predicate_id string, object_id string, object_label string, "
-        "mapping_justification string, author_label string, mapping_date string"
-    ),
-    "published_files": (
-        "set_path string, written_at timestamp, "
-        "curie_map array<struct<prefix: string, expansion: string>>"
-    ),
-    "source_configs": (
-        "source_name string, config_order int, import_url string, subject_source string, "
-        "description string, date_format string, "
-        "column_map array<struct<input_name: string, role_name: string>>, "
-        "object_label_column string, split boolean, split_count int"
-    ),
-    "uri_prefixes": "uri_prefix string, prefix string",
-    "uri_prefixes_next": "uri_prefix string, prefix string",
-    "curie_prefixes": "prefix string, preferred_prefix string, canonical_uri_prefix string",
-}
-
 TRAIT_LAYOUT = Layout.of(
     [("reported_trait", "PROPERTY_VALUE"), ("term_uri", "SEMANTIC_TAG")], "term_label"
 )
@@ -64,7 +34,7 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+        return read_table(self.spark, name, self.path_of(name))
 
     def __contains__(self, name: str) -> bool:
         return Folder(self.spark, self.path_of(name)).exists()

@@ -20,7 +20,7 @@ from termloom.settings import MAX_SOURCES, Catalogue, Source
 from termloom.sinks.release import Release
 from termloom.sinks.reports import log_unresolved
 from termloom.sources.raw_files import RawFiles
-from termloom.sources.tables import SCHEMAS
+from termloom.sources.schemas import read_table
 from termloom.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -104,7 +104,7 @@ def read_delivery(spark: SparkSession, input_dir: str, input_format: str) -> Raw
     if input_format == "text":
         return RawFiles.from_folder(Folder(spark, input_dir))
     if input_format == "chunks":
-        return RawFiles.from_chunks(spark.read.schema(SCHEMAS["source_chunks"]).parquet(input_dir))
+        return RawFiles.from_chunks(read_table(spark, "source_chunks", input_dir))
     raise ValueError(f"input_format must be 'text' or 'chunks', not {input_format!r}")
 
 

@@ -81,7 +81,8 @@ class IncrementalSets:
     def catch_up(self, annotations: DataFrame) -> list[str]:
         """Load the UTC quarters of submission that are not applied yet, in order, and name them.
 
-        The annotations are scanned once, to set those quarters apart.
+        The annotations are scanned once, to set those quarters apart. Each is applied only once,
+        so leave out a quarter that is still receiving rows.
         """
         spark = annotations.sparkSession
         pending = (

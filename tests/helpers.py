@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from termloom.sources.tables import SCHEMAS
+from termloom.sources.schemas import SCHEMAS
 
 # Settings under which tiny inputs take the paths meant for huge ones: nothing is broadcast, keys
 # are salted, files are read and written in many parts, and the session is not in UTC.

@@ -11,7 +11,7 @@ from termloom.operators.consolidate import Build, consolidate
 from termloom.operators.resolve import PrefixRegistry
 from termloom.runtime import local_table
 from termloom.settings import Layout, Source
-from termloom.sources.tables import Tables
+from termloom.tables import Tables
 from tests.helpers import assert_same_rows, plan_of, sample_data
 
 

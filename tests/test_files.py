@@ -8,7 +8,7 @@ from termloom.runtime import local_table
 from termloom.sinks.text_files import stage_files
 from termloom.sources.mapping_files import read_mapping_folder
 from termloom.sources.raw_files import RawFiles
-from termloom.sources.tables import SCHEMAS
+from termloom.sources.schemas import SCHEMAS
 from termloom.storage import Folder
 from tests.brute_force.data import Record
 from tests.brute_force.files import scan_source_files

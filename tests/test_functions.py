@@ -1,6 +1,5 @@
 """Column functions against the standard library and against worked values."""
 
-import hashlib
 import html
 from datetime import UTC, datetime
 from itertools import product
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions import curies, dates, quoting, shards, text
 from termloom.runtime import local_table
-from tests.brute_force.data import SPACES, day_of
+from tests.brute_force.data import SPACES, Record, bucket, day_of
 from tests.helpers import rows_of, settings
 
 
@@ -92,15 +91,14 @@ def test_curies_split_at_their_first_colon(spark):
 
 @pytest.mark.parametrize("count", [7, 16, 2**31 - 1])
 def test_buckets_follow_the_little_endian_digest(spark, count):
-    def expected(label):
-        return int.from_bytes(
-            hashlib.sha1(f"{label}\tEX:1".encode()).digest()[:8], "little"
-        ) % count
-
-    def bucket(label):
+    def bucket_of(label):
         return shards.bucket_of(shards.shard_hash(label, F.lit("EX:1")), F.lit(count))
 
-    check(spark, bucket, {label: expected(label) for label in ["", "café", *map(str, range(500))]})
+    rows = [
+        Record(subject_label=label, object_id="EX:1")
+        for label in ["", "café", *map(str, range(500))]
+    ]
+    check(spark, bucket_of, {row.subject_label: bucket(row, count) for row in rows})
 
 
 def test_shard_numbers_are_padded_but_never_cut(spark):

@@ -7,7 +7,7 @@ import pytest
 from termloom.plans import publishing
 from termloom.settings import Catalogue
 from termloom.sinks.release import Release
-from termloom.sources.tables import Tables
+from termloom.tables import Tables
 from termloom.workflows import republish
 from termloom.workflows.resumable import ResumableBuild, RunStopped
 from tests.brute_force import files

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from termloom.plans import all_jobs, sql
-from termloom.sources.tables import SCHEMAS
+from termloom.sources.schemas import SCHEMAS
 from tests.helpers import assert_same_rows, sample_data
 
 JOBS = all_jobs()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from termloom.plans.builds import build_mapping_sets
 from termloom.sinks.merge_table import MergeTable
-from termloom.sources.tables import Tables
+from termloom.tables import Tables
 from termloom.workflows.incremental import IncrementalSets, MappingArchive
 from tests.brute_force import builds
 from tests.helpers import assert_same_rows

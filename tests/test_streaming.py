@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from termloom.plans import all_jobs
 from termloom.sinks.merge_table import MergeTable
-from termloom.sources.tables import SCHEMAS, Tables
+from termloom.sources.schemas import SCHEMAS
 from termloom.storage import Folder
 from termloom.streaming.feeds import raw_file_stream
 from termloom.streaming.ingest import FileIngest
+from termloom.tables import Tables
 from tests.brute_force import expectation, files
 from tests.helpers import assert_same_rows
 
