@@ -1,10 +1,7 @@
-"""Ontology terms: their names, and how labels and samples tie them together."""
+"""Ontology terms: their names, and how shared labels tie them together."""
 
 from __future__ import annotations
 
-import math
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +10,7 @@ from termloom.functions.curies import prefix_of
 from termloom.operators.graph import connected_components, nearest_seeds
 from termloom.operators.grouping import count_few, most_supported, sorted_set
 from termloom.operators.joins import Lookup, lookup_join, pair_join
-from termloom.runtime import materialize, tuning
-
-# At most this many outsized samples are handled as bits of a mask; any others are tiled.
-_MASKED_SAMPLES = 16
+from termloom.runtime import materialize
 
 
 def synonyms(published: DataFrame) -> DataFrame:
@@ -56,7 +50,7 @@ def name_conflicts(mappings: DataFrame) -> DataFrame:
     )
 
 
-def _with_both_terms(pairs: DataFrame, terms: Lookup) -> DataFrame:
+def with_both_terms(pairs: DataFrame, terms: Lookup) -> DataFrame:
     """Add the columns of `terms` for `object_a` and `object_b`, with suffixes `_a` and `_b`."""
     for side in "ab":
         joined = terms.join(pairs.withColumn("object_id", F.col(f"object_{side}")), ["object_id"])
@@ -71,11 +65,8 @@ def crosswalk(published: DataFrame) -> DataFrame:
     A term is sent to each other ontology of its label and joined there, so every joined row
     belongs to the result: terms of one ontology are never paired, however many a label has.
     """
-    links = materialize(
-        label_links(published.where(F.col("object_id").contains(":"))).withColumn(
-            "ontology", F.lower(prefix_of("object_id"))
-        )
-    )
+    links = label_links(published.where(F.col("object_id").contains(":")))
+    links = materialize(links.withColumn("ontology", F.lower(prefix_of("object_id"))))
     ontologies = links.groupBy("label").agg(F.collect_set("ontology").alias("ontologies"))
     visitors = (
         lookup_join(links, ontologies.where(F.size("ontologies") > 1), ["label"])
@@ -93,7 +84,7 @@ def crosswalk(published: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("shared_labels"), F.min("label").alias("example_label"))
     )
     sizes = Lookup.of(links.groupBy("object_id").agg(F.count("*").alias("n")))
-    return _with_both_terms(pairs, sizes).selectExpr(
+    return with_both_terms(pairs, sizes).selectExpr(
         "object_a",
         "object_b",
         "shared_labels",
@@ -102,61 +93,6 @@ def crosswalk(published: DataFrame) -> DataFrame:
     )
 
 
-def cooccurrence(resolved: DataFrame) -> DataFrame:
-    """Pairs of terms annotated together on at least two samples, with their lift.
-
-    An outsized sample is not expanded into pairs, nearly all of which would occur just once.
-    Its terms carry a bit for it instead. A pair that counts is then either found in an ordinary
-    sample or lies in the overlap of two outsized ones, and only those overlaps are expanded.
-    """
-    members = materialize(
-        resolved.where("study != '' AND bioentity != ''")
-        .select(
-            F.sha1(F.to_json(F.struct("source_name", "study", "bioentity"))).alias("sample"),
-            "object_id",
-        )
-        .distinct()
-    )
-    sizes = materialize(members.groupBy("sample").count())
-    limit = math.isqrt(tuning(resolved.sparkSession, "termloom.rowsPerTask"))
-    largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(_MASKED_SAMPLES)
-    bit = F.lit(0)
-    for index, row in enumerate(largest):
-        bit = F.when(F.col("sample") == row["sample"], 1 << index).otherwise(bit)
-
-    counted = members.groupBy("object_id").agg(F.count("*").alias("n"), F.bit_or(bit).alias("mask"))
-    terms = Lookup.of(counted.where("n > 1"))
-    baskets = terms.join(members.where(bit == 0), ["object_id"], "left_semi").select(
-        "sample", "object_id", F.lit(1).alias("weight")
-    )
-    if overlaps := [1 << i | 1 << j for i, j in combinations(range(len(largest)), 2)]:
-        baskets = baskets.union(
-            terms.rows.where("bit_count(mask) > 1")
-            .withColumn("overlap", F.explode(F.lit(overlaps)))
-            .where("mask & overlap = overlap")
-            .selectExpr("string(overlap)", "object_id", "0")
-        )
-    partners = baskets.selectExpr("sample", "object_id AS object_b")
-    pairs = (
-        pair_join(baskets.withColumnRenamed("object_id", "object_a"), partners, ["sample"])
-        .where("object_a < object_b")
-        .groupBy("object_a", "object_b")
-        .agg(F.sum("weight").alias("n_ordinary"))
-    )
-    return (
-        _with_both_terms(pairs, terms)
-        .selectExpr(
-            "object_a",
-            "object_b",
-            "n_ordinary + bit_count(mask_a & mask_b) AS n_both",
-            "n_a",
-            "n_b",
-        )
-        .where("n_both > 1")
-        .withColumn("lift", F.expr(f"double(n_both) * {sizes.count()} / (double(n_a) * n_b)"))
-    )
-
-
 def components(published: DataFrame) -> DataFrame:
     """Each term's component in the graph of labels and terms, named after its smallest term."""
     edges = label_links(published).selectExpr(

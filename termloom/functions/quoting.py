@@ -35,11 +35,13 @@ def _inside_quotes(text: Column) -> Column:
 
 
 def quote_header_value(value: Column) -> Column:
+    """Double-quote and escape a value, but only if YAML would misread it otherwise."""
     escaped = F.regexp_replace(value, r'["\\]', r"\\$0")
     return F.when(value.rlike(_NOT_PLAIN_YAML), _in_quotes(escaped)).otherwise(value)
 
 
 def unquote_header_value(value: Column) -> Column:
+    """The inverse of `quote_header_value`."""
     return F.coalesce(F.regexp_replace(_inside_quotes(value), r'\\(["\\])', "$1"), value)
 
 
@@ -50,6 +52,7 @@ def quote_cell(cell: Column) -> Column:
 
 
 def unquote_cell(cell: Column) -> Column:
+    """The inverse of `quote_cell`."""
     return F.coalesce(_replace(_inside_quotes(cell), '""', '"'), cell)
 
 

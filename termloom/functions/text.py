@@ -20,6 +20,7 @@ WHITE_SPACE = (
 
 
 def or_empty(text: Column | str) -> Column:
+    """The empty string in place of null."""
     return F.coalesce(text, F.lit(""))
 
 

@@ -145,6 +145,7 @@ def suggest(links: DataFrame, labels: DataFrame, k: int = 5) -> DataFrame:
 
 
 def suggest_for_held_out(published: DataFrame) -> DataFrame:
+    """Suggestions for the held-out published labels, learned from the others."""
     links = materialize(label_links(published))
     return suggest(links.where(~is_held_out("label")), links.where(is_held_out("label")))
 

@@ -20,8 +20,10 @@ from termloom.operators.joins import Lookup, lookup_join
 from termloom.operators.ordering import in_range_blocks, number_rows
 from termloom.runtime import materialize, with_row_ids
 
+# Terms are exchanged within random groups of about this many claims.
 _CLAIMS_PER_DRAW = 1000
 
+# The inputs of the regression.
 _EVIDENCE = (
     "log1p(agreeing_sources)",
     "log1p(dissenting_sources)",
@@ -75,9 +77,8 @@ def rank_suspects(published: DataFrame) -> DataFrame:
 def _real_and_drawn(claims: Lookup) -> DataFrame:
     """Every claim, and a copy with the term of its neighbour in a random order."""
     shuffled = F.xxhash64("label", "source_name", "object_id")
-    draw = Window.partitionBy(
-        F.pmod(shuffled, F.lit(1 + claims.n_rows // _CLAIMS_PER_DRAW))
-    ).orderBy(shuffled)
+    n_draws = 1 + claims.n_rows // _CLAIMS_PER_DRAW
+    draw = Window.partitionBy(F.pmod(shuffled, F.lit(n_draws))).orderBy(shuffled)
     return (
         claims.rows.withColumn("drawn", F.nullif(F.lead("object_id").over(draw), "object_id"))
         .selectExpr(

@@ -53,6 +53,7 @@ def is_complete() -> Column:
 
 
 def keep_complete(raw: DataFrame) -> DataFrame:
+    """Drop the rows that lack a label or a tag."""
     return raw.where(is_complete())
 
 

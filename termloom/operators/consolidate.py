@@ -35,6 +35,7 @@ def _merged_cells(rows: DataFrame) -> list[Column]:
 
 
 def add_constants(rows: DataFrame) -> DataFrame:
+    """Add the predicate and the justification that every mapping carries."""
     return rows.withColumns(
         {"predicate_id": F.lit(PREDICATE), "mapping_justification": F.lit(JUSTIFICATION)}
     )
@@ -111,12 +112,15 @@ class Build:
 
     @property
     def mappings(self) -> DataFrame:
+        """The mapping sets, as `consolidate` gives them."""
         return mapping_columns(self.publishable)
 
     @property
     def unresolved_report(self) -> DataFrame:
+        """Per source, the rows skipped for unresolved URIs, with examples."""
         return summarize_unresolved(self._tally.where(F.col("uri").isNotNull()))
 
     @property
     def counts(self) -> DataFrame:
+        """Per source, the rows at each stage, as `count_stages` gives them."""
         return count_stages(self._tally)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from termloom.operators.blocking import COMPARISONS_PER_ROW, candidate_pairs
 
+# Each split cuts what is left of a text into this many segments.
 _SEGMENTS = 4
+
+# Single edits are sought in windows of this many characters; the rest of a text is hashed.
 _WINDOW = 32
 
 

@@ -109,7 +109,11 @@ class PrefixRegistry:
         return lengths, F.broadcast(local_table(self._spark, stems, schema))
 
     def _match_in_place(self, rows: DataFrame) -> DataFrame:
-        """Binary search over the prefix lengths: a few probes of one broadcast, and no shuffle."""
+        """Binary search over the prefix lengths: a few probes of one broadcast, and no shuffle.
+
+        Each probe looks up the URI's start at one length. A hit sends the next probe to a longer
+        length and a miss to a shorter one, and the last hit knows the longest match.
+        """
         lengths, stems = self._index
         listed = ", ".join(map(str, lengths))
         rank, probes = "0", []

@@ -72,10 +72,15 @@ def similar_sets(
 
     pairs = candidate_pairs(probes, entries, split, split, comparisons_per_row)
     candidates = pairs.where(_may_reach(threshold)).selectExpr("probe.id", "entry.id AS id_b")
-    with_first = ordered.join(materialize(candidates.distinct()), ["id"]).selectExpr(
+    return _verified(materialize(candidates.distinct()), ordered, threshold)
+
+
+def _verified(candidates: DataFrame, sets: Lookup, threshold: Fraction) -> DataFrame:
+    """Those candidates (id, id_b) whose whole sets reach `threshold`."""
+    with_first = sets.join(candidates, ["id"]).selectExpr(
         "id AS id_a", "elements AS elements_a", "id_b AS id"
     )
-    measured = ordered.join(with_first, ["id"]).select(
+    measured = sets.join(with_first, ["id"]).select(
         "id_a",
         F.col("id").alias("id_b"),
         F.size(F.array_intersect("elements_a", "elements")).alias("common"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.analysis import agreement, labels, terms
+from termloom.analysis import agreement, cooccurrence, labels, terms
 from termloom.tables import Tables
 
 
@@ -50,7 +50,7 @@ def ontology_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find terms that are annotated together on the same samples."""
-    return terms.cooccurrence(Tables(spark, data_dir).resolved())
+    return cooccurrence.recurring_pairs(Tables(spark, data_dir).resolved())
 
 
 def mapping_components(spark: SparkSession, data_dir: str) -> DataFrame:

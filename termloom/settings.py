@@ -39,6 +39,7 @@ class Layout:
 
     @classmethod
     def standard(cls) -> Layout:
+        """The layout of a source without a column map."""
         return cls({cell: cell.upper() for cell in STANDARD_CELLS}, REQUIRED_ROLES)
 
     @classmethod

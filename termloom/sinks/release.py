@@ -68,6 +68,7 @@ class Release:
         )
 
     def mappings(self) -> DataFrame:
+        """The mappings that the files hold now, even if the files are replaced afterwards."""
         return read_mapping_folder(self.sets)
 
     def lines(self) -> DataFrame:

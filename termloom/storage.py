@@ -59,6 +59,7 @@ class Folder:
                 yield entry, status
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._new_path(self / name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -93,6 +94,7 @@ class Folder:
 
     @property
     def can_concat(self) -> bool:
+        """Whether the file system can chain files into one."""
         return self._system.hasPathCapability(
             self._new_path(self.uri), "fs.capability.paths.concat"
         )

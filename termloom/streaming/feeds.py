@@ -40,20 +40,26 @@ def backfill_annotations(
 
     A table of many files is streamed where it lies. One of too few files is dealt out, row by
     row, into `deliveries` that land one after another, and the job is resumed after each.
+    Either way, a backfill that was stopped continues where it was.
     """
     table = read_table(job.spark, "annotations", table_path)
     if per_batch := min(len(table.inputFiles()) // deliveries, FILES_PER_BATCH):
         job.catch_up(annotation_stream(Folder(job.spark, table_path), per_batch))
         return job.result()
 
-    landing = Folder(job.spark, f"{job.work_dir}/landing")
-    turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
-    dealt = spread(table).withColumn("delivery", turn)
-    with landing.staging() as staging:
-        dealt.write.partitionBy("delivery").parquet(staging.uri)
-        for name in staging.names():
-            landing.move_in(staging / name, name)
-            job.catch_up(annotation_stream(landing))
+    work = Folder(job.spark, job.work_dir)
+    if not work.exists("waiting"):
+        turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+        with work.staging() as staging:
+            dealt = spread(table).withColumn("delivery", turn)
+            dealt.write.partitionBy("delivery").parquet(staging / "waiting")
+            work.move_in(staging / "waiting", "waiting")
+    waiting, landing = work.child("waiting"), work.child("landing")
+    if landing.exists():
+        job.catch_up(annotation_stream(landing))
+    for name in waiting.names():
+        landing.move_in(waiting / name, name)
+        job.catch_up(annotation_stream(landing))
     return job.result()
 
 

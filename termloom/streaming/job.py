@@ -48,6 +48,7 @@ class StreamJob(ABC):
     def table(
         self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
     ) -> MergeTable:
+        """A table of this job, stored under `name` in its folder."""
         return MergeTable(self.spark, f"{self.work_dir}/{name}", schema, merge)
 
     @staticmethod

@@ -41,6 +41,7 @@ class Tables:
 
     @cached_property
     def sources(self) -> list[Source]:
+        """The configured sources, in build order."""
         return sources_from_table(self["source_configs"])
 
     @property
@@ -62,6 +63,7 @@ class Tables:
 
     @cached_property
     def annotations(self) -> DataFrame:
+        """The annotations, split widely enough for heavy work on every row."""
         return spread(self["annotations"])
 
     @property
@@ -74,6 +76,7 @@ class Tables:
         return self["published_mappings"]
 
     def raw_files(self) -> RawFiles:
+        """The downloaded files, with their headers read."""
         return RawFiles.from_chunks(self["source_chunks"])
 
     def unpacked_files(self) -> str:

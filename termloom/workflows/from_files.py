@@ -83,6 +83,7 @@ class Delivery:
         return common_cells(self._files.data_lines(accepted))
 
     def build(self, registry: PrefixRegistry) -> Build:
+        """The mapping sets of the usable sources."""
         return Build(registry.resolve(parse(self.rows(), self.usable)))
 
     def publish(self, build: Build, release: Release) -> Counter:

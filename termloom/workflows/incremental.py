@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termloom.analysis.releases import with_all_cells
 from termloom.functions.dates import utc_quarter
 from termloom.functions.text import or_empty, trim
-from termloom.operators.clean import MAPPING_NAMES, parse
+from termloom.operators.clean import parse
 from termloom.operators.consolidate import earliest_date, joined_authors
 from termloom.operators.grouping import aggregate_by
 from termloom.operators.resolve import PrefixRegistry
@@ -44,6 +44,7 @@ class MappingArchive:
         self._table.upsert(rows, f"build{len(self._table.applied())}")
 
     def read(self) -> DataFrame:
+        """The archive, one row per mapping."""
         return self._table.read()
 
     @staticmethod
@@ -85,26 +86,26 @@ class IncrementalSets:
         so leave out a quarter that is still receiving rows.
         """
         spark = annotations.sparkSession
-        pending = (
-            annotations.withColumn("period", utc_quarter("submitted_at"))
-            .where(~F.col("period").isin(self._table.applied()))
-            .select("period", "source_name", "semantic_tag", *MAPPING_NAMES)
-        )
-        reader = spark.read.schema(pending.drop("period").schema)
-        periods = Folder(spark, new_folder(spark, "quarters"))
-        pending.write.partitionBy("period").parquet(periods.uri)
-        names = [folder.removeprefix("period=") for folder in periods.names()]
+        dated = annotations.withColumn("period", utc_quarter("submitted_at"))
+        pending = self._as_cells(dated.where(~dated.period.isin(self._table.applied())))
+        quarters = Folder(spark, new_folder(spark, "quarters"))
+        pending.write.partitionBy("period").parquet(quarters.uri)
+        stored = spark.read.schema(pending.schema).parquet(quarters.uri)
+        names = [folder.removeprefix("period=") for folder in quarters.names()]
         for name in names:
-            self.apply(reader.parquet(periods / f"period={name}"), name)
+            self._table.upsert(stored.where(stored.period == name), name)
         return names
 
     def apply(self, annotations: DataFrame, period: str) -> None:
         """Load one period. Names must sort in time order; a name that was applied is ignored."""
-        dated = F.struct(F.col("mapping_date").alias("date"), F.lit(period).alias("period"))
-        rows = self._registry.attach_ids(parse(annotations, self._sources)).withColumns(
-            {"period": F.lit(period), "earliest": F.when(F.col("mapping_date") != "", dated)}
-        )
-        self._table.upsert(rows, period)
+        self._table.upsert(self._as_cells(annotations.withColumn("period", F.lit(period))), period)
+
+    def _as_cells(self, annotations: DataFrame) -> DataFrame:
+        """Annotations with their `period`, as unmerged rows of the table."""
+        date = F.col("mapping_date")
+        earliest = F.when(date != "", F.struct(date.alias("date"), "period")).alias("earliest")
+        resolved = self._registry.attach_ids(parse(annotations, self._sources))
+        return resolved.select(*STANDARD_KEY, "author_label", "period", earliest)
 
     def read(self) -> DataFrame:
         """The mappings, with the periods that inserted and last changed each."""

@@ -56,6 +56,16 @@ def test_a_restart_neither_loses_nor_doubles_rows(
     assert_same_rows(JOBS[name](spark, many_files, str(tmp_path)), expectation(name)(odd))
 
 
+def test_a_stopped_backfill_of_one_file_lands_nothing_twice(
+    spark, odd, tmp_path, crash_in_second_batch
+):
+    name = "stream_source_health"
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        JOBS[name](spark, odd.folder, str(tmp_path))
+    for _ in range(2):
+        assert_same_rows(JOBS[name](spark, odd.folder, str(tmp_path)), expectation(name)(odd))
+
+
 def test_each_file_is_taken_or_quarantined_once(spark, odd, tmp_path, crash_in_second_batch):
     tables = Tables(spark, odd.folder)
     stream = raw_file_stream(Folder(spark, tables.unpacked_files()), files_per_batch=6)
