@@ -29,14 +29,23 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def trim(text: Column | str, characters: str = WHITE_SPACE) -> Column:
+def _starts_visibly(text: Column) -> Column:
+    """A test for a printable ASCII start, which spares most cells the search for white space."""
+    return text.between("!", "~")
+
+
+def trim(text: Column | str) -> Column:
     """`text` without outer Unicode white space; null counts as empty."""
-    return or_empty(F.btrim(text, F.lit(characters)))
+    text = F.col(text) if isinstance(text, str) else text
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    trimmed = or_empty(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(_starts_visibly(text) & _starts_visibly(last_byte), text).otherwise(trimmed)
 
 
 def has_text(text: Column | str) -> Column:
     """Whether anything is left after trimming. Never null."""
-    return F.isnotnull(text) & (F.ltrim(text, F.lit(WHITE_SPACE)) != "")
+    text = F.col(text) if isinstance(text, str) else text
+    return text.isNotNull() & (_starts_visibly(text) | (F.ltrim(text, F.lit(WHITE_SPACE)) != ""))
 
 
 def label_key(text: Column | str) -> Column:

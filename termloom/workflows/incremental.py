@@ -14,7 +14,7 @@ from termloom.operators.clean import parse
 from termloom.operators.consolidate import earliest_date, joined_authors
 from termloom.operators.grouping import aggregate_by
 from termloom.operators.resolve import PrefixRegistry
-from termloom.runtime import new_folder
+from termloom.runtime import shared_root
 from termloom.settings import Source
 from termloom.sinks.merge_table import MergeTable
 from termloom.standard import MAPPING_KEY, STANDARD_KEY
@@ -88,12 +88,12 @@ class IncrementalSets:
         spark = annotations.sparkSession
         dated = annotations.withColumn("period", utc_quarter("submitted_at"))
         pending = self._as_cells(dated.where(~dated.period.isin(self._table.applied())))
-        quarters = Folder(spark, new_folder(spark, "quarters"))
-        pending.write.partitionBy("period").parquet(quarters.uri)
-        stored = spark.read.schema(pending.schema).parquet(quarters.uri)
-        names = [folder.removeprefix("period=") for folder in quarters.names()]
-        for name in names:
-            self._table.upsert(stored.where(stored.period == name), name)
+        with Folder(spark, shared_root(spark)).staging() as staging:
+            pending.write.partitionBy("period").parquet(staging / "quarters")
+            stored = spark.read.schema(pending.schema).parquet(staging / "quarters")
+            names = [folder.removeprefix("period=") for folder in staging.names("quarters")]
+            for name in names:
+                self._table.upsert(stored.where(stored.period == name), name)
         return names
 
     def apply(self, annotations: DataFrame, period: str) -> None:
