@@ -64,10 +64,11 @@ class Words:
     """The words of some UTF-8 texts: the runs of bytes other than space and U+0009 to U+000D.
 
     Word i is `data[starts[i]:ends[i]]`. Text t has the bytes from `text_bounds[t]` and the words
-    from `bounds[t]`, up to those of the next text.
+    from `bounds[t]`, up to those of the next text. One of the `detached` bytes starts a new word
+    where it follows an ASCII letter.
     """
 
-    def __init__(self, texts: pa.Array, lower_ascii: bool = False):
+    def __init__(self, texts: pa.Array, lower_ascii: bool = False, detached: bytes = b""):
         data, self.text_bounds = flatten(texts)
         if lower_ascii:
             data = data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5)
@@ -76,6 +77,9 @@ class Words:
         continues = np.zeros(len(data) + 1, bool)
         continues[1:-1] = self.in_word[1:] & self.in_word[:-1]
         continues[self.text_bounds] = False
+        if detached:
+            marks = np.flatnonzero(np.isin(np.arange(256), list(detached))[data])
+            continues[marks[(data[marks - 1] | 32) - np.uint8(ord("a")) < 26]] = False
         self.starts = np.flatnonzero(self.in_word & ~continues[:-1])
         self.ends = np.flatnonzero(self.in_word & ~continues[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.text_bounds)

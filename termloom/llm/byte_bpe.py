@@ -19,9 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.documents import text_bytes
-from termloom.llm.vocabulary_files import broadcast_file
-
-ID_TYPE = np.dtype("<u4")
+from termloom.llm.vocabulary_files import ID_TYPE, broadcast_file
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm import byte_bpe
+from termloom.llm import byte_bpe, language_model, quality_classifier, quality_rules
 from termloom.llm.documents import whole_text
 from termloom.llm.exact_dedup import find_copies, normalized
 from termloom.llm.line_dedup import remove_boilerplate
+from termloom.llm.packing import pack
+from termloom.llm.pieces import token_pieces
 from termloom.llm.sentence_dedup import remove_repeated_sentences
 from termloom.llm.simhash import find_near_copies
 from termloom.llm.spans import cut_bytes
@@ -19,6 +21,9 @@ from termloom.llm.suffix_dedup import repeated_spans
 from termloom.llm.vocabulary_files import tokenizer_file
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +31,23 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def held_out(folds: int) -> Column:
+    """Whether a row is in the one of `folds` that models do not learn from. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> quality_classifier.QualityModel:
+    """The classifier learned from the labels of three quarters of `docs`."""
+    labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet")
+    return quality_classifier.fit(docs, labels.where(~held_out(4)))
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, each followed by id 1, in pieces of at most 4096."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _removal_counts() -> list[Column]:
     no_bytes = F.lit(0).cast("long")
     n_removed = F.aggregate("removed", no_bytes, lambda n, span: n + span["end"] - span["start"])
@@ -49,6 +71,14 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_documents(spark, data_dir), text_sha256=digest)
 
 
+def best_fit_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all texts into sequences of 4096 tokens; give each piece's place and a checksum."""
+    pieces = training_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -69,11 +99,48 @@ def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_sentences(docs).select("doc_id", "text", *_removal_counts())
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the probability that each text is of good quality, learned from the labelled ones."""
+    docs = read_documents(spark, data_dir)
+    scored = quality_model(docs, data_dir).score(docs)
+    return scored.select("doc_id", held_out(4).alias("held_out"), "score", "predicted")
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each text's log probability under a language model of six sevenths of the corpus."""
+    docs = read_documents(spark, data_dir)
+    model = language_model.fit(docs.where(~held_out(7)))
+    return model.score(docs).select(
+        "doc_id",
+        held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that recur on over 2% of a source's pages; give the texts and line counts."""
     return remove_boilerplate(read_documents(spark, data_dir).select("doc_id", "source", "text"))
 
 
+def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each text by thresholds fitted to its language and source, and name the failed rules."""
+    return quality_rules.judge(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each text's SimHash fingerprint and the group of near copies that it belongs to."""
     return find_near_copies(read_documents(spark, data_dir)).select(

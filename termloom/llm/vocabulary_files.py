@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+ID_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
 
 
