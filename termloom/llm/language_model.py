@@ -123,7 +123,7 @@ def fit(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
 
 def _exact_sum(values: Column) -> Column:
     """A sum in fixed point, which does not depend on the order of the rows."""
-    return F.sum(F.rint(values * 2**30).cast("long")) / 2**30
+    return F.sum(F.rint(values * 2**34).cast("long")) / 2**34
 
 
 def _broadcast(spark: SparkSession, *parts) -> Broadcast:

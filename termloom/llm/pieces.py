@@ -63,9 +63,12 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._cached_words = tokenizer, cached_words
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._marks = "".join(set(string.punctuation) - set(added)).encode()
         self._forget()
-        by_words, _ = self._encode_words(pa.array([_PROBE.encode()]))
-        self.by_words = by_words.tolist() == self._ids(_PROBE)
+        probe = f"{_PROBE} {added}"
+        by_words, _ = self._encode_words(pa.array([probe.encode()]))
+        self.by_words = by_words.tolist() == self._ids(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the UTF-8 `texts` end to end, and the bounds of each text in them."""
@@ -83,7 +86,7 @@ class Encoder:
         return self._ids(word.decode(errors="replace"))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts, detached=string.punctuation.encode())
+        words = Words(texts, detached=self._marks)
         codes, distinct = words.encoded()
         entries = self._entries(distinct)
         starts, lengths = self._bounds[entries][codes], np.diff(self._bounds)[entries][codes]

@@ -24,7 +24,8 @@ THRESHOLD = 0.7
 _MAX_BUCKET_BITS = 24
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _GRAM_SIZES = (3, 4)
-# Two buckets are not hashed to: one ends every text, and one stands for any word said twice.
+# Two buckets are not hashed to. One ends every text. The other replaces the buckets of a word that
+# is said twice in a row, so that stuffing is learned for all words at once.
 _END, _DOUBLED_WORD = 0, 1
 
 Example = tuple[np.ndarray, np.ndarray]
@@ -146,6 +147,7 @@ class _Features:
             hashes == following, _DOUBLED_WORD, self._bucket(hashes * _MIXER + following)
         )
         self._pairs[words.bounds[1:][words.counts > 0] - 1] = _END
+        self._is_doubled = self._pairs == _DOUBLED_WORD
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
         high = ((hashes ^ (hashes >> np.uint64(29))) * _MIXER) >> np.uint64(32)
@@ -172,12 +174,11 @@ class _Features:
     def averages(self, values: np.ndarray) -> np.ndarray:
         """The mean of `values` over the buckets of each text."""
         own_sums = np.add.reduceat(values[self._own], self._own_bounds[:-1], dtype=np.float64)
+        sizes = np.diff(self._own_bounds)[self._codes]
+        own_sums = np.where(self._is_doubled, sizes * values[_DOUBLED_WORD], own_sums[self._codes])
         sums, counts = (
             np.bincount(self._words.owners, per_word, len(self._words.counts))
-            for per_word in (
-                own_sums[self._codes] + values[self._pairs],
-                np.diff(self._own_bounds)[self._codes] + 1,
-            )
+            for per_word in (own_sums + values[self._pairs], sizes + 1)
         )
         return np.where(counts > 0, sums / np.maximum(counts, 1), values[_END])
 
@@ -187,6 +188,7 @@ class _Features:
         for first, end in zip(self._words.bounds, self._words.bounds[1:]):
             codes = self._codes[first:end]
             own = self._own[ranges(self._own_bounds[codes], sizes[codes])]
+            own[np.repeat(self._is_doubled[first:end], sizes[codes])] = _DOUBLED_WORD
             pairs = self._pairs[first:end] if first < end else [_END]
             buckets, counts = np.unique(np.append(own, pairs), return_counts=True)
             yield buckets, (counts / counts.sum()).astype(np.float32)

@@ -25,6 +25,47 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
+# DuckDB statements that give the rows of the jobs of the same name, as a second opinion for tests.
+EXACT_DEDUP_SQL = r"""
+SELECT doc_id,
+       min(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       doc_id = min(doc_id) OVER copies AS kept,
+       sha256(normalized) AS text_sha256
+FROM (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalized
+    FROM documents
+)
+WINDOW copies AS (PARTITION BY normalized)
+"""
+
+SITE_LINE_DEDUP_SQL = """
+WITH pages AS (
+    SELECT *, string_split(text, chr(10)) AS parts, count(*) OVER (PARTITION BY source) AS total
+    FROM documents
+), lines AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
+    FROM (
+        SELECT doc_id, source, total, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        FROM pages
+    )
+), boilerplate AS (
+    SELECT source, bare, true AS goes FROM lines WHERE bare != ''
+    GROUP BY source, bare, total
+    HAVING count(DISTINCT doc_id) >= 5 AND count(DISTINCT doc_id) / total > 0.02
+), cleaned AS (
+    SELECT doc_id,
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (goes IS NULL), '') AS text,
+           count(*) AS n_lines,
+           count(goes) AS n_removed_lines
+    FROM lines LEFT JOIN boilerplate USING (source, bare)
+    GROUP BY doc_id
+)
+SELECT doc_id, source, cleaned.text,
+       coalesce(n_lines, 0) AS n_lines, coalesce(n_removed_lines, 0) AS n_removed_lines
+FROM documents LEFT JOIN cleaned USING (doc_id)
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
