@@ -11,8 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from termloom.operators.render import SET_ORDER
 from termloom.plans import all_jobs
+from termloom.runtime import scratch
 from termloom.settings import parse_settings
 from termloom.standard import MAPPING_COLUMNS
 from termloom.tables import Tables
@@ -30,9 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--input-format", choices=["text", "chunks"], default="text")
     build.add_argument("--output", required=True, help="release folder")
     build.add_argument("--strict", action="store_true", help="stop at the first broken source")
-    build.add_argument(
-        "--sort-by", nargs="+", choices=MAPPING_COLUMNS, default=SET_ORDER, metavar="COLUMN"
-    )
+    build.add_argument("--sort-by", nargs="+", choices=MAPPING_COLUMNS, metavar="COLUMN")
     build.set_defaults(command=_build)
 
     run = commands.add_parser("run", help="run one job over a folder of input tables")
@@ -73,11 +71,12 @@ def _run(arguments: argparse.Namespace) -> int:
     if arguments.output and "out_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.job} writes no files; use --result to store its table")
     options = {"out_dir": arguments.output} if arguments.output else {}
-    result = job(_session(), arguments.data, **options)
-    if arguments.result:
-        result.write.parquet(arguments.result)
-    else:
-        result.show(truncate=60)
+    with scratch(spark := _session()):
+        result = job(spark, arguments.data, **options)
+        if arguments.result:
+            result.write.parquet(arguments.result)
+        else:
+            result.show(truncate=60)
     return 0
 
 

@@ -54,15 +54,15 @@ def _parse_in_python(text: Column, date_format: str) -> Column:
     return map_distinct(text, to_day).cast("date")
 
 
-def parse_day(text: Column, date_format: str) -> Column:
+def parse_day(text: Column, date_format: str, only: Column | None = None) -> Column:
     """The day that the whole of `text` names in `date_format`, else null.
 
     Two-digit years from 69 are in the 1900s. Numeric formats run inside the JVM; those with
-    other directives, such as month names, go through Python.
+    other directives, such as month names, go through Python, and then `only` for the given rows.
     """
     pattern = _pattern(date_format)
     if pattern is None:
-        return _parse_in_python(text, date_format)
+        return _parse_in_python(text if only is None else F.when(only, text), date_format)
     if _DIRECTIVES["%y"] in pattern:
         this_century = F.regexp_replace(text, pattern, "20${year}-${month}-${day}")
         day = F.regexp_replace(this_century, "^20(?=69|[789])", "19")

@@ -77,7 +77,8 @@ def curation_day(text: Column, sources: Sequence[Source]) -> Column:
             names_by_format[source.date_format].append(source.name)
     day = F.lit(None).cast("date")
     for date_format, names in names_by_format.items():
-        day = F.when(F.col("source_name").isin(names), parse_day(text, date_format)).otherwise(day)
+        applies = F.col("source_name").isin(names)
+        day = F.when(applies, parse_day(text, date_format, only=applies)).otherwise(day)
     return day
 
 
@@ -90,10 +91,14 @@ def convert_dates(raw: DataFrame, sources: Sequence[Source]) -> DataFrame:
     return raw.withColumn("annotation_date", F.coalesce(converted, text))
 
 
-def explode_tags(raw: DataFrame) -> DataFrame:
-    """Replace `semantic_tag` by `uri`, one row per non-empty piece, repeats included."""
+def explode_tags(raw: DataFrame, keep: Column | None = None) -> DataFrame:
+    """Replace `semantic_tag` by `uri`, one row per non-empty piece, repeats included.
+
+    The rows for which `keep` holds get a row for their empty pieces too.
+    """
     pieces = raw.withColumn("uri", F.explode(tag_pieces("semantic_tag"))).drop("semantic_tag")
-    return pieces.where(has_text("uri")).withColumn("uri", trim("uri"))
+    is_wanted = has_text("uri") if keep is None else has_text("uri") | keep
+    return pieces.where(is_wanted).withColumn("uri", trim("uri"))
 
 
 def explode_tags_outer(raw: DataFrame) -> DataFrame:
@@ -112,15 +117,17 @@ def explode_tags_outer(raw: DataFrame) -> DataFrame:
     ).drop("semantic_tag", "piece_no")
 
 
-def parse(raw: DataFrame, sources: Sequence[Source] = ()) -> DataFrame:
+def parse(
+    raw: DataFrame, sources: Sequence[Source] = (), keep: Column | None = None
+) -> DataFrame:
     """All cleaning steps, with the cells renamed as in the mapping format.
 
     Labels are decoded after the trim and the test for completeness, so one that decodes to
-    white space or to nothing is kept as such.
+    white space or to nothing is kept as such. `keep` is passed to `explode_tags`.
     """
     return (
         raw.transform(keep_complete)
-        .transform(explode_tags)
+        .transform(explode_tags, keep)
         .transform(trim_cells)
         .transform(decode_labels)
         .transform(convert_dates, sources)

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from termloom.functions.text import non_empty, or_empty
+from termloom.operators.clean import parse
 from termloom.operators.grouping import aggregate_by, sorted_set
 from termloom.operators.ordering import top_per_group
-from termloom.runtime import materialize
+from termloom.operators.render import set_order
+from termloom.operators.resolve import PrefixRegistry
+from termloom.runtime import collect_bounded, materialize
+from termloom.settings import MAX_SOURCES, Source
 from termloom.standard import JUSTIFICATION, MAPPING_COLUMNS, MAPPING_KEY, PREDICATE
 
 EXAMPLES_PER_SOURCE = 5
 
+# The raw cell of each label column, and the bit that tells of an ampersand in it.
+_AMPERSAND_BITS = {"subject_label": ("property_value", 1), "object_label": ("object_label", 2)}
+
 
 def key_of(rows: DataFrame) -> list[str]:
     """The columns of the mapping key that `rows` has."""
@@ -70,8 +80,8 @@ def summarize_unresolved(uri_counts: DataFrame) -> DataFrame:
     return totals.join(examples, "source_name")
 
 
-def count_stages(tally: DataFrame) -> DataFrame:
-    """Per source: `parsed_rows`, `resolved_rows`, `unresolved_rows` and `mappings`.
+def count_stages(tally: DataFrame, *more: Column) -> DataFrame:
+    """Per source: `parsed_rows`, `resolved_rows`, `unresolved_rows`, `mappings` and `more`.
 
     `tally` has the `n_rows` of each mapping, and those of rejects under a null `object_id`.
     """
@@ -81,6 +91,7 @@ def count_stages(tally: DataFrame) -> DataFrame:
         F.sum(F.when(resolves, n_rows).otherwise(0)).alias("resolved_rows"),
         F.sum(F.when(resolves, 0).otherwise(n_rows)).alias("unresolved_rows"),
         F.count_if(resolves).alias("mappings"),
+        *more,
     )
 
 
@@ -101,14 +112,30 @@ class Build:
             [*key_of(rows), "uri"],
             *_merged_cells(rows),
             F.min("expansion").alias("expansion"),
-            F.count("*").alias("n_rows"),
+            F.count_if(~F.col("uri").eqNullSafe("")).alias("n_rows"),
+            F.bit_or("ampersands" if "ampersands" in rows.columns else F.lit(0)).alias("ampersands"),
         )
         self._tally = materialize(tally)
 
+    @classmethod
+    def of(cls, raw: DataFrame, sources: Sequence[Source], registry: PrefixRegistry) -> Build:
+        """Build from raw cells, noting the ampersands in them that `set_orders` depends on.
+
+        A line counts for that even if its tag has no URI; it is tallied under an empty one.
+        """
+        bits = [
+            F.when(F.col(cell).contains("&"), bit).otherwise(0)
+            for cell, bit in _AMPERSAND_BITS.values()
+            if cell in raw.columns
+        ]
+        noted = raw.withColumn("ampersands", sum(bits))
+        return cls(registry.resolve(parse(noted, sources, keep=F.col("ampersands") > 0)))
+
     @property
     def publishable(self) -> DataFrame:
         """The mappings, each with the smallest `expansion` that its URIs were written in."""
-        return add_constants(self._tally.where(F.col("uri").isNull()).drop("uri", "n_rows"))
+        mappings = self._tally.where(F.col("uri").isNull())
+        return add_constants(mappings.drop("uri", "n_rows", "ampersands"))
 
     @property
     def mappings(self) -> DataFrame:
@@ -118,9 +145,25 @@ class Build:
     @property
     def unresolved_report(self) -> DataFrame:
         """Per source, the rows skipped for unresolved URIs, with examples."""
-        return summarize_unresolved(self._tally.where(F.col("uri").isNotNull()))
+        return summarize_unresolved(self._tally.where(F.col("uri") != ""))
 
     @property
     def counts(self) -> DataFrame:
         """Per source, the rows at each stage, as `count_stages` gives them."""
         return count_stages(self._tally)
+
+    @cached_property
+    def totals(self) -> dict[str, Row]:
+        """The `counts` by source, with the `ampersands` that its labels had."""
+        counts = count_stages(self._tally, F.bit_or("ampersands").alias("ampersands"))
+        return {row.source_name: row for row in collect_bounded(counts, MAX_SOURCES, "sources")}
+
+    def set_orders(self, sources: Sequence[Source]) -> dict[str, tuple[str, ...]]:
+        """The columns by which the file of each unsharded one of `sources` is sorted."""
+        orders = {}
+        for source in sources:
+            if source.shard_count is None and source.name in self.totals:
+                seen = self.totals[source.name].ampersands
+                decoded = [label for label, (_, bit) in _AMPERSAND_BITS.items() if seen & bit]
+                orders[source.name] = set_order(source.layout, decoded)
+        return orders

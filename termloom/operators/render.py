@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from termloom.functions.shards import bucket_of, set_path, shard_hash
 from termloom.functions.text import non_empty
 from termloom.operators.grouping import sorted_set
 from termloom.runtime import parameter_table
-from termloom.settings import Source
+from termloom.settings import Layout, Source
 from termloom.standard import MAPPING_COLUMNS, SUBJECT_TYPE
 
 # Row order of a whole set and of a shard. Both end in a full key, so files never depend on ties.
@@ -28,6 +29,17 @@ SHARD_ORDER = (
 )
 
 
+def set_order(layout: Layout, decoded: Sequence[str]) -> tuple[str, ...]:
+    """The established row order of a source's single file, on which stable diffs depend.
+
+    It is `SET_ORDER`, with label and category in the order of the column map. Each label column
+    that was `decoded`, because some raw cell of it held an ampersand, moves to just before the id.
+    """
+    label, category, term_label, term = SET_ORDER
+    leading = [category, label] if layout.lists_category_first else [label, category]
+    return *(name for name in [*leading, term_label] if name not in decoded), *decoded, term
+
+
 def assign_files(mappings: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """The mappings of `sources` with their `set_path`, and their `bucket` if they are sharded."""
     shard_counts = parameter_table(
@@ -110,26 +122,41 @@ def header_lines(files: DataFrame) -> DataFrame:
 
 
 def file_lines(
-    placed: DataFrame, files: DataFrame, set_order: Sequence[str] = SET_ORDER
-) -> DataFrame:
-    """Everything that the files hold, as `path`, `line` and the two columns that order a file.
+    placed: DataFrame, files: DataFrame, set_orders: Mapping[str, Sequence[str]]
+) -> tuple[DataFrame, Column]:
+    """Everything that the files hold as `path`, `section` and `cells`, and the line of such a row.
 
-    `section` puts header lines and the column names first; `sort_key` orders the mappings.
+    `section` puts header lines and the column names first. A mapping's `cells` are in the order
+    that its file is sorted by, so each is shuffled once and the line is rendered after the sort.
+    Unsharded sources follow their `set_orders`, or `SET_ORDER` if they have none.
     """
-
-    def present(names: Sequence[str]) -> list[Column]:
-        return [F.col(name) for name in names if name in placed.columns]
-
-    above_the_rows = F.array_append("header", F.array_join("columns", "\t"))
-    opening = files.select(
-        F.col("set_path").alias("path"), F.posexplode(above_the_rows).alias("section", "line")
-    )
-    body = placed.select(
+    columns = [name for name in MAPPING_COLUMNS if name in placed.columns]
+    sources_by_order = defaultdict(list)
+    for source, order in set_orders.items():
+        sources_by_order[tuple(order)].append(source)
+    arrangement = F.when(F.col("bucket").isNotNull(), 1)
+    for number, sources in enumerate(sources_by_order.values(), start=2):
+        arrangement = arrangement.when(F.col("source_name").isin(sources), number)
+    arrangements = [
+        [name for name in dict.fromkeys([*order, *columns]) if name in columns]
+        for order in (SET_ORDER, SHARD_ORDER, *sources_by_order)
+    ]
+    cells = [F.when(F.col("arrangement") == n, F.array(a)) for n, a in enumerate(arrangements)]
+    body = placed.withColumn("arrangement", arrangement.otherwise(0)).select(
         F.col("set_path").alias("path"),
         F.lit(2**31 - 1).alias("section"),
-        F.when(F.col("bucket").isNull(), F.array(present(set_order)))
-        .otherwise(F.array(present(SHARD_ORDER)))
-        .alias("sort_key"),
-        F.concat_ws("\t", *map(quote_cell, present(MAPPING_COLUMNS))).alias("line"),
+        F.coalesce(*cells).alias("cells"),
+        "arrangement",
+    )
+    above_the_rows = F.array_append("header", F.array_join("columns", "\t"))
+    opening = files.select("set_path", F.posexplode(above_the_rows)).select(
+        "set_path", "pos", F.array("col"), F.lit(None)
     )
-    return body.unionByName(opening, allowMissingColumns=True)
+
+    def cell(name: str) -> Column:
+        places = F.lit([arranged.index(name) for arranged in arrangements])
+        return quote_cell(F.get("cells", F.get(places, "arrangement")))
+
+    mapping = F.concat_ws("\t", *map(cell, columns))
+    line = F.when(F.col("arrangement").isNull(), F.get("cells", 0)).otherwise(mapping)
+    return body.union(opening), line.alias("line")

@@ -26,14 +26,11 @@ def _release(spark: SparkSession, out_dir: str | None) -> Release:
     return Release(spark, out_dir or new_folder(spark, "release"))
 
 
-def _listing(tables: Tables) -> DataFrame | None:
-    """The old release's listing, from which its prefix maps are carried over if it is there."""
-    return tables["published_files"] if "published_files" in tables else None
-
-
 def _from_annotations(tables: Tables, sources: Sequence[Source], out_dir: str | None) -> Release:
     release = _release(tables.spark, out_dir)
-    release.publish(assign_files(tables.build(sources).publishable, sources), sources)
+    build = tables.build(sources)
+    placed = assign_files(build.publishable, sources)
+    release.publish(placed, sources, set_orders=build.set_orders(sources))
     return release
 
 
@@ -55,7 +52,7 @@ def build_all_sources(spark: SparkSession, data_dir: str, out_dir: str | None =
         out_dir or new_folder(spark, "release"),
         input_format="chunks",
     )
-    return summary.drop("manifest_written")
+    return summary.drop("failed_at", "manifest_written")
 
 
 def build_local_sources_strict(
@@ -69,7 +66,7 @@ def build_local_sources_strict(
     input_dir = input_dir or tables.unpacked_files()
     out_dir = out_dir or new_folder(spark, "release")
     summary = build_release(spark, tables.sources, tables.registry, input_dir, out_dir, strict=True)
-    return summary.drop("parsed_rows", "unresolved_rows")
+    return summary.drop("failed_at", "parsed_rows", "unresolved_rows")
 
 
 def publish_mapping_files(
@@ -141,11 +138,16 @@ def registry_manifest(
 
 
 def daily_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild over a working copy of the published release, and tell which files have changed."""
+    """Rebuild over a working copy of the published release, and tell which files have changed.
+
+    The copy is made once. A later run with the same `out_dir` starts from what the last one left.
+    """
     tables = Tables(spark, data_dir)
     release = _release(spark, out_dir)
-    republish.export(tables.published, _listing(tables), tables.sources, release)
-    return republish.rebuild(tables.build(), tables.sources, release, tables.published)
+    previous = None if release.has_manifest or release.paths() else tables.published
+    if not release.has_manifest:
+        republish.export(tables.published, tables["published_files"], tables.sources, release)
+    return republish.rebuild(tables.build(), tables.sources, release, previous)
 
 
 def reshard_published_sets(
@@ -154,7 +156,7 @@ def reshard_published_sets(
     """Rewrite the published release under the present shard settings; tell where rows moved."""
     tables = Tables(spark, data_dir)
     release = _release(spark, out_dir)
-    return republish.reshard(tables.published, _listing(tables), tables.sources, release)
+    return republish.reshard(tables.published, tables["published_files"], tables.sources, release)
 
 
 def resume_interrupted_build(

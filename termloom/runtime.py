@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,12 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from termloom.storage import Folder
+
 # Session settings that steer plans, with their defaults. None of them changes a result.
 TUNING = {
     "termloom.broadcastBytes": 64 * 1024 * 1024,
     "termloom.rowsPerTask": 1_000_000,
 }
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def tuning(spark: SparkSession, name: str) -> int:
     """The session's value of one of the `TUNING` settings."""
@@ -40,15 +46,35 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every `new_folder` and checkpoint that was made in it.
+
+    Whatever is needed afterwards must be written to a path that was chosen before the block.
+    """
+    token = _scratch_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for path in made:
+            Folder(spark, path).discard()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared work folder."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _scratch_folders.get([]).append(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive executors."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _scratch_folders.get(None)) is not None:
+        made.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

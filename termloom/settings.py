@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -36,6 +37,7 @@ class Layout:
     columns: Mapping[str, str]
     required: tuple[str, ...]
     is_valid: bool = True
+    lists_category_first: bool = False
 
     @classmethod
     def standard(cls) -> Layout:
@@ -60,6 +62,7 @@ class Layout:
             (name, role) for name, role in pairs if name is not None and role in ASSIGNABLE_ROLES
         ]
         roles = {role for _, role in usable}
+        subject_roles = [role for _, role in usable if role != "SEMANTIC_TAG"]
         columns = {role.lower(): name for name, role in usable}
         if object_label_column:
             columns["object_label"] = object_label_column
@@ -67,12 +70,16 @@ class Layout:
             columns,
             required=tuple(sorted({name for name, _ in usable})),
             is_valid=len(roles) == len(usable) and roles.issuperset(REQUIRED_ROLES),
+            lists_category_first=subject_roles[:1] == ["PROPERTY_TYPE"],
         )
 
 
 @dataclass(frozen=True)
 class Source:
-    """One provider of annotations. `shard_count` is None if its set is published as one file."""
+    """One provider of annotations. `shard_count` is None if its set is published as one file.
+
+    The two header values must each fit one line, so line breaks in them are folded into spaces.
+    """
 
     name: str
     import_url: str = ""
@@ -83,6 +90,11 @@ class Source:
     layout: Layout = field(default_factory=Layout.standard)
     shard_count: int | None = None
 
+    def __post_init__(self):
+        for setting in ("description", "subject_source"):
+            value = (getattr(self, setting) or "").strip("\r\n")
+            object.__setattr__(self, setting, re.sub(r"[\r\n]+", " ", value))
+
     @property
     def file_name(self) -> str:
         """The name under which the source's files are delivered."""

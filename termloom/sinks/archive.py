@@ -7,6 +7,8 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.runtime import collect_bounded
+from termloom.sinks.manifest import MAX_FILES
 from termloom.sinks.text_files import StagedFiles, stage_files
 from termloom.storage import Folder
 
@@ -15,18 +17,15 @@ def unpack_chunks(chunks: DataFrame, folder: Folder) -> AbstractContextManager[S
     """Stage the files of a chunk table under their `file_path`, for the caller to publish.
 
     The bytes are kept, invalid ones too. Since a chunk's end is a line end, a line feed is added
-    after each chunk that does not end in one.
+    after each chunk that has bytes and does not end in one.
     """
     folder.create()
     size = F.length("content")
     ends_in_line_feed = F.substring("content", -1, 1) == F.lit(b"\n")
-    lines = chunks.select(
-        F.col("file_path").alias("path"),
-        # Empty chunks go last, where their line feed cannot come before a byte order mark.
-        (size == 0).alias("is_empty"),
-        "chunk_id",
-        F.substring("content", 1, size - ends_in_line_feed.cast("int"))
-        .cast("string")
-        .alias("line"),
+    line = F.substring("content", 1, size - ends_in_line_feed.cast("int")).cast("string")
+    lines = chunks.where(size > 0).select(
+        F.col("file_path").alias("path"), "chunk_id", line.alias("line")
     )
-    return stage_files(lines, ["is_empty", "chunk_id"], folder)
+    sizes = chunks.groupBy("file_path").agg(F.max(size).alias("size"))
+    empty = collect_bounded(sizes.where("size = 0"), MAX_FILES, "empty files")
+    return stage_files(lines, ["chunk_id"], folder, empty=[row.file_path for row in empty])

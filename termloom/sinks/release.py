@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.render import SET_ORDER, describe_files, file_lines, with_headers
+from termloom.operators.render import describe_files, file_lines, with_headers
 from termloom.runtime import collect_bounded, local_table, materialize
 from termloom.settings import Catalogue, Source
-from termloom.sinks.manifest import MAX_FILES, SETS_FOLDER, listed_sets, write_manifest
+from termloom.sinks.manifest import (
+    MANIFEST_NAME,
+    MAX_FILES,
+    SETS_FOLDER,
+    listed_sets,
+    write_manifest,
+)
 from termloom.sinks.text_files import StagedFiles, stage_files
 from termloom.sources.mapping_files import read_mapping_folder
 from termloom.sources.text_lines import number_lines, read_lf_lines
@@ -22,7 +28,7 @@ from termloom.storage import Folder
 class Release:
     """Writes and reads one release. Files that a run has no rows for are left as they are.
 
-    `set_order` names the columns by which unsharded files are sorted.
+    `set_order` names the columns by which all unsharded files are sorted, instead of by their own.
     """
 
     def __init__(
@@ -30,7 +36,7 @@ class Release:
         spark: SparkSession,
         root: str,
         catalogue: Catalogue = Catalogue(),
-        set_order: Sequence[str] = SET_ORDER,
+        set_order: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.root = Folder(spark, root)
@@ -41,28 +47,49 @@ class Release:
 
     @contextmanager
     def stage(
-        self, placed: DataFrame, sources: Sequence[Source]
+        self,
+        placed: DataFrame,
+        sources: Sequence[Source],
+        set_orders: Mapping[str, Sequence[str]] | None = None,
+        curie_maps: DataFrame | None = None,
     ) -> Iterator[tuple[StagedFiles, list[Row]]]:
         """Write the rows of `assign_files` out of sight, for the caller to publish.
 
-        Also yields each file's `set_path`, `source_name` and number of `mappings`.
+        Also yields each file's `set_path`, `source_name` and number of `mappings`. A file that is
+        in `curie_maps` (set_path, curie_map) declares that map, whatever its rows use.
         """
-        files = materialize(with_headers(describe_files(placed), sources, self.catalogue.base_url))
+        files = describe_files(placed)
+        if curie_maps is not None:
+            given = curie_maps.selectExpr("set_path", "curie_map AS given")
+            files = files.join(given, "set_path", "left")
+            files = files.withColumn("curie_map", F.coalesce("given", "curie_map")).drop("given")
+        files = materialize(with_headers(files, sources, self.catalogue.base_url))
         summary = files.select("set_path", "source_name", "mappings")
         listing = sorted(collect_bounded(summary, MAX_FILES, "mapping files"))
-        lines = file_lines(placed, files, self.set_order)
-        with stage_files(lines, ["section", "sort_key", "line"], self.sets) as staged:
+        if self.set_order:
+            set_orders = {file.source_name: self.set_order for file in listing}
+        rows, line = file_lines(placed, files, set_orders or {})
+        with stage_files(rows, ["section", "cells"], self.sets, line) as staged:
             yield staged, listing
 
-    def publish(self, placed: DataFrame, sources: Sequence[Source]) -> list[Row]:
-        """Write the rows of `assign_files`, replacing each of their files whole."""
-        with self.stage(placed, sources) as (staged, listing):
+    def publish(self, placed: DataFrame, sources: Sequence[Source], **details) -> list[Row]:
+        """`stage` the rows of `assign_files`, and replace each of their files whole."""
+        with self.stage(placed, sources, **details) as (staged, listing):
             staged.publish(staged.uris)
         return listing
 
+    def paths(self) -> list[str]:
+        """The mapping files that are present now, whatever their names start with."""
+        return [path for path in self.sets.files(hidden=True) if path.endswith(FILE_SUFFIX)]
+
+    @property
+    def has_manifest(self) -> bool:
+        """Whether some run has completed this release."""
+        return self.root.exists(MANIFEST_NAME)
+
     def write_manifest(self, sources: Sequence[Source]) -> None:
         """Catalogue the files of `sources` that are present now."""
-        files = local_table(self.spark, zip(self.sets.files()), "set_path string")
+        files = local_table(self.spark, zip(self.paths()), "set_path string")
         write_manifest(
             listed_sets(files, sources, self.catalogue.base_url), self.catalogue, self.root
         )

@@ -1,9 +1,9 @@
 """Sorted text files with exact names, each written by as many tasks as its size needs.
 
 Lines are range-partitioned and written as ordered parts in a hidden staging folder. The parts
-of a file are then put together without passing through any single process: tasks copy them to
-their offsets on a mounted file system, and HDFS chains their blocks. A store that can do
-neither gets one writer per file, so large sets should be sharded there.
+of a file are then put together: tasks copy them to their offsets on a mounted file system, and
+HDFS chains their blocks. On a store that can do neither, the sorted parts are streamed into the
+file one after the other, so very large sets are published faster in shards there.
 """
 
 from __future__ import annotations
@@ -12,16 +12,21 @@ import os
 import shutil
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.runtime import local_table
-from termloom.storage import Folder, is_plain_path
+from termloom.storage import Folder, stays_inside
+
+_FILES_CHAINED_AT_ONCE = 16
+# What Spark calls the partition of an empty path.
+_NO_PATH = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -32,24 +37,42 @@ class StagedFiles:
     uris: dict[str, str]
 
     def publish(self, paths: Iterable[str]) -> None:
-        """Rename files into place, one by one, so that none is ever seen half written."""
-        for path in paths:
-            self.folder.move_in(self.uris[path], path)
+        """Rename files into place, one by one, so that none is ever seen half written.
+
+        If one fails, those before it that had no earlier edition are taken back.
+        """
+        created = []
+        try:
+            for path in paths:
+                is_new = not self.folder.exists(path)
+                self.folder.move_in(self.uris[path], path)
+                created += [path] * is_new
+        except Exception:
+            for path in created:
+                staged_name = self.uris[path].removeprefix(self.folder / "")
+                self.folder.move_in(self.folder / path, staged_name)
+            raise
 
 
 @contextmanager
-def stage_files(lines: DataFrame, order: Sequence[str], folder: Folder) -> Iterator[StagedFiles]:
-    """Write each `line`, ended by LF, to the file `path`, sorted by the `order` columns."""
-    if folder.is_mounted or folder.can_concat:
-        # Equal lines may come in any order, so their origin lets a range end among them.
-        lines = lines.withColumn("origin", F.spark_partition_id())
-        lines = lines.repartitionByRange("path", *order, "origin")
-    else:
-        lines = lines.repartition("path")
+def stage_files(
+    rows: DataFrame,
+    order: Sequence[str],
+    folder: Folder,
+    line: Column | str = "line",
+    empty: Sequence[str] = (),
+) -> Iterator[StagedFiles]:
+    """Write each row's `line`, ended by LF, to the file `path`, sorted by the `order` columns.
+
+    `line` is worked out after the sort. `empty` names further files, which get no bytes.
+    """
+    # Equal lines may come in any order, so their origin lets a range end among them.
+    rows = rows.withColumn("origin", F.spark_partition_id())
     with folder.staging() as staging:
         (
-            lines.sortWithinPartitions("path", *order)
-            .select("path", "line")
+            rows.repartitionByRange("path", *order, "origin")
+            .sortWithinPartitions("path", *order)
+            .select("path", line)
             .write.partitionBy("path")
             .options(maxRecordsPerFile=0, compression="none")
             .text(staging.uri, lineSep="\n")
@@ -58,8 +81,11 @@ def stage_files(lines: DataFrame, order: Sequence[str], folder: Folder) -> Itera
             unquote(partition.removeprefix("path=")): staging / name
             for partition, name in _assemble(staging).items()
         }
-        if unsafe := [path for path in uris if not is_plain_path(path)]:
-            raise ValueError(f"files must be visible and stay inside their folder: {unsafe}")
+        for number, path in enumerate(empty):
+            staging.write_text(f"empty-{number}", "")
+            uris[path] = staging / f"empty-{number}"
+        if unsafe := [path for path in uris if not stays_inside(path) or path == _NO_PATH]:
+            raise ValueError(f"files must stay inside their folder: {unsafe}")
         yield StagedFiles(folder, dict(sorted(uris.items())))
 
 
@@ -69,19 +95,21 @@ def _task_number(part: str) -> int:
 
 def _assemble(staging: Folder) -> dict[str, str]:
     """Make one file of the parts in each partition folder, and return its name by folder."""
-    sizes = staging.files()
+    sizes = {part: state.size for part, state in staging.files().items()}
     parts_of = defaultdict(list)
     for part in sorted(sizes, key=_task_number):
         parts_of[part.rpartition("/")[0]].append(part)
 
-    whole_of, copies = {}, []
+    whole_of, copies, chains = {}, [], {}
     for partition, parts in parts_of.items():
         whole_of[partition] = whole = parts[0] if len(parts) == 1 else f"{partition}/whole"
         if len(parts) > 1 and staging.is_mounted:
             offsets = accumulate((sizes[part] for part in parts), initial=0)
             copies += [(part, whole, offset) for part, offset in zip(parts, offsets)]
         elif len(parts) > 1:
-            staging.concat(parts, whole)
+            chains[whole] = parts
+    with ThreadPoolExecutor(_FILES_CHAINED_AT_ONCE) as pool:
+        list(pool.map(staging.concat, chains.values(), chains))
     if copies:
         _copy_to_offsets(staging, copies)
     return whole_of

@@ -32,7 +32,8 @@ def read_mapping_folder(folder: Folder) -> DataFrame:
 
     It has `set_path`, `row_no`, the mapping columns (null where a file lacks one), the file's
     `mapping_set_id`, `description` and `subject_source`, and `object_uri` by the file's own
-    prefix map. Only the leading `#` lines of a file are metadata.
+    prefix map. Only the leading `#` lines of a file are metadata. A file whose next line does not
+    name the label and the id is not a mapping file, and raises a `ValueError`.
     """
     lines = read_lf_lines(folder, FILE_SUFFIX).withColumn("at", F.struct("block", "position"))
     is_comment = F.col("line").startswith("#")
@@ -43,6 +44,9 @@ def read_mapping_folder(folder: Folder) -> DataFrame:
             F.min("at").alias("names_at"), F.split(F.min_by("line", "at"), "\t").alias("names")
         )
     )
+    lacking = F.array_except(F.lit(["subject_label", "object_id"]), "names")
+    if malformed := column_lines.rows.where(F.size(lacking) > 0).first():
+        raise ValueError(f"{malformed.file_path} lacks the columns subject_label and object_id")
     lines = column_lines.join(lines, ["file_path"])
     header = materialize(
         lines.where(F.col("at") < F.col("names_at")).select("file_path", "at", "line")

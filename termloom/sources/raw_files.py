@@ -10,7 +10,11 @@ data that is joined to the lines, so any number of layouts is read by one plan.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from termloom.operators.joins import Lookup
 from termloom.operators.ordering import top_per_group
 from termloom.runtime import local_table, materialize, spread
-from termloom.sources.text_lines import number_lines, pin_lines, relative_path, with_origin
+from termloom.sources.text_lines import count_lines, number_lines, pin_lines, read_lines
 from termloom.storage import Folder
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -26,6 +30,13 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A block holds 2**12 consecutive chunk ids. They are unique, so that bounds its size.
 _BLOCK_BITS = 12
 
+# A header is sought in so many bytes at the start of a file, then in so many.
+_HEADER_READS = (1 << 12, 1 << 20)
+_READER_THREADS = 16
+
+# What Hadoop writes beside the files themselves.
+_BOOKKEEPING = re.compile(r"(\A|/)(_SUCCESS|\.[^/]*\.crc)\Z")
+
 
 def _non_empty_lines(text: Column) -> Column:
     return F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")
@@ -65,6 +76,17 @@ def _opening_lines(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _first_line(folder: Folder, path: str) -> str:
+    """A file's first non-empty line, read from its start alone; empty if it has none."""
+    for size in _HEADER_READS:
+        start = folder.read_start(path, size)
+        text = start.decode(errors="replace").removeprefix(_BYTE_ORDER_MARK).lstrip("\r\n")
+        line, *rest = re.split(r"[\r\n]", text, maxsplit=1)
+        if rest or len(start) < size:
+            return line
+    raise OSError(f"{path} has no header in its first {size} bytes")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first non-empty line, as `RawFiles.headers`."""
     placed = F.struct(F.struct("block", "position").alias("header_at"), "line")
@@ -72,9 +94,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     header = F.col("first.line")
     delimiter = F.when(header.contains("\t"), "\t").otherwise(",")
     names = F.coalesce(F.split(header, delimiter), F.array()).alias("names")
-    return materialize(
-        firsts.select("file_path", delimiter.alias("delimiter"), names, "first.header_at")
-    )
+    return firsts.select("file_path", delimiter.alias("delimiter"), names, "first.header_at")
 
 
 @dataclass(frozen=True)
@@ -82,11 +102,16 @@ class RawFiles:
     """A delivery of files.
 
     `lines` has `file_path`, `block`, `position` and `line`. `headers` has one row per file, even
-    an empty one: `file_path`, `delimiter`, `names` and `header_at` (its block and position).
+    an empty one: `file_path`, `delimiter`, `names` and `header_at` (its block and position). It is
+    stored on first use; `header_plan` is the same table for callers that store their own version.
     """
 
     lines: DataFrame
-    headers: DataFrame
+    header_plan: DataFrame
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return materialize(self.header_plan)
 
     @classmethod
     def from_chunks(cls, chunks: DataFrame) -> RawFiles:
@@ -97,12 +122,22 @@ class RawFiles:
         return cls(lines, _headers(_opening_lines(chunks)))
 
     @classmethod
-    def from_folder(cls, folder: Folder) -> RawFiles:
-        """All visible files below a folder."""
-        text = folder.spark.read.text(folder.uri, recursiveFileLookup=True)
-        listing = local_table(folder.spark, zip(text.inputFiles()), "file_uri string")
-        listed = listing.select(relative_path("file_uri", folder).alias("file_path"))
-        return cls.from_lines(pin_lines(with_origin(text, folder)), listed)
+    def from_folder(cls, folder: Folder, paths: Iterable[str] | None = None) -> RawFiles:
+        """The given files of a folder, or all below it. Lines are stored, so they can be numbered."""
+        if paths is None:
+            paths = (path for path in folder.files(hidden=True) if not _BOOKKEEPING.search(path))
+        paths = list(paths)
+        listed = local_table(folder.spark, zip(paths), "file_path string")
+        return cls.from_lines(pin_lines(read_lines(folder, paths)), listed)
+
+    @classmethod
+    def for_one_pass(cls, folder: Folder, paths: Collection[str]) -> RawFiles:
+        """The given files of a folder, for a job that scans them once and numbers no lines."""
+        with ThreadPoolExecutor(_READER_THREADS) as pool:
+            firsts = list(pool.map(lambda path: (path, 0, 0, _first_line(folder, path)), paths))
+        schema = "file_path string, block bigint, position bigint, line string"
+        lines = count_lines(read_lines(folder, paths).where("line != ''"))
+        return cls(lines, _headers(local_table(folder.spark, firsts, schema)))
 
     @classmethod
     def from_lines(cls, lines: DataFrame, listed: DataFrame | None = None) -> RawFiles:

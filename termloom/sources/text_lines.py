@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.ordering import number_rows
-from termloom.runtime import materialize
-from termloom.storage import Folder
+from termloom.runtime import local_table, materialize, new_folder
+from termloom.storage import Folder, is_hidden
+
+
+def literal_path(uri: str) -> str:
+    """`uri` as a pattern that matches only itself, since Spark's readers expand wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)
 
 
 def relative_path(file_uri: Column | str, folder: Folder) -> Column:
@@ -31,6 +39,51 @@ def with_origin(text: DataFrame, folder: Folder) -> DataFrame:
     )
 
 
+def read_lines(folder: Folder, paths: Iterable[str], line_end: str | None = None) -> DataFrame:
+    """`with_origin` for exactly the given files of `folder`. No other file is opened.
+
+    Spark passes over names that start with `_` or `.`, so it gets those files under other names.
+    """
+
+    def scan(root: Folder, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return local_table(root.spark, [], "file_path string, block bigint, line string")
+        reader = root.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        uris = [literal_path(root / name) for name in names]
+        return with_origin(reader.text(uris, lineSep=line_end, recursiveFileLookup=True), root)
+
+    paths = sorted(paths)
+    lines = scan(folder, [path for path in paths if not is_hidden(path)])
+    if aliases := {path: "v" + path.replace("/", "/v") for path in paths if is_hidden(path)}:
+        mirror = Folder(folder.spark, new_folder(folder.spark, "aliases"))
+        for path, alias in aliases.items():
+            folder.mirror(path, mirror, alias)
+        own_path = F.regexp_replace("file_path", "(^|/)v", "$1")
+        lines = lines.union(scan(mirror, [*aliases.values()]).withColumn("file_path", own_path))
+    return lines
+
+
+def count_lines(lines: DataFrame) -> DataFrame:
+    """Add to a scan `with_origin` each line's `position` in its block, from 0, storing nothing.
+
+    Two scans may be split differently, so they agree only on the lines at the start of a file.
+    """
+
+    @F.arrow_udf("bigint")
+    def position(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_block, last_position = None, 0
+        for blocks in (batch.to_numpy() for batch in batches):
+            index = np.arange(len(blocks))
+            starts = np.maximum.accumulate(np.where(blocks != np.roll(blocks, 1), index, 0))
+            positions = index - starts
+            if blocks[0] == last_block:
+                positions[starts == 0] += last_position + 1
+            last_block, last_position = blocks[-1], positions[-1]
+            yield pa.array(positions)
+
+    return lines.withColumn("position", position.asNondeterministic()(F.xxhash64("file_path", "block")))
+
+
 def pin_lines(lines: DataFrame) -> DataFrame:
     """Store the rows of `with_origin` as `file_path`, `block`, `position` and `line`.
 
@@ -42,10 +95,8 @@ def pin_lines(lines: DataFrame) -> DataFrame:
 
 def read_lf_lines(folder: Folder, suffix: str) -> DataFrame:
     """`pin_lines` for the files below `folder` that end in `suffix`, cut at line feeds only."""
-    text = folder.spark.read.text(
-        folder.uri, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}"
-    )
-    return pin_lines(with_origin(text, folder))
+    paths = [path for path in folder.files(hidden=True) if path.endswith(suffix)]
+    return pin_lines(read_lines(folder, paths, "\n"))
 
 
 def number_lines(lines: DataFrame, name: str, per: Sequence[str] = ()) -> DataFrame:

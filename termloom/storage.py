@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Folders in which this library and Spark keep files that are not finished.
+_UNFINISHED = ("_staging-", "_temporary")
 
-def is_plain_path(name: str) -> bool:
-    """Whether `name` stays inside its folder and has no segment that Spark treats as hidden."""
-    return all(segment and segment[0] not in "._" for segment in name.split("/"))
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over `path` because of how one of its segments starts."""
+    return any(segment.startswith((".", "_")) for segment in path.split("/"))
+
+
+def stays_inside(path: str) -> bool:
+    """Whether a relative path names something below its folder, and in only one way."""
+    return all(segment not in ("", ".", "..") for segment in path.split("/"))
+
+
+class FileState(NamedTuple):
+    """A file's size in bytes, and when it was last changed in milliseconds since the epoch."""
+
+    size: int
+    modified: int
 
 
 class Folder:
@@ -24,6 +42,7 @@ class Folder:
         root = self._new_path(str(path))
         system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = system.makeQualified(root).toString().rstrip("/")
+        self._verifying_system = system
         # The raw system leaves no checksum files next to published ones.
         self._system = system.getRawFileSystem() if self.uri.startswith("file:") else system
 
@@ -41,44 +60,69 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The sorted names of the visible entries of this folder, or of its subfolder `name`."""
-        return sorted(entry for entry, _ in self._entries(name))
+        return sorted(entry for entry, _ in self._entries(name) if not is_hidden(entry))
 
-    def files(self, name: str = "") -> dict[str, int]:
-        """The path and size of every visible file below this folder or its subfolder `name`."""
+    def files(self, name: str = "", hidden: bool = False) -> dict[str, FileState]:
+        """Every finished file below this folder, or at or below `name`; `hidden` ones if asked."""
         found = {}
         for entry, status in self._entries(name):
-            path = f"{name}/{entry}" if name else entry
-            found.update(self.files(path) if status.isDirectory() else {path: status.getLen()})
+            if hidden or not is_hidden(entry):
+                path = f"{name}/{entry}" if name else entry
+                if not status.isDirectory():
+                    is_itself = name.endswith(entry) and status.getPath().toString() == self / name
+                    state = FileState(status.getLen(), status.getModificationTime())
+                    found[name if is_itself else path] = state
+                elif not entry.startswith(_UNFINISHED):
+                    found.update(self.files(path, hidden))
         return found
 
     def _entries(self, name: str) -> Iterator[tuple]:
         path = self._new_path(self / name)
         for status in self._system.listStatus(path) if self._system.exists(path) else ():
-            entry = status.getPath().getName()
-            if is_plain_path(entry):
-                yield entry, status
+            yield status.getPath().getName(), status
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._new_path(self / name))
-        try:
+        with closing(self._system.open(self._new_path(self / name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def read_start(self, name: str, size: int) -> bytes:
+        """Up to `size` bytes from the start of a file, decompressed as its extension asks."""
+        path = self._new_path(self / name)
+        codec = self._codecs.getCodec(path)
+        with ExitStack() as streams:
+            stream = streams.enter_context(closing(self._verifying_system.open(path)))
+            if codec:
+                stream = streams.enter_context(closing(codec.createInputStream(stream)))
+            return bytes(stream.readNBytes(size))
+
+    @cached_property
+    def _codecs(self):
+        compress = self.spark._jvm.org.apache.hadoop.io.compress
+        return compress.CompressionCodecFactory(self._system.getConf())
+
+    def mirror(self, name: str, other: Folder, other_name: str) -> None:
+        """Give a file a second name in `other`: a link where there are links, or else a copy."""
+        source, target = self._new_path(self / name), self._new_path(other / other_name)
+        other._system.mkdirs(target.getParent())
+        if self.is_mounted and other.is_mounted:
+            os.symlink(source.toUri().getPath(), target.toUri().getPath())
+        else:
+            settings = self._system.getConf()
+            self._hadoop.FileUtil.copy(self._system, source, other._system, target, False, settings)
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small file so that readers see all of it or none of it."""
         pending = self / f"_pending-{uuid.uuid4().hex}"
-        stream = self._system.create(self._new_path(pending))
-        try:
+        with closing(self._system.create(self._new_path(pending))) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move_in(pending, name)
 
     def move_in(self, source_uri: str, name: str) -> None:
         """Give a finished file its final name, in place of its previous edition if there is one."""
         source, target = self._new_path(source_uri), self._new_path(self / name)
+        if self._system.isDirectory(target):
+            raise IsADirectoryError(f"{self / name} is a folder")
         self._system.mkdirs(target.getParent())
         if not self._system.rename(source, target):
             rename = getattr(self._hadoop, "Options$Rename")
@@ -100,11 +144,15 @@ class Folder:
         )
 
     def concat(self, parts: Sequence[str], name: str) -> None:
-        """Have the file system chain `parts` into the new file `name`."""
+        """Chain `parts` into the new file `name`: by the file system, or else by streaming them."""
         target = self._new_path(self / name)
-        self._system.create(target).close()
         sources = [self._new_path(self / part) for part in parts]
-        self._system.concat(target, self._java_array(self._new_path, sources))
+        with closing(self._system.create(target)) as whole:
+            for source in () if self.can_concat else sources:
+                with closing(self._system.open(source)) as part:
+                    part.transferTo(whole)
+        if self.can_concat:
+            self._system.concat(target, self._java_array(self._new_path, sources))
 
     def _java_array(self, kind, items: Sequence):
         array = self.spark.sparkContext._gateway.new_array(kind, len(items))
@@ -119,4 +167,8 @@ class Folder:
         try:
             yield folder
         finally:
-            self._system.delete(self._new_path(folder.uri), True)
+            folder.discard()
+
+    def discard(self) -> None:
+        """Remove this folder. It is only for folders that the running job has made itself."""
+        self._system.delete(self._new_path(self.uri), True)

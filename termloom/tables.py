@@ -36,9 +36,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self.path_of(name))
 
-    def __contains__(self, name: str) -> bool:
-        return Folder(self.spark, self.path_of(name)).exists()
-
     @cached_property
     def sources(self) -> list[Source]:
         """The configured sources, in build order."""
@@ -118,4 +115,4 @@ class Tables:
         rows = self.annotations
         if only is not None:
             rows = rows.where(rows.source_name.isin([source.name for source in only]))
-        return Build(self.registry.resolve(parse(rows, self.sources)))
+        return Build.of(rows, self.sources, self.registry)

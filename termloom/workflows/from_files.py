@@ -1,21 +1,27 @@
-"""From a delivery of raw files to a published release, for all sources in one pass."""
+"""From a delivery of raw files to a published release, for all sources in one pass.
+
+Only when a pass fails are sources tried apart, by halving, to find those that it fails for.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.clean import MAPPING_NAMES, parse
+from termloom.operators.clean import MAPPING_NAMES
 from termloom.operators.consolidate import Build
 from termloom.operators.grouping import sorted_set
 from termloom.operators.layouts import COMMON_CELLS, check_headers, common_cells
-from termloom.operators.render import SET_ORDER, assign_files
+from termloom.operators.render import assign_files
 from termloom.operators.resolve import PrefixRegistry
-from termloom.runtime import collect_bounded, local_table, materialize
+from termloom.runtime import collect_bounded, local_table, materialize, scratch
 from termloom.settings import MAX_SOURCES, Catalogue, Source
 from termloom.sinks.release import Release
 from termloom.sinks.reports import log_unresolved
@@ -26,31 +32,67 @@ from termloom.storage import Folder
 log = logging.getLogger(__name__)
 
 SUMMARY_SCHEMA = (
-    "source_name string, status string, parsed_rows bigint, unresolved_rows bigint, "
-    "mappings bigint, files_written bigint, manifest_written boolean"
+    "source_name string, status string, failed_at string, parsed_rows bigint, "
+    "unresolved_rows bigint, mappings bigint, files_written bigint, manifest_written boolean"
 )
 
+# What a damaged file, an unusable name or a refusing store can raise.
+_FAULTS = (OSError, ValueError, Py4JJavaError, PySparkException)
+
+
+def _faults(attempt: Callable[[Sequence[Source]], None], sources: Sequence[Source]) -> dict:
+    """Get `attempt` done for as many `sources` as possible; give the others' errors by name."""
+    try:
+        if sources:
+            attempt(sources)
+        return {}
+    except _FAULTS as error:
+        if len(sources) == 1:
+            return {sources[0].name: error}
+    half = len(sources) // 2
+    return _faults(attempt, sources[:half]) | _faults(attempt, sources[half:])
+
+
+def _cause(error: Exception) -> str:
+    """An error's message and those of its causes, without the stack traces between them."""
+    lines = str(error).splitlines()
+    causes = [line for line in lines[2:] if line.startswith("Caused by")]
+    return " ".join(dict.fromkeys([*lines[:2], *causes]))
+
 
 class Delivery:
     """Raw files matched to their sources, with every header checked before anything is built.
 
     `usable` lists the sources to build. `skipped` tells for each other one whether it is
-    `missing` or `failed`, or, with `strict`, `not_run` because an earlier one failed.
+    `missing` or `failed`, or, with `strict`, `not_run` because an earlier one failed. `failed_at`
+    tells whether that was at `read` (for the `unreadable` ones), `header` or `write`.
     """
 
-    def __init__(self, files: RawFiles, sources: Sequence[Source], strict: bool = False):
+    def __init__(
+        self,
+        files: RawFiles,
+        sources: Sequence[Source],
+        strict: bool = False,
+        unreadable: Mapping[str, Exception] | None = None,
+    ):
         self._files = files
-        self._checked = materialize(check_headers(files.headers, sources))
+        self._sources = list(sources)
+        self._strict = strict
+        self._checked = materialize(check_headers(files.header_plan, sources))
         self._findings = self._findings_by_source()
-        self.usable: list[Source] = []
         self.skipped: dict[str, str] = {}
-        self.was_cut_short = False
+        self.failed_at: dict[str, str] = {}
         for source in sources:
-            if status := "not_run" if self.was_cut_short else self._problem_of(source):
-                self.skipped[source.name] = status
-                self.was_cut_short |= strict and status == "failed"
-            else:
-                self.usable.append(source)
+            if source.name not in self.skipped:
+                self._examine(source, (unreadable or {}).get(source.name))
+
+    @property
+    def usable(self) -> list[Source]:
+        return [source for source in self._sources if source.name not in self.skipped]
+
+    @property
+    def was_cut_short(self) -> bool:
+        return self._strict and bool(self.failed_at)
 
     def _findings_by_source(self) -> dict[str, Row]:
         findings = (
@@ -65,16 +107,24 @@ class Delivery:
         )
         return {row.source_name: row for row in collect_bounded(findings, MAX_SOURCES, "sources")}
 
-    def _problem_of(self, source: Source) -> str | None:
+    def _examine(self, source: Source, read_error: Exception | None) -> None:
         found = self._findings.get(source.name)
-        if found is None:
+        if read_error:
+            self._fail(source, "read", f"failed to read, {_cause(read_error)}")
+        elif found is None:
             log.warning("%s: skipped, no file is named %s", source.name, source.file_name)
-            return "missing"
-        if found.bad_file is not None:
+            self.skipped[source.name] = "missing"
+        elif found.bad_file is not None:
             reason = f"missing columns {found.missing}" if found.missing else "bad column map"
-            log.error("%s: failed at %s, %s", source.name, found.bad_file, reason)
-            return "failed"
-        return None
+            self._fail(source, "header", f"failed at {found.bad_file}, {reason}")
+
+    def _fail(self, source: Source, step: str, message: str) -> None:
+        log.error("%s: %s", source.name, message)
+        if self._strict:
+            later = self._sources[self._sources.index(source) + 1 :]
+            self.skipped.update({other.name: "not_run" for other in later})
+            self.failed_at.clear()
+        self.skipped[source.name], self.failed_at[source.name] = "failed", step
 
     def rows(self) -> DataFrame:
         """The data lines of the usable sources, as raw cells in the common layout."""
@@ -84,29 +134,67 @@ class Delivery:
 
     def build(self, registry: PrefixRegistry) -> Build:
         """The mapping sets of the usable sources."""
-        return Build(registry.resolve(parse(self.rows(), self.usable)))
+        return Build.of(self.rows(), self.usable, registry)
 
     def publish(self, build: Build, release: Release) -> Counter:
         """Write the mapping files of the usable sources, and count them by source.
 
-        A source's files have only those optional columns that one of its inputs supplies.
+        A source's files have only those optional columns that one of its inputs supplies. A
+        source whose files cannot be written is marked as failed.
         """
         mappings, supplied = build.publishable, {}
         for cell in COMMON_CELLS:
             if (column := MAPPING_NAMES.get(cell, cell)) in mappings.columns:
                 suppliers = [name for name, found in self._findings.items() if found[cell]]
                 supplied[column] = F.when(F.col("source_name").isin(suppliers), F.col(column))
-        placed = assign_files(mappings.withColumns(supplied), self.usable)
-        return Counter(file.source_name for file in release.publish(placed, self.usable))
-
-
-def read_delivery(spark: SparkSession, input_dir: str, input_format: str) -> RawFiles:
-    """The files of a folder (`text`), or of a Parquet archive of downloaded chunks (`chunks`)."""
-    if input_format == "text":
-        return RawFiles.from_folder(Folder(spark, input_dir))
-    if input_format == "chunks":
-        return RawFiles.from_chunks(read_table(spark, "source_chunks", input_dir))
-    raise ValueError(f"input_format must be 'text' or 'chunks', not {input_format!r}")
+        mappings, staged_for, paths_of = mappings.withColumns(supplied), {}, defaultdict(list)
+
+        def stage(sources: Sequence[Source]) -> None:
+            files = release.stage(assign_files(mappings, sources), sources, build.set_orders(sources))
+            staged, listing = unfinished.enter_context(files)
+            for file in listing:
+                staged_for[file.source_name] = staged
+                paths_of[file.source_name].append(file.set_path)
+
+        def move_into_place(sources: Sequence[Source]) -> None:
+            for name in staged_for.keys() & {source.name for source in sources}:
+                staged_for[name].publish(paths_of[name])
+
+        with ExitStack() as unfinished:
+            errors = _faults(stage, self.usable)
+            for source in self.usable:
+                if source.name not in self.skipped:
+                    errors |= _faults(move_into_place, [source])
+                    if error := errors.get(source.name):
+                        self._fail(source, "write", f"failed to write, {_cause(error)}")
+        return Counter({source.name: len(paths_of[source.name]) for source in self.usable})
+
+
+def _build_from_folder(
+    folder: Folder, sources: Sequence[Source], registry: PrefixRegistry, strict: bool
+) -> tuple[Delivery, Build]:
+    """Build from the files that `sources` name, leaving out sources that cannot be read."""
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no input folder {folder.uri}")
+    listing = folder.files(hidden=True)
+
+    def files_of(some: Sequence[Source]) -> RawFiles:
+        names = {source.file_name for source in some}
+        paths = [path for path in listing if path.rpartition("/")[2] in names]
+        return RawFiles.for_one_pass(folder, paths)
+
+    def build_without(unreadable: Mapping[str, Exception]) -> tuple[Delivery, Build]:
+        files = files_of([source for source in sources if source.name not in unreadable])
+        delivery = Delivery(files, sources, strict, unreadable)
+        return delivery, delivery.build(registry)
+
+    try:
+        return build_without({})
+    except _FAULTS:
+        unreadable = _faults(lambda some: files_of(some).lines.count(), sources)
+        if not unreadable:
+            raise
+    return build_without(unreadable)
 
 
 def build_release(
@@ -119,23 +207,28 @@ def build_release(
     input_format: str = "text",
     strict: bool = False,
     catalogue: Catalogue = Catalogue(),
-    set_order: Sequence[str] = SET_ORDER,
+    set_order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Build and publish every source that has files in `input_dir`, then write the manifest.
 
-    Missing and empty sources write nothing. A source with a bad header is logged and passed
-    over; with `strict` it ends the run instead, and only the sources before it are published,
-    without a manifest. Returns one row of `SUMMARY_SCHEMA` per source.
+    `input_dir` is a folder of files (`text`) or a Parquet archive of downloaded chunks (`chunks`).
+    Missing and empty sources write nothing. A source that cannot be read, has a bad header or
+    cannot be written is logged and passed over; with `strict` it ends the run instead, and only
+    the sources before it are published, without a manifest. Returns one row of `SUMMARY_SCHEMA`
+    per source.
     """
+    if input_format not in ("text", "chunks"):
+        raise ValueError(f"input_format must be 'text' or 'chunks', not {input_format!r}")
     release = Release(spark, output_dir, catalogue, set_order)
-    delivery = Delivery(read_delivery(spark, input_dir, input_format), sources, strict)
-    build = delivery.build(registry)
-    log_unresolved(build.unresolved_report)
-    counts = {
-        row.source_name: (row.parsed_rows, row.unresolved_rows, row.mappings)
-        for row in collect_bounded(build.counts, MAX_SOURCES, "sources")
-    }
-    files = delivery.publish(build, release)
+    with scratch(spark):
+        if input_format == "text":
+            delivery, build = _build_from_folder(Folder(spark, input_dir), sources, registry, strict)
+        else:
+            chunks = read_table(spark, "source_chunks", input_dir)
+            delivery = Delivery(RawFiles.from_chunks(chunks), sources, strict)
+            build = delivery.build(registry)
+        log_unresolved(build.unresolved_report)
+        totals, files = build.totals, delivery.publish(build, release)
     is_finished = not delivery.was_cut_short
     if is_finished:
         release.write_manifest(sources)
@@ -145,5 +238,8 @@ def build_release(
         status = delivery.skipped.get(name) or ("built" if files[name] else "empty")
         if status == "empty":
             log.warning("%s: no mappings, nothing written", name)
-        summary.append((name, status, *counts.get(name, (0, 0, 0)), files[name], is_finished))
+        own = None if name in delivery.skipped else totals.get(name)
+        counts = (own.parsed_rows, own.unresolved_rows, own.mappings) if own else (0, 0, 0)
+        failed_at = delivery.failed_at.get(name, "")
+        summary.append((name, status, failed_at, *counts, files[name], is_finished))
     return local_table(spark, summary, SUMMARY_SCHEMA)

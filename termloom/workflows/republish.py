@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.analysis.identifiers import with_declared_expansion
 from termloom.analysis.releases import file_changes
+from termloom.functions.curies import prefix_of
 from termloom.functions.text import or_empty
 from termloom.operators.consolidate import Build
 from termloom.operators.grouping import sorted_set
 from termloom.operators.joins import lookup_join
 from termloom.operators.render import assign_files
-from termloom.runtime import materialize
+from termloom.runtime import materialize, parameter_table
 from termloom.settings import Source
 from termloom.sinks.release import Release
 from termloom.standard import MAPPING_COLUMNS
@@ -22,16 +22,26 @@ from termloom.standard import MAPPING_COLUMNS
 _OPTIONAL_COLUMNS = ("subject_category", "object_label", "author_label", "mapping_date")
 
 
-def _as_placed(published: DataFrame, files: DataFrame | None) -> DataFrame:
-    """Published rows in the files that they are in, with the expansions that `files` declare."""
-    if files is None:
-        rows = published.withColumn("expansion", F.lit(None).cast("string"))
-    else:
-        rows = with_declared_expansion(published, files)
-    bucket = F.when(F.col("set_path").contains("/"), 0)
-    return rows.select(
-        "source_name", "set_path", bucket.alias("bucket"), "expansion", *MAPPING_COLUMNS
+def _as_placed(published: DataFrame) -> DataFrame:
+    """Published rows in the files that they are in."""
+    bucket = F.when(F.col("set_path").contains("/"), 0).alias("bucket")
+    expansion = F.lit(None).cast("string").alias("expansion")
+    return published.select("source_name", "set_path", bucket, expansion, *MAPPING_COLUMNS)
+
+
+def _with_old_expansions(rows: DataFrame, published: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the smallest non-empty `expansion` that any old file of the row's source declares."""
+    declared = (
+        published.select("source_name", "set_path")
+        .distinct()
+        .join(files, "set_path")
+        .select("source_name", F.inline("curie_map"))
+        .where("expansion != ''")
+        .groupBy("source_name", "prefix")
+        .agg(F.min("expansion").alias("expansion"))
     )
+    prefixed = rows.withColumn("prefix", prefix_of("object_id"))
+    return lookup_join(prefixed, declared, ["source_name", "prefix"], "left").drop("prefix")
 
 
 def _rectangular(placed: DataFrame) -> DataFrame:
@@ -46,10 +56,17 @@ def _rectangular(placed: DataFrame) -> DataFrame:
 
 
 def export(
-    published: DataFrame, files: DataFrame | None, sources: Sequence[Source], release: Release
+    published: DataFrame, files: DataFrame, sources: Sequence[Source], release: Release
 ) -> None:
-    """Write a release that is held as a table, and optionally a listing, out as files."""
-    release.publish(_rectangular(_as_placed(published, files)), sources)
+    """Write a release that is held as a table and a listing out as files, with a manifest.
+
+    Each file declares the prefix map that the listing has for it. Files that are there already
+    are newer than the table, and stay.
+    """
+    present = parameter_table(release.spark, zip(release.paths()), "set_path string")
+    absent = _as_placed(published).join(present, "set_path", "left_anti")
+    release.publish(_rectangular(absent), sources, curie_maps=files)
+    release.write_manifest(sources)
 
 
 def rebuild(
@@ -62,23 +79,23 @@ def rebuild(
     """
     previous = release.mappings() if previous is None else previous
     placed = assign_files(build.publishable, sources)
-    release.publish(placed, sources)
+    release.publish(placed, sources, set_orders=build.set_orders(sources))
     release.write_manifest(sources)
     return file_changes(previous, placed)
 
 
 def reshard(
-    published: DataFrame, files: DataFrame | None, sources: Sequence[Source], release: Release
+    published: DataFrame, files: DataFrame, sources: Sequence[Source], release: Release
 ) -> DataFrame:
     """Write published rows into an empty release, in the files that `sources` now ask for.
 
-    Rows that differ only in their old file become one. Unconfigured sources keep their files.
-    Obsolete shards are gone because they are never written. Returns where each label and term of
-    a configured source went.
+    Rows that differ only in their old file become one. Unconfigured sources keep their files and
+    prefix maps. Obsolete shards are gone because they are never written. Returns where each label
+    and term of a configured source went.
     """
-    if release.sets.files():
+    if release.paths():
         raise ValueError(f"{release.sets.uri} holds files already; reshard into a new folder")
-    rows = _as_placed(published, files)
+    rows = _as_placed(published)
     is_configured = F.col("source_name").isin([source.name for source in sources])
     required = [name for name in MAPPING_COLUMNS if name not in _OPTIONAL_COLUMNS]
     merged = (
@@ -88,15 +105,15 @@ def reshard(
         )
         .agg(
             *[F.max(name).alias(name) for name in _OPTIONAL_COLUMNS],
-            F.min("expansion").alias("expansion"),
             F.collect_set("set_path").alias("old_paths"),
             F.count("*").alias("n_rows"),
         )
     )
     moved = materialize(assign_files(merged.drop("cells"), sources))
-    release.publish(
-        _rectangular(moved.select(rows.columns).union(rows.where(~is_configured))), sources
-    )
+    staying = rows.where(~is_configured)
+    placed = _with_old_expansions(moved, published, files).select(rows.columns).union(staying)
+    kept_maps = files.join(staying.select("set_path").distinct(), "set_path", "left_semi")
+    release.publish(_rectangular(placed), sources, curie_maps=kept_maps)
     release.write_manifest(sources)
 
     is_first = F.col("index") == 0

@@ -10,7 +10,6 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.clean import parse
 from termloom.operators.consolidate import Build
 from termloom.operators.render import assign_files
 from termloom.operators.resolve import PrefixRegistry
@@ -59,7 +58,7 @@ class ResumableBuild:
         pending = [source for source in self._sources if source.name not in done]
         if pending:
             rows = annotations.where(F.col("source_name").isin([source.name for source in pending]))
-            build = Build(self._registry.resolve(parse(rows, pending)))
+            build = Build.of(rows, pending, self._registry)
             for wave in batched(pending, self._wave_size):
                 self._publish(build, wave, run_no, should_stop)
         self._release.write_manifest(self._sources)
@@ -71,7 +70,8 @@ class ResumableBuild:
         run_no: int,
         should_stop: Callable[[Source], bool],
     ) -> None:
-        with self._release.stage(assign_files(build.publishable, wave), wave) as (staged, listing):
+        placed = assign_files(build.publishable, wave)
+        with self._release.stage(placed, wave, build.set_orders(wave)) as (staged, listing):
             for source in wave:
                 files = {
                     row.set_path: row.mappings for row in listing if row.source_name == source.name
@@ -86,11 +86,11 @@ class ResumableBuild:
 
     def files(self) -> DataFrame:
         """The finished sources' files: their rows, size on disk and the run that wrote them."""
-        sizes = self._release.sets.files()
+        on_disk = self._release.sets.files(hidden=True)
         return local_table(
             self._release.spark,
             [
-                (path, record["source"], mappings, sizes[path], record["run"])
+                (path, record["source"], mappings, on_disk[path].size, record["run"])
                 for record in self._finished()
                 for path, mappings in record["files"].items()
             ],

@@ -3,7 +3,16 @@
 import re
 from collections import Counter
 
-from tests.brute_force.data import BUILTIN, COLUMNS, Record, expansions, grouped, merge, prefix
+from tests.brute_force.data import (
+    BUILTIN,
+    COLUMNS,
+    Record,
+    expansions,
+    grouped,
+    merge,
+    prefix,
+    trim,
+)
 
 ROLES = ["PROPERTY_VALUE", "SEMANTIC_TAG", "PROPERTY_TYPE"]
 CELLS = "property_value semantic_tag property_type annotator annotation_date object_label".split()
@@ -75,12 +84,14 @@ def file_builds(data):
         if not files or any(file.verdict != "ok" for file in files):
             yield Record(name=name, status="failed" if files else "missing", parsed=[], mappings=[])
             continue
-        parsed = data.parse({"source_name": name, **line} for file in files for line in file.lines)
+        raw_rows = [{"source_name": name, **line} for file in files for line in file.lines]
+        parsed = data.parse(raw_rows)
         mappings = merge(row for row in parsed if row.object_id)
         cells = set().union(*[file.cells for file in files])
         yield Record(
             name=name,
             status="built" if mappings else "empty",
+            raw_rows=raw_rows,
             parsed=parsed,
             mappings=mappings,
             columns=[c for c in COLUMNS if c not in SUPPLIED_BY or SUPPLIED_BY[c] in cells],
@@ -112,25 +123,38 @@ def header(data, path, rows, observed):
     return [line for line in lines if line]
 
 
-def in_file_order(path, rows):
-    order = "subject_label subject_category object_label object_id"
+def set_order(config, raw_rows):
+    roles = [e["role_name"] for e in config.column_map or () if e and e["input_name"] is not None]
+    order = ["subject_label", "subject_category", "object_label"]
+    if "PROPERTY_TYPE" in roles and roles.index("PROPERTY_TYPE") < roles.index("PROPERTY_VALUE"):
+        order[:2] = order[1::-1]
+    complete = [raw for raw in raw_rows if trim(raw["property_value"]) and trim(raw["semantic_tag"])]
+    for name, cell in [("subject_label", "property_value"), ("object_label", "object_label")]:
+        if any("&" in (raw.get(cell) or "") for raw in complete):
+            order.append(order.pop(order.index(name)))
+    return [*order, "object_id"]
+
+
+def in_file_order(path, rows, order=()):
     if "/" in path:
         order = "subject_label object_id author_label mapping_date subject_category object_label"
-    return sorted(rows, key=lambda row: [getattr(row, name) for name in order.split()])
+        order = order.split()
+    return sorted(rows, key=lambda row: [getattr(row, name) for name in order])
 
 
-def rendered(data, mappings, columns=STANDARD_COLUMNS):
-    """The text of each file."""
+def rendered(data, mappings, columns=STANDARD_COLUMNS, raw_rows=None):
+    """The text of each file, for mappings made from `raw_rows` or else from the annotations."""
 
     def cell(text):
         return text if re.fullmatch(r'[^\t\r\n"]+', text) else '"' + text.replace('"', '""') + '"'
 
     observed = expansions(row for mapping in mappings for row in mapping.rows)
+    raw_of = grouped(raw_rows or map(vars, data.annotations), lambda raw: raw["source_name"])
     texts = {}
     for path, rows in data.in_files(mappings).items():
-        body = [
-            "\t".join(cell(getattr(row, c)) for c in columns) for row in in_file_order(path, rows)
-        ]
+        source = rows[0].source_name
+        rows = in_file_order(path, rows, set_order(data.configs[source], raw_of[source]))
+        body = ["\t".join(cell(getattr(row, c)) for c in columns) for row in rows]
         texts[path] = "\n".join(
             [*header(data, path, rows, observed), "\t".join(columns), *body, ""]
         )
@@ -139,7 +163,8 @@ def rendered(data, mappings, columns=STANDARD_COLUMNS):
 
 def release_from_files(data):
     builds = [build for build in file_builds(data) if build.mappings]
-    return {p: text for b in builds for p, text in rendered(data, b.mappings, b.columns).items()}
+    releases = (rendered(data, build.mappings, build.columns, build.raw_rows) for build in builds)
+    return {path: text for release in releases for path, text in release.items()}
 
 
 def numbered_lines(texts, sharded):

@@ -74,3 +74,9 @@ def test_shard_settings():
     }
     sources, _ = parse_settings(json.dumps(document))
     assert [source.shard_count for source in sources] == [None, None, 16, 16, 4]
+
+
+def test_header_values_are_folded_into_one_line():
+    values = {"import_url": "x", "description": "Two\r\nlines\n", "subject_source": "\nurn:x"}
+    [source], _ = parse_settings(json.dumps({"sources": {"s": values}}))
+    assert (source.description, source.subject_source) == ("Two lines", "urn:x")

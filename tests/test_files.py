@@ -1,10 +1,13 @@
 """Reading raw files and foreign mapping files, and writing named files."""
 
+import gzip
 import random
+from itertools import product
 
 import pytest
 
 from termloom.runtime import local_table
+from termloom.sinks import text_files
 from termloom.sinks.text_files import stage_files
 from termloom.sources.mapping_files import read_mapping_folder
 from termloom.sources.raw_files import RawFiles
@@ -12,7 +15,7 @@ from termloom.sources.schemas import SCHEMAS
 from termloom.storage import Folder
 from tests.brute_force.data import Record
 from tests.brute_force.files import scan_source_files
-from tests.helpers import assert_same_rows, texts_in
+from tests.helpers import assert_same_rows, settings, texts_in
 
 
 def test_a_folder_of_dirty_files(spark, tmp_path):
@@ -47,6 +50,24 @@ def test_random_bytes_are_read_as_python_reads_them(spark, either_scale):
     assert_same_rows(files.cells(), scan_source_files(data))
 
 
+def test_one_pass_over_split_files_drops_only_the_header(spark, tmp_path, as_if_huge):
+    lines = ["A,B" if number % 7 == 0 else f"{number},x" for number in range(3000)]
+    names = ["a[1].csv", "_b.csv", ".c/{d}*.csv.gz"]
+    (tmp_path / ".c").mkdir()
+    for name in names:
+        content = "\r\n".join(["\N{BYTE ORDER MARK}", "", *lines]).encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if ".gz" in name else content)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = RawFiles.for_one_pass(Folder(spark, tmp_path), names).data_lines()
+        assert_same_rows(found.select("file_path", "line"), product(names, lines[1:]))
+
+
+def test_a_mapping_file_without_column_names_is_refused(spark, tmp_path):
+    (tmp_path / "x.sssom.tsv").write_text("#comment: broken\n\nsubject_label\tobject_id\na\tA:1\n")
+    with pytest.raises(ValueError, match="x.sssom.tsv lacks"):
+        read_mapping_folder(Folder(spark, tmp_path))
+
+
 def test_a_mapping_file_with_its_own_column_order(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a mapping file\n")
     (tmp_path / "x.sssom.tsv").write_text(
@@ -66,11 +87,18 @@ def test_a_mapping_file_with_its_own_column_order(spark, tmp_path):
 @pytest.mark.parametrize(
     ("is_mounted", "can_concat"), [(True, True), (False, True), (False, False)]
 )
-def test_large_files_are_assembled_in_order(
+def test_large_files_are_sorted_by_several_tasks_and_assembled_in_order(
     spark, tmp_path, as_if_huge, monkeypatch, is_mounted, can_concat
 ):
     monkeypatch.setattr(Folder, "is_mounted", is_mounted)
     monkeypatch.setattr(Folder, "can_concat", can_concat)
+    assemble, parts = text_files._assemble, []
+
+    def watched(staging):
+        parts.extend(part for part in staging.files() if "large" in part)
+        return assemble(staging)
+
+    monkeypatch.setattr(text_files, "_assemble", watched)
     (tmp_path / "small=%2F").write_text("an earlier edition\n")
     lines = spark.range(5000).selectExpr(
         "if(id = 0, 'small=%2F', 'a/large') AS path", "string(id) AS line", "-id AS place"
@@ -80,9 +108,10 @@ def test_large_files_are_assembled_in_order(
         staged.publish(staged.uris)
     large = "".join(f"{number}\n" for number in range(4999, 0, -1))
     assert texts_in(tmp_path) == {"small=%2F": "0\n", "a/large": large}
+    assert len(parts) == 5
 
 
-@pytest.mark.parametrize("path", ["../outside", "/absolute", "a/_hidden", ""])
+@pytest.mark.parametrize("path", ["../outside", "/absolute", "a/./b", ""])
 def test_unsafe_paths_are_refused(spark, tmp_path, path):
     lines = local_table(spark, [(path, "x")], "path string, line string")
     with (

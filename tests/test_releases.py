@@ -1,5 +1,6 @@
 """What the publishing runs leave on disk."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -12,7 +13,7 @@ from termloom.workflows import republish
 from termloom.workflows.resumable import ResumableBuild, RunStopped
 from tests.brute_force import files
 from tests.brute_force.data import COLUMNS
-from tests.helpers import assert_same_rows, texts_in
+from tests.helpers import assert_same_rows, texts_in, write_tables
 
 yaml = pytest.importorskip("yaml")
 
@@ -53,19 +54,45 @@ def test_manifest_values_survive_yaml(spark, odd, tmp_path):
 
 
 def test_a_rebuild_replaces_only_its_own_files_and_then_changes_nothing(spark, odd, tmp_path):
-    tables, release = Tables(spark, odd.folder), Release(spark, str(tmp_path))
-    republish.export(tables.published, tables["published_files"], tables.sources, release)
-    exported = texts_in(tmp_path / "mappings")
-    build = tables.build()
-
-    assert_same_rows(republish.rebuild(build, tables.sources, release), files.daily_rebuild(odd))
-    rebuilt = texts_in(tmp_path / "mappings")
+    tables, copy = Tables(spark, odd.folder), Release(spark, str(tmp_path / "copy"))
+    republish.export(tables.published, tables["published_files"], tables.sources, copy)
+    exported = texts_in(tmp_path / "copy/mappings")
+    maps = {file.set_path: file.curie_map for file in odd.published_files}
+    for path, text in exported.items():
+        entries = [entry for entry in maps.get(path) or () if entry and None not in entry.values()]
+        assert re.findall(r"^#  (\w+): ", text, re.MULTILINE) == [e["prefix"] for e in entries]
+
+    daily = tmp_path / "daily"
+    first = publishing.daily_rebuild(spark, odd.folder, str(daily))
+    assert_same_rows(first, files.daily_rebuild(odd))
+    rebuilt = texts_in(daily / "mappings")
     assert rebuilt == exported | files.rendered(odd, odd.mappings)
-    assert_manifest_lists(odd, tmp_path, rebuilt)
+    assert_manifest_lists(odd, daily, rebuilt)
 
-    again = republish.rebuild(build, tables.sources, release)
+    again = publishing.daily_rebuild(spark, odd.folder, str(daily))
     assert {row.action for row in again.collect()} == {"unchanged", "kept"}
-    assert texts_in(tmp_path / "mappings") == rebuilt
+    assert texts_in(daily / "mappings") == rebuilt
+
+
+def test_resharding_takes_expansions_from_any_old_file_of_the_source(spark, tmp_path):
+    def old_file(source, path, term, curie_map):
+        cells = {"subject_label": "x", "predicate_id": "p", "mapping_justification": "j"}
+        row = {"source_name": source, "set_path": path, "object_id": term, **cells}
+        return row, {"set_path": path, "curie_map": curie_map}
+
+    rows, listing = zip(
+        old_file("s", "s/s-01.sssom.tsv", "A:1", [("A", "")]),
+        old_file("s", "s/s-02.sssom.tsv", "B:1", [("A", "urn:a/")]),
+        old_file("retired", "retired.sssom.tsv", "B:1", [("UNUSED", "urn:u/")]),
+    )
+    configs = [{"source_name": "s", "config_order": 1, "import_url": "s.tsv"}]
+    data = write_tables(
+        tmp_path, published_mappings=rows, published_files=listing, source_configs=configs
+    )
+    publishing.reshard_published_sets(spark, data, str(tmp_path / "new"))
+    written = texts_in(tmp_path / "new/mappings")
+    assert written["s.sssom.tsv"].startswith("#curie_map:\n#  A: urn:a/\n#mapping_set_id")
+    assert written["retired.sssom.tsv"].startswith("#curie_map:\n#  UNUSED: urn:u/\n#mapping_set")
 
 
 def test_resharding_writes_each_row_to_its_new_file_only(spark, odd, tmp_path):

@@ -1,10 +1,12 @@
-"""Where intermediate results go. The sessions here are stand-ins, as no cluster is at hand."""
+"""Where intermediate results go. Sessions on a cluster are stand-ins, as none is at hand."""
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from termloom.runtime import new_folder, shared_root
+from termloom.runtime import materialize, new_folder, scratch, shared_root, store
 
 
 def session(master, **conf):
@@ -29,3 +31,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_a_single_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert shared_root(session("local[2]")).startswith(str(tmp_path))
+
+
+def test_scratch_removes_only_what_was_made_in_it(spark):
+    def stored_files():
+        return {path for path in Path(urlparse(shared_root(spark)).path).rglob("part-*")}
+
+    earlier, result = materialize(spark.range(3)), new_folder(spark, "result")
+    before = stored_files()
+    with scratch(spark):
+        halfway = store(materialize(earlier.union(earlier)), new_folder(spark, "halfway"))
+        kept = store(halfway, result)
+    assert {path.parent.name for path in stored_files() - before} == {Path(result).name}
+    assert (earlier.count(), kept.count()) == (3, 6)
