@@ -63,10 +63,11 @@ def upsert_published_mappings(
 def incremental_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the annotations quarter by quarter into a table that ends equal to a full build.
 
-    Run again with the same `out_dir`, it continues after the last quarter that was applied.
+    Run again with the same `out_dir`, it continues after the last batch that was applied, and
+    merges files that have arrived since into their quarters.
     """
     tables = Tables(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "incremental")
     sets = IncrementalSets(spark, out_dir, tables.sources, tables.registry)
-    sets.catch_up(tables.annotations)
+    sets.catch_up(tables.path_of("annotations"))
     return sets.read()

@@ -21,7 +21,8 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Take in raw files as they land: append good ones to one table, and quarantine the rest."""
     tables = Tables(spark, data_dir)
-    job = FileIngest(spark, _work_dir(spark, out_dir), tables.sources)
+    work_dir = _work_dir(spark, out_dir)
+    job = FileIngest(spark, work_dir, tables.sources, f"{work_dir}/landing")
     return backfill_files(job, tables["source_chunks"])
 
 

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from termloom.runtime import local_table
 from termloom.storage import Folder
 
 
-class _Commit(NamedTuple):
-    """The parts of a commit file's name. A `full` segment supersedes all earlier ones."""
+class _Segment(NamedTuple):
+    """A folder of rows: one batch in `tier` 0, or the merge of several from the tier below."""
+
+    name: str
+    tier: int
+
 
-    number: str
-    kind: str
-    segment: str
-    batch: str
+class _Commit(NamedTuple):
+    """The whole state of a table after a batch."""
 
+    segments: list[_Segment] = []
+    last_numbered: int = -1
+    named: list[str] = []
 
-def _live_segments(commits: list[_Commit]) -> list[str]:
-    start = max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0)
-    return [commit.segment for commit in commits[start:]]
+    def has(self, batch: str | int) -> bool:
+        return batch in self.named if isinstance(batch, str) else batch <= self.last_numbered
 
 
 class MergeTable:
@@ -31,11 +37,13 @@ class MergeTable:
 
     `merge` reduces any rows of the table's schema to one row per key. It must give the same
     result however the rows are grouped, since each batch is merged on its own, stored beside the
-    others and merged with them on reading. Once there are `max_segments`, the next batch is
-    merged with all of them into one. Without `merge` the table only appends.
+    others and merged with them on reading. Without `merge` the table only appends. Whenever
+    `fan_in` segments hold equally many batches they become one, so there are logarithmically
+    many. Those are stored by `part`, a number worked out from the key, which reads can prune by.
 
-    A batch counts once an empty commit file names its folder, so a run that is stopped leaves the
-    table as it was. Superseded folders stay for readers of older commits. One writer at a time.
+    A batch counts once a commit file names its folder, so a run that is stopped leaves the table
+    as it was. Superseded folders stay for readers of older commits, until the writer that made
+    them compacts again. One writer at a time.
     """
 
     def __init__(
@@ -44,47 +52,99 @@ class MergeTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        max_segments: int = 16,
+        part: Column | None = None,
+        fan_in: int = 10,
     ):
-        self._folder = Folder(spark, path)
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        self._commits = Folder(spark, f"{path}/commits")
+        self._segments = Folder(spark, f"{path}/segments")
         self._empty = local_table(spark, [], schema)
-        self._merge = merge
-        self._max_segments = max_segments
+        self._merge, self._part, self._fan_in = merge, part, fan_in
+        self._written: set[_Segment] = set()
+
+    def n_batches(self) -> int:
+        """The number of committed batches. Commits are numbered, so they need not be listed."""
+
+        def is_absent(number: int) -> bool:
+            return not self._commits.exists(f"{number}.json")
 
-    def applied(self) -> list[str]:
-        """The names of the committed batches, oldest first."""
-        return [commit.batch for commit in self._commits()]
+        beyond = 1
+        while not is_absent(beyond - 1):
+            beyond *= 2
+        if beyond == 1 and self._commits.names():
+            raise ValueError(f"{self._commits.uri} has commits of an unknown kind")
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_absent)
+
+    def has(self, batch: str | int) -> bool:
+        """Whether a batch has been applied."""
+        return self._last_commit()[1].has(batch)
 
     def upsert(self, rows: DataFrame, batch: str | int) -> bool:
-        """Apply a batch unless one of this name was applied before; tell whether it was new."""
-        commits = self._commits()
-        if any(commit.batch == str(batch) for commit in commits):
+        """Apply a batch unless it was applied before; tell whether it was new.
+
+        A batch has a name, or a number that is higher than those before it.
+        """
+        number, last = self._last_commit()
+        if last.has(batch):
             return False
-        rows, kind = rows.select(self._empty.columns), "delta"
-        if self._merge:
-            if len(segments := _live_segments(commits)) >= self._max_segments:
-                rows, kind = rows.union(self._scan(segments)), "full"
-            rows = self._merge(rows)
-        commit = _Commit(f"{len(commits):010d}", kind, uuid.uuid4().hex, str(batch))
-        rows.to(self._empty.schema).write.parquet(self._folder / f"segments/{commit.segment}")
-        self._folder.write_text(f"commits/{'-'.join(commit)}", "")
+        rows, segments, tier = rows.select(self._empty.columns), list(last.segments), 0
+        while len(peers := [own for own in segments if own.tier == tier]) >= self._fan_in - 1:
+            rows, segments, tier = rows.union(self._scan(peers)), segments[: -len(peers)], tier + 1
+        commit = last._replace(segments=[*segments, self._write(rows, tier)])
+        if isinstance(batch, str):
+            commit = commit._replace(named=[*last.named, batch])
+        else:
+            commit = commit._replace(last_numbered=batch)
+        self._commits.write_text(f"{number}.json", json.dumps(commit))
+        for stale in self._written - {*last.segments, *commit.segments} if tier else ():
+            self._segments.child(stale.name).discard()
+            self._written.remove(stale)
         return True
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as of the last commit. `narrow` picks whole keys before they are merged."""
-        segments = _live_segments(self._commits())
-        rows = self._scan(segments)
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        parts: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The table as of the last commit.
+
+        `narrow` picks whole keys before they are merged; `parts` says where those keys can be.
+        """
+        segments = self._last_commit()[1].segments
+        rows = self._scan(segments, parts)
         if narrow:
             rows = narrow(rows)
         if self._merge and len(segments) > 1:
             rows = self._merge(rows)
         return rows.select(self._empty.columns)
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 3)) for name in self._folder.names("commits")]
-
-    def _scan(self, segments: list[str]) -> DataFrame:
-        if not segments:
+    def _last_commit(self) -> tuple[int, _Commit]:
+        if not (number := self.n_batches()):
+            return 0, _Commit()
+        segments, *batches = json.loads(self._commits.read_text(f"{number - 1}.json"))
+        return number, _Commit([_Segment(*segment) for segment in segments], *batches)
+
+    def _write(self, rows: DataFrame, tier: int) -> _Segment:
+        segment = _Segment(uuid.uuid4().hex, tier)
+        rows = (self._merge(rows) if self._merge else rows).to(self._empty.schema)
+        writer = rows.write
+        if tier and self._part is not None:
+            parted = rows.withColumn("part", self._part).hint("rebalance", "part")
+            writer = parted.write.partitionBy("part")
+        writer.parquet(self._segments / segment.name)
+        self._written.add(segment)
+        return segment
+
+    def _scan(self, segments: list[_Segment], parts: Collection[int] | None = None) -> DataFrame:
+        folders = []
+        for name, tier in segments:
+            if tier and parts is not None and self._part is not None:
+                wanted = {f"part={part}" for part in parts}.intersection(self._segments.names(name))
+                folders += [f"{name}/{part}" for part in wanted]
+            else:
+                folders.append(name)
+        if not folders:
             return self._empty
-        reader = self._folder.spark.read.schema(self._empty.schema)
-        return reader.parquet(*[self._folder / f"segments/{segment}" for segment in segments])
+        reader = self._empty.sparkSession.read.schema(self._empty.schema)
+        return reader.parquet(*[self._segments / name for name in folders], recursiveFileLookup=True)

@@ -11,10 +11,12 @@ from termloom.operators.clean import explode_tags_outer, is_complete
 from termloom.operators.joins import Lookup
 from termloom.operators.ordering import in_range_blocks, least_from_here
 from termloom.operators.resolve import PrefixRegistry
-from termloom.runtime import materialize
+from termloom.runtime import collect_bounded, materialize
 from termloom.streaming.ingest import first_deliveries
 from termloom.streaming.job import StreamJob
 
+_MAX_PERIODS = 1_000_000
+
 
 class SourceHealth(StreamJob):
     """Deliveries and rejects per source and day. Days start at `build_hour` UTC."""
@@ -130,6 +132,7 @@ class UntaggedFollowUps(StreamJob):
             "records",
             "value string, source_name string, period bigint, micros bigint, "
             "record_id bigint, tag string",
+            part=F.col("period"),
         )
         self.followups = self.table(
             "followups",
@@ -155,10 +158,11 @@ class UntaggedFollowUps(StreamJob):
         place = [*self._VALUE, "period"]
         reach = F.expr("explode(array(period, period + if(tag IS NULL, 1, -1)))")
         affected = Lookup.of(arrived.select(*self._VALUE, reach.alias("period")).distinct())
-        # The range lets the scan pass over the stored batches of other times.
-        first, last = affected.rows.select(F.min("period"), F.max("period")).first()
-        nearby = self.records.read().where(F.col("period").between(first, last))
-        self.followups.upsert(self._look_ahead(affected.join(nearby, place, "left_semi")), batch_id)
+        periods = collect_bounded(affected.rows.select("period").distinct(), _MAX_PERIODS, "periods")
+        nearby = self.records.read(
+            lambda rows: affected.join(rows, place, "left_semi"), [row.period for row in periods]
+        )
+        self.followups.upsert(self._look_ahead(nearby), batch_id)
 
     def result(self) -> DataFrame:
         return self.followups.read().selectExpr(

@@ -4,73 +4,84 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from termloom.runtime import spread
 from termloom.sinks.archive import unpack_chunks
-from termloom.sources.schemas import SCHEMAS, read_table
+from termloom.sources.arrivals import GrowingTable, Ledger
+from termloom.sources.schemas import SCHEMAS
 from termloom.sources.text_lines import with_origin
 from termloom.storage import Folder
+from termloom.streaming.ingest import FileIngest
 from termloom.streaming.job import StreamJob
 
 FILES_PER_BATCH = 2000
 BACKFILL_DELIVERIES = 3
 
+# By default Spark ignores files a week older than the newest, such as those moved in with their dates.
+_ANY_AGE = "10000000d"
+
+
+def _reader(landing: Folder, files_per_batch: int) -> DataStreamReader:
+    return landing.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
 
 def annotation_stream(landing: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files of annotations, as they appear in `landing` or its partition folders."""
-    reader = landing.spark.readStream.schema(SCHEMAS["annotations"])
-    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing.uri)
+    stream = _reader(landing, files_per_batch).schema(SCHEMAS["annotations"]).parquet(landing.uri)
     return stream.select(StructType.fromDDL(SCHEMAS["annotations"]).names)
 
 
 def raw_file_stream(landing: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of delimited files, as they appear anywhere below `landing`.
-
-    All lines of a file are in one batch. A file without a single byte goes unnoticed.
-    """
-    reader = landing.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return with_origin(reader.text(landing.uri, recursiveFileLookup=True), landing)
+    """The lines of delimited files, as they appear anywhere below `landing`, each in one batch."""
+    lines = _reader(landing, files_per_batch).text(landing.uri, recursiveFileLookup=True)
+    return with_origin(lines, landing)
 
 
 def backfill_annotations(
     job: StreamJob, table_path: str, deliveries: int = BACKFILL_DELIVERIES
 ) -> DataFrame:
-    """Run `job` over a stored table in several batches, and return its result.
+    """Run `job` over what is new in a stored table, in several batches, and return its result.
 
-    A table of many files is streamed where it lies. One of too few files is dealt out, row by
-    row, into `deliveries` that land one after another, and the job is resumed after each.
-    Either way, a backfill that was stopped continues where it was.
+    The new rows are dealt into `deliveries` that land one after another in the job's own folder,
+    and the job is resumed after each. A backfill that was stopped continues where it was, and one
+    that is run again takes what the table has gained, in new files or in rewritten ones.
     """
-    table = read_table(job.spark, "annotations", table_path)
-    if per_batch := min(len(table.inputFiles()) // deliveries, FILES_PER_BATCH):
-        job.catch_up(annotation_stream(Folder(job.spark, table_path), per_batch))
-        return job.result()
-
     work = Folder(job.spark, job.work_dir)
-    if not work.exists("waiting"):
-        turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
-        with work.staging() as staging:
-            dealt = spread(table).withColumn("delivery", turn)
-            dealt.write.partitionBy("delivery").parquet(staging / "waiting")
-            work.move_in(staging / "waiting", "waiting")
-    waiting, landing = work.child("waiting"), work.child("landing")
+    waiting, landing = Ledger(work.child("waiting")), work.child("landing")
+
+    def land_what_waits() -> None:
+        for entry in waiting.entries()[-1:]:
+            for name in waiting.folder.names(f"{entry}/rows"):
+                landing.move_in(waiting.folder / f"{entry}/rows/{name}", f"{name}-of-{entry}")
+                job.catch_up(annotation_stream(landing))
+
     if landing.exists():
         job.catch_up(annotation_stream(landing))
-    for name in waiting.names():
-        landing.move_in(waiting / name, name)
-        job.catch_up(annotation_stream(landing))
+    land_what_waits()
+    table, taken = GrowingTable(job.spark, "annotations", table_path), waiting.taken()
+    if news := table.news(taken):
+        rows = table.read(news)
+        if (rewritten := [path for path in news if path in taken]) and landing.exists():
+            landed = job.spark.read.schema(rows.schema).parquet(landing.uri).select(rows.columns)
+            rows = rows.exceptAll(landed.where(F.col("origin").isin(rewritten)))
+        turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+        with work.staging() as staging:
+            dealt = spread(rows).withColumn("delivery", turn)
+            dealt.write.partitionBy("delivery").parquet(staging / "entry/rows")
+            waiting.record(news, staging.child("entry"))
+        land_what_waits()
     return job.result()
 
 
 def backfill_files(
-    job: StreamJob, chunks: DataFrame, deliveries: int = BACKFILL_DELIVERIES
+    job: FileIngest, chunks: DataFrame, deliveries: int = BACKFILL_DELIVERIES
 ) -> DataFrame:
     """Land archived files in several deliveries, resume `job` after each, and return its result."""
-    landing = Folder(job.spark, f"{job.work_dir}/landing")
-    with unpack_chunks(chunks, landing) as staged:
+    with unpack_chunks(chunks, job.landing) as staged:
         paths = list(staged.uris)
         for first in range(min(deliveries, len(paths))):
             staged.publish(paths[first::deliveries])
-            job.catch_up(raw_file_stream(landing))
+            job.catch_up(raw_file_stream(job.landing))
     return job.result()

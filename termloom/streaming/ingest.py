@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators.layouts import COMMON_CELLS, check_headers, common_cells
-from termloom.runtime import materialize
+from termloom.runtime import materialize, scratch
 from termloom.settings import Source
+from termloom.sources.arrivals import Ledger
 from termloom.sources.raw_files import RawFiles
 from termloom.sources.schemas import SCHEMAS
 from termloom.sources.text_lines import number_lines, pin_lines
+from termloom.storage import Folder, is_hidden
 from termloom.streaming.job import StreamJob
 
 
@@ -49,11 +51,18 @@ class RecordStore(StreamJob):
 
 
 class FileIngest(StreamJob):
-    """Appends the lines of files with a good header in the common layout, and lists the others."""
+    """Appends the lines of files with a good header in the common layout, and lists the others.
 
-    def __init__(self, spark: SparkSession, work_dir: str, sources: Sequence[Source]):
+    A stream of lines cannot show a file without bytes, and Spark passes over names that start with
+    `_` or `.`. So the job also lists `landing`, the folder that is streamed, for empty files and
+    for hidden ones that a source names. Files must land whole, and are not read a second time.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str, sources: Sequence[Source], landing: str):
         super().__init__(spark, work_dir)
         self.sources = sources
+        self.landing = Folder(spark, landing)
+        self._listed = Ledger(Folder(spark, f"{work_dir}/listed"))
         cells = ", ".join(f"{cell} string" for cell in COMMON_CELLS)
         self.lines = self.table(
             "lines", f"source_name string, file_path string, row_no bigint, {cells}"
@@ -64,8 +73,36 @@ class FileIngest(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        files = RawFiles.from_lines(pin_lines(batch))
-        checked = materialize(check_headers(files.headers, self.sources))
+        self._store(RawFiles.from_lines(pin_lines(batch)), batch_id)
+        self._take_listed_files()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        with scratch(self.spark):
+            self._take_listed_files()
+
+    def _take_listed_files(self) -> None:
+        """An entry is recorded before it is stored, so a restart stores the same files or none."""
+
+        def store_last_entry() -> None:
+            for entry in self._listed.entries()[-1:]:
+                if not self.lines.has(entry):
+                    self._store(RawFiles.from_folder(self.landing, self._listed.files_of(entry)), entry)
+
+        store_last_entry()
+        taken, named = self._listed.taken(), {source.file_name for source in self.sources}
+        unseen = {
+            path: state
+            for path, state in self.landing.files(hidden=True).items()
+            if path not in taken
+            and (path.rpartition("/")[2] in named if is_hidden(path) else not state.size)
+        }
+        if unseen:
+            self._listed.record(unseen)
+            store_last_entry()
+
+    def _store(self, files: RawFiles, batch_id: int | str) -> None:
+        checked = materialize(check_headers(files.header_plan, self.sources))
         is_accepted = F.col("verdict") == "ok"
         self.quarantine.upsert(checked.where(~is_accepted), batch_id)
         lines = common_cells(

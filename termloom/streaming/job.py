@@ -11,9 +11,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termloom.runtime import scratch
 from termloom.sinks.merge_table import MergeTable
 
 # State goes to RocksDB rather than the heap, unless the session has made its own choice.
@@ -41,15 +42,22 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 class StreamJob(ABC):
     """A streaming query with its checkpoint and tables in `work_dir`."""
 
+    # How many stored batches of a table are compacted into one.
+    fan_in = 10
+
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.work_dir = work_dir
 
     def table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        name: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        part: Column | None = None,
     ) -> MergeTable:
         """A table of this job, stored under `name` in its folder."""
-        return MergeTable(self.spark, f"{self.work_dir}/{name}", schema, merge)
+        return MergeTable(self.spark, f"{self.work_dir}/{name}", schema, merge, part, self.fan_in)
 
     @staticmethod
     def store_stateful(table: MergeTable, batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +82,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the query with a trigger such as `processingTime="1 minute"`."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self.apply).trigger(**trigger)
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch(self.spark):
+                self.apply(batch, batch_id)
+
+        writer = self.prepare(stream).writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
         with _state_defaults(stream.sparkSession):
             return writer.start(checkpointLocation=f"{self.work_dir}/checkpoint")
 

@@ -12,7 +12,7 @@ from termloom.functions.text import non_empty
 from termloom.operators.clean import parse
 from termloom.operators.consolidate import earliest_date
 from termloom.operators.grouping import aggregate_by, sorted_set
-from termloom.operators.joins import Lookup
+from termloom.operators.joins import Lookup, lookup_join
 from termloom.operators.ordering import top_per_group
 from termloom.operators.resolve import PrefixRegistry
 from termloom.runtime import materialize
@@ -82,11 +82,7 @@ class NewMappingFeed(StreamJob):
         super().__init__(spark, work_dir)
         self.registry = registry
         known = published.fillna("", ["subject_category"]).select(*STANDARD_KEY).distinct()
-        self._known = Lookup.of(known)
-        publishers = self._known.rows.groupBy("subject_label", "object_id").agg(
-            F.collect_set("source_name").alias("publishers")
-        )
-        self._publishers = Lookup.of(publishers)
+        self._known = materialize(known)
         self.feed = self.table(
             "feed",
             f"{_KEY_SCHEMA}, first struct<submitted_at: timestamp, record_id: bigint>, "
@@ -98,8 +94,11 @@ class NewMappingFeed(StreamJob):
         rows = self.registry.attach_ids(parse(batch))
         first = F.min(F.struct("submitted_at", "record_id")).alias("first")
         arrived = materialize(aggregate_by(rows, STANDARD_KEY, first))
-        new = self._known.join(arrived, STANDARD_KEY, "left_anti")
-        new = self._publishers.join(new, ["subject_label", "object_id"], "left")
+        # The release is narrowed to the batch's pairs where it is read, so it is not shuffled.
+        pair = ["subject_label", "object_id"]
+        known = materialize(lookup_join(self._known, arrived.select(pair).distinct(), pair, "left_semi"))
+        publishers = known.groupBy(pair).agg(F.collect_set("source_name").alias("publishers"))
+        new = arrived.join(known, list(STANDARD_KEY), "left_anti").join(publishers, pair, "left")
         others = F.array_size(F.array_remove("publishers", F.col("source_name")))
         self.feed.upsert(
             new.withColumn("published_elsewhere", (others > 0).eqNullSafe(True)), batch_id
@@ -123,13 +122,15 @@ class LabelConflictAlerts(StreamJob):
     """An alert for each label that one source has given several terms of one prefix."""
 
     _GROUP = ["subject_label", "source_name", "prefix"]
+    _BUCKETS = 256
 
     def __init__(self, spark: SparkSession, work_dir: str, registry: PrefixRegistry):
         super().__init__(spark, work_dir)
         self.registry = registry
         group = "source_name string, subject_label string, prefix string"
+        self._bucket = F.pmod(F.xxhash64(*self._GROUP), F.lit(self._BUCKETS))
         self.terms = self.table(
-            "terms", f"{group}, object_id string, since timestamp", self._first_uses
+            "terms", f"{group}, object_id string, since timestamp", self._first_uses, self._bucket
         )
         self.alerts = self.table(
             "alerts",
@@ -146,7 +147,8 @@ class LabelConflictAlerts(StreamJob):
         self.terms.upsert(uses, batch_id)
 
         touched = Lookup.of(uses.select(self._GROUP).distinct())
-        terms = self.terms.read(lambda stored: touched.join(stored, self._GROUP, "left_semi"))
+        buckets = [bucket for (bucket,) in touched.rows.select(self._bucket).distinct().collect()]
+        terms = self.terms.read(lambda rows: touched.join(rows, self._GROUP, "left_semi"), buckets)
         conflicts = (
             terms.groupBy(self._GROUP).agg(F.count("since").alias("n_terms")).where("n_terms > 1")
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from termloom.operators.clean import parse
 from termloom.operators.consolidate import earliest_date, joined_authors
 from termloom.operators.grouping import aggregate_by
 from termloom.operators.resolve import PrefixRegistry
-from termloom.runtime import shared_root
+from termloom.runtime import shared_root, spread
 from termloom.settings import Source
 from termloom.sinks.merge_table import MergeTable
+from termloom.sources.arrivals import GrowingTable, Ledger
 from termloom.standard import MAPPING_KEY, STANDARD_KEY
 from termloom.storage import Folder
 
@@ -29,8 +31,8 @@ class MappingArchive:
             "source_name string, subject_label string, subject_category string, object_id string, "
             "object_label string, author_label string, mapping_date string, origin string"
         )
-        # A batch is a whole build, so each one is merged into the table right away.
-        self._table = MergeTable(spark, path, schema, self._merge, max_segments=1)
+        # A batch is a whole build, so batches are compacted as early as they can be.
+        self._table = MergeTable(spark, path, schema, self._merge, fan_in=2)
 
     def seed(self, published: DataFrame) -> None:
         """Start from the mappings of an existing release, with origin `published`. Works once."""
@@ -41,7 +43,7 @@ class MappingArchive:
     def add(self, mappings: DataFrame) -> None:
         """Merge in a build. Its keys have origin `new`, or `both` if they were published too."""
         rows = with_all_cells(mappings).withColumn("origin", F.lit("new"))
-        self._table.upsert(rows, f"build{len(self._table.applied())}")
+        self._table.upsert(rows, f"build{self._table.n_batches()}")
 
     def read(self) -> DataFrame:
         """The archive, one row per mapping."""
@@ -65,7 +67,8 @@ class IncrementalSets:
 
     A joined author list cannot be merged again, because a cell may itself hold a semicolon. So
     the table keeps each mapping's author cells apart, with the period in which each came and the
-    earliest date under it. That also tells when the mapping last changed.
+    earliest date under it. That also tells when the mapping last changed, and neither the order
+    of rows nor their repetition matters, so late rows can join a period at any time.
     """
 
     def __init__(
@@ -76,29 +79,37 @@ class IncrementalSets:
             "author_label string, period string, earliest struct<date: string, period: string>"
         )
         self._table = MergeTable(spark, path, schema, self._merge)
+        self._loaded = Ledger(Folder(spark, f"{path}/loaded"))
         self._sources = sources
         self._registry = registry
 
-    def catch_up(self, annotations: DataFrame) -> list[str]:
-        """Load the UTC quarters of submission that are not applied yet, in order, and name them.
-
-        The annotations are scanned once, to set those quarters apart. Each is applied only once,
-        so leave out a quarter that is still receiving rows.
+    def catch_up(self, table_path: str) -> list[str]:
+        """`load` the files of a stored table that are new or rewritten. No other file is read."""
+        table = GrowingTable(self._loaded.folder.spark, "annotations", table_path)
+        if not (news := table.news(self._loaded.taken())):
+            return []
+        delivery = hashlib.sha256(repr(sorted(news.items())).encode()).hexdigest()[:16]
+        quarters = self.load(spread(table.read(news).drop("origin")), delivery)
+        self._loaded.record(news)
+        return quarters
+
+    def load(self, annotations: DataFrame, delivery: str) -> list[str]:
+        """Apply a delivery as one batch per UTC quarter of submission, in order, and name those.
+
+        The annotations are scanned once, to set the quarters apart. Batches that were applied
+        under the same name of `delivery` are skipped.
         """
         spark = annotations.sparkSession
-        dated = annotations.withColumn("period", utc_quarter("submitted_at"))
-        pending = self._as_cells(dated.where(~dated.period.isin(self._table.applied())))
+        pending = self._as_cells(annotations.withColumn("period", utc_quarter("submitted_at")))
         with Folder(spark, shared_root(spark)).staging() as staging:
             pending.write.partitionBy("period").parquet(staging / "quarters")
             stored = spark.read.schema(pending.schema).parquet(staging / "quarters")
-            names = [folder.removeprefix("period=") for folder in staging.names("quarters")]
-            for name in names:
-                self._table.upsert(stored.where(stored.period == name), name)
-        return names
-
-    def apply(self, annotations: DataFrame, period: str) -> None:
-        """Load one period. Names must sort in time order; a name that was applied is ignored."""
-        self._table.upsert(self._as_cells(annotations.withColumn("period", F.lit(period))), period)
+            names = (folder.removeprefix("period=") for folder in staging.names("quarters"))
+            return [
+                name
+                for name in names
+                if self._table.upsert(stored.where(stored.period == name), f"{name} of {delivery}")
+            ]
 
     def _as_cells(self, annotations: DataFrame) -> DataFrame:
         """Annotations with their `period`, as unmerged rows of the table."""

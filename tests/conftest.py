@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,15 @@ def odd(spark, tmp_path_factory):
     return Data(write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()))
 
 
+@pytest.fixture
+def growing(odd, tmp_path):
+    """A copy of the awkward tables whose annotations are a folder that is still empty."""
+    folder = tmp_path / "tables"
+    shutil.copytree(odd.folder, folder, ignore=shutil.ignore_patterns("annotations.parquet"))
+    (folder / "annotations.parquet").mkdir()
+    return folder
+
+
 @pytest.fixture
 def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):

@@ -1,11 +1,15 @@
 """Tables that are written once, and tables that take batch after batch."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from termloom.plans.builds import build_mapping_sets
+from termloom.plans.builds import build_mapping_sets, incremental_build
 from termloom.sinks.merge_table import MergeTable
+from termloom.storage import Folder
 from termloom.tables import Tables
 from termloom.workflows.incremental import IncrementalSets, MappingArchive
 from tests.brute_force import builds
@@ -16,7 +20,7 @@ def totals(spark, path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return MergeTable(spark, str(path), "key bigint, n bigint", add_up, max_segments=2)
+    return MergeTable(spark, str(path), "key bigint, n bigint", add_up, fan_in=2)
 
 
 def ones(spark, n_keys):
@@ -31,7 +35,25 @@ def test_batches_count_once_across_compactions(spark, tmp_path):
         assert_same_rows(
             totals(spark, tmp_path).read(), [(key, batch - key) for key in range(batch)]
         )
-    assert totals(spark, tmp_path).applied() == ["1", "2", "3", "4"]
+    assert totals(spark, tmp_path).n_batches() == 4
+
+
+def test_a_long_history_is_compacted_and_read_only_in_part(spark, tmp_path, monkeypatch):
+    table = MergeTable(spark, str(tmp_path), "key bigint, n bigint", part=F.expr("key % 8"), fan_in=2)
+    for batch in range(9):
+        table.upsert(ones(spark, 16), batch)
+    assert len(list((tmp_path / "segments").iterdir())) == 5
+
+    def names(folder, name=""):
+        assert "commits" not in folder / name
+        return listed(folder, name)
+
+    listed = Folder.names
+    monkeypatch.setattr(Folder, "names", names)
+    whole, some = table.read(), table.read(lambda rows: rows.where("key = 11"), parts=[3])
+    assert_same_rows(whole, [(key, 1) for key in range(16)] * 9)
+    assert_same_rows(some, [(11, 1)] * 9)
+    assert [sum("part=" in file for file in rows.inputFiles()) for rows in (whole, some)] == [8, 1]
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
@@ -66,13 +88,31 @@ def test_an_incremental_build_continues_after_its_last_period(spark, odd, tmp_pa
         return IncrementalSets(spark, str(tmp_path), tables.sources, tables.registry)
 
     early = tables.annotations.where("submitted_at < timestamp '2023-07-01 00:00:00Z'")
-    assert reopened().catch_up(early) == ["2023-Q1", "2023-Q2"]
-    assert reopened().catch_up(tables.annotations) == ["2023-Q3"]
-    assert reopened().catch_up(tables.annotations) == []
-    reopened().apply(tables.annotations, "2023-Q1")
+    assert reopened().load(early, "first") == ["2023-Q1", "2023-Q2"]
+    assert reopened().load(tables.annotations, "first") == ["2023-Q3"]
+    assert reopened().load(tables.annotations, "first") == []
+    assert reopened().load(early, "again") == ["2023-Q1", "2023-Q2"]
     assert_same_rows(reopened().read(), builds.incremental_build(odd))
 
 
+def test_late_rows_join_their_quarters_and_earlier_files_are_not_read(spark, odd, growing, tmp_path):
+    annotations = pq.read_table(f"{odd.folder}/annotations.parquet")
+    first, cut = growing / "annotations.parquet/0.parquet", len(annotations) * 95 // 100
+
+    def run():
+        return incremental_build(spark, str(growing), str(tmp_path / "sets"))
+
+    pq.write_table(annotations[:cut], first)
+    assert run().count() < len(odd.mappings)
+    # Spoilt for the test, with its size and time unchanged, so that reading it would fail.
+    before = first.stat()
+    first.write_bytes(bytes(before.st_size))
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+    pq.write_table(annotations[cut:], first.with_name("1.parquet"))
+    for _ in range(2):
+        assert_same_rows(run(), builds.incremental_build(odd))
+
+
 def test_archiving_a_build_twice_changes_nothing(spark, odd, tmp_path):
     tables = Tables(spark, odd.folder)
     archive = MappingArchive(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 """Streams are cut off at the worst moment, and must still end with the batch result."""
 
+import os
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -7,13 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from termloom.plans import all_jobs
+from termloom.settings import Source
 from termloom.sinks.merge_table import MergeTable
 from termloom.sources.schemas import SCHEMAS
 from termloom.storage import Folder
-from termloom.streaming.feeds import raw_file_stream
-from termloom.streaming.ingest import FileIngest
+from termloom.streaming.activity import UntaggedFollowUps
+from termloom.streaming.feeds import annotation_stream, raw_file_stream
+from termloom.streaming.ingest import FileIngest, RecordStore
+from termloom.streaming.job import StreamJob
+from termloom.streaming.mappings import LabelConflictAlerts
 from termloom.tables import Tables
 from tests.brute_force import expectation, files
+from tests.brute_force.data import Data
 from tests.helpers import assert_same_rows
 
 JOBS = all_jobs()
@@ -68,8 +74,9 @@ def test_a_stopped_backfill_of_one_file_lands_nothing_twice(
 
 def test_each_file_is_taken_or_quarantined_once(spark, odd, tmp_path, crash_in_second_batch):
     tables = Tables(spark, odd.folder)
-    stream = raw_file_stream(Folder(spark, tables.unpacked_files()), files_per_batch=6)
-    job = FileIngest(spark, str(tmp_path), tables.sources)
+    job = FileIngest(spark, str(tmp_path), tables.sources, tables.unpacked_files())
+    assert job.landing.files()["c/broken.txt"].size == 0
+    stream = raw_file_stream(job.landing, files_per_batch=6)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         job.catch_up(stream)
     job.catch_up(stream)
@@ -78,3 +85,62 @@ def test_each_file_is_taken_or_quarantined_once(spark, odd, tmp_path, crash_in_s
     assert_same_rows(
         job.quarantine.read(), [(f.path, f.source, f.verdict, f.missing) for f in refused]
     )
+
+
+def test_old_empty_and_hidden_files_count(spark, tmp_path):
+    landing = tmp_path / "landing"
+    sources = [Source(name, f"{name}.csv") for name in ("new", "old", "_hidden", "empty")]
+    job = FileIngest(spark, str(tmp_path), sources, str(landing))
+    landing.mkdir()
+    for names in (["new"], ["old", "empty", ".partial"], ["_hidden"], []):
+        for name in names:
+            file = landing / f"{name}.csv"
+            file.write_text("" if name == "empty" else "PROPERTY_VALUE,SEMANTIC_TAG\na,b\n")
+            os.utime(file, (1, 1) if name == "old" else None)
+        job.catch_up(raw_file_stream(job.landing))
+    assert_same_rows(job.result().select("source_name"), [("new",), ("old",), ("_hidden",)])
+    assert_same_rows(job.quarantine.read().select("file_path", "verdict"), [("empty.csv", "bad_header")])
+
+
+def test_annotations_count_however_old_their_file_is(spark, odd, tmp_path):
+    annotations, landing = pq.read_table(f"{odd.folder}/annotations.parquet"), tmp_path / "landing"
+    job = RecordStore(spark, str(tmp_path))
+    landing.mkdir()
+    for name, rows, times in [("a", annotations[:400], None), ("b", annotations[400:], (1, 1))]:
+        pq.write_table(rows, landing / name)
+        os.utime(landing / name, times)
+        job.catch_up(annotation_stream(Folder(spark, landing)))
+    assert_same_rows(job.result(), expectation("stream_drop_redeliveries")(odd))
+
+
+def test_a_table_that_grows_equals_the_batch_result_after_each_run(spark, odd, growing, tmp_path):
+    name, rows = "stream_source_health", pq.read_table(f"{odd.folder}/annotations.parquet")
+    # The last step rewrites the fourth file with more rows.
+    steps = [(0, rows[:150]), (1, rows[150:300]), (2, rows[300:450]), (3, rows[450:600])]
+    for number, part in [*steps, (3, rows[450:])]:
+        pq.write_table(part, growing / f"annotations.parquet/{number}.parquet")
+        result = JOBS[name](spark, str(growing), str(tmp_path / "work"))
+        assert_same_rows(result, expectation(name)(Data(growing)))
+
+
+@pytest.mark.parametrize("name", ["stream_label_conflicts", "stream_untagged_followup"])
+def test_a_small_batch_reads_little_of_the_compacted_history(spark, odd, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(StreamJob, "fan_in", 2)
+    tables, scan, shares = Tables(spark, odd.folder), MergeTable._scan, []
+    if name == "stream_label_conflicts":
+        job = LabelConflictAlerts(spark, str(tmp_path), tables.registry)
+    else:
+        job = UntaggedFollowUps(spark, str(tmp_path))
+
+    def watched(table, segments, parts=None):
+        if parts:
+            shares.append(scan(table, segments, parts).count() / scan(table, segments).count())
+        return scan(table, segments, parts)
+
+    monkeypatch.setattr(MergeTable, "_scan", watched)
+    newest = max(odd.resolved, key=lambda row: row.submitted_at).record_id
+    for number in range(3):
+        batch = f"if(record_id = {newest}, 2, pmod(record_id, 2)) = {number}"
+        job.apply(tables["annotations"].where(batch), number)
+    assert shares[-1] < 0.3
+    assert_same_rows(job.result(), expectation(name)(odd))
