@@ -13,6 +13,7 @@ from termloom.storage import Folder
 
 # Every run of ASCII white space except a lone space, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_BITMAP_WORDS = 1 << 21
 
 
 def normalized(text: Column) -> Column:
@@ -67,7 +68,19 @@ def _not_alone(rows: DataFrame, by: Sequence[str], work: Folder) -> DataFrame:
 
 
 def _full_hashes(docs: DataFrame, survivors: DataFrame, work: Folder) -> DataFrame:
-    wanted = save(survivors.select(*KEY).distinct(), work)
-    texts = docs.select(*key(), "text").join(wanted, KEY, "left_semi")
+    """Hash the survivors where they are read, so that no text is shuffled.
+
+    They are picked out by a bitmap of fixed size. A false hit costs one needless hash.
+    """
+    slot = F.xxhash64(*KEY)
+    word = F.pmod(F.shiftright(slot, 6), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    bitmap = survivors.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    texts = (
+        docs.select(*key(), "text")
+        .select("*", word)
+        .join(F.broadcast(bitmap), "word")
+        .where(F.col("bits").bitwiseAND(bit) != 0)
+    )
     full_hash = F.unhex(F.sha2(normalized(whole_text()), 256))
     return save(texts.select(*KEY, full_hash.alias("full_hash")).distinct(), work)
