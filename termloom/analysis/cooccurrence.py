@@ -1,24 +1,23 @@
 """Terms that are annotated together on the same samples.
 
-An outsized sample is not expanded into pairs, nearly all of which would occur just once. Its
-terms carry a bit for it instead. A pair that occurs twice is then either found in an ordinary
-sample or lies in the overlap of two outsized ones, and only those overlaps are expanded.
+An outsized sample is *spared* from being expanded into pairs, nearly all of which would occur just
+once. A pair that occurs twice is then either found in an expanded sample or lies in the overlap
+of two spared ones. Overlaps come from a join on the term, and are expanded instead. Any number
+of samples is spared, each for as long as that is less work than expanding it.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.analysis.terms import with_both_terms
-from termloom.operators.joins import Lookup, pair_join
+from termloom.operators.joins import Lookup, lookup_join, pair_join, pairs_within
 from termloom.runtime import materialize, tuning
 
-# At most this many outsized samples get a bit. Any others are expanded like ordinary ones.
-_MASKED_SAMPLES = 16
+_PAIR = ["object_a", "object_b"]
 
 
 def recurring_pairs(resolved: DataFrame) -> DataFrame:
@@ -26,48 +25,66 @@ def recurring_pairs(resolved: DataFrame) -> DataFrame:
     sample = F.sha1(F.to_json(F.struct("source_name", "study", "bioentity"))).alias("sample")
     sampled = resolved.where("study != '' AND bioentity != ''")
     members = materialize(sampled.select(sample, "object_id").distinct())
-    sizes = materialize(members.groupBy("sample").count())
-    bit, bits = _outsized_bits(sizes)
-
-    counted = members.groupBy("object_id").agg(F.count("*").alias("n"), F.bit_or(bit).alias("mask"))
-    terms = Lookup.of(counted.where("n > 1"))
-    ordinary = terms.join(members.where(bit == 0), ["object_id"], "left_semi")
-    baskets = ordinary.withColumn("weight", F.lit(1))
-    if len(bits) > 1:
-        baskets = baskets.unionByName(_overlaps(terms.rows, bits))
-
-    partners = baskets.selectExpr("sample", "object_id AS object_b")
-    pairs = (
-        pair_join(baskets.withColumnRenamed("object_id", "object_a"), partners, ["sample"])
-        .where("object_a < object_b")
-        .groupBy("object_a", "object_b")
-        .agg(F.sum("weight").alias("n_ordinary"))
-    )
+    n_samples = members.select("sample").distinct().count()
+    terms = Lookup.of(members.groupBy("object_id").agg(F.count("*").alias("n")).where("n > 1"))
+    pairs = _count_pairs(terms.join(members, ["object_id"], "left_semi")).where("n_both > 1")
     return (
         with_both_terms(pairs, terms)
-        .withColumn("n_both", F.expr("n_ordinary + bit_count(mask_a & mask_b)"))
-        .where("n_both > 1")
-        .withColumn("lift", F.expr(f"double(n_both) * {sizes.count()} / (double(n_a) * n_b)"))
-        .select("object_a", "object_b", "n_both", "n_a", "n_b", "lift")
+        .withColumn("lift", F.expr(f"double(n_both) * {n_samples} / (double(n_a) * n_b)"))
+        .select(*_PAIR, "n_both", "n_a", "n_b", "lift")
     )
 
 
-def _outsized_bits(sizes: DataFrame) -> tuple[Column, list[int]]:
-    """The bit of a row's `sample`, 0 unless its pairs would overfill a task; and all such bits."""
-    limit = math.isqrt(tuning(sizes.sparkSession, "termloom.rowsPerTask"))
-    largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(_MASKED_SAMPLES)
-    bits = [1 << index for index in range(len(largest))]
-    bit_of_sample = F.lit(0)
-    for row, bit in zip(largest, bits):
-        bit_of_sample = F.when(F.col("sample") == row["sample"], bit).otherwise(bit_of_sample)
-    return bit_of_sample, bits
+def _count_pairs(members: DataFrame) -> DataFrame:
+    """`n_both` for some pairs, among which are all that occur twice."""
 
+    def add_up(weighted: DataFrame) -> DataFrame:
+        return weighted.toDF(*_PAIR, "n_both").groupBy(_PAIR).agg(F.sum("n_both").alias("n_both"))
 
-def _overlaps(terms: DataFrame, bits: list[int]) -> DataFrame:
-    """The terms common to each two outsized samples, as baskets that find pairs but count 0."""
-    return (
-        terms.where("bit_count(mask) > 1")
-        .withColumn("overlap", F.explode(F.lit([a | b for a, b in combinations(bits, 2)])))
-        .where("mask & overlap = overlap")
-        .selectExpr("string(overlap) AS sample", "object_id", "0 AS weight")
+    def expanded(baskets: DataFrame, weight: int) -> DataFrame:
+        return pairs_within(baskets, "sample", "object_id").select("a", "b", F.lit(weight))
+
+    limit = math.isqrt(tuning(members.sparkSession, "termloom.rowsPerTask"))
+    sizes = members.groupBy("sample").agg(F.count("*").cast("double").alias("size"))
+    outsized = Lookup.of(sizes.where(F.col("size") > limit))
+    if not outsized.n_rows:
+        return add_up(expanded(members, 1))
+
+    spared, overlaps = _spare(members, outsized)
+    ordinary = spared.join(members, ["sample"], "left_anti")
+    pairs = materialize(add_up(expanded(ordinary, 1).union(expanded(overlaps, 0))))
+    in_spared = _occurrences(pairs, materialize(spared.join(members, ["sample"], "left_semi")))
+    return add_up(pairs.union(in_spared.select(*_PAIR, F.lit(1))))
+
+
+def _spare(members: DataFrame, outsized: Lookup) -> tuple[Lookup, DataFrame]:
+    """The samples to spare, and the terms of each overlap of two as those of a `sample`."""
+
+    def cheaper(costs: DataFrame, samples: Lookup) -> Lookup:
+        totals = costs.groupBy("sample").agg(F.sum("cost").alias("cost"))
+        costed = samples.rows.join(totals, "sample", "left")
+        return Lookup.of(costed.where("coalesce(cost, 0) < size * size").drop("cost"))
+
+    members = materialize(outsized.join(members, ["sample"], "left_semi"))
+    holders = members.groupBy("object_id").agg((F.count("*") - 1).alias("cost"))
+    joinable = cheaper(lookup_join(members, holders, ["object_id"]), outsized)
+    shared = materialize(
+        pairs_within(joinable.join(members, ["sample"], "left_semi"), "object_id", "sample")
+    )
+    sizes = shared.groupBy("a", "b").agg(F.pow(F.count("*"), 2).alias("cost"))
+    spared = cheaper(sizes.select(F.explode(F.array("a", "b")).alias("sample"), "cost"), joinable)
+    for end in "ab":
+        shared = spared.join(shared.withColumn("sample", F.col(end)), ["sample"], "left_semi")
+    return spared, shared.select(F.concat("a", "b").alias("sample"), "object_id")
+
+
+def _occurrences(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """A row for each sample that has both terms of a pair, sought among those of its rarer term."""
+    counts = Lookup.of(members.groupBy("object_id").agg(F.count("*").alias("n")))
+    oriented = with_both_terms(pairs, counts).selectExpr(
+        *_PAIR,
+        "if(n_a <= n_b, object_a, object_b) AS rarer",
+        "if(n_a <= n_b, object_b, object_a) AS object_id",
     )
+    samples = pair_join(oriented, members.withColumnRenamed("object_id", "rarer"), ["rarer"])
+    return Lookup(members).join(samples, ["sample", "object_id"], "left_semi")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.dates import utc_day
-from termloom.functions.text import has_text, or_empty, trim
+from termloom.functions.text import has_text, trim
 from termloom.operators.clean import curation_day, explode_tags_outer
+from termloom.runtime import materialize
 from termloom.settings import Source
 
 # 2**14 registers give a standard error of 0.8%.
@@ -41,12 +42,13 @@ def distinct_counts(annotations: DataFrame) -> DataFrame:
             *[F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in values.items()],
         )
     )
-    totals = sketches.rollup("source_name").agg(
-        F.when(F.grouping("source_name") == 0, "source").otherwise("total").alias("grain"),
-        F.sum("n_rows").alias("n_rows"),
+    estimates = [
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in values],
-    )
-    return totals.select("grain", or_empty("source_name").alias("source_name"), "n_rows", *values)
+    ]
+    sketches = materialize(sketches)
+    by_source = sketches.groupBy(F.lit("source").alias("grain"), "source_name").agg(*estimates)
+    return by_source.union(sketches.select(F.lit("total"), F.lit(""), *estimates))
 
 
 def frequent_labels(annotations: DataFrame, one_in: int = 1000) -> DataFrame:

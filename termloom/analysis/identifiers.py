@@ -25,9 +25,11 @@ def uri_dictionary(annotations: DataFrame, registry: PrefixRegistry) -> DataFram
     return registry.resolve(uris).select("uri", "prefix", "local_id", "object_id", "occurrences")
 
 
-def source_expansions(resolved: DataFrame) -> DataFrame:
+def source_expansions(resolved_counts: DataFrame) -> DataFrame:
     """Per source and prefix, the smallest URI prefix in use, which its files declare."""
-    in_use = resolved.groupBy("source_name", "prefix", "expansion").count()
+    in_use = resolved_counts.groupBy("source_name", "prefix", "expansion").agg(
+        F.sum("n_rows").alias("count")
+    )
     return in_use.groupBy("source_name", "prefix").agg(
         F.min("expansion").alias("expansion"),
         F.count("*").alias("n_expansions"),

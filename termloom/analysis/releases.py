@@ -12,7 +12,7 @@ from termloom.functions.dates import is_iso_day
 from termloom.functions.shards import bucket_of, shard_hash
 from termloom.functions.text import or_empty, trim
 from termloom.operators.consolidate import key_of
-from termloom.operators.grouping import aggregate_by, sorted_set
+from termloom.operators.grouping import aggregate_by, count_few, sorted_set
 from termloom.operators.joins import Lookup, lookup_join
 from termloom.runtime import materialize
 from termloom.standard import JUSTIFICATION, MAPPING_COLUMNS, PREDICATE, STANDARD_KEY
@@ -71,23 +71,24 @@ def mapping_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
 def label_changes(published: DataFrame, fresh: DataFrame) -> DataFrame:
     """The labels of both releases whose set of terms is `extended`, `reduced` or `replaced`."""
     label = ["source_name", "subject_label", "subject_category"]
-    sides = _both_sides(published, fresh, STANDARD_KEY)
+    side = F.when(F.min("is_new"), "added").when(F.max("is_new"), "kept").otherwise("removed")
+    terms = materialize(
+        _both_sides(published, fresh, STANDARD_KEY).groupBy(*STANDARD_KEY).agg(side.alias("side"))
+    )
+    # Two kinds of terms in a group mean that it is in both releases, and not the same in both.
+    changed = terms.groupBy(label).agg(count_few("side").alias("n_sides")).where("n_sides > 1")
     kind = (
         F.when(F.size("terms_removed") == 0, "extended")
         .when(F.size("terms_added") == 0, "reduced")
         .otherwise("replaced")
     )
-    terms = {
-        "terms_added": F.array_except("new", "old"),
-        "terms_removed": F.array_except("old", "new"),
-        "terms_kept": F.array_intersect("old", "new"),
+    lists = {
+        f"terms_{name}": sorted_set(F.when(F.col("side") == name, F.col("object_id")))
+        for name in ("added", "removed", "kept")
     }
-    return (
-        aggregate_by(sides, label, *_per_side(sorted_set, F.col("object_id")))
-        .where("size(old) > 0 AND size(new) > 0 AND old != new")
-        .withColumns(terms)
-        .select(*label, kind.alias("kind"), *terms)
-    )
+    reported = lookup_join(terms, changed, label, "left_semi")
+    listed = aggregate_by(reported, label, *[terms.alias(name) for name, terms in lists.items()])
+    return listed.select(*label, kind.alias("kind"), *lists)
 
 
 def file_changes(published: DataFrame, placed: DataFrame) -> DataFrame:

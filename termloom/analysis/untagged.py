@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termloom.analysis.labels import label_supporters, with_label
 from termloom.functions.text import decode_entities, has_text, label_key, non_empty, tokens, trim
 from termloom.operators.clean import explode_tags_outer
-from termloom.operators.edit_distance import within_two_edits
+from termloom.operators.edit_distance import nearest_within_two_edits
 from termloom.operators.grouping import most_supported, sorted_set
 from termloom.operators.joins import Lookup, lookup_join
 from termloom.operators.ordering import top_per_group
@@ -79,10 +79,8 @@ def near_matches(annotations: DataFrame, published: DataFrame) -> DataFrame:
         return spread(labels.select(F.col("label").alias("text")))
 
     nearest = materialize(
-        within_two_edits(texts(wanted), texts(known))
-        .groupBy(F.col("query").alias("label"))
-        .agg(F.min(F.struct("distance", F.col("target").alias("matched_label"))).alias("nearest"))
-        .select("label", "nearest.*")
+        nearest_within_two_edits(texts(wanted), texts(known))
+        .toDF("label", "matched_label", "distance")
         .join(wanted, "label")
     )
     terms = Lookup(known.withColumnRenamed("label", "matched_label"))
@@ -94,15 +92,20 @@ def near_matches(annotations: DataFrame, published: DataFrame) -> DataFrame:
 def contained_labels(annotations: DataFrame, published: DataFrame) -> DataFrame:
     """The published labels that occur, token for token, inside each untagged record's value."""
     phrase = F.array_join(tokens(F.lower("subject_label")), " ").alias("phrase")
-    phrases = Lookup.of(published.groupBy(phrase).agg(sorted_set("object_id").alias("object_ids")))
+    terms = materialize(published.select(phrase, "object_id").distinct()).where("phrase != ''")
+    phrases = Lookup.of(terms.select("phrase").distinct())
     # Each distinct value is searched once, however many records have it.
     records = untagged_records(annotations).withColumn("text_id", F.unhex(F.sha1("label")))
     values = records.select("text_id", "label").distinct()
-    found = find_phrases(
-        materialize(values.select("text_id", tokens("label").alias("tokens"))), phrases
+    texts = materialize(values.select("text_id", tokens("label").alias("tokens")))
+    found = Lookup.of(find_phrases(texts, phrases))
+    term_lists = (
+        lookup_join(terms, found.rows.select("phrase").distinct(), ["phrase"], "left_semi")
+        .groupBy("phrase")
+        .agg(sorted_set("object_id").alias("object_ids"))
     )
-    in_records = lookup_join(records.select("text_id", "record_id"), found, ["text_id"])
-    return phrases.join(in_records, ["phrase"]).select(
+    in_records = found.join(records.select("text_id", "record_id"), ["text_id"])
+    return lookup_join(in_records, term_lists, ["phrase"]).select(
         "record_id", "phrase", "first_token", "occurrences", "object_ids"
     )
 

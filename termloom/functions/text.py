@@ -78,7 +78,12 @@ def decode_entities(text: Column) -> Column:
     """`text` with its HTML5 entities decoded once. The result is not trimmed."""
     # Python refuses numbers of thousands of digits; eight are as far out of range as any more.
     tamed = F.regexp_replace(text, "&#0*([0-9]{1,8})[0-9]*", "&#$1")
-    return F.coalesce(map_distinct(F.when(text.contains("&"), tamed), html.unescape), text)
+    return F.coalesce(map_distinct(F.when(has_ampersand(text), tamed), html.unescape), text)
+
+
+def has_ampersand(text: Column) -> Column:
+    """Whether `decode_entities` might change `text`."""
+    return text.contains("&")
 
 
 def normal_form(text: Column) -> Column:

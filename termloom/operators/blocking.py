@@ -23,6 +23,7 @@ def candidate_pairs(
     split_probes: Splitter,
     split_entries: Splitter,
     comparisons_per_row: float = COMPARISONS_PER_ROW,
+    match_final: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Pairs of a `probe` and an `entry`, as structs, among which is every true match.
 
@@ -32,11 +33,15 @@ def candidate_pairs(
 
     Blocks are compared only once that is cheaper than splitting them. So a wording that many
     items have in common costs a few more passes, rather than all pairs among those items.
+    `match_final`, if given, pairs the probes with the entries that cannot be split again.
     """
     per_task = tuning(probes.sparkSession, "termloom.rowsPerTask")
     found = []
     while True:
         probes, entries = split_probes(probes), split_entries(entries)
+        if match_final:
+            found.append(match_final(probes, entries.where("fanout IS NULL")))
+            entries = entries.where("fanout IS NOT NULL")
         sizes = materialize(_notable_blocks(probes, entries, comparisons_per_row, per_task))
         crowded = Lookup(sizes.where("is_crowded").select("block", "is_crowded"))
         if not crowded.n_rows:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.operators.blocking import COMPARISONS_PER_ROW, candidate_pairs
+from termloom.operators.joins import lookup_join
 
 # Each split cuts what is left of a text into this many segments.
 _SEGMENTS = 4
@@ -34,7 +35,10 @@ def _cuts(with_length_changes: bool) -> list[tuple[int, ...]]:
 
 
 def _apply_cuts(rows: DataFrame, cuts: Sequence[tuple[int, ...]]) -> DataFrame:
-    """Per row and cut: what the cut leaves joins the `block`, and what it removes is the `rest`."""
+    """Per row and cut: what the cut leaves joins the `block`, and what it removes is the `rest`.
+
+    `width` is the length of the rest in the texts of this block that have not grown.
+    """
     listed = ", ".join(f"struct{cut}" for cut in cuts)
     return (
         rows.selectExpr("block", "item", "rest", "length(rest) AS n")
@@ -56,16 +60,42 @@ def _apply_cuts(rows: DataFrame, cuts: Sequence[tuple[int, ...]]) -> DataFrame:
             "item",
             "concat(substr(rest, a + 1, b - a), substr(rest, c + 1, d - c)) AS rest",
             f"if(b - a + d - c > 2, {len(cuts)}, null) AS fanout",
+            "b - a + d - c - grown_1 - grown_2 AS width",
         )
     )
 
 
-def within_two_edits(
+def _smallest_per_pattern(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair probes with the only entries that can be nearest, in blocks of two free characters.
+
+    The entries of such a block differ in nothing else. A character that the probe does not match
+    costs one edit whichever it is, so of the entries that agree in the matched characters, the
+    smallest is as near as any. A pattern names those characters, with a blank for the others.
+    """
+
+    def characters(*places: int) -> str:
+        listed = ", ".join(f"substr(rest, {place}, 1)" for place in places)
+        return f"explode(array_distinct(array('', {listed})))"
+
+    def patterns(rows: DataFrame, firsts: Sequence[int], seconds: Sequence[int]) -> DataFrame:
+        return (
+            rows.selectExpr("block", "item", "rest", f"{characters(*firsts)} AS first")
+            .selectExpr("block", "item", "first", f"{characters(*seconds)} AS second")
+            .selectExpr("xxhash64(block, length(first), first, second) AS pattern", "item")
+        )
+
+    smallest = patterns(entries, [1], [2]).groupBy("pattern").agg(F.min("item").alias("entry"))
+    asked = patterns(probes.where("width <= 2"), [1, 2, 3], [1, 2, 3, 4])
+    return lookup_join(asked, smallest, ["pattern"]).selectExpr("item AS probe", "entry")
+
+
+def nearest_within_two_edits(
     queries: DataFrame, targets: DataFrame, comparisons_per_row: float = COMPARISONS_PER_ROW
 ) -> DataFrame:
-    """`query`, `target` and `distance` for all `text` values at most two edits apart.
+    """Each `query` with its nearest `target` and their `distance`, if that is at most two edits.
 
-    Both tables are scanned several times, so they should be stored. A pair can be repeated.
+    Both tables hold a `text`. They are scanned several times, so they should be stored. Of equally
+    near targets the smallest wins, and the others are mostly never met.
     """
 
     def whole(texts: DataFrame) -> DataFrame:
@@ -77,11 +107,15 @@ def within_two_edits(
         lambda rows: _apply_cuts(rows, _cuts(with_length_changes=True)),
         lambda rows: _apply_cuts(rows, _cuts(with_length_changes=False)),
         comparisons_per_row,
+        _smallest_per_pattern,
     )
     return (
         pairs.selectExpr("probe.text AS query", "entry.text AS target")
         .withColumn("distance", F.levenshtein("query", "target", 2))
         .where(F.col("distance") >= 0)
+        .groupBy("query")
+        .agg(F.min(F.struct("distance", "target")).alias("nearest"))
+        .select("query", "nearest.target", "nearest.distance")
     )
 
 

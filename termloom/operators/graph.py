@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import Lookup, lookup_join
-from termloom.runtime import materialize, new_folder, store
+from termloom.runtime import materialize, new_folder, scratch, store, tuning
 
 # Arrow batches that a task holds at once while it collapses its own edges.
 _BATCHES_PER_SLAB = 64
@@ -24,6 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks any graph by a constant factor (Boegeholz et al., ICDE 2020). The number of passes is
     thus logarithmic in the graph's size, however long its paths are.
     """
+    result = new_folder(edges.sparkSession, "components")
+    with scratch(edges.sparkSession):
+        return store(_contract(edges), result)
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     levels = []
     for seed in count():
         edges = materialize(_collapse_locally(edges, seed))
@@ -78,27 +84,66 @@ def _collapse_locally(edges: DataFrame, seed: int) -> DataFrame:
     return ranked.mapInArrow(collapse, f"a {node_type}, b {node_type}")
 
 
-def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
+def nearest_seeds(memberships: DataFrame, seeds: DataFrame, hops_per_pass: int = 8) -> DataFrame:
     """`node`, `seed` and `hops` for each node from which one of the `seeds` (node) is reached.
 
     Nodes are one hop apart if `memberships` (node, via) gives them the same `via`. Of equally
     near seeds the smallest wins. The search passes through each `via` as a single row, so the
-    pairs among its members are never formed.
+    pairs among its members are never formed. It advances several hops in one plan, and then drops
+    the links of the nodes that it has left behind.
+    """
+    spark = memberships.sparkSession
+    result = new_folder(spark, "nearest")
+    start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("seed")).alias("best")
+    frontier = seeds.select("node", start).distinct()
+    schema = frontier.schema
+    with scratch(spark):
+        frontier = store(frontier, f"{result}/0")
+        links, hot = _links(memberships)
+        for depth in count(0, hops_per_pass):
+            reached = frontier
+            for _ in range(hops_per_pass):
+                entered = _pass_on(reached, links, "node", "via", hot)
+                reached = _pass_on(entered, links, "via", "node", hot)
+            found = reached.where(F.col("best.hops") > depth).select("node", "best")
+            found = store(found, f"{result}/{depth + 1}")
+            is_outermost = F.col("best.hops") == depth + hops_per_pass
+            behind, frontier = frontier.union(found.where(~is_outermost)), found.where(is_outermost)
+            if frontier.isEmpty():
+                break
+            links = store(links.join(behind, "node", "left_anti"), new_folder(spark, "links"))
+    stored = spark.read.schema(schema).parquet(result, recursiveFileLookup=True)
+    return stored.select("node", "best.seed", "best.hops")
+
+
+def _links(memberships: DataFrame) -> tuple[DataFrame, dict[str, Lookup]]:
+    """The memberships that lead somewhere, and the number of `salts` of each hot node and via.
+
+    Each node also gets a via of its own at no `cost`, which carries its best find from hop to hop.
     """
+    spark = memberships.sparkSession
     shared = memberships.groupBy("via").agg((F.min("node") < F.max("node")).alias("is_shared"))
-    links = materialize(lookup_join(memberships, shared.where("is_shared"), ["via"], "left_semi"))
-    frontier = Lookup.of(seeds.select("node", F.col("node").alias("seed")).distinct())
-    layers = [frontier.rows]
-    while frontier.n_rows:
-        entered = frontier.join(links, ["node"]).groupBy("via").agg(F.min("seed").alias("seed"))
-        reached = (
-            lookup_join(links, entered, ["via"]).groupBy("node").agg(F.min("seed").alias("seed"))
-        )
-        # In an undirected graph, a neighbour that was seen before is in one of the last two layers.
-        recent = reduce(DataFrame.union, layers[-2:])
-        frontier = Lookup.of(reached.join(recent, "node", "left_anti"))
-        layers.append(frontier.rows)
-    return reduce(
-        DataFrame.union,
-        [layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers)],
+    leading = lookup_join(memberships, shared.where("is_shared"), ["via"], "left_semi")
+    links = leading.withColumn("cost", F.explode(F.lit([0, 1]))).selectExpr(
+        "node", "cost", "struct(if(cost = 1, via, null), if(cost = 0, node, null)) AS via"
     )
+    links, hot = store(links.distinct(), new_folder(spark, "links")), {}
+    for end in ("node", "via"):
+        salts = F.ceil(F.count("*") / tuning(spark, "termloom.rowsPerTask")).alias("salts")
+        hot[end] = Lookup.of(links.groupBy(end).agg(salts).where("salts > 1"))
+    return links, hot
+
+
+def _pass_on(
+    finds: DataFrame, links: DataFrame, origin: str, target: str, hot: dict[str, Lookup]
+) -> DataFrame:
+    """The `best` find that reaches each `target` end of the links from their `origin` end."""
+    on = [origin]
+    if hot[origin].n_rows:
+        salts, on = F.coalesce("salts", F.lit(1)), [origin, "salt"]
+        finds, links = (hot[origin].join(rows, [origin], "left") for rows in (finds, links))
+        finds = finds.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        links = links.withColumn("salt", F.pmod(F.xxhash64(target), salts))
+    hops = F.col("best.hops") + (F.col("cost") if target == "via" else 0)
+    best = F.min(F.struct(hops.alias("hops"), "best.seed")).alias("best")
+    return finds.join(links.hint("merge"), on).groupBy(target).agg(best)

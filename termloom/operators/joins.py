@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from termloom.runtime import materialize, tuning
+from termloom.runtime import materialize, shuffle_partitions, tuning
 
 # Only this many keys are tiled, heaviest first, which bounds the broadcast of the tiling.
 # Any further key has under a ten-thousandth of the work and is joined in one piece.
@@ -59,6 +59,25 @@ def lookup_join(
     return Lookup.of(table).join(facts, on, how)
 
 
+def convert_distinct(
+    rows: DataFrame,
+    columns: Sequence[str],
+    convert: Callable[[Column], Column],
+    is_affected: Callable[[Column], Column],
+) -> DataFrame:
+    """Replace the affected values of `columns`, converting each distinct one once in all.
+
+    Only those values go through `convert`, so the rows themselves never wait on a Python worker.
+    """
+    values = rows.select(F.explode(F.array(*columns)).alias("_value"))
+    distinct = values.where(is_affected(F.col("_value"))).distinct()
+    converted = Lookup.of(distinct.withColumn("_converted", convert(F.col("_value"))))
+    for name in columns:
+        joined = converted.join(rows.withColumn("_value", F.col(name)), ["_value"], "left")
+        rows = joined.withColumn(name, F.coalesce("_converted", name)).select(rows.columns)
+    return rows
+
+
 def pair_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], sizes: DataFrame | None = None
 ) -> DataFrame:
@@ -78,6 +97,37 @@ def pair_join(
     return _tiled_join(left, right, on, "inner", tiling)
 
 
+def pairs_within(rows: DataFrame, group: str, item: str) -> DataFrame:
+    """Each `group` with every two of its distinct items, once, as `a` and the larger `b`.
+
+    It is for results that are pairs. A large group is cut into chunks, and a task expands one
+    chunk or two.
+    """
+    side = math.isqrt(tuning(rows.sparkSession, "termloom.rowsPerTask"))
+    large = rows.groupBy(group).agg(F.ceil(F.count("*") / side).alias("_chunks")).where("_chunks > 1")
+    chunks = (
+        lookup_join(rows, large, [group], "left")
+        .groupBy(group, F.pmod(F.xxhash64(item), "_chunks").alias("_chunk"))
+        .agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    )
+    chunks = materialize(chunks.where("size(_items) > 1 OR _chunk IS NOT NULL"))
+    inside = chunks.selectExpr(group, "_items", "posexplode(_items) AS (_at, a)").selectExpr(
+        group, "a", "explode(slice(_items, _at + 2, size(_items))) AS b"
+    )
+    cut = chunks.where("_chunk IS NOT NULL")
+    later = cut.where("_chunk > 0").selectExpr(
+        group, "_items AS _others", "explode(sequence(0, _chunk - 1)) AS _chunk"
+    )
+    across = (
+        cut.join(later, [group, "_chunk"])
+        .repartition(shuffle_partitions(rows.sparkSession))
+        .selectExpr(group, "_others", "explode(_items) AS _one")
+        .selectExpr(group, "_one", "explode(_others) AS _other")
+        .selectExpr(group, "least(_one, _other)", "greatest(_one, _other)")
+    )
+    return inside.union(across)
+
+
 def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of each key on both sides, as `n_left` and `n_right`."""
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))

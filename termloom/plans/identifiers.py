@@ -44,7 +44,7 @@ def unknown_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the expansion that each source uses for each prefix, and where it uses several."""
     tables = Tables(spark, data_dir)
-    return identifiers.source_expansions(tables.resolved())
+    return identifiers.source_expansions(tables.registry.attach_ids(_uri_counts(tables)))
 
 
 def uri_round_trip_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,11 @@ def build_curie_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = observed_expansions(spark, data_dir)
     maps = materialize(identifiers.curie_maps(tables.published, observed, tables["curie_prefixes"]))
     missing = maps.where("origin = 'missing'").groupBy("prefix").count()
-    for prefix, n_files in missing.orderBy(F.desc("count"), "prefix").take(_LOGGED_PREFIXES):
+    commonest = missing.orderBy(F.desc("count"), "prefix").take(_LOGGED_PREFIXES)
+    for prefix, n_files in commonest:
         log.warning("no expansion for the prefix %r, which %d files use", prefix, n_files)
+    if len(commonest) == _LOGGED_PREFIXES:
+        log.warning("%d prefixes in all have no expansion", missing.count())
     return maps
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termloom.analysis.identifiers import uri_counts
 from termloom.analysis.releases import with_all_cells
 from termloom.functions.curies import is_builtin, local_id_of, prefix_of
+from termloom.functions.text import decode_entities, has_ampersand
 from termloom.operators import clean
 from termloom.operators.consolidate import (
     EXAMPLES_PER_SOURCE,
@@ -21,6 +22,7 @@ from termloom.operators.consolidate import (
     consolidate,
     mapping_columns,
 )
+from termloom.operators.joins import convert_distinct
 from termloom.operators.ordering import in_range_blocks, number_rows, top_per_group
 from termloom.operators.render import SET_ORDER, SHARD_ORDER, assign_files, with_headers
 from termloom.settings import Catalogue, Layout
@@ -88,7 +90,8 @@ def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode both labels of every trait annotation, calling the decoder on distinct values only."""
-    return clean.decode_labels(clean.trim_cells(Tables(spark, data_dir).traits))
+    traits, labels = Tables(spark, data_dir).traits, ["property_value", "object_label"]
+    return convert_distinct(clean.trim_cells(traits), labels, decode_entities, has_ampersand)
 
 
 def attach_object_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from termloom.plans import inputs
 from termloom.runtime import local_table
 from tests.brute_force.builds import by_source
 from tests.brute_force.data import Data, day_of, pieces, trim
-from tests.helpers import rows_of, sample_data
+from tests.helpers import rows_of, sample_data, write_tables
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -77,3 +77,8 @@ def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, data):
                     <= bisect_right(lags, lag) + slack
                 )
     assert not reported
+
+
+def test_an_empty_table_still_has_its_total(spark, tmp_path):
+    counts = inputs.approx_distinct_counts(spark, write_tables(tmp_path))
+    assert rows_of(counts) == [("total", "", 0, 0, 0, 0)]

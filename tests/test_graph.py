@@ -23,12 +23,25 @@ def test_components_of_a_long_path_a_hub_and_scattered_edges(spark):
     assert sorted(components) == sorted(map(sorted, connected(edges)))
 
 
-def test_nearest_seed_goes_by_hops_then_by_name(spark):
+def test_nearest_seed_goes_by_hops_then_by_name(spark, either_scale):
     members = {"1": "Ya", "2": "abc", "3": "Xd", "4": "db", "5": "ce", "6": "fg", "7": "Z"}
     rows = [(node, via) for via, nodes in members.items() for node in nodes]
+    rows += [(f"e{n}", "5") for n in range(20)] + [(end, f"8{n}") for end in "ac" for n in range(20)]
     memberships = local_table(spark, rows, "node string, via string")
     reached = [("a", "Y", 1), ("d", "X", 1), ("b", "X", 2), ("c", "Y", 2), ("e", "Y", 3)]
     assert_same_rows(
-        nearest_seeds(memberships, memberships.where("node IN ('X', 'Y', 'Z')")),
-        [(seed, seed, 0) for seed in "XYZ"] + reached,
+        nearest_seeds(memberships, memberships.where("node IN ('X', 'Y', 'Z')"), hops_per_pass=2),
+        [(seed, seed, 0) for seed in "XYZ"] + reached + [(f"e{n}", "Y", 3) for n in range(20)],
     )
+
+
+def test_a_long_chain_takes_few_jobs_per_hop(spark):
+    rows = [(node + step, node) for node in range(200) for step in (0, 1)]
+    memberships, context = local_table(spark, rows, "node int, via int"), spark.sparkContext
+    context.setJobGroup("chain", "a long chain")
+    try:
+        found = nearest_seeds(memberships, memberships.where("node = 0"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("chain")) < 4 * 200
+    assert_same_rows(found, [(node, 0, node) for node in range(201)])

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import Lookup, pair_join
+from termloom.operators.joins import convert_distinct, Lookup, pair_join
 from termloom.operators.ordering import (
     in_range_blocks,
     least_from_here,
@@ -94,3 +94,17 @@ def test_an_oversized_table_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 2 rows"):
         collect_bounded(spark.range(3), 2, "rows")
+
+
+def test_each_distinct_value_is_converted_once_in_the_whole_table(spark, either_scale):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def shout(value):
+        calls.add(1)
+        return value.upper()
+
+    rows = spark.range(0, 600, 1, 4).selectExpr("concat('v', id % 5) AS a", "if(id < 9, 'v1', null) AS b")
+    converted = convert_distinct(rows, ["a", "b"], shout, lambda value: value != "v0")
+    assert_same_rows(converted, rows.selectExpr("if(a = 'v0', a, upper(a))", "upper(b)"))
+    assert calls.value == 4

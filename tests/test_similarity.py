@@ -9,13 +9,14 @@ import pytest
 
 from termloom.operators import edit_distance
 from termloom.operators.blocking import candidate_pairs
-from termloom.operators.edit_distance import one_edit_links, within_two_edits
+from termloom.operators.edit_distance import nearest_within_two_edits, one_edit_links
 from termloom.operators.set_similarity import similar_sets
 from termloom.runtime import local_table
 from tests.brute_force.published import connected, within
 from tests.helpers import assert_same_rows, rows_of
 
 LETTERS = "ab𝛽1"
+HAN = [chr(0x4E00 + number) for number in range(300)]
 
 
 def mutants(rng, lengths, copies):
@@ -33,31 +34,50 @@ def mutants(rng, lengths, copies):
 
 
 @pytest.mark.parametrize("comparisons_per_row", [0.05, 1000])
-def test_no_pair_within_two_edits_is_missed(spark, comparisons_per_row):
+def test_no_nearest_text_within_two_edits_is_missed(spark, comparisons_per_row):
     texts = mutants(random.Random(0), [1, 2, 3, 4, 5, 7, 10, 13, 30], copies=40)
-    queries, targets = texts[::2], texts[1::2]
+    rng = random.Random(1)
+    texts += sorted({"".join(rng.choices("cdefghij", k=rng.randint(1, 7))) for _ in range(1500)})
+    queries, targets = texts, texts[::4]
     tables = (local_table(spark, zip(side), "text string") for side in (queries, targets))
-    assert_same_rows(
-        within_two_edits(*tables, comparisons_per_row).distinct(),
-        [(a, b, 2 - within(a, b, 1)) for a in queries for b in targets if within(a, b, 2)],
-    )
+    expected = []
+    for a in queries:
+        near = [(2 - within(a, b, 1) - (a == b), b) for b in targets if within(a, b, 2)]
+        expected += [(a, b, distance) for distance, b in sorted(near)[:1]]
+    assert_same_rows(nearest_within_two_edits(*tables, comparisons_per_row), expected)
 
 
-def test_a_shared_wording_does_not_make_all_pairs_candidates(spark, monkeypatch):
-    rng = random.Random(0)
-    texts = [
-        f"{''.join(rng.choices(string.ascii_lowercase, k=8))} syndrome type" for _ in range(1000)
-    ]
-    table = local_table(spark, zip(texts), "text string")
+@pytest.fixture
+def n_candidates(spark, monkeypatch):
+    """How many pairs are compared when some texts are matched against themselves."""
     candidates = []
 
     def recording(*arguments):
         candidates.append(candidate_pairs(*arguments))
         return candidates[-1]
 
+    def count(n_texts, alphabet, length, wording):
+        rng = random.Random(0)
+        texts = ["".join(rng.choices(alphabet, k=length)) + wording for _ in range(n_texts)]
+        table = local_table(spark, zip(texts), "text string")
+        nearest_within_two_edits(table, table)
+        return candidates[-1].count()
+
     monkeypatch.setattr(edit_distance, "candidate_pairs", recording)
-    within_two_edits(table, table)
-    assert len(texts) <= candidates[0].count() < len(texts) ** 2 / 20
+    return count
+
+
+def test_a_shared_wording_does_not_make_all_pairs_candidates(n_candidates):
+    assert 1000 <= n_candidates(1000, string.ascii_lowercase, 8, " syndrome type") < 1000**2 / 20
+
+
+def test_short_labels_do_not_make_all_pairs_candidates(n_candidates):
+    assert 1000 <= n_candidates(1000, HAN, 2, "") < 1000**2 / 20
+
+
+def test_candidates_grow_linearly_although_all_long_labels_are_two_edits_apart(n_candidates):
+    few, many = (n_candidates(n, HAN, 2, " syndrome type") for n in (1000, 3000))
+    assert many < 3.3 * few
 
 
 def test_one_edit_links_connect_the_same_texts_as_all_pairs(spark):
