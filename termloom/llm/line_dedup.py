@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.documents import KEY, key, save, unwrap, workspace, wrap
+from termloom.llm.documents import save, unwrap, workspace
 from termloom.operators.joins import Lookup
 
 _WHITE_SPACE = " \t\v\f\r"
@@ -27,39 +27,58 @@ def remove_boilerplate(
     stays null and has no lines. A page with a null host belongs to no site and is left as it is.
     """
     host = (F.col(host) if isinstance(host, str) else host).alias("host")
-    pages = docs.select(*key(), host, F.transform(_lines("text"), _line_hash).alias("hashes"))
-    pages = pages.where("host IS NOT NULL")
+    rows = docs.select(host, F.struct("*").alias("row"))
+    rows = Lookup(_boilerplate(docs, host, max_ratio, min_pages)).join(rows, ["host"], "left")
+    halving = F.sequence(F.floor(F.log2(F.array_size("boilerplate"))), F.lit(0))
+    rows = rows.withColumns(
+        {
+            "lines": _lines("row.text"),
+            "steps": F.transform(halving, lambda power: F.pow(2, power).cast("int")),
+        }
+    ).withColumn("staying", F.filter("lines", lambda line: ~_is_boilerplate(line)))
+    n_lines, n_staying = (
+        F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "staying")
+    )
+    text = F.array_join("staying", "\n")
+    return unwrap(rows, {"text": text, "n_lines": n_lines, "n_removed_lines": n_lines - n_staying})
+
+
+def _boilerplate(docs: DataFrame, host: Column, max_ratio: float, min_pages: int) -> DataFrame:
+    """The sorted hashes of each host's `boilerplate`.
+
+    However many pages a host has, these are at most its lines per page divided by `max_ratio`.
+    """
+    pages = docs.select(host, "text").where("host IS NOT NULL")
+    hashes = F.array_distinct(F.transform(_lines("text"), _line_hash))
+    frequent = (
+        pages.select("host", F.explode(hashes).alias("line"))
+        .where("line IS NOT NULL")
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("line_pages"))
+        .where(F.col("line_pages") >= min_pages)
+    )
     with workspace(docs.sparkSession) as work:
         totals = Lookup(save(pages.groupBy("host").agg(F.count("*").alias("host_pages")), work))
-        # The outer explode spares Spark a filter that would hash every line a second time.
-        frequent = (
-            pages.select("host", F.explode_outer(F.array_distinct("hashes")).alias("line"))
-            .where("line IS NOT NULL")
-            .groupBy("host", "line")
-            .agg(F.count("*").alias("line_pages"))
-            .where(F.col("line_pages") >= min_pages)
-        )
-        boilerplate = (
+        return save(
             totals.join(save(frequent, work), ["host"])
             .where(F.col("line_pages") / F.col("host_pages") > max_ratio)
-            .select("host", "line")
+            .groupBy("host")
+            .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
         )
-        lines = pages.select(*KEY, "host", F.posexplode_outer("hashes").alias("number", "line"))
-        hits = Lookup(save(boilerplate, work)).join(lines, ["host", "line"], "left_semi")
-        dropped = save(hits.groupBy(*KEY, "host").agg(F.collect_set("number").alias("dropped")))
-
-    rows = wrap(docs, host).join(dropped, [*KEY, "host"], "left")
-    rows = rows.withColumn("lines", _lines("row.text"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
-    return unwrap(
-        rows,
-        {
-            "text": F.coalesce(shortened, "row.text"),
-            "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
-            "n_removed_lines": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
-        },
-    )
+
+
+def _is_boilerplate(line: Column) -> Column:
+    """A binary search of `boilerplate`, by `steps` that halve down to one."""
+
+    def advance(search: Column, step: Column) -> Column:
+        is_reached = F.get("boilerplate", search["at"] + step) <= search["hash"]
+        return search.withField("at", search["at"] + F.when(is_reached, step).otherwise(0))
+
+    def is_found(search: Column) -> Column:
+        return F.get("boilerplate", search["at"]) == search["hash"]
+
+    start = F.struct(F.lit(0).alias("at"), _line_hash(line).alias("hash"))
+    return F.aggregate("steps", start, advance, is_found).eqNullSafe(True)
 
 
 def _lines(text: str) -> Column:
