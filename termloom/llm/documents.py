@@ -55,6 +55,11 @@ def unwrap(rows: DataFrame, outputs: Mapping[str, Column] | None = None) -> Data
     return rows.select(*own, *[column.alias(name) for name, column in remaining.items()])
 
 
+def join_findings(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on `KEY`. Findings are small beside texts, so they are hashed and no text is sorted."""
+    return texts.join(findings.hint("shuffle_hash"), KEY, how)
+
+
 def workspace(spark: SparkSession) -> AbstractContextManager[Folder]:
     """A new shared folder for tables that are needed only until the block ends."""
     return Folder(spark, shared_root(spark)).staging()

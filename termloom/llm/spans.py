@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.documents import KEY, save, unwrap, wrap
+from termloom.llm.documents import KEY, join_findings, save, unwrap, wrap
 
 _SPANS = "array<struct<start:long,end:long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -52,7 +52,7 @@ def _cut(docs: DataFrame, spans: DataFrame, whole_characters: bool) -> DataFrame
         return pa.StructArray.from_arrays(columns, ["kept", "removed"])
 
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))
-    rows = wrap(docs).join(spans, KEY, "left").withColumn("cut", cut(affected, "spans"))
+    rows = join_findings(wrap(docs), spans, "left").withColumn("cut", cut(affected, "spans"))
     return rows.withColumn("removed", F.col("cut.removed"))
 
 

@@ -27,6 +27,7 @@ from termloom.llm.arrays import slabs, with_columns
 from termloom.llm.documents import (
     KEY,
     KEY_SCHEMA,
+    join_findings,
     key,
     save,
     shuffle_partitions,
@@ -243,7 +244,7 @@ def _contexts(docs: DataFrame, matches: DataFrame, work: Folder) -> DataFrame:
     wanted = matches.groupBy(*KEY).agg(
         F.sort_array(F.collect_set(F.struct(*_EXTENT))).alias("wanted")
     )
-    texts = docs.select(*key(), text_bytes()).join(save(wanted, work), KEY)
+    texts = join_findings(docs.select(*key(), text_bytes()), save(wanted, work))
     return texts.mapInArrow(fetch, _CONTEXT_SCHEMA)
 
 
