@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLAB_BYTES = 2 << 20
+# 2**64 over the golden ratio. Multiplying by it spreads any bit over the high ones.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:

@@ -71,8 +71,3 @@ def save(rows: DataFrame, work: Folder | None = None) -> DataFrame:
     path = work / uuid.uuid4().hex if work else new_folder(spark, "corpus")
     rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,24 +10,23 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import bounds_of, run_starts, slabs
-from termloom.llm.documents import save, shuffle_partitions, text_bytes
+from termloom.llm.arrays import bounds_of, slabs
+from termloom.llm.documents import save, text_bytes
+from termloom.llm.key_counts import frequent_keys
 from termloom.llm.suffix_tree import Growth, RunFinder, Tokens, estimate, gains
+from termloom.runtime import shuffle_partitions
 
 MAX_TREE_BYTES = 512 << 20
 
 _SLAB_BYTES = 12 << 20
 _TOKENS_PER_SHARD = 2_000_000
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -144,44 +143,13 @@ def _count_words(batches):
 def _frequent_runs(
     texts: DataFrame, words: pa.Array, keys: list[np.ndarray], least: int, shards: int
 ) -> pa.Table:
-    """The sorted `key` and the `count` of the next level's runs that occur `least` times.
-
-    Most candidates are rare, so each slab sends its counts to a shard as one compressed packet
-    rather than as a row per candidate.
-    """
+    """The sorted `key` and the `count` of the next level's runs that occur `least` times."""
     tree = _broadcast(texts.sparkSession, words, keys)
 
-    def count(batches):
+    def candidates(batches):
         finder = RunFinder(*tree.value)
-        for slab in slabs(batches, _SLAB_BYTES):
-            found, counts = np.unique(finder.candidates(Tokens(slab["content"])), return_counts=True)
-            homes = (found.view(np.uint64) * _MIXER >> np.uint64(32)) % np.uint64(shards)
-            order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
-            cuts = np.flatnonzero(run_starts(homes[order]))
-            parts = (order[first:end] for first, end in pairwise([*cuts, len(order)]))
-            packets = pa.array([_packet(found[part], counts[part]) for part in parts], pa.binary())
-            yield pa.record_batch({"shard": homes[order[cuts]].astype(np.int64), "packet": packets})
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        found, counts = np.hstack([_unpacked(packet.as_py()) for packet in shard["packet"]])
-        order = np.argsort(found, kind="stable")
-        firsts = np.flatnonzero(run_starts(found[order]))
-        found, counts = found[order[firsts]], np.add.reduceat(counts[order], firsts)
-        return pa.table({"key": found[counts >= least], "count": counts[counts >= least]})
-
-    packets = texts.mapInArrow(count, "shard long, packet binary")
-    frequent = packets.groupBy("shard").applyInArrow(add_up, "key long, count long").toArrow()
+        return (finder.candidates(Tokens(slab["content"])) for slab in slabs(batches, _SLAB_BYTES))
+
+    frequent = frequent_keys(texts, candidates, least, shards).toArrow()
     tree.destroy()
     return frequent.sort_by("key")
-
-
-def _packet(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted keys as gaps, and their counts, compressed byte plane by byte plane."""
-    numbers = np.concatenate([np.diff(keys, prepend=0), counts]).astype("<i8")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpacked(packet: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1)
-    gaps, counts = planes.T.copy().view("<i8").reshape(2, -1)
-    return np.stack([np.cumsum(gaps), counts])

@@ -16,13 +16,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import Words, ranges, slabs
+from termloom.llm.arrays import MIXER, Words, ranges, slabs
 from termloom.llm.documents import KEY, key, save, text_bytes, workspace
 
 THRESHOLD = 0.7
 
 _MAX_BUCKET_BITS = 24
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _GRAM_SIZES = (3, 4)
 # Two buckets are not hashed to. One ends every text. The other replaces the buckets of a word that
 # is said twice in a row, so that stuffing is learned for all words at once.
@@ -95,11 +94,15 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """Choose by id and size, and only then fetch the chosen texts."""
     labels = labels.where(F.col("quality").isin(0, 1))
     labels = labels.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    draw = (F.xxhash64("doc") / 2.0**64 + 0.5).alias("draw")
     sizes = docs.select(*key(), "doc_id", F.length(text_bytes()).alias("size")).distinct()
-    drawn = sizes.join(labels, "doc_id").orderBy(F.xxhash64("doc"), *KEY)
     total = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("size", *KEY))
-    chosen = drawn.limit(training.max_examples).withColumn("total", total)
     with workspace(docs.sparkSession) as work:
+        labelled = save(sizes.join(labels, "doc_id").select("*", draw), work)
+        # Only about twice as many rows as are wanted reach the task that picks the lowest draws.
+        share = (2 * training.max_examples + 100) / max(labelled.count(), 1)
+        drawn = labelled.where(F.col("draw") < share).orderBy("draw", *KEY)
+        chosen = drawn.limit(training.max_examples).withColumn("total", total)
         chosen = save(chosen.where(F.col("total") <= training.max_bytes), work)
         texts = docs.select(*key(), text_bytes()).join(F.broadcast(chosen), KEY)
         sample = texts.dropDuplicates(KEY).select(*KEY, "content", "quality").toArrow()
@@ -144,13 +147,13 @@ class _Features:
         # A word's pair is with the next word; for a text's last word it is the end marker.
         hashes, following = hashes[self._codes], np.roll(hashes[self._codes], -1)
         self._pairs = np.where(
-            hashes == following, _DOUBLED_WORD, self._bucket(hashes * _MIXER + following)
+            hashes == following, _DOUBLED_WORD, self._bucket(hashes * MIXER + following)
         )
         self._pairs[words.bounds[1:][words.counts > 0] - 1] = _END
         self._is_doubled = self._pairs == _DOUBLED_WORD
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
-        high = ((hashes ^ (hashes >> np.uint64(29))) * _MIXER) >> np.uint64(32)
+        high = ((hashes ^ (hashes >> np.uint64(29))) * MIXER) >> np.uint64(32)
         return ((high * np.uint64(self._n_buckets - 2)) >> np.uint64(32)).astype(np.int32) + 2
 
     def _word_buckets(self, words: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -164,7 +167,7 @@ class _Features:
         table[starts[:-1], -1] = self._bucket(hashes)
         grams, in_word = points[:n], np.ones(n, bool)
         for size in range(2, max(_GRAM_SIZES) + 1):
-            grams = grams * _MIXER + points[size - 1 :][:n]
+            grams = grams * MIXER + points[size - 1 :][:n]
             if size in _GRAM_SIZES:
                 table[:, _GRAM_SIZES.index(size)] = np.where(in_word, self._bucket(grams), -1)
             in_word &= is_letter[size - 1 :][:n]

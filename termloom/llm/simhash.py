@@ -18,19 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import Words, ranges, slabs, with_columns
-from termloom.llm.documents import (
-    KEY,
-    KEY_SCHEMA,
-    key,
-    save,
-    shuffle_partitions,
-    text_bytes,
-    unwrap,
-    workspace,
-    wrap,
-)
+from termloom.llm.documents import KEY, KEY_SCHEMA, key, save, text_bytes, unwrap, workspace, wrap
 from termloom.operators.graph import connected_components
 from termloom.operators.joins import Lookup, pair_join
+from termloom.runtime import shuffle_partitions
 from termloom.storage import Folder
 
 SHINGLE_WORDS = 4

@@ -24,19 +24,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import slabs, with_columns
-from termloom.llm.documents import (
-    KEY,
-    KEY_SCHEMA,
-    join_findings,
-    key,
-    save,
-    shuffle_partitions,
-    text_bytes,
-    workspace,
-)
+from termloom.llm.documents import KEY, KEY_SCHEMA, join_findings, key, save, text_bytes, workspace
 from termloom.llm.spans import cut_text, per_document
 from termloom.llm.suffix_sorting import Sampling, extend_matches, suffix_array, whole_tiles
 from termloom.operators.joins import Lookup
+from termloom.runtime import shuffle_partitions
 from termloom.storage import Folder
 
 MIN_LENGTH = 400

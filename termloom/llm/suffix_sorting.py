@@ -17,13 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from termloom.llm.arrays import flatten, run_starts, unflatten, with_columns
+from termloom.llm.arrays import MIXER, flatten, run_starts, unflatten, with_columns
 from termloom.llm.documents import KEY
 
 _MAX_DEPTH = 64
 _WINDOWS_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 12
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -98,7 +97,7 @@ def _anchors(data: np.ndarray, sampling: Sampling) -> tuple[np.ndarray, np.ndarr
     anchors, starts = [], []
     for base in range(0, n_windows, _WINDOWS_AT_ONCE):
         end = min(base + _WINDOWS_AT_ONCE, n_windows) + sampling.offsets - 1
-        hashes = (grams[base:end] << unused_bits) * _MIXER
+        hashes = ~((grams[base:end] << unused_bits) * MIXER)
         lowest = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
         width = 1
         while width < sampling.offsets:

@@ -5,10 +5,11 @@ from functools import cache
 
 import pytest
 
+from termloom.llm.key_counts import frequent_keys
 from termloom.llm.language_model import fit
 from termloom.llm.suffix_tree import Growth
 from tests.brute_force.data import grouped
-from tests.helpers import rows_of
+from tests.helpers import assert_same_rows, rows_of
 from tests.llm.brute_force import lower_words, nulls_last
 from tests.llm.corpus import odd_rows, table
 
@@ -101,6 +102,17 @@ def test_long_contexts_help_on_held_out_text(spark):
     assert base < short < 1.5 * long
 
 
+def test_counts_are_exact_over_several_rounds(spark):
+    rows = spark.range(0, 20_000, 1, 5).selectExpr("xxhash64(id * id % 1201 div 2) AS key")
+
+    def keys_of(batches):
+        return (batch["key"].to_numpy() for batch in batches)
+
+    expected = rows.groupBy("key").count().where("count >= 50")
+    assert_same_rows(frequent_keys(rows, keys_of, least=50, shards=20, fan_out=3), expected)
+    assert 0 < expected.count() < rows.distinct().count()
+
+
 def test_empty_tables(spark, no_docs):
     model = fit(no_docs)
     assert not rows_of(model.score(no_docs))
