@@ -8,13 +8,12 @@ checkpoint, that makes a restart neither lose nor double a row.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from termloom.runtime import scratch
+from termloom.runtime import scratch, session_defaults
 from termloom.sinks.merge_table import MergeTable
 
 # State goes to RocksDB rather than the heap, unless the session has made its own choice.
@@ -27,18 +26,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A streaming query with its checkpoint and tables in `work_dir`."""
 
@@ -88,7 +75,7 @@ class StreamJob(ABC):
                 self.apply(batch, batch_id)
 
         writer = self.prepare(stream).writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
-        with _state_defaults(stream.sparkSession):
+        with session_defaults(stream.sparkSession, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.work_dir}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
