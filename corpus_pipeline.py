@@ -15,6 +15,11 @@ from termloom.llm.packing import pack
 from termloom.llm.queries import SEQUENCE_TOKENS, quality_model, read_documents, training_pieces
 from termloom.llm.simhash import drop_near_copies
 from termloom.llm.suffix_dedup import remove_repeated_strings
+from termloom.runtime import new_folder, scratch
+from termloom.storage import Folder
+
+# Fifty words of prose are at least this long.
+PASSAGE_BYTES = 250
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +39,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every string of 400 bytes that occurs twice. Every document stays, even if emptied."""
-    return _with_new_text(remove_repeated_strings(_shielded(docs)))
+    """Remove every passage that occurs twice, everywhere. Every document stays, even if emptied."""
+    return _with_new_text(remove_repeated_strings(_shielded(docs), PASSAGE_BYTES))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +59,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the documents, storing each result as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    docs, results = read_documents(spark, sf_dir), Folder(spark, new_folder(spark, "pipeline"))
     for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
+        with scratch(spark):
+            docs = save(stage(spark, docs, sf_dir), results)
     return docs
 
 
