@@ -60,7 +60,7 @@ def _divider(shards: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _scatter(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Packets of sorted `keys` by range of their hash, so that finer shards nest in coarser ones."""
+    """Packets of sorted `keys` by range of their hash, so finer shards nest in coarser ones."""
     half = np.uint64(32)
     homes = ((keys.view(np.uint64) * MIXER >> half) * np.uint64(shards) >> half).astype(np.int64)
     order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")

@@ -27,6 +27,7 @@ MAX_TREE_BYTES = 512 << 20
 
 _SLAB_BYTES = 12 << 20
 _TOKENS_PER_SHARD = 2_000_000
+_WALKED = "doc_id long, n_tokens long, frequent_score double, gain double, rare array<binary>"
 
 
 @dataclass(frozen=True)
@@ -71,17 +72,15 @@ class LanguageModel:
                     }
                 )
 
-        walked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes()).mapInArrow(
-            walk, "doc_id long, n_tokens long, frequent_score double, gain double, rare array<binary>"
-        )
-        walked = save(
-            walked.withColumns({"serial": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
-        )
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes())
+        added = {"serial": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
+        walked = save(texts.mapInArrow(walk, _WALKED).withColumns(added))
+        log_count = F.log10(F.col("count") + 1)
         seen = (
             walked.select("serial", F.explode("rare").alias("word"))
             .join(self.vocabulary, "word")
             .groupBy("serial")
-            .agg(F.count("*").alias("n_seen"), _exact_sum(F.log10(F.col("count") + 1)).alias("seen"))
+            .agg(F.count("*").alias("n_seen"), _exact_sum(log_count).alias("seen"))
         )
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
         base_score = F.col("frequent_score") + F.col("seen") - F.col("n_rare") * log_total
@@ -99,7 +98,7 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
-    """Learn from every row of `docs`. Without rows, every token is unknown and has probability 1."""
+    """Learn from every row of `docs`. Without rows, all tokens are unknown, with probability 1."""
     texts = docs.select(text_bytes())
     vocabulary = save(
         texts.mapInArrow(_count_words, "word binary, count long")

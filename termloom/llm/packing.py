@@ -18,7 +18,8 @@ from termloom.operators.ordering import in_range_blocks, number_rows
 from termloom.runtime import collect_bounded, parameter_table
 
 _SLOT_SCHEMA = (
-    "size long, first_rank long, last_rank long, first_sequence long, copies long, first_offset long"
+    "size long, first_rank long, last_rank long, "
+    "first_sequence long, copies long, first_offset long"
 )
 
 

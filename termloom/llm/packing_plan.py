@@ -62,7 +62,7 @@ def _classes(histogram: Mapping[int, int], capacity: int) -> list[list[int]]:
 def solve_configuration_lp(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
 ) -> dict[Contents, float]:
-    """How much of each configuration covers `demands`. Contents name the ascending `sizes` by index."""
+    """How much of each configuration, of indices into the ascending `sizes`, covers `demands`."""
     covered = np.zeros(len(sizes))
     solution = defaultdict(float)
     while (wanted := covered < 1 - 1e-9).any():
@@ -76,7 +76,7 @@ def solve_configuration_lp(
 
 
 def best_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The copies of each of the ascending `sizes` in the dearest knapsack, by dynamic programming."""
+    """The copies of the ascending `sizes` in the dearest knapsack, by dynamic programming."""
     worth = np.zeros(capacity + 1)
     for size, price in zip(sizes.tolist(), prices.tolist()):
         # An item, or a doubling of it, is useless if its room is already worth as much.

@@ -96,7 +96,7 @@ def _removal_counts() -> list[Column]:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every repeated string of 400 bytes; give what each text lost and a hash of the rest."""
+    """Remove all repeated strings of 400 bytes; give each text's loss and a hash of the rest."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return cut_bytes(docs, repeated_spans(docs)).select(
         "doc_id",
@@ -107,7 +107,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the texts that differ only in white space, and name the one of each group that stays."""
+    """Group the texts that differ only in white space, and name the one that stays of each."""
     digest = F.sha2(normalized(whole_text()), 256)
     return find_copies(read_documents(spark, data_dir), text_sha256=digest)
 
@@ -135,7 +135,7 @@ def byte_bpe_round_trip(
 
 
 def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep only the first occurrence of every run of sentences; give the texts and bytes removed."""
+    """Keep only the first occurrence of every run of sentences; give the texts and their loss."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return remove_repeated_sentences(docs).select("doc_id", "text", *_removal_counts())
 
@@ -168,7 +168,7 @@ def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each text by thresholds fitted to its language and source, and name the failed rules."""
+    """Judge each text by thresholds fitted to its language and source; name the failed rules."""
     return quality_rules.judge(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",

@@ -91,7 +91,8 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """One row of each group of near copies: that with the smallest id, and only once."""
-    keepers = save(find_near_copies(docs, shingle_words, radius).where("kept").select(*KEY).distinct())
+    keepers = find_near_copies(docs, shingle_words, radius).where("kept")
+    keepers = save(keepers.select(*KEY).distinct())
     return unwrap(wrap(docs).dropDuplicates(KEY).join(keepers, KEY))
 
 

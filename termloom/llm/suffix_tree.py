@@ -64,7 +64,7 @@ class Tokens:
 
 
 class RunFinder:
-    """Finds the frequent runs in texts, given the frequent `words` and the higher levels' `keys`."""
+    """Finds frequent runs in texts, given the frequent `words` and the higher levels' `keys`."""
 
     def __init__(self, words: pa.Array, keys: Sequence[np.ndarray]):
         self._words = words

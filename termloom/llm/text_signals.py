@@ -59,7 +59,7 @@ def _byte_counts(text: bytes) -> tuple[int, ...]:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
-    """Number the windows of each text by doubling their width, so that equal ones share a number."""
+    """Windows are numbered, doubling their width, so that equal ones in a text share a number."""
     n_words = len(words.starts)
     kinds = pd.factorize(words.owners * n_words + words.encoded()[0])[0]
     width = 1

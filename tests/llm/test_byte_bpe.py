@@ -23,7 +23,9 @@ def rank_file(tokenizer_dir):
 def library(rank_file):
     lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("t", pat_str=Splitting.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=Splitting.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.mark.parametrize("chunk_chars", [Splitting.chunk_chars, 3])

@@ -42,7 +42,8 @@ class PlainTree:
             run[-1]: self.probability(context[1:], run[-1]) for run in self.after.get(context, ())
         }
         own = {
-            word: (self.counts[*context, word] - growth.discount + growth.prior * p) / (n + growth.prior)
+            word: (self.counts[*context, word] - growth.discount + growth.prior * p)
+            / (n + growth.prior)
             for word, p in inherited.items()
         }
         rest = 1 - sum(own.values())
@@ -65,7 +66,9 @@ class PlainTree:
         )
 
 
-@pytest.mark.parametrize("growth", [Growth(), Growth(depth=2, min_probability=4e-4, min_divergence=3)])
+@pytest.mark.parametrize(
+    "growth", [Growth(), Growth(depth=2, min_probability=4e-4, min_divergence=3)]
+)
 def test_awkward_rows_score_as_under_a_plain_tree(docs, growth):
     plain = PlainTree([text for _, text, lang, _ in odd_rows() if lang != "de"], growth)
     for context in list(plain.after)[::97]:

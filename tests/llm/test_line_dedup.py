@@ -19,16 +19,21 @@ def test_awkward_rows_lose_exactly_their_hosts_boilerplate(docs, either_scale):
         (row[3], line) for row in odd_rows() for line in set(map(bare, (row[1] or "").split("\n")))
     )
     boilerplate = {
-        (host, line) for (host, line), n in having.items() if host and line and n >= 3 and n / pages[host] > 0.1
+        (host, line)
+        for (host, line), n in having.items()
+        if host and line and n >= 3 and n / pages[host] > 0.1
     }
     expected = []
     for doc_id, text, _, host in odd_rows():
         lines = [] if text is None else text.split("\n")
         kept = [line for line in lines if (host, bare(line)) not in boilerplate]
-        expected.append((doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept), "mine"))
+        text = text and "\n".join(kept)
+        expected.append((doc_id, text, len(lines), len(lines) - len(kept), "mine"))
     cleaned = remove_boilerplate(docs, max_ratio=0.1, min_pages=3)
     assert boilerplate
-    assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", "host"), expected)
+    assert_same_rows(
+        cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", "host"), expected
+    )
 
 
 def test_a_line_is_judged_by_its_own_site(spark):

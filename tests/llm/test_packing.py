@@ -57,7 +57,9 @@ def test_every_piece_of_odd_histograms_gets_one_place():
         checked_size({rng.randint(1, capacity): rng.choice(counts) for _ in range(6)}, capacity)
 
 
-@pytest.mark.parametrize(("name", "by_words"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_words"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_cached_words_give_the_ids_of_whole_texts(tokenizer_dir, name, by_words):
     tokenizer, rng = Tokenizer.from_file(f"{tokenizer_dir}/{name}"), random.Random(0)
     encoder = Encoder(tokenizer, cached_words=300)
@@ -93,7 +95,8 @@ def test_awkward_rows_are_cut_and_packed_without_gaps(docs, tokenizer_dir, eithe
 
 
 def test_columns_named_like_those_of_the_plan_pass_through(spark):
-    pieces = local_table(spark, [(3, "a", "b", "c")] * 2, "length int, rank string, row string, offset string")
+    schema = "length int, rank string, row string, offset string"
+    pieces = local_table(spark, [(3, "a", "b", "c")] * 2, schema)
     assert_same_rows(pack(pieces, 6), [(3, "a", "b", 0, 0), (3, "a", "b", 3, 0)])
 
 

@@ -27,7 +27,8 @@ def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = sorted([0.0] * 300 + [rng.lognormvariate(0, 3) for _ in range(2700)])
     rows = [("all", rng.randrange(7), value) for value in [*values, None]]
     given = local_table(spark, rows, "whole string, part int, value double")
-    merged = quantile_sketch.merge(quantile_sketch.sketch(given, ["whole", "part"], "value"), ["whole"])
+    parts = quantile_sketch.sketch(given, ["whole", "part"], "value")
+    merged = quantile_sketch.merge(parts, ["whole"])
     assert_same_rows(merged, quantile_sketch.sketch(given, ["whole"], "value"))
     wanted = {"low": 0.05, "middle": 0.5, "high": 0.99, "top": 1.0}
     [(_, n, *found)] = rows_of(quantile_sketch.quantiles(merged, ["whole"], wanted))

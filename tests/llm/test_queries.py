@@ -10,6 +10,7 @@ import pytest
 from termloom.llm import queries
 from tests.helpers import assert_same_rows, rows_of, sample_data
 from tests.llm import brute_force
+from tests.llm.brute_force import runs_of, uncovered
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,7 @@ def test_job_matches_its_statement(spark, folder, job, statement):
 def test_suffix_array_dedup(spark, folder, texts):
     contents = list(map(brute_force.utf8, texts.values()))
     expected = [
-        (doc_id, len(own), sum(gone), len(brute_force.runs_of(gone)), sha256(brute_force.uncovered(own, gone)))
+        (doc_id, len(own), sum(gone), len(runs_of(gone)), sha256(uncovered(own, gone)))
         for doc_id, own, gone in zip(texts, contents, brute_force.repeated_bytes(contents, 400))
     ]
     assert_same_rows(queries.suffix_array_dedup(spark, folder), expected)
@@ -66,13 +67,14 @@ def test_simhash_near_dedup(spark, folder, texts):
 
 
 def test_byte_bpe_round_trip(spark, folder, texts, tokenizer_dir):
+    round_trip = queries.byte_bpe_round_trip(spark, folder, tokenizer_dir)
     assert_same_rows(
-        queries.byte_bpe_round_trip(spark, folder, tokenizer_dir).select("doc_id", "decoded_sha256"),
+        round_trip.select("doc_id", "decoded_sha256"),
         [(doc_id, sha256(text.encode())) for doc_id, text in texts.items()],
     )
 
 
-def test_best_fit_packing_needs_hardly_more_sequences_than_the_tokens_fill(spark, folder, tokenizer_dir):
+def test_best_fit_packing_wastes_at_most_one_sequence(spark, folder, tokenizer_dir):
     pieces = queries.best_fit_packing(spark, folder, tokenizer_dir)
     [(used, least)] = rows_of(pieces.selectExpr("max(sequence_id) + 1", "ceil(sum(length) / 4096)"))
     assert least <= used <= least + 1
@@ -87,9 +89,11 @@ def test_sentence_span_dedup_accounts_for_every_byte(spark, folder, texts):
 
 
 def test_quality_scores_agree_with_held_out_labels(spark, folder, texts):
-    labels, scored = column(folder, "labels", "quality"), queries.quality_scores(spark, folder).collect()
+    labels = column(folder, "labels", "quality")
+    scored = queries.quality_scores(spark, folder).collect()
     assert {row.doc_id: row.held_out for row in scored} == {n: is_held_out(n, 4) for n in texts}
-    right = [row.predicted == labels[row.doc_id] for row in scored if row.held_out and row.doc_id in labels]
+    unseen = [row for row in scored if row.held_out and row.doc_id in labels]
+    right = [row.predicted == labels[row.doc_id] for row in unseen]
     assert sum(right) >= 0.9 * len(right) > 0
 
 

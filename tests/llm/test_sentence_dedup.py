@@ -3,7 +3,7 @@ import re
 import pytest
 
 from termloom.llm.sentence_dedup import SpanRule, remove_repeated_sentences
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows
 from tests.llm.brute_force import nulls_last, words
 from tests.llm.corpus import odd_rows, table
 
@@ -51,7 +51,10 @@ def test_awkward_rows_keep_only_first_occurrences(docs, rule):
 
 
 def test_a_passage_goes_but_short_sentences_that_recur_stay(spark):
-    passage = "The river rose all night long. By dawn it had reached the mill! Nobody had seen it so high before then. "
+    passage = (
+        "The river rose all night long. By dawn it had reached the mill! "
+        "Nobody had seen it so high before then. "
+    )
     texts = [f"Yes. No. Why? {passage}End.", f"Yes. No. Why? Other.\n{passage}Done."]
     cleaned = remove_repeated_sentences(table(spark, enumerate(texts))).select("doc_id", "text")
     assert_same_rows(cleaned, [(0, texts[0]), (1, "Yes. No. Why? Other.\nDone.")])
@@ -59,4 +62,4 @@ def test_a_passage_goes_but_short_sentences_that_recur_stay(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
-    assert rows_of(remove_repeated_sentences(table(spark, rows)).select("doc_id", "text").sort("doc_id")) == rows
+    assert_same_rows(remove_repeated_sentences(table(spark, rows)).select("doc_id", "text"), rows)
