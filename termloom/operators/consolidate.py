@@ -107,13 +107,14 @@ class Build:
         cells = {
             name: F.when(resolves, rows[name]) for name in MAPPING_COLUMNS if name in rows.columns
         }
+        ampersands = F.col("ampersands") if "ampersands" in rows.columns else F.lit(0)
         tally = aggregate_by(
             rows.withColumns({**cells, "uri": F.when(~resolves, rows.uri)}),
             [*key_of(rows), "uri"],
             *_merged_cells(rows),
             F.min("expansion").alias("expansion"),
             F.count_if(~F.col("uri").eqNullSafe("")).alias("n_rows"),
-            F.bit_or("ampersands" if "ampersands" in rows.columns else F.lit(0)).alias("ampersands"),
+            F.bit_or(ampersands).alias("ampersands"),
         )
         self._tally = materialize(tally)
 

@@ -104,9 +104,9 @@ def pairs_within(rows: DataFrame, group: str, item: str) -> DataFrame:
     chunk or two.
     """
     side = math.isqrt(tuning(rows.sparkSession, "termloom.rowsPerTask"))
-    large = rows.groupBy(group).agg(F.ceil(F.count("*") / side).alias("_chunks")).where("_chunks > 1")
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / side).alias("_chunks"))
     chunks = (
-        lookup_join(rows, large, [group], "left")
+        lookup_join(rows, sizes.where("_chunks > 1"), [group], "left")
         .groupBy(group, F.pmod(F.xxhash64(item), "_chunks").alias("_chunk"))
         .agg(F.sort_array(F.collect_list(item)).alias("_items"))
     )

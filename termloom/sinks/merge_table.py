@@ -147,4 +147,5 @@ class MergeTable:
         if not folders:
             return self._empty
         reader = self._empty.sparkSession.read.schema(self._empty.schema)
-        return reader.parquet(*[self._segments / name for name in folders], recursiveFileLookup=True)
+        uris = [self._segments / name for name in folders]
+        return reader.parquet(*uris, recursiveFileLookup=True)

@@ -123,7 +123,7 @@ class RawFiles:
 
     @classmethod
     def from_folder(cls, folder: Folder, paths: Iterable[str] | None = None) -> RawFiles:
-        """The given files of a folder, or all below it. Lines are stored, so they can be numbered."""
+        """Some files of a folder, or all below it. Lines are stored, so they can be numbered."""
         if paths is None:
             paths = (path for path in folder.files(hidden=True) if not _BOOKKEEPING.search(path))
         paths = list(paths)

@@ -81,7 +81,8 @@ def count_lines(lines: DataFrame) -> DataFrame:
             last_block, last_position = blocks[-1], positions[-1]
             yield pa.array(positions)
 
-    return lines.withColumn("position", position.asNondeterministic()(F.xxhash64("file_path", "block")))
+    block = F.xxhash64("file_path", "block")
+    return lines.withColumn("position", position.asNondeterministic()(block))
 
 
 def pin_lines(lines: DataFrame) -> DataFrame:

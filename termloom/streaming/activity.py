@@ -158,10 +158,9 @@ class UntaggedFollowUps(StreamJob):
         place = [*self._VALUE, "period"]
         reach = F.expr("explode(array(period, period + if(tag IS NULL, 1, -1)))")
         affected = Lookup.of(arrived.select(*self._VALUE, reach.alias("period")).distinct())
-        periods = collect_bounded(affected.rows.select("period").distinct(), _MAX_PERIODS, "periods")
-        nearby = self.records.read(
-            lambda rows: affected.join(rows, place, "left_semi"), [row.period for row in periods]
-        )
+        periods = affected.rows.select("period").distinct()
+        periods = [row.period for row in collect_bounded(periods, _MAX_PERIODS, "periods")]
+        nearby = self.records.read(lambda rows: affected.join(rows, place, "left_semi"), periods)
         self.followups.upsert(self._look_ahead(nearby), batch_id)
 
     def result(self) -> DataFrame:

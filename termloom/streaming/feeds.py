@@ -19,7 +19,7 @@ from termloom.streaming.job import StreamJob
 FILES_PER_BATCH = 2000
 BACKFILL_DELIVERIES = 3
 
-# By default Spark ignores files a week older than the newest, such as those moved in with their dates.
+# By default Spark ignores files a week older than the newest, as moved ones can be.
 _ANY_AGE = "10000000d"
 
 

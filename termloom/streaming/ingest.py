@@ -87,7 +87,8 @@ class FileIngest(StreamJob):
         def store_last_entry() -> None:
             for entry in self._listed.entries()[-1:]:
                 if not self.lines.has(entry):
-                    self._store(RawFiles.from_folder(self.landing, self._listed.files_of(entry)), entry)
+                    paths = self._listed.files_of(entry)
+                    self._store(RawFiles.from_folder(self.landing, paths), entry)
 
         store_last_entry()
         taken, named = self._listed.taken(), {source.file_name for source in self.sources}

@@ -96,7 +96,8 @@ class NewMappingFeed(StreamJob):
         arrived = materialize(aggregate_by(rows, STANDARD_KEY, first))
         # The release is narrowed to the batch's pairs where it is read, so it is not shuffled.
         pair = ["subject_label", "object_id"]
-        known = materialize(lookup_join(self._known, arrived.select(pair).distinct(), pair, "left_semi"))
+        wanted = arrived.select(pair).distinct()
+        known = materialize(lookup_join(self._known, wanted, pair, "left_semi"))
         publishers = known.groupBy(pair).agg(F.collect_set("source_name").alias("publishers"))
         new = arrived.join(known, list(STANDARD_KEY), "left_anti").join(publishers, pair, "left")
         others = F.array_size(F.array_remove("publishers", F.col("source_name")))

@@ -150,8 +150,8 @@ class Delivery:
         mappings, staged_for, paths_of = mappings.withColumns(supplied), {}, defaultdict(list)
 
         def stage(sources: Sequence[Source]) -> None:
-            files = release.stage(assign_files(mappings, sources), sources, build.set_orders(sources))
-            staged, listing = unfinished.enter_context(files)
+            placed, orders = assign_files(mappings, sources), build.set_orders(sources)
+            staged, listing = unfinished.enter_context(release.stage(placed, sources, orders))
             for file in listing:
                 staged_for[file.source_name] = staged
                 paths_of[file.source_name].append(file.set_path)
@@ -222,7 +222,8 @@ def build_release(
     release = Release(spark, output_dir, catalogue, set_order)
     with scratch(spark):
         if input_format == "text":
-            delivery, build = _build_from_folder(Folder(spark, input_dir), sources, registry, strict)
+            folder = Folder(spark, input_dir)
+            delivery, build = _build_from_folder(folder, sources, registry, strict)
         else:
             chunks = read_table(spark, "source_chunks", input_dir)
             delivery = Delivery(RawFiles.from_chunks(chunks), sources, strict)

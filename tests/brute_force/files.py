@@ -128,7 +128,7 @@ def set_order(config, raw_rows):
     order = ["subject_label", "subject_category", "object_label"]
     if "PROPERTY_TYPE" in roles and roles.index("PROPERTY_TYPE") < roles.index("PROPERTY_VALUE"):
         order[:2] = order[1::-1]
-    complete = [raw for raw in raw_rows if trim(raw["property_value"]) and trim(raw["semantic_tag"])]
+    complete = [r for r in raw_rows if trim(r["property_value"]) and trim(r["semantic_tag"])]
     for name, cell in [("subject_label", "property_value"), ("object_label", "object_label")]:
         if any("&" in (raw.get(cell) or "") for raw in complete):
             order.append(order.pop(order.index(name)))

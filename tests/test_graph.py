@@ -26,7 +26,8 @@ def test_components_of_a_long_path_a_hub_and_scattered_edges(spark):
 def test_nearest_seed_goes_by_hops_then_by_name(spark, either_scale):
     members = {"1": "Ya", "2": "abc", "3": "Xd", "4": "db", "5": "ce", "6": "fg", "7": "Z"}
     rows = [(node, via) for via, nodes in members.items() for node in nodes]
-    rows += [(f"e{n}", "5") for n in range(20)] + [(end, f"8{n}") for end in "ac" for n in range(20)]
+    rows += [(f"e{n}", "5") for n in range(20)]
+    rows += [(end, f"8{n}") for end in "ac" for n in range(20)]
     memberships = local_table(spark, rows, "node string, via string")
     reached = [("a", "Y", 1), ("d", "X", 1), ("b", "X", 2), ("c", "Y", 2), ("e", "Y", 3)]
     assert_same_rows(

@@ -104,7 +104,9 @@ def test_each_distinct_value_is_converted_once_in_the_whole_table(spark, either_
         calls.add(1)
         return value.upper()
 
-    rows = spark.range(0, 600, 1, 4).selectExpr("concat('v', id % 5) AS a", "if(id < 9, 'v1', null) AS b")
+    rows = spark.range(0, 600, 1, 4).selectExpr(
+        "concat('v', id % 5) AS a", "if(id < 9, 'v1', null) AS b"
+    )
     converted = convert_distinct(rows, ["a", "b"], shout, lambda value: value != "v0")
     assert_same_rows(converted, rows.selectExpr("if(a = 'v0', a, upper(a))", "upper(b)"))
     assert calls.value == 4

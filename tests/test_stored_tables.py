@@ -39,7 +39,8 @@ def test_batches_count_once_across_compactions(spark, tmp_path):
 
 
 def test_a_long_history_is_compacted_and_read_only_in_part(spark, tmp_path, monkeypatch):
-    table = MergeTable(spark, str(tmp_path), "key bigint, n bigint", part=F.expr("key % 8"), fan_in=2)
+    part = F.expr("key % 8")
+    table = MergeTable(spark, str(tmp_path), "key bigint, n bigint", part=part, fan_in=2)
     for batch in range(9):
         table.upsert(ones(spark, 16), batch)
     assert len(list((tmp_path / "segments").iterdir())) == 5
@@ -95,7 +96,7 @@ def test_an_incremental_build_continues_after_its_last_period(spark, odd, tmp_pa
     assert_same_rows(reopened().read(), builds.incremental_build(odd))
 
 
-def test_late_rows_join_their_quarters_and_earlier_files_are_not_read(spark, odd, growing, tmp_path):
+def test_late_rows_join_their_quarters_and_old_files_are_not_read(spark, odd, growing, tmp_path):
     annotations = pq.read_table(f"{odd.folder}/annotations.parquet")
     first, cut = growing / "annotations.parquet/0.parquet", len(annotations) * 95 // 100
 

@@ -99,7 +99,8 @@ def test_old_empty_and_hidden_files_count(spark, tmp_path):
             os.utime(file, (1, 1) if name == "old" else None)
         job.catch_up(raw_file_stream(job.landing))
     assert_same_rows(job.result().select("source_name"), [("new",), ("old",), ("_hidden",)])
-    assert_same_rows(job.quarantine.read().select("file_path", "verdict"), [("empty.csv", "bad_header")])
+    refused = job.quarantine.read().select("file_path", "verdict")
+    assert_same_rows(refused, [("empty.csv", "bad_header")])
 
 
 def test_annotations_count_however_old_their_file_is(spark, odd, tmp_path):
@@ -124,7 +125,7 @@ def test_a_table_that_grows_equals_the_batch_result_after_each_run(spark, odd, g
 
 
 @pytest.mark.parametrize("name", ["stream_label_conflicts", "stream_untagged_followup"])
-def test_a_small_batch_reads_little_of_the_compacted_history(spark, odd, tmp_path, monkeypatch, name):
+def test_a_small_batch_reads_little_of_the_history(spark, odd, tmp_path, monkeypatch, name):
     monkeypatch.setattr(StreamJob, "fan_in", 2)
     tables, scan, shares = Tables(spark, odd.folder), MergeTable._scan, []
     if name == "stream_label_conflicts":
