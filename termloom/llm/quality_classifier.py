@@ -119,7 +119,8 @@ def _descend(examples: list[Example], classes: list[int], training: Training) ->
     epochs = min(training.max_epochs, -(-training.steps // max(len(examples), 1)))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for step, index in enumerate(order):
-        buckets, shares = examples[index]
+        buckets, counts = examples[index]
+        shares = np.divide(counts, counts.sum(), dtype=np.float32)
         rate = training.learning_rate * (1 - step / len(order))
         vectors = embeddings.take(buckets, axis=0)
         average = shares @ vectors
@@ -186,7 +187,7 @@ class _Features:
         return np.where(counts > 0, sums / np.maximum(counts, 1), values[_END])
 
     def examples(self) -> Iterator[Example]:
-        """The distinct buckets of each text, and the share of each in its average."""
+        """The distinct buckets of each text, and how often it has each."""
         sizes = np.diff(self._own_bounds)
         for first, end in zip(self._words.bounds, self._words.bounds[1:]):
             codes = self._codes[first:end]
@@ -194,4 +195,4 @@ class _Features:
             own[np.repeat(self._is_doubled[first:end], sizes[codes])] = _DOUBLED_WORD
             pairs = self._pairs[first:end] if first < end else [_END]
             buckets, counts = np.unique(np.append(own, pairs), return_counts=True)
-            yield buckets, (counts / counts.sum()).astype(np.float32)
+            yield buckets, counts.astype(np.min_scalar_type(counts.max()))

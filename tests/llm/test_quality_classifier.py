@@ -40,8 +40,8 @@ def test_held_out_documents_are_told_apart(spark, marked, model):
 def test_awkward_rows_get_the_softmax_of_their_own_average_vector(docs, model):
     def by_itself(text):
         features = quality_classifier._Features(pa.array([utf8(text)]), len(model.embeddings))
-        [(buckets, shares)] = features.examples()
-        odds = np.exp(shares.astype(float) @ model.embeddings[buckets] @ model.output)
+        [(buckets, counts)] = features.examples()
+        odds = np.exp(counts / counts.sum() @ model.embeddings[buckets] @ model.output)
         return odds[1] / odds.sum()
 
     scored = rows_of(model.score(docs).select("text", "score", "predicted"))
