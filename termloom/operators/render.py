@@ -121,14 +121,13 @@ def header_lines(files: DataFrame) -> DataFrame:
     return lines.select("set_path", (F.col("index").cast("long") + 1).alias("line_no"), "line")
 
 
-def file_lines(
-    placed: DataFrame, files: DataFrame, set_orders: Mapping[str, Sequence[str]]
-) -> tuple[DataFrame, Column]:
-    """Everything that the files hold as `path`, `section` and `cells`, and the line of such a row.
+def arrange(
+    placed: DataFrame, set_orders: Mapping[str, Sequence[str]]
+) -> tuple[DataFrame, list[list[str]]]:
+    """Add each mapping's `cells`, in the order that its file is sorted by.
 
-    `section` puts header lines and the column names first. A mapping's `cells` are in the order
-    that its file is sorted by, so each is shuffled once and the line is rendered after the sort.
-    Unsharded sources follow their `set_orders`, or `SET_ORDER` if they have none.
+    `arrangement` tells which of the returned lists of columns that is. Unsharded sources follow
+    their `set_orders`, or `SET_ORDER` if they have none.
     """
     columns = [name for name in MAPPING_COLUMNS if name in placed.columns]
     sources_by_order = defaultdict(list)
@@ -142,11 +141,21 @@ def file_lines(
         for order in (SET_ORDER, SHARD_ORDER, *sources_by_order)
     ]
     cells = [F.when(F.col("arrangement") == n, F.array(a)) for n, a in enumerate(arrangements)]
-    body = placed.withColumn("arrangement", arrangement.otherwise(0)).select(
-        F.col("set_path").alias("path"),
-        F.lit(2**31 - 1).alias("section"),
-        F.coalesce(*cells).alias("cells"),
-        "arrangement",
+    numbered = placed.withColumn("arrangement", arrangement.otherwise(0))
+    return numbered.withColumn("cells", F.coalesce(*cells)), arrangements
+
+
+def file_lines(
+    placed: DataFrame, files: DataFrame, set_orders: Mapping[str, Sequence[str]]
+) -> tuple[DataFrame, Column]:
+    """Everything that the files hold as `path`, `section` and `cells`, and the line of such a row.
+
+    `section` puts header lines and the column names first. The cells double as the sort key, so
+    each is shuffled once and the line is rendered after the sort.
+    """
+    arranged, arrangements = arrange(placed, set_orders)
+    body = arranged.select(
+        F.col("set_path").alias("path"), F.lit(2**31 - 1).alias("section"), "cells", "arrangement"
     )
     above_the_rows = F.array_append("header", F.array_join("columns", "\t"))
     opening = files.select("set_path", F.posexplode(above_the_rows)).select(
@@ -154,9 +163,9 @@ def file_lines(
     )
 
     def cell(name: str) -> Column:
-        places = F.lit([arranged.index(name) for arranged in arrangements])
+        places = F.lit([columns.index(name) for columns in arrangements])
         return quote_cell(F.get("cells", F.get(places, "arrangement")))
 
-    mapping = F.concat_ws("\t", *map(cell, columns))
+    mapping = F.concat_ws("\t", *[cell(n) for n in MAPPING_COLUMNS if n in placed.columns])
     line = F.when(F.col("arrangement").isNull(), F.get("cells", 0)).otherwise(mapping)
     return body.union(opening), line.alias("line")

@@ -6,7 +6,7 @@ into other work. The full jobs call the same operators.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from termloom.operators.consolidate import (
 )
 from termloom.operators.joins import convert_distinct
 from termloom.operators.ordering import in_range_blocks, number_rows, top_per_group
-from termloom.operators.render import SET_ORDER, SHARD_ORDER, assign_files, with_headers
-from termloom.settings import Catalogue, Layout
+from termloom.operators.render import arrange, assign_files, with_headers
+from termloom.settings import Catalogue, Layout, Source
 from termloom.sources.raw_files import RawFiles
 from termloom.sources.text_lines import number_lines
 from termloom.storage import Folder
@@ -188,20 +188,22 @@ def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_files(tables.build(sharded).mappings, sharded)
 
 
-def _numbered(mappings: DataFrame, per: str, order: Sequence[str]) -> DataFrame:
-    order = [name for name in order if name in mappings.columns]
-    numbered = number_rows(in_range_blocks(mappings, [per, *order]), [per], order, "row_no")
+def _numbered(placed: DataFrame, per: str, set_orders: Mapping[str, Sequence[str]]) -> DataFrame:
+    arranged, _ = arrange(placed, set_orders)
+    numbered = number_rows(in_range_blocks(arranged, [per, "cells"]), [per], ["cells"], "row_no")
     return numbered.select(per, "row_no", "subject_label", "subject_category", "object_id")
 
 
 def sort_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each mapping its row number in its source's sorted set."""
-    return _numbered(Tables(spark, data_dir).mappings(), "source_name", SET_ORDER)
+    build = Tables(spark, data_dir).build()
+    as_one_file = build.set_orders([Source(name) for name in build.totals])
+    return _numbered(build.mappings.withColumn("bucket", F.lit(None)), "source_name", as_one_file)
 
 
 def sort_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each mapping of a sharded source its row number in its shard."""
-    return _numbered(assign_shards(spark, data_dir), "set_path", SHARD_ORDER)
+    return _numbered(assign_shards(spark, data_dir), "set_path", {})
 
 
 def build_curie_map(spark: SparkSession, data_dir: str) -> DataFrame:

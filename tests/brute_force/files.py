@@ -123,8 +123,8 @@ def header(data, path, rows, observed):
     return [line for line in lines if line]
 
 
-def set_order(config, raw_rows):
-    roles = [e["role_name"] for e in config.column_map or () if e and e["input_name"] is not None]
+def set_order(column_map, raw_rows):
+    roles = [e["role_name"] for e in column_map or () if e and e["input_name"] is not None]
     order = ["subject_label", "subject_category", "object_label"]
     if "PROPERTY_TYPE" in roles and roles.index("PROPERTY_TYPE") < roles.index("PROPERTY_VALUE"):
         order[:2] = order[1::-1]
@@ -153,7 +153,7 @@ def rendered(data, mappings, columns=STANDARD_COLUMNS, raw_rows=None):
     texts = {}
     for path, rows in data.in_files(mappings).items():
         source = rows[0].source_name
-        rows = in_file_order(path, rows, set_order(data.configs[source], raw_of[source]))
+        rows = in_file_order(path, rows, set_order(data.configs[source].column_map, raw_of[source]))
         body = ["\t".join(cell(getattr(row, c)) for c in columns) for row in rows]
         texts[path] = "\n".join(
             [*header(data, path, rows, observed), "\t".join(columns), *body, ""]

@@ -5,7 +5,7 @@ from collections import Counter
 
 from tests.brute_force import files
 from tests.brute_force.builds import RAW_CELLS, by_source, values
-from tests.brute_force.data import BUILTIN, COLUMNS, expansions, pieces, prefix, trim
+from tests.brute_force.data import BUILTIN, COLUMNS, expansions, grouped, pieces, prefix, trim
 
 RECORD = ["record_id", "source_name", "subject_label", "uri"]
 CONSTANTS = ("skos:closeMatch", "semapv:ManualMappingCuration")
@@ -28,9 +28,9 @@ def projected(data, cells, is_mapped):
             yield from ((file.source, *map(line.get, cells)) for line in file.lines)
 
 
-def numbered(name, path, rows):
+def numbered(name, path, rows, order=()):
     ordered = values(
-        files.in_file_order(path, rows), ["subject_label", "subject_category", "object_id"]
+        files.in_file_order(path, rows, order), ["subject_label", "subject_category", "object_id"]
     )
     return [(name, number, *cells) for number, cells in enumerate(ordered, 1)]
 
@@ -168,8 +168,9 @@ def assign_shards(data):
 
 
 def sort_mappings(data):
+    raw_of = grouped(map(vars, data.annotations), lambda raw: raw["source_name"])
     for source, rows in by_source(data.mappings).items():
-        yield from numbered(source, "", rows)
+        yield from numbered(source, "", rows, files.set_order(None, raw_of[source]))
 
 
 def sort_shards(data):
