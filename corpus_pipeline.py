@@ -23,9 +23,11 @@ PASSAGE_BYTES = 250
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without any labels it rejects them all."""
-    scored = quality_model(docs, sf_dir).score(_shielded(docs))
-    return unwrap(scored.where("predicted = 1"), {"text": F.col("text")})
+    """Drop the documents that the classifier rejects. Without a label to learn from, all stay."""
+    model = quality_model(docs, sf_dir)
+    if not model.embeddings.any():
+        return docs
+    return unwrap(model.score(_shielded(docs)).where("predicted = 1"), {"text": F.col("text")})
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
