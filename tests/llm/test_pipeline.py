@@ -49,3 +49,8 @@ def test_an_empty_corpus_gives_no_sequences(spark, no_docs, tmp_path):
     write_labels(spark, tmp_path, [])
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert "sequence_id" in pieces.columns and pieces.isEmpty()
+
+
+def test_without_labels_no_document_is_rejected(spark, docs, tmp_path):
+    write_labels(spark, tmp_path, [(1, None)])
+    assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count()
