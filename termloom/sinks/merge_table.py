@@ -72,8 +72,8 @@ class MergeTable:
         beyond = 1
         while not is_absent(beyond - 1):
             beyond *= 2
-        if beyond == 1 and self._commits.names():
-            raise ValueError(f"{self._commits.uri} has commits of an unknown kind")
+        if beyond == 1 and not all(name.endswith(".json") for name in self._commits.names()):
+            raise ValueError(f"{self._commits.uri} has an older layout: load into a new folder")
         return bisect_left(range(beyond), True, lo=beyond // 2, key=is_absent)
 
     def has(self, batch: str | int) -> bool:

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termloom.sources.schemas import SCHEMAS
-from termloom.sources.text_lines import literal_path, relative_path
+from termloom.sources.text_lines import literal_path
 from termloom.storage import FileState, Folder
 
 _LISTING = "files.json"
 
+Listing = dict[str, FileState]
+
 
 class Ledger:
-    """Numbered entries in `folder`, each a subfolder that lists the files of one delivery."""
+    """Numbered entries in `folder`. Each is a subfolder that lists an input after a delivery."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -25,15 +27,15 @@ class Ledger:
         """The names of the entries, oldest first."""
         return self.folder.names()
 
-    def files_of(self, entry: str) -> dict[str, FileState]:
-        listed = json.loads(self.folder.read_text(f"{entry}/{_LISTING}"))
+    def listing(self, back: int = 0) -> Listing:
+        """The files of the last entry, or of one further `back`; none before the first."""
+        entries = self.entries()
+        if back >= len(entries):
+            return {}
+        listed = json.loads(self.folder.read_text(f"{entries[-1 - back]}/{_LISTING}"))
         return {path: FileState(*state) for path, state in listed.items()}
 
-    def taken(self) -> dict[str, FileState]:
-        """Every file on record, as it was when it was last taken."""
-        return {path: state for e in self.entries() for path, state in self.files_of(e).items()}
-
-    def record(self, files: Mapping[str, FileState], contents: Folder | None = None) -> None:
+    def record(self, files: Listing, contents: Folder | None = None) -> None:
         """Add an entry in one step, together with the unfinished folder `contents` if given."""
         with self.folder.staging() as staging:
             entry = contents or staging.child("entry")
@@ -42,24 +44,23 @@ class Ledger:
 
 
 class GrowingTable:
-    """The input table `name` at `path`: one Parquet file, or a folder that gets more of them."""
+    """The input table `name` at `path`, one Parquet file or a folder, with its present `files`."""
 
     def __init__(self, spark: SparkSession, name: str, path: str):
         parent, _, self._name = Folder(spark, path).uri.rpartition("/")
         self._parent, self.schema = Folder(spark, f"{parent}/"), StructType.fromDDL(SCHEMAS[name])
-
-    def news(self, taken: Mapping[str, FileState]) -> dict[str, FileState]:
-        """The files that are not among the `taken`, or have been rewritten since, however old."""
         if not self._parent.exists(self._name):
-            raise FileNotFoundError(f"there is no table at {self._parent / self._name}")
-        files = self._parent.files(self._name)
-        return {path: state for path, state in files.items() if taken.get(path) != state}
+            raise FileNotFoundError(f"there is no table at {path}")
+        self.files = self._parent.files(self._name)
+
+    def news(self, before: Listing) -> Listing:
+        """The files that have been added or rewritten since `before`, however old they look."""
+        return {path: state for path, state in self.files.items() if before.get(path) != state}
 
     def read(self, paths: Iterable[str]) -> DataFrame:
-        """The rows of some of its files, each with its file's path as `origin`."""
+        """The rows of some of its files."""
         paths, reader = list(paths), self._parent.spark.read.schema(self.schema)
         if paths != [self._name]:
             reader = reader.option("basePath", self._parent / self._name)
         rows = reader.parquet(*[literal_path(self._parent / path) for path in paths])
-        origin = relative_path("_metadata.file_path", self._parent).alias("origin")
-        return rows.select(*self.schema.names, origin)
+        return rows.select(self.schema.names)

@@ -46,7 +46,8 @@ def backfill_annotations(
 
     The new rows are dealt into `deliveries` that land one after another in the job's own folder,
     and the job is resumed after each. A backfill that was stopped continues where it was, and one
-    that is run again takes what the table has gained, in new files or in rewritten ones.
+    that is run again reads only the new files. If earlier files have been rewritten or removed,
+    it takes those rows of the table that have not landed yet.
     """
     work = Folder(job.spark, job.work_dir)
     waiting, landing = Ledger(work.child("waiting")), work.child("landing")
@@ -60,17 +61,17 @@ def backfill_annotations(
     if landing.exists():
         job.catch_up(annotation_stream(landing))
     land_what_waits()
-    table, taken = GrowingTable(job.spark, "annotations", table_path), waiting.taken()
-    if news := table.news(taken):
+    table, before = GrowingTable(job.spark, "annotations", table_path), waiting.listing()
+    if news := table.news(before):
         rows = table.read(news)
-        if (rewritten := [path for path in news if path in taken]) and landing.exists():
-            landed = job.spark.read.schema(rows.schema).parquet(landing.uri).select(rows.columns)
-            rows = rows.exceptAll(landed.where(F.col("origin").isin(rewritten)))
+        if landing.exists() and not before.items() <= table.files.items():
+            landed = job.spark.read.schema(table.schema).parquet(landing.uri)
+            rows = table.read(table.files).exceptAll(landed.select(rows.columns))
         turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
         with work.staging() as staging:
             dealt = spread(rows).withColumn("delivery", turn)
             dealt.write.partitionBy("delivery").parquet(staging / "entry/rows")
-            waiting.record(news, staging.child("entry"))
+            waiting.record(table.files, staging.child("entry"))
         land_what_waits()
     return job.result()
 

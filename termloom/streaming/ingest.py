@@ -87,11 +87,11 @@ class FileIngest(StreamJob):
         def store_last_entry() -> None:
             for entry in self._listed.entries()[-1:]:
                 if not self.lines.has(entry):
-                    paths = self._listed.files_of(entry)
+                    paths = self._listed.listing().keys() - self._listed.listing(back=1)
                     self._store(RawFiles.from_folder(self.landing, paths), entry)
 
         store_last_entry()
-        taken, named = self._listed.taken(), {source.file_name for source in self.sources}
+        taken, named = self._listed.listing(), {source.file_name for source in self.sources}
         unseen = {
             path: state
             for path, state in self.landing.files(hidden=True).items()
@@ -99,7 +99,7 @@ class FileIngest(StreamJob):
             and (path.rpartition("/")[2] in named if is_hidden(path) else not state.size)
         }
         if unseen:
-            self._listed.record(unseen)
+            self._listed.record(taken | unseen)
             store_last_entry()
 
     def _store(self, files: RawFiles, batch_id: int | str) -> None:

@@ -86,11 +86,11 @@ class IncrementalSets:
     def catch_up(self, table_path: str) -> list[str]:
         """`load` the files of a stored table that are new or rewritten. No other file is read."""
         table = GrowingTable(self._loaded.folder.spark, "annotations", table_path)
-        if not (news := table.news(self._loaded.taken())):
+        if not (news := table.news(self._loaded.listing())):
             return []
         delivery = hashlib.sha256(repr(sorted(news.items())).encode()).hexdigest()[:16]
         quarters = self.load(spread(table.read(news).drop("origin")), delivery)
-        self._loaded.record(news)
+        self._loaded.record(table.files)
         return quarters
 
     def load(self, annotations: DataFrame, delivery: str) -> list[str]:
