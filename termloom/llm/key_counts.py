@@ -2,7 +2,7 @@
 
 A row per key would make the shuffle several times as large as the corpus. So counts travel as
 compressed packets, one for each shard. A packet must hold many keys to be worth its row, so a
-task writes to a limited number of shards, and further rounds divide those into finer ones.
+task writes to a limited number of shards, and further passes divide those into finer ones.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ def frequent_keys(
 ) -> DataFrame:
     """`key` and `count` of the keys that `keys_of` finds at least `least` times in all `rows`.
 
-    Every task of every round holds about one of `shards` equal parts of the keys. Counts are added
-    up before each round, so a frequent key weighs no more than a rare one.
+    Every task of every pass holds about one of `shards` equal parts of the keys. Counts are added
+    up before each pass, so a frequent key weighs no more than a rare one.
     """
     width = min(shards, fan_out)
 

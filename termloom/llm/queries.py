@@ -19,6 +19,7 @@ from termloom.llm.simhash import find_near_copies
 from termloom.llm.spans import cut_bytes
 from termloom.llm.suffix_dedup import repeated_spans
 from termloom.llm.vocabulary_files import tokenizer_file
+from termloom.runtime import spread
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -72,6 +73,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _for_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus, split widely enough for heavy work on every text even if it is one small file."""
+    return spread(read_documents(spark, data_dir))
+
+
 def held_out(folds: int) -> Column:
     """Whether a row is in the one of `folds` that models do not learn from. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
@@ -116,7 +122,7 @@ def best_fit_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all texts into sequences of 4096 tokens; give each piece's place and a checksum."""
-    pieces = training_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    pieces = training_pieces(_for_all_cores(spark, data_dir), tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -125,7 +131,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode every text and decode it again; give hashes of the ids and of the decoded bytes."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    encoded = byte_bpe.encode(read_documents(spark, data_dir), ranks)
+    encoded = byte_bpe.encode(_for_all_cores(spark, data_dir), ranks)
     return byte_bpe.decode(encoded, ranks).select(
         "doc_id",
         "n_tokens",
@@ -142,14 +148,14 @@ def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the probability that each text is of good quality, learned from the labelled ones."""
-    docs = read_documents(spark, data_dir)
+    docs = _for_all_cores(spark, data_dir)
     scored = quality_model(docs, data_dir).score(docs)
     return scored.select("doc_id", held_out(4).alias("held_out"), "score", "predicted")
 
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each text's log probability under a language model of six sevenths of the corpus."""
-    docs = read_documents(spark, data_dir)
+    docs = _for_all_cores(spark, data_dir)
     model = language_model.fit(docs.where(~held_out(7)))
     return model.score(docs).select(
         "doc_id",
@@ -169,7 +175,7 @@ def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each text by thresholds fitted to its language and source; name the failed rules."""
-    return quality_rules.judge(read_documents(spark, data_dir)).select(
+    return quality_rules.judge(_for_all_cores(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -184,7 +190,7 @@ def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each text's SimHash fingerprint and the group of near copies that it belongs to."""
-    return find_near_copies(read_documents(spark, data_dir)).select(
+    return find_near_copies(_for_all_cores(spark, data_dir)).select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",

@@ -105,7 +105,7 @@ def test_long_contexts_help_on_held_out_text(spark):
     assert base < short < 1.5 * long
 
 
-def test_counts_are_exact_over_several_rounds(spark):
+def test_counts_are_exact_over_several_passes(spark):
     rows = spark.range(0, 20_000, 1, 5).selectExpr("xxhash64(id * id % 1201 div 2) AS key")
 
     def keys_of(batches):
