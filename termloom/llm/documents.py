@@ -12,13 +12,14 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.runtime import new_folder, shared_root
+from termloom.runtime import new_folder, session_defaults, shared_root
 from termloom.storage import Folder
 
 KEY = ["doc", "variant"]
 KEY_SCHEMA = "doc long, variant long"
 
 _LAST_ID = 2**63 - 1
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -46,7 +47,7 @@ def wrap(docs: DataFrame, *beside: Column) -> DataFrame:
 
 
 def unwrap(rows: DataFrame, outputs: Mapping[str, Column] | None = None) -> DataFrame:
-    """The columns that `wrap` put away, with `outputs` in place of their namesakes or after them."""
+    """The columns that `wrap` put away, with `outputs` in place of their namesakes or last."""
     remaining = dict(outputs or {})
     own = [
         remaining.pop(name.lower(), F.col("row")[name]).alias(name)
@@ -65,9 +66,15 @@ def workspace(spark: SparkSession) -> AbstractContextManager[Folder]:
     return Folder(spark, shared_root(spark)).staging()
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a write gives up its shuffle files as soon as its table is stored."""
+    return session_defaults(spark, {_SHUFFLE_CLEANUP: "true"})
+
+
 def save(rows: DataFrame, work: Folder | None = None) -> DataFrame:
     """Compute `rows` once into a shared table that outlives executors, inside `work` if given."""
     spark = rows.sparkSession
     path = work / uuid.uuid4().hex if work else new_folder(spark, "corpus")
-    rows.write.parquet(path, compression="zstd")
+    with freeing_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import slabs, with_columns
-from termloom.llm.documents import KEY, KEY_SCHEMA, join_findings, key, save, text_bytes, workspace
+from termloom.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    freeing_shuffles,
+    join_findings,
+    key,
+    save,
+    text_bytes,
+    workspace,
+)
 from termloom.llm.spans import cut_text, per_document
 from termloom.llm.suffix_sorting import Sampling, extend_matches, suffix_array, whole_tiles
 from termloom.operators.joins import Lookup
@@ -172,13 +181,17 @@ class SuffixIndex:
         """One array for two. Their matches are on record, so one suffix per prefix is enough."""
         with self._opened(older, newer) as (old, new):
             both = _side_by_side(old, new, "full")
-            return self._store_level(
+            merged = self._store_level(
                 both.select("prefix", F.coalesce("old", "new"), F.lit(True), F.lit(False))
             )
+        # Levels that the manifest does not name were made for this delivery, and nobody reads them.
+        for level in {older, newer}.difference(self.levels):
+            self.folder.child(level.name).discard()
+        return merged
 
     def _store_level(self, suffixes: DataFrame) -> Level:
         name = f"level-{uuid.uuid4().hex}"
-        with self._as_table(name) as table:
+        with self._as_table(name) as table, freeing_shuffles(self.spark):
             suffixes.write.insertInto(table)
             return Level(name, self.spark.table(table).count())
 
@@ -224,8 +237,8 @@ def _contexts(docs: DataFrame, matches: DataFrame, work: Folder) -> DataFrame:
         for slab in slabs(batches):
             contents, wanted = slab["content"].to_pylist(), slab["wanted"]
             owners = wanted.value_parent_indices()
-            positions, n_behind, n_ahead = wanted.flatten().flatten()
-            places = list(zip(*[part.to_pylist() for part in (owners, positions, n_behind, n_ahead)]))
+            positions, *sizes = wanted.flatten().flatten()
+            places = list(zip(*[part.to_pylist() for part in (owners, positions, *sizes)]))
             yield with_columns(
                 slab.select(KEY).take(owners),
                 position=positions,
