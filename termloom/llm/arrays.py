@@ -18,7 +18,7 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 def slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold `size` bytes of `content`, plus one text at most."""
     for batch in batches:
-        lengths = pc.binary_length(batch["content"]).to_numpy()
+        lengths = pc.binary_length(batch["content"]).fill_null(0).to_numpy()
         starts = np.cumsum(lengths) - lengths
         cuts = np.flatnonzero(run_starts(starts // size))
         for first, end in pairwise([*cuts, len(batch)]):

@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.llm.arrays import slabs
 from termloom.llm.documents import text_bytes
 from termloom.llm.vocabulary_files import ID_TYPE, broadcast_file
 
@@ -52,7 +53,7 @@ def encode(docs: DataFrame, rank_file: str, splitting: Splitting = Splitting())
     @F.arrow_udf("binary")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _load(ranks.value, splitting)
-        for contents in batches:
+        for contents in _in_slabs(batches):
             texts = (content.as_py().decode(errors="replace") for content in contents)
             yield pa.array((b"".join(_ids(encoding, splitting, t)) for t in texts), pa.binary())
 
@@ -76,12 +77,17 @@ def decode(rows: DataFrame, rank_file: str) -> DataFrame:
                 return None
             return encoding.decode_bytes(np.frombuffer(ids.as_py(), ID_TYPE).tolist())
 
-        for batch in batches:
+        for batch in _in_slabs(batches):
             yield pa.array(map(decoded, batch), pa.binary())
 
     return rows.withColumn("decoded", bytes_of("ids"))
 
 
+def _in_slabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Results go back slab by slab, so that neither side holds those of a whole batch."""
+    return (slab["content"] for slab in slabs(pa.record_batch({"content": b}) for b in batches))
+
+
 def _load(rank_file: bytes, splitting: Splitting) -> tiktoken.Encoding:
     lines = (line.split() for line in rank_file.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
