@@ -4,14 +4,15 @@ A *configuration* is a multiset of lengths that fits one sequence. The linear pr
 the fewest configurations, fractions allowed, that cover the histogram. It is solved by
 multiplicative weights (Plotkin, Shmoys and Tardos, 1995): a knapsack picks the configuration
 that is worth most at the present prices, and the prices of the lengths in it then fall. The
-solution is rounded to whole sequences, and what rounding leaves over is placed by best fit.
-The work depends on the capacity alone, not on the number of pieces.
+solution is rounded to whole sequences, whose last slots get pieces that fill them exactly, and
+what is left over is placed by best fit. The work depends on the capacity alone, not on the number
+of pieces.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -47,8 +48,13 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     sizes = np.array([members[-1] for members in classes])
     demands = np.array([sum(histogram[length] for length in members) for members in classes])
     solution = solve_configuration_lp(sizes, demands, capacity)
-    plans = (_round(solution, share, classes, histogram, capacity) for share in _ROUNDED_SHARES)
-    return min(plans, key=lambda plan: sum(pattern.count for pattern in plan))
+    least = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = {}
+    for share in _ROUNDED_SHARES:
+        if least not in plans:
+            plan = _round(solution, share, classes, histogram, capacity)
+            plans.setdefault(sum(pattern.count for pattern in plan), plan)
+    return plans[min(plans)]
 
 
 def _classes(histogram: Mapping[int, int], capacity: int) -> list[list[int]]:
@@ -100,7 +106,9 @@ def _round(
     capacity: int,
 ) -> list[Pattern]:
     """Open `share` of the solution in whole sequences, carrying fractions on to the next one."""
-    left, shelf, owed = Counter(histogram), _Shelf(capacity), 0.0
+    left = np.zeros(capacity + 1, np.int64)
+    left[list(histogram)] = list(histogram.values())
+    opened, shelf, owed = _Shelf(capacity), _Shelf(capacity), 0.0
     for configuration, amount in sorted(solution.items(), key=lambda item: item[0][::-1])[::-1]:
         count, owed = divmod(owed + share * amount + 1e-9, 1)
         slots = [(classes[index], copies) for index, copies in reversed(configuration)]
@@ -108,27 +116,49 @@ def _round(
             # The last slots and the tiny ones stay open, for what fits the true lengths best.
             slots[1:] = [slot for slot in slots[1:-1] if slot[0][-1] > _TINY * capacity]
         for pattern in _fill(slots, int(count), left):
-            shelf.put(pattern)
-    for length in sorted(left, reverse=True):
-        shelf.place(length, left[length])
-    return shelf.patterns()
+            opened.put(pattern)
+    for room, pattern in opened.tightest_first():
+        for closed in _close(pattern, room, left):
+            shelf.put(closed)
+    for length in reversed(np.flatnonzero(left).tolist()):
+        shelf.place(length, int(left[length]))
+    return [pattern for _, pattern in shelf.tightest_first()]
 
 
-def _fill(slots: list[tuple[list[int], int]], count: int, left: Counter) -> Iterator[Pattern]:
+def _take(contents: Contents, most: int, left: np.ndarray) -> int:
+    """Take `contents` from the pieces `left` as often as they allow, `most` times at most."""
+    times = min(most, *(int(left[length]) // copies for length, copies in contents))
+    for length, copies in contents:
+        left[length] -= times * copies
+    return times
+
+
+def _fill(slots: list[tuple[list[int], int]], count: int, left: np.ndarray) -> Iterator[Pattern]:
     """Fill `count` sequences with the longest pieces `left` of each slot's class."""
     while count:
-        contents = []
+        contents = ()
         for members, copies in slots:
             for length in reversed(members):
-                if taken := min(copies, left[length]):
-                    contents.append((length, taken))
-                    copies -= taken
+                if taken := min(copies, int(left[length])):
+                    contents, copies = (*contents, (length, taken)), copies - taken
         if not contents:
             return
-        alike = min(count, *(left[length] // copies for length, copies in contents))
-        left.subtract({length: copies * alike for length, copies in contents})
+        count -= (alike := _take(contents, count, left))
+        yield Pattern(contents, alike)
+
+
+def _close(pattern: Pattern, room: int, left: np.ndarray) -> Iterator[Pattern]:
+    """Fill the `room` of a pattern exactly while one piece does, or the most plentiful two."""
+    contents, count = pattern
+    shorter = np.arange((room + 1) // 2)
+    while count and room:
+        first = 0 if left[room] else int(np.minimum(left[shorter], left[room - shorter]).argmax())
+        closing = tuple((length, 1) for length in (room - first, first) if length)
+        if not (alike := _take(closing, count, left)):
+            break
         count -= alike
-        yield Pattern(tuple(contents), alike)
+        yield Pattern(contents + closing, alike)
+    yield Pattern(contents, count)
 
 
 class _Shelf:
@@ -165,5 +195,5 @@ class _Shelf:
             del self._rooms[index]
         return room, self._by_room[room].pop()
 
-    def patterns(self) -> list[Pattern]:
-        return [pattern for room in self._rooms for pattern in self._by_room[room]]
+    def tightest_first(self) -> list[tuple[int, Pattern]]:
+        return [(room, pattern) for room in self._rooms for pattern in self._by_room[room]]
