@@ -59,17 +59,18 @@ def frequent_labels(annotations: DataFrame, one_in: int = 1000) -> DataFrame:
     quarters of it.
     """
     top = F.expr(f"approx_top_k(label, {8 * one_in}, {21 * one_in})")
-    return (
+    tops = materialize(
         _in_merge_groups(annotations.where(has_text("property_value")))
         .withColumn("label", trim("property_value"))
         .groupBy("merge_group")
         .agg(F.count("*").alias("n_rows"), top.alias("top"))
-        .selectExpr("sum(n_rows) AS n_rows", "flatten(collect_list(top)) AS tops")
-        .selectExpr("n_rows", "inline(tops)")
-        .groupBy(F.col("item").alias("label"), "n_rows")
+    )
+    (n_rows,) = tops.select(F.sum("n_rows")).first()
+    return (
+        tops.select(F.inline("top"))
+        .groupBy(F.col("item").alias("label"))
         .agg(F.sum("count").alias("approx_rows"))
-        .where(F.col("approx_rows") * (4 * one_in) >= F.col("n_rows") * 3)
-        .drop("n_rows")
+        .where(F.col("approx_rows") * (4 * one_in) >= (n_rows or 0) * 3)
     )
 
 
