@@ -87,22 +87,26 @@ def sketches(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
 
 def thresholds(sketched: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """For each `group` of the `sketches`, its `limits`: a map from rule to `low` and `high`."""
-    groups = sketched.select(*fences.columns()).distinct()
+    wanted = sketched.select(*fences.columns(), "rule").distinct()
+    bulk = {"lower": fences.tail, "median": 0.5, "upper": 1 - fences.tail}
     offers = []
     for depth in range(len(fences.group) + 1):
         by = [*fences.columns(depth), "rule"]
-        bulk = {"lower": fences.tail, "median": 0.5, "upper": 1 - fences.tail}
-        found = quantile_sketch.quantiles(quantile_sketch.merge(sketched, by), by, bulk)
-        scope = F.struct(F.lit(depth).alias("depth"), *fences.columns(depth)).alias("scope")
-        limits = (
-            found.where(F.col("n") >= (fences.min_documents if depth else 0))
-            .groupBy(scope)
-            .agg(F.collect_list(F.struct("rule", _limits(fences))).alias("limits"))
+        scope = F.struct(*by).alias("scope")
+        found = (
+            quantile_sketch.quantiles(quantile_sketch.merge(sketched, by), by, bulk)
+            .where(F.col("n") >= (fences.min_documents if depth else 0))
+            .select(scope, F.lit(depth).alias("depth"), _limits(fences).alias("limits"))
         )
-        offers.append(groups.select(_group(fences), scope).join(limits, "scope"))
-    offers = [offer.select("group", "scope.depth", "limits") for offer in offers]
-    narrowest = F.map_from_entries(F.max_by("limits", "depth")).alias("limits")
-    return reduce(DataFrame.union, offers).groupBy("group").agg(narrowest)
+        asking = wanted.select(_group(fences), "rule", scope)
+        offers.append(asking.join(found, "scope").drop("scope"))
+    return (
+        reduce(DataFrame.union, offers)
+        .groupBy("group", "rule")
+        .agg(F.max_by("limits", "depth").alias("narrowest"))
+        .groupBy("group")
+        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "narrowest"))).alias("limits"))
+    )
 
 
 def judge(
@@ -146,10 +150,11 @@ def _group(fences: Fences) -> Column:
 
 def _limits(fences: Fences) -> Column:
     lower, median, upper = map(F.col, ("lower", "median", "upper"))
+    sketch_error = 2 * quantile_sketch.RELATIVE_ERROR * upper
 
     def of(rule: Rule) -> Column:
         below, above = (
-            F.greatest(fences.reach * spread, F.lit(rule.min_margin))
+            F.greatest(fences.reach * spread, F.lit(rule.min_margin), sketch_error)
             for spread in (median - lower, upper - median)
         )
         low = lower - below if rule.two_sided else F.lit(0.0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -34,9 +34,20 @@ def merge(sketches: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, group: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """For each `group`, its number of values `n` and the named quantiles."""
-    whole = Window.partitionBy(*group)
-    share = F.sum("n").over(whole.orderBy("bucket")) / F.sum("n").over(whole)
-    middle = SMALLEST * F.pow(F.lit(_GROWTH), "bucket") * 2 / (1 + _GROWTH)
-    value = F.when(F.col("bucket") > 0, middle).otherwise(0.0)
-    found = [F.min(F.when(F.col("share") >= q, value)).alias(name) for name, q in wanted.items()]
-    return sketches.withColumn("share", share).groupBy(*group).agg(F.sum("n").alias("n"), *found)
+
+    def quantile(share: float) -> Column:
+        def advance(reached: Column, following: Column) -> Column:
+            onwards = following.withField("n", reached["n"] + following["n"])
+            return F.when(reached["n"] < share * F.col("n"), onwards).otherwise(reached)
+
+        later = F.slice("buckets", 2, F.size("buckets"))
+        bucket = F.aggregate(later, F.get("buckets", 0), advance)["bucket"]
+        middle = SMALLEST * F.pow(F.lit(_GROWTH), bucket) * 2 / (1 + _GROWTH)
+        return F.when(bucket > 0, middle).otherwise(0.0)
+
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("buckets")
+    return (
+        sketches.groupBy(*group)
+        .agg(buckets, F.sum("n").alias("n"))
+        .select(*group, "n", *[quantile(share).alias(name) for name, share in wanted.items()])
+    )
