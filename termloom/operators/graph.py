@@ -90,7 +90,8 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame, hops_per_pass: int =
     Nodes are one hop apart if `memberships` (node, via) gives them the same `via`. Of equally
     near seeds the smallest wins. The search passes through each `via` as a single row, so the
     pairs among its members are never formed. It advances several hops in one plan, and then drops
-    the links of the nodes that it has left behind.
+    the links of the nodes that it has left behind. Most nodes are reached early, so the first
+    passes are short, and they grow to `hops_per_pass` on what remains.
     """
     spark = memberships.sparkSession
     result = new_folder(spark, "nearest")
@@ -100,14 +101,16 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame, hops_per_pass: int =
     with scratch(spark):
         frontier = store(frontier, f"{result}/0")
         links, hot = _links(memberships)
-        for depth in count(0, hops_per_pass):
-            reached = frontier
-            for _ in range(hops_per_pass):
+        depth = 0
+        while True:
+            reached, stride = frontier, min(max(depth, 2), hops_per_pass)
+            for _ in range(stride):
                 entered = _pass_on(reached, links, "node", "via", hot)
                 reached = _pass_on(entered, links, "via", "node", hot)
             found = reached.where(F.col("best.hops") > depth).select("node", "best")
             found = store(found, f"{result}/{depth + 1}")
-            is_outermost = F.col("best.hops") == depth + hops_per_pass
+            depth += stride
+            is_outermost = F.col("best.hops") == depth
             behind, frontier = frontier.union(found.where(~is_outermost)), found.where(is_outermost)
             if frontier.isEmpty():
                 break
