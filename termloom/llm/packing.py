@@ -45,7 +45,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         "first_sequence + (rank - first_rank) div copies AS sequence_id",
         "first_offset + (rank - first_rank) % copies * length AS offset",
     )
-    placed = rows.join(places, "serial")
+    placed = rows.join(places.hint("shuffle_hash"), "serial")
     return unwrap(placed, {name: F.col(name) for name in ("sequence_id", "offset")})
 
 

@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         # A worker keeps its broadcasts from task to task, and with this one its known words.
         if not hasattr(definition, "encoder"):
             definition.encoder = Encoder(Tokenizer.from_buffer(definition.value))
-        for slab in slabs(batches, 12 << 20):
+        for slab in slabs(batches, 4 << 20):
             ids, bounds = definition.encoder.encode(slab["content"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             n_pieces = -(-sizes // capacity)

@@ -67,7 +67,7 @@ class QualityModel(NamedTuple):
         def probability(contents: pa.Array) -> pa.Array:
             parts = [
                 _Features(slab["content"], len(margins.value)).averages(margins.value)
-                for slab in slabs([pa.record_batch({"content": contents})], 4 << 20)
+                for slab in slabs([pa.record_batch({"content": contents})])
             ]
             return pa.array((1 + np.tanh(np.concatenate([[], *parts]) / 2)) / 2)
 
@@ -84,9 +84,10 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     if not 2 <= training.bucket_bits <= _MAX_BUCKET_BITS:
         raise ValueError(f"bucket_bits must be from 2 to {_MAX_BUCKET_BITS}")
     examples, classes = [], []
-    for slab in slabs(_sample(docs, labels, training).to_batches()):
+    for slab in slabs(_sample(docs, labels, training).to_batches(), 1 << 19):
         examples += _Features(slab["content"], 1 << training.bucket_bits).examples()
         classes += slab["quality"].to_pylist()
+    pa.default_memory_pool().release_unused()
     return _descend(examples, classes, training)
 
 
@@ -105,8 +106,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
         chosen = drawn.limit(training.max_examples).withColumn("total", total)
         chosen = save(chosen.where(F.col("total") <= training.max_bytes), work)
         texts = docs.select(*key(), text_bytes()).join(F.broadcast(chosen), KEY)
-        sample = texts.dropDuplicates(KEY).select(*KEY, "content", "quality").toArrow()
-    return sample.sort_by([(name, "ascending") for name in KEY])
+        return texts.dropDuplicates(KEY).orderBy(*KEY).select("content", "quality").toArrow()
 
 
 def _descend(examples: list[Example], classes: list[int], training: Training) -> QualityModel:
