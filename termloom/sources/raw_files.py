@@ -122,13 +122,20 @@ class RawFiles:
         return cls(lines, _headers(_opening_lines(chunks)))
 
     @classmethod
-    def from_folder(cls, folder: Folder, paths: Iterable[str] | None = None) -> RawFiles:
-        """Some files of a folder, or all below it. Lines are stored, so they can be numbered."""
+    def from_folder(
+        cls, folder: Folder, paths: Iterable[str] | None = None, unopened: Iterable[str] = ()
+    ) -> RawFiles:
+        """Some files of a folder, or all below it. Lines are stored, so they can be numbered.
+
+        The `unopened` files are only listed, as if they had no bytes.
+        """
         if paths is None:
             paths = (path for path in folder.files(hidden=True) if not _BOOKKEEPING.search(path))
         paths = list(paths)
-        listed = local_table(folder.spark, zip(paths), "file_path string")
-        return cls.from_lines(pin_lines(read_lines(folder, paths)), listed)
+        lines = pin_lines(read_lines(folder, paths))
+        listed = local_table(folder.spark, zip([*paths, *unopened]), "file_path string")
+        seen = lines.unionByName(listed, allowMissingColumns=True)
+        return cls(lines.where(lines.line != ""), _headers(seen))
 
     @classmethod
     def for_one_pass(cls, folder: Folder, paths: Collection[str]) -> RawFiles:
@@ -139,12 +146,6 @@ class RawFiles:
         lines = count_lines(read_lines(folder, paths).where("line != ''"))
         return cls(lines, _headers(local_table(folder.spark, firsts, schema)))
 
-    @classmethod
-    def from_lines(cls, lines: DataFrame, listed: DataFrame | None = None) -> RawFiles:
-        """Files given as `pin_lines`. `listed` adds the paths of files that have no bytes."""
-        seen = lines if listed is None else lines.unionByName(listed, allowMissingColumns=True)
-        return cls(lines.where(lines.line != ""), _headers(seen))
-
     def data_lines(self, headers: DataFrame | None = None) -> DataFrame:
         """The lines after each header, with their `fields` and the header's columns.
 

@@ -31,7 +31,7 @@ def relative_path(file_uri: Column | str, folder: Folder) -> Column:
 
 
 def with_origin(text: DataFrame, folder: Folder) -> DataFrame:
-    """A batch or streaming text scan as `file_path`, `block` (the split's offset) and `line`."""
+    """A text scan as `file_path`, `block` (the split's offset) and `line`."""
     return text.select(
         relative_path("_metadata.file_path", folder).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -11,7 +11,7 @@ from termloom.runtime import spread
 from termloom.sinks.archive import unpack_chunks
 from termloom.sources.arrivals import GrowingTable, Ledger
 from termloom.sources.schemas import SCHEMAS
-from termloom.sources.text_lines import with_origin
+from termloom.sources.text_lines import relative_path
 from termloom.storage import Folder
 from termloom.streaming.ingest import FileIngest
 from termloom.streaming.job import StreamJob
@@ -21,6 +21,7 @@ BACKFILL_DELIVERIES = 3
 
 # By default Spark ignores files a week older than the newest, as moved ones can be.
 _ANY_AGE = "10000000d"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _reader(landing: Folder, files_per_batch: int) -> DataStreamReader:
@@ -34,9 +35,10 @@ def annotation_stream(landing: Folder, files_per_batch: int = FILES_PER_BATCH) -
 
 
 def raw_file_stream(landing: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of delimited files, as they appear anywhere below `landing`, each in one batch."""
-    lines = _reader(landing, files_per_batch).text(landing.uri, recursiveFileLookup=True)
-    return with_origin(lines, landing)
+    """The `file_path` of each file as it appears anywhere below `landing`. None is opened."""
+    reader = _reader(landing, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.load(landing.uri, recursiveFileLookup=True)
+    return files.select(relative_path("_metadata.file_path", landing).alias("file_path"))
 
 
 def backfill_annotations(

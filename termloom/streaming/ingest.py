@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Sequence, Set
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.faults import FAULTS, cause, is_damage, isolate
 from termloom.operators.layouts import COMMON_CELLS, check_headers, common_cells
-from termloom.runtime import materialize, scratch
+from termloom.runtime import collect_bounded, materialize, scratch
 from termloom.settings import Source
+from termloom.sinks.manifest import MAX_FILES
 from termloom.sources.arrivals import Ledger
 from termloom.sources.raw_files import RawFiles
 from termloom.sources.schemas import SCHEMAS
-from termloom.sources.text_lines import number_lines, pin_lines
+from termloom.sources.text_lines import number_lines, read_lines
 from termloom.storage import Folder, is_hidden
 from termloom.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each `record_id` once, however far apart its copies arrive. Only the ids are kept as state.
@@ -53,15 +58,20 @@ class RecordStore(StreamJob):
 class FileIngest(StreamJob):
     """Appends the lines of files with a good header in the common layout, and lists the others.
 
-    A stream of lines cannot show a file without bytes, and Spark passes over names that start with
-    `_` or `.`. So the job also lists `landing`, the folder that is streamed, for empty files and
-    for hidden ones that a source names. Files must land whole, and are not read a second time.
+    A file that no source names is quarantined as `unknown_file` without being opened. A damaged
+    one is quarantined as `unreadable`, and none of its lines is stored. Any other read error, such
+    as an outage of the store, stops the stream, and a restart reads the same files again.
+
+    Spark's file stream passes over files without bytes and names that start with `_` or `.`. So
+    the job also lists `landing`, the folder that is streamed, for empty files and for hidden ones
+    that a source names. Files must land whole, and are not read a second time.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, sources: Sequence[Source], landing: str):
         super().__init__(spark, work_dir)
         self.sources = sources
         self.landing = Folder(spark, landing)
+        self._file_names = {source.file_name for source in sources}
         self._listed = Ledger(Folder(spark, f"{work_dir}/listed"))
         cells = ", ".join(f"{cell} string" for cell in COMMON_CELLS)
         self.lines = self.table(
@@ -73,7 +83,8 @@ class FileIngest(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._store(RawFiles.from_lines(pin_lines(batch)), batch_id)
+        arrived = collect_bounded(batch, MAX_FILES, "files in a batch")
+        self._store({row.file_path for row in arrived}, batch_id)
         self._take_listed_files()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -88,22 +99,49 @@ class FileIngest(StreamJob):
             for entry in self._listed.entries()[-1:]:
                 if not self.lines.has(entry):
                     paths = self._listed.listing().keys() - self._listed.listing(back=1)
-                    self._store(RawFiles.from_folder(self.landing, paths), entry)
+                    self._store(paths, entry)
 
         store_last_entry()
-        taken, named = self._listed.listing(), {source.file_name for source in self.sources}
+        taken = self._listed.listing()
         unseen = {
             path: state
             for path, state in self.landing.files(hidden=True).items()
-            if path not in taken
-            and (path.rpartition("/")[2] in named if is_hidden(path) else not state.size)
+            if path not in taken and (self._is_named(path) if is_hidden(path) else not state.size)
         }
         if unseen:
             self._listed.record(taken | unseen)
             store_last_entry()
 
-    def _store(self, files: RawFiles, batch_id: int | str) -> None:
-        checked = materialize(check_headers(files.header_plan, self.sources))
+    def _is_named(self, path: str) -> bool:
+        return path.rpartition("/")[2] in self._file_names
+
+    def _read(self, paths: Set[str]) -> tuple[RawFiles, list[str]]:
+        """The files, with the lines of those that are named and sound; and the damaged ones."""
+
+        def opening(some: Set[str]) -> RawFiles:
+            return RawFiles.from_folder(self.landing, some, unopened=paths - some)
+
+        named = set(filter(self._is_named, paths))
+        try:
+            return opening(named), []
+        except FAULTS as error:
+            if not is_damage(error):
+                raise
+        errors = dict(isolate(lambda some: read_lines(self.landing, some).count(), sorted(named)))
+        damaged = [path for path, error in errors.items() if is_damage(error)]
+        for path in damaged:
+            log.error("%s: quarantined, %s", path, cause(errors[path]))
+        return opening(named.difference(damaged)), damaged
+
+    def _store(self, paths: Set[str], batch_id: int | str) -> None:
+        files, damaged = self._read(paths)
+        checked = check_headers(files.header_plan, self.sources)
+        is_sound = ~F.col("file_path").isin(damaged)
+        findings = {
+            "verdict": F.when(is_sound, F.col("verdict")).otherwise("unreadable"),
+            "missing_columns": F.when(is_sound, F.col("missing_columns")).otherwise(F.array()),
+        }
+        checked = materialize(checked.withColumns(findings))
         is_accepted = F.col("verdict") == "ok"
         self.quarantine.upsert(checked.where(~is_accepted), batch_id)
         lines = common_cells(

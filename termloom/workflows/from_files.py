@@ -10,11 +10,10 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.faults import FAULTS, cause, isolate
 from termloom.operators.clean import MAPPING_NAMES
 from termloom.operators.consolidate import Build
 from termloom.operators.grouping import sorted_set
@@ -36,28 +35,10 @@ SUMMARY_SCHEMA = (
     "unresolved_rows bigint, mappings bigint, files_written bigint, manifest_written boolean"
 )
 
-# What a damaged file, an unusable name or a refusing store can raise.
-_FAULTS = (OSError, ValueError, Py4JJavaError, PySparkException)
 
-
-def _faults(attempt: Callable[[Sequence[Source]], None], sources: Sequence[Source]) -> dict:
+def _faults(attempt: Callable[[Sequence[Source]], object], sources: Sequence[Source]) -> dict:
     """Get `attempt` done for as many `sources` as possible; give the others' errors by name."""
-    try:
-        if sources:
-            attempt(sources)
-        return {}
-    except _FAULTS as error:
-        if len(sources) == 1:
-            return {sources[0].name: error}
-    half = len(sources) // 2
-    return _faults(attempt, sources[:half]) | _faults(attempt, sources[half:])
-
-
-def _cause(error: Exception) -> str:
-    """An error's message and those of its causes, without the stack traces between them."""
-    lines = str(error).splitlines()
-    causes = [line for line in lines[2:] if line.startswith("Caused by")]
-    return " ".join(dict.fromkeys([*lines[:2], *causes]))
+    return {source.name: error for source, error in isolate(attempt, sources)}
 
 
 class Delivery:
@@ -110,7 +91,7 @@ class Delivery:
     def _examine(self, source: Source, read_error: Exception | None) -> None:
         found = self._findings.get(source.name)
         if read_error:
-            self._fail(source, "read", f"failed to read, {_cause(read_error)}")
+            self._fail(source, "read", f"failed to read, {cause(read_error)}")
         elif found is None:
             log.warning("%s: skipped, no file is named %s", source.name, source.file_name)
             self.skipped[source.name] = "missing"
@@ -166,7 +147,7 @@ class Delivery:
                 if source.name not in self.skipped:
                     errors |= _faults(move_into_place, [source])
                     if error := errors.get(source.name):
-                        self._fail(source, "write", f"failed to write, {_cause(error)}")
+                        self._fail(source, "write", f"failed to write, {cause(error)}")
         return Counter({source.name: len(paths_of[source.name]) for source in self.usable})
 
 
@@ -190,7 +171,7 @@ def _build_from_folder(
 
     try:
         return build_without({})
-    except _FAULTS:
+    except FAULTS:
         unreadable = _faults(lambda some: files_of(some).lines.count(), sources)
         if not unreadable:
             raise

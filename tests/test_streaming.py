@@ -1,5 +1,6 @@
 """Streams are cut off at the worst moment, and must still end with the batch result."""
 
+import gzip
 import os
 from itertools import count
 
@@ -103,6 +104,48 @@ def test_old_empty_and_hidden_files_count(spark, tmp_path):
     assert_same_rows(refused, [("empty.csv", "bad_header")])
 
 
+def test_a_damaged_file_is_quarantined_and_the_stream_goes_on(spark, tmp_path, caplog):
+    # The damage is made up for the test.
+    text = "PROPERTY_VALUE,SEMANTIC_TAG\n" + "".join(f"{n * n},b\n" for n in range(50_000))
+    whole = gzip.compress(text.encode())
+    deliveries = [
+        {"a b+%/s.gz": whole, "cut/s.gz": whole[:-1000], "junk/s.gz": b"junk", "x/y.gz": b"junk"},
+        {"_hidden/s.gz": whole[:-1000], "later/s.gz": whole},
+    ]
+    landing = tmp_path / "landing"
+    job = FileIngest(spark, str(tmp_path), [Source("s", "s.gz")], str(landing))
+    for delivery in deliveries:
+        for path, content in delivery.items():
+            (landing / path).parent.mkdir(parents=True)
+            (landing / path).write_bytes(content)
+        job.catch_up(raw_file_stream(job.landing))
+    taken = job.result().groupBy("file_path").count()
+    assert_same_rows(taken, [("a b+%/s.gz", 50_000), ("later/s.gz", 50_000)])
+    damaged = [(f"{folder}/s.gz", "s", "unreadable", []) for folder in ("cut", "junk", "_hidden")]
+    assert_same_rows(job.quarantine.read(), [*damaged, ("x/y.gz", "", "unknown_file", [])])
+    assert "cut/s.gz: quarantined" in caplog.text
+
+
+def test_a_file_that_is_out_of_reach_for_a_while_is_taken_on_restart(spark, tmp_path, monkeypatch):
+    landing, read = tmp_path / "landing", FileIngest._read
+    landing.mkdir()
+    (landing / "s.csv").write_text("PROPERTY_VALUE,SEMANTIC_TAG\na,b\n")
+    job = FileIngest(spark, str(tmp_path), [Source("s", "s.csv")], str(landing))
+
+    def during_an_outage(job, paths):
+        away = landing.rename(tmp_path / "away")
+        try:
+            return read(job, paths)
+        finally:
+            away.rename(landing)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FileIngest, "_read", during_an_outage)
+        job.catch_up(raw_file_stream(job.landing))
+    job.catch_up(raw_file_stream(job.landing))
+    assert job.result().count() == 1 and job.quarantine.read().isEmpty()
+
+
 def test_annotations_count_however_old_their_file_is(spark, odd, tmp_path):
     annotations, landing = pq.read_table(f"{odd.folder}/annotations.parquet"), tmp_path / "landing"
     job = RecordStore(spark, str(tmp_path))
