@@ -8,6 +8,7 @@ and none of them can be a hot key of the training corpus.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from termloom.llm.documents import save, text_bytes
 from termloom.llm.key_counts import frequent_keys
 from termloom.llm.suffix_tree import Growth, RunFinder, Tokens, estimate, gains
 from termloom.runtime import shuffle_partitions
+from termloom.storage import Folder
 
 MAX_TREE_BYTES = 512 << 20
 
@@ -96,6 +98,43 @@ class LanguageModel:
             )
         )
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the new folder `path`, as Parquet tables and their totals."""
+        folder = Folder(spark, path)
+
+        def write_arrays(name: str, **arrays) -> None:
+            table = pa.table(arrays)
+            numbered = table.append_column("number", pa.array(np.arange(len(table))))
+            spark.createDataFrame(numbered).write.parquet(folder / name)
+
+        self.vocabulary.write.parquet(folder / "vocabulary")
+        write_arrays("root", word=self.frequent_words, probability=self.root)
+        for depth, (keys, (ratios, factors)) in enumerate(zip(self.keys, self.estimates), 1):
+            write_arrays(f"transitions-{depth}", key=keys, log_ratio=ratios)
+            write_arrays(f"contexts-{depth}", log_factor=factors)
+        totals = {"n_tokens": self.n_tokens, "n_distinct": self.n_distinct, "depth": len(self.keys)}
+        folder.write_text("model.json", json.dumps(totals))
+
+
+def read(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that `LanguageModel.write` stored in `path`. Its vocabulary stays a table there."""
+    folder = Folder(spark, path)
+    totals = json.loads(folder.read_text("model.json"))
+
+    def read_arrays(name: str) -> list[pa.ChunkedArray]:
+        table = spark.read.parquet(folder / name).toArrow()
+        return table.sort_by("number").drop_columns("number").columns
+
+    (words, root), keys, estimates = read_arrays("root"), [], []
+    for depth in range(1, totals["depth"] + 1):
+        arrays = [*read_arrays(f"transitions-{depth}"), *read_arrays(f"contexts-{depth}")]
+        level, ratios, factors = map(np.asarray, arrays)
+        keys.append(level)
+        estimates.append((ratios, factors))
+    vocabulary = spark.read.parquet(folder / "vocabulary")
+    tree = words.combine_chunks(), root.to_numpy(), keys, estimates
+    return LanguageModel(vocabulary, totals["n_tokens"], totals["n_distinct"], *tree)
+
 
 def fit(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every row of `docs`. Without rows, all tokens are unknown, with probability 1."""

@@ -6,6 +6,7 @@ A document is the average of its vectors, and a softmax layer turns that into a
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,11 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import MIXER, Words, ranges, slabs
 from termloom.llm.documents import KEY, key, save, text_bytes, workspace
+from termloom.storage import Folder
 
 THRESHOLD = 0.7
 
@@ -74,6 +76,26 @@ class QualityModel(NamedTuple):
         scored = docs.withColumn("score", probability(text_bytes()))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the new folder `path`, without the vectors that are still zero."""
+        folder, buckets = Folder(spark, path), np.flatnonzero(self.embeddings.any(axis=1))
+        axes = {f"axis_{n}": values for n, values in enumerate(self.embeddings[buckets].T)}
+        vectors = spark.createDataFrame(pa.table({"bucket": buckets} | axes))
+        vectors.write.parquet(folder / "vectors")
+        layout = {"n_buckets": len(self.embeddings), "output": self.output.tolist()}
+        folder.write_text("model.json", json.dumps(layout))
+
+
+def read(spark: SparkSession, path: str) -> QualityModel:
+    """The model that `QualityModel.write` stored in `path`."""
+    folder = Folder(spark, path)
+    layout = json.loads(folder.read_text("model.json"))
+    output = np.array(layout["output"], np.float32)
+    embeddings = np.zeros((layout["n_buckets"], len(output)), np.float32)
+    buckets, *axes = map(np.asarray, spark.read.parquet(folder / "vectors").toArrow().columns)
+    embeddings[buckets] = np.column_stack(axes)
+    return QualityModel(embeddings, output)
+
 
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
     """Learn from the documents that `labels` (doc_id, quality) marks 0 or 1.

@@ -6,7 +6,7 @@ from functools import cache
 import pytest
 
 from termloom.llm.key_counts import frequent_keys
-from termloom.llm.language_model import fit
+from termloom.llm.language_model import fit, read
 from termloom.llm.suffix_tree import Growth
 from tests.brute_force.data import grouped
 from tests.helpers import assert_same_rows, rows_of
@@ -120,3 +120,10 @@ def test_empty_tables(spark, no_docs):
     model = fit(no_docs)
     assert not rows_of(model.score(no_docs))
     assert rows_of(model.score(table(spark, [(1, "a b")]))) == [(1, 3, 0, 0.0, 0.0)]
+
+
+@pytest.mark.parametrize("learned_from", ["lang = 'en'", "false"])
+def test_a_stored_model_scores_alike(spark, docs, tmp_path, learned_from):
+    model = fit(docs.where(learned_from), Growth(depth=2))
+    model.write(spark, str(tmp_path))
+    assert_same_rows(read(spark, str(tmp_path)).score(docs), model.score(docs))

@@ -63,3 +63,10 @@ def test_without_labels_nothing_is_known(spark, docs, no_docs):
     blank = fit(no_docs, labels(spark, []), SMALL)
     assert rows_of(blank.score(docs).select("score", "predicted").distinct()) == [(0.5, 0)]
     assert not rows_of(blank.score(no_docs))
+
+
+def test_a_stored_model_comes_back_unchanged(spark, model, tmp_path):
+    blank = model._replace(embeddings=np.zeros_like(model.embeddings))
+    for name, own in {"trained": model, "blank": blank}.items():
+        own.write(spark, f"{tmp_path}/{name}")
+        assert all(map(np.array_equal, quality_classifier.read(spark, f"{tmp_path}/{name}"), own))
