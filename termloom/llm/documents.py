@@ -71,10 +71,10 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_defaults(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
-def save(rows: DataFrame, work: Folder | None = None) -> DataFrame:
+def save(rows: DataFrame, work: Folder | None = None, name: str | None = None) -> DataFrame:
     """Compute `rows` once into a shared table that outlives executors, inside `work` if given."""
     spark = rows.sparkSession
-    path = work / uuid.uuid4().hex if work else new_folder(spark, "corpus")
+    path = work / (name or uuid.uuid4().hex) if work else new_folder(spark, "corpus")
     with freeing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
