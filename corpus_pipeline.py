@@ -1,11 +1,18 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
-works on all that the stage before it kept. All but the last return the columns of `docs`.
+works on all that the stage before it kept. All but the last return the columns of `docs`,
+whatever their names. Null texts count as empty and stay null, long texts are processed whole, and
+an empty table gives an empty one. Repeated rows stay until the third stage, which keeps one.
+
+Run it as `python corpus_pipeline.py TABLES OUTPUT`, or with `spark-submit` on a cluster.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +28,8 @@ from termloom.storage import Folder
 # Fifty words of prose are at least this long.
 PASSAGE_BYTES = 250
 
+_INPUT_LISTING = "inputs.json"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Without a label to learn from, all stay."""
@@ -59,15 +68,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the documents, storing each result as Parquet in the shared folder."""
-    docs, results = read_documents(spark, sf_dir), Folder(spark, new_folder(spark, "pipeline"))
-    for _, stage in STAGES:
-        with scratch(spark):
-            docs = save(stage(spark, docs, sf_dir), results)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the `STAGES` to the documents, storing each result as Parquet under the stage's name.
+
+    `out_dir` defaults to a new shared folder. A run that was stopped continues after its last
+    finished stage if it is given the same `out_dir`. If the input files have changed since, that
+    is a `ValueError`, because the finished stages would lack the new rows.
+    """
+    results = Folder(spark, out_dir or new_folder(spark, "pipeline"))
+    docs = read_documents(spark, sf_dir)
+    _bind_to_inputs(results, Folder(spark, sf_dir))
+    for name, stage in STAGES:
+        if not results.exists(name):
+            with scratch(spark), results.staging() as unfinished:
+                save(stage(spark, docs, sf_dir), unfinished, name)
+                results.move_in(unfinished / name, name)
+        docs = spark.read.parquet(results / name)
     return docs
 
 
+def _bind_to_inputs(results: Folder, inputs: Folder) -> None:
+    files = inputs.files("documents.parquet") | inputs.files("labels.parquet")
+    listing = json.dumps(files, sort_keys=True)
+    if not results.names():
+        results.write_text(_INPUT_LISTING, listing)
+    elif not results.exists(_INPUT_LISTING) or results.read_text(_INPUT_LISTING) != listing:
+        raise ValueError(f"{results.uri} was not made from these input files: use a new folder")
+
+
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
     """What an operator reads, beside the whole row, which the operator's outputs cannot touch."""
     own = F.struct("*").withField("text", F.lit(None).cast("string"))
@@ -81,3 +109,17 @@ def _with_new_text(rows: DataFrame) -> DataFrame:
     if "n_chars" in own.names:
         changes["n_chars"] = F.length("text").cast(own["n_chars"].dataType)
     return unwrap(rows, changes)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
