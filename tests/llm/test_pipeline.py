@@ -54,3 +54,28 @@ def test_an_empty_corpus_gives_no_sequences(spark, no_docs, tmp_path):
 def test_without_labels_no_document_is_rejected(spark, docs, tmp_path):
     write_labels(spark, tmp_path, [(1, None)])
     assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count()
+
+
+def test_a_stopped_run_continues_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    tables, out_dir, calls = f"{tmp_path}/tables", f"{tmp_path}/out", []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        is_crashing = calls.count("second") == 1
+        return docs.where("raise_error('made-up crash') IS NULL" if is_crashing else "doc_id > 2")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    table(spark, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(f"{tables}/documents.parquet")
+    with pytest.raises(Exception, match="made-up crash"):
+        corpus_pipeline.run(spark, tables, out_dir)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, tables, out_dir).select("doc_id")) == [(3,)]
+    assert calls == ["first", "second", "second"]
+
+    table(spark, [(4, "d")]).write.parquet(f"{tables}/documents.parquet", mode="append")
+    with pytest.raises(ValueError, match="use a new folder"):
+        corpus_pipeline.run(spark, tables, out_dir)
