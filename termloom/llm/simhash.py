@@ -1,20 +1,23 @@
 """Near duplicates, found by comparing SimHash fingerprints tile against tile.
 
-The distinct fingerprints are packed into tiles of one population count each. Fingerprints within
-a radius have population counts within it too, so only such tiles meet; they are compared exactly,
-by exclusive-or and bit count. A corpus too large for that is first dealt into overlapping lanes
-that keep every close pair together, and each lane is tiled by itself.
+A tile holds distinct fingerprints of one population count. Fingerprints within a radius have
+population counts within it too, so only such tiles meet; they are compared exactly, by
+exclusive-or and bit count. So that the work does not grow with the square of a large corpus, its
+fingerprints are dealt into overlapping lanes that keep every close pair together, and each lane is
+tiled by itself. The tiles of an ordinary lane travel as one block and meet in one task; those of a
+crowded lane are blocks of their own, which meet in pairs all over the cluster.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import Words, ranges, slabs, with_columns
@@ -53,14 +56,17 @@ def find_near_copies(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     radius: int = RADIUS,
-    tile_size: int = 8192,
-    lane_size: int = 1 << 17,
+    block_size: int = 1 << 14,
+    lane_size: int = 1 << 13,
 ) -> DataFrame:
     """The `fingerprints`, with `component_id` and `kept`.
 
     Fingerprints that differ in at most `radius` bits are linked. `component_id` is the smallest
     id that a chain of links leads to, null only if no such row has one, and `kept` marks the
     document that has it, with its repeated rows. The two sizes do not change the result.
+
+    Null and empty texts have the fingerprint zero, which links like any other, and long texts
+    are hashed whole. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= radius < _BITS:
         raise ValueError(f"the radius must be from 0 to {_BITS - 1}")
@@ -68,8 +74,8 @@ def find_near_copies(
     with workspace(docs.sparkSession) as work:
         first = F.min(F.struct(*KEY, "doc_id")).alias("first")
         distinct = save(prints.groupBy("fingerprint").agg(first, F.count("*").alias("n")), work)
-        tiles = _tiles(distinct.select("fingerprint"), radius, tile_size, lane_size, work)
-        links = save(_links(tiles, radius, work), work)
+        blocks = _blocks(distinct.select("fingerprint"), radius, block_size, lane_size, work)
+        links = save(_links(blocks, radius, work), work)
         nodes = connected_components(links).toDF("fingerprint", "component")
         members = save(
             distinct.join(nodes, "fingerprint", "left")
@@ -135,63 +141,103 @@ def _lanes(n_prints: int, radius: int, lane_size: int) -> Column:
     return F.array(*lanes)
 
 
-def _tiles(prints: DataFrame, radius: int, size: int, lane_size: int, work: Folder) -> DataFrame:
-    """About `size` fingerprints of one `lane` and population count (`ones`) for each `tile`."""
+def _blocks(prints: DataFrame, radius: int, size: int, lane_size: int, work: Folder) -> DataFrame:
+    """The `prints` of each `block`, which are about `size` at most.
+
+    A block is a whole `lane`, or, if that has more, a tile of it with the population count `ones`.
+    """
     lane = F.explode(_lanes(prints.count(), radius, lane_size)).alias("lane")
     placed = prints.select("fingerprint", lane, F.bit_count("fingerprint").alias("ones"))
-    counts = placed.groupBy("lane", "ones").agg(F.ceil(F.count("*") / size).alias("n_tiles"))
-    tiles = (
-        Lookup(save(counts, work))
-        .join(placed, ["lane", "ones"])
+    crowded = (
+        placed.groupBy("lane", "ones")
+        .count()
+        .withColumn("in_lane", F.sum("count").over(Window.partitionBy("lane")))
+        .where(F.col("in_lane") > size)
+        .select("lane", "ones", F.ceil(F.col("count") / size).alias("n_tiles"))
+    )
+    blocks = (
+        Lookup(save(crowded, work))
+        .join(placed, ["lane", "ones"], "left")
+        .withColumn("ones", F.when(F.col("n_tiles").isNotNull(), F.col("ones")))
         .groupBy("lane", "ones", F.pmod(F.xxhash64("fingerprint", "lane"), "n_tiles"))
         .agg(F.collect_list("fingerprint").alias("prints"))
         .select("lane", "ones", "prints")
     )
-    return save(tiles.withColumn("tile", F.array_min("prints")), work)
+    return save(blocks.withColumn("block", F.array_min("prints")), work)
 
 
-def _links(tiles: DataFrame, radius: int, work: Folder) -> DataFrame:
+def _links(blocks: DataFrame, radius: int, work: Folder) -> DataFrame:
     """Edges (a, b) between fingerprints that connect exactly what the close pairs connect."""
+    meetings = blocks.select(F.array("prints").alias("sides"))
+    tiles = blocks.where("ones IS NOT NULL")
+    if not tiles.isEmpty():
+        meetings = meetings.union(_tile_pairs(tiles, radius, work))
+
+    def compare(batches):
+        for batch in batches:
+            for sides in batch["sides"]:
+                edges = _spanning_links([side.values.to_numpy() for side in sides], radius)
+                if len(edges):
+                    yield edges
+
+    # Meetings are few bytes for much work, so their tasks must not be coalesced by size.
+    meetings = meetings.repartition(shuffle_partitions(blocks.sparkSession), "sides")
+    return meetings.mapInArrow(compare, "a long, b long")
+
+
+def _tile_pairs(tiles: DataFrame, radius: int, work: Folder) -> DataFrame:
+    """The contents of every two tiles of a lane whose population counts are within `radius`."""
     within_radius = F.explode(F.sequence("ones", F.col("ones") + radius))
     lighter = tiles.select(
         "lane",
-        F.col("tile").alias("left"),
+        F.col("block").alias("left"),
         F.col("ones").alias("left_ones"),
         within_radius.alias("ones"),
     )
-    heavier = tiles.select("lane", "ones", F.col("tile").alias("right"))
+    heavier = tiles.select("lane", "ones", F.col("block").alias("right"))
     pairs = pair_join(lighter, heavier, ["lane", "ones"])
-    pairs = save(pairs.where("left_ones < ones OR left <= right"), work)
+    pairs = save(pairs.where("left_ones < ones OR left < right"), work)
     for side in ("left", "right"):
-        contents = tiles.selectExpr("lane", f"tile AS {side}", f"prints AS {side}_prints")
+        contents = tiles.selectExpr("lane", f"block AS {side}", f"prints AS {side}_prints")
         pairs = pairs.join(contents, ["lane", side])
+    return pairs.select(F.array("left_prints", "right_prints"))
 
-    def compare(batches):
-        for batch in batches:
-            for left, right in zip(batch["left_prints"], batch["right_prints"]):
-                edges = _spanning_links(left.values.to_numpy(), right.values.to_numpy(), radius)
-                if len(edges):
-                    yield edges
-
-    # Tile pairs are few bytes for much work, so their tasks must not be coalesced by size.
-    pairs = pairs.repartition(shuffle_partitions(tiles.sparkSession), "lane", "left", "right")
-    return pairs.select("left_prints", "right_prints").mapInArrow(compare, "a long, b long")
 
+def _spanning_links(sides: list[np.ndarray], radius: int) -> pa.RecordBatch:
+    """A forest over the close pairs within one block or between two.
 
-def _spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> pa.RecordBatch:
-    """A forest over the close pairs of two tiles: fewer edges than fingerprints, however dense."""
-    nodes, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+    It has fewer edges than there are fingerprints, however dense they are.
+    """
+    sides = [side.view(np.uint64) for side in sides]
+    sides = [side[np.argsort(np.bitwise_count(side), kind="stable")] for side in sides]
+    nodes = np.concatenate(sides).view(np.int64)
     roots = np.arange(len(nodes))
-    left, right = left.view(np.uint64), right.view(np.uint64)
-    strip = max(1, _COMPARISONS_AT_ONCE // len(right))
-    for base in range(0, len(left), strip):
-        distances = np.bitwise_count(left[base : base + strip, None] ^ right)
-        if distances.min() <= radius:
-            rows, columns = np.nonzero(distances <= radius)
-            a, b = numbers[base + rows], numbers[len(left) + columns]
-            while (roots[a] != roots[b]).any():
-                np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-                while (roots[roots] != roots).any():
-                    roots = roots[roots]
+    for a, b in _close_pairs(sides[0], sides[-1], radius):
+        b += len(nodes) - len(sides[-1])
+        while (roots[a] != roots[b]).any():
+            np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
     linked = roots != np.arange(len(nodes))
     return pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
+
+
+def _close_pairs(
+    left: np.ndarray, right: np.ndarray, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of close pairs in two blocks, or in one, that are sorted by population count."""
+    left_tiles, right_tiles = (
+        np.searchsorted(np.bitwise_count(side), np.arange(_BITS + 2)).tolist()
+        for side in (left, right)
+    )
+    for ones, (start, end) in enumerate(pairwise(left_tiles)):
+        first, last = right_tiles[max(ones - radius, 0)], right_tiles[min(ones + radius, _BITS) + 1]
+        if first == last:
+            continue
+        strip = max(1, _COMPARISONS_AT_ONCE // (last - first))
+        for base in range(start, end, strip):
+            first = base if left is right else first
+            distances = np.bitwise_count(left[base:end][:strip, None] ^ right[first:last])
+            if len(close := np.flatnonzero(distances <= radius)):
+                rows, columns = np.divmod(close, last - first)
+                yield base + rows, first + columns

@@ -43,9 +43,10 @@ def test_one_whole_row_of_each_group_stays(docs, expected, as_if_huge):
 
 
 @pytest.mark.parametrize(
-    ("radius", "tile_size", "lane_size"), [(4, 10, 10**6), (4, 4, 30), (12, 50, 1)]
+    ("radius", "block_size", "lane_size"),
+    [(4, 10, 10**6), (4, 4, 30), (12, 50, 1), (4, 30, 30), (4, 10**6, 10**6)],
 )
-def test_tiles_and_lanes_lose_no_link(spark, radius, tile_size, lane_size):
+def test_tiles_and_lanes_lose_no_link(spark, radius, block_size, lane_size):
     rng = random.Random(0)
     prints = {0, 2**64 - 1}
     for _ in range(60):
@@ -57,15 +58,16 @@ def test_tiles_and_lanes_lose_no_link(spark, radius, tile_size, lane_size):
             prints.add(bits := bits ^ sum(1 << bit for bit in flips))
     given = local_table(spark, [(signed(bits),) for bits in prints], "fingerprint long")
     with workspace(spark) as work:
-        tiles = simhash._tiles(given, radius, tile_size, lane_size, work)
-        found = connected(rows_of(simhash._links(tiles, radius, work)))
+        blocks = simhash._blocks(given, radius, block_size, lane_size, work)
+        found = connected(rows_of(simhash._links(blocks, radius, work)))
     components = {frozenset(map(signed, reachable(bits, prints, radius))) for bits in prints}
     assert set(map(frozenset, found)) == {members for members in components if len(members) > 1}
 
 
 def test_a_dense_group_gives_a_tree_rather_than_all_its_pairs():
     prints = np.array([1 << a | 1 << b for a in range(60) for b in range(a)])
-    assert len(simhash._spanning_links(prints, prints, 4)) == len(prints) - 1
+    for sides in ([prints], [prints[:700], prints[700:]]):
+        assert len(simhash._spanning_links(sides, 4)) == len(prints) - 1
 
 
 def test_an_empty_table(no_docs):
