@@ -47,7 +47,12 @@ class Splitting:
 
 
 def encode(docs: DataFrame, rank_file: str, splitting: Splitting = Splitting()) -> DataFrame:
-    """Add the `ids` of each `text`, and `n_tokens`. Names of special tokens are ordinary text."""
+    """Add the `ids` of each `text`, and `n_tokens`. Names of special tokens are ordinary text.
+
+    Every row is returned, a repeated one each time, so an empty table gives none. Null and empty
+    texts have no ids, and long ones are encoded whole. Other columns are kept, nulls too, unless
+    they have the name of an output.
+    """
     ranks = broadcast_file(docs.sparkSession, rank_file)
 
     @F.arrow_udf("binary")

@@ -27,6 +27,8 @@ def find_copies(docs: DataFrame, prefix_chars: int = 64, **carried: Column) -> D
     Texts are equal if their `normalized` forms are. Of equal texts exactly one row is `kept`:
     that with the smallest id, or one of them if that row is repeated. `keep_id` is its id, and
     is null only if no row of the group has one. `carried` are expressions over `docs`.
+    A null text equals the empty one, long texts are compared whole, other columns are ignored,
+    and an empty table gives no rows.
 
     The first scan notes the length and a hash of the first `prefix_chars` characters. Only
     documents that share both with another are fetched again and hashed in full, with SHA-256.

@@ -50,6 +50,9 @@ class LanguageModel:
         Tokens are the words, with A-Z lower-cased, and one end, so an empty text has one. Known
         tokens are those seen in training. `score` is the text's log10 probability under the tree
         and `base_score` that under its root, where all unknown words count as one symbol.
+
+        A null text counts as empty, a long one is scored whole, and a null id stays null. A
+        repeated row is scored each time. Other columns are ignored; an empty table gives no rows.
         """
         tree = _broadcast(
             docs.sparkSession, self.frequent_words, self.keys, np.log10(self.root), self.estimates

@@ -25,6 +25,8 @@ def remove_boilerplate(
     line feeds and are compared without outer white space; blank ones stay. Every row is returned,
     with `n_lines` and `n_removed_lines`, and every row is a page, a repeated one too. A null text
     stays null and has no lines. A page with a null host belongs to no site and is left as it is.
+    A line exactly on the ratio stays. Long texts are read whole, an empty table gives no rows, and
+    other columns are kept unless they have the name of an output.
     """
     host = (F.col(host) if isinstance(host, str) else host).alias("host")
     rows = docs.select(host, F.struct("*").alias("row"))

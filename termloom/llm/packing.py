@@ -28,6 +28,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Every row gets a place
     of its own, a repeated one too. Any other length, null included, raises a `ValueError`.
+    Pieces of equal length are interchangeable in the plan. Other columns are kept, nulls too,
+    unless they have the name of an output. An empty table gives no rows.
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length")
     serial = F.monotonically_increasing_id().alias("serial")

@@ -27,7 +27,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     A document is the ids of its text, with no special tokens added, and then `end_id`, so an
     empty one is a piece of one token. Only a document longer than `capacity` is cut, into full
     pieces and a rest. `start` counts the ids before a piece, and `ids` holds its own as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers. A null text counts as empty, a null id stays null, and
+    a repeated row gives its pieces again. Other columns are ignored; an empty table gives no rows.
     """
     definition = broadcast_file(docs.sparkSession, tokenizer_file)
 

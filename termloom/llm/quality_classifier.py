@@ -59,7 +59,9 @@ class QualityModel(NamedTuple):
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add `score`, the probability of label 1, and `predicted`: 1 from `threshold` on, else 0.
 
-        Only the text is looked at. One without words is scored by its end marker alone.
+        Only the text is looked at. One without words, or a null, is scored by its end marker
+        alone, and a long one is scored whole. Every row is returned, a repeated one each time, so
+        an empty table gives none. Other columns are kept unless they have the name of an output.
         """
         # Averaging and the output layer are both linear, so one number per bucket is enough.
         margins = self.embeddings @ (self.output[:, 1] - self.output[:, 0])

@@ -117,6 +117,9 @@ def judge(
     A null language or source is a group like any other. A text without words fails the base
     rule, and has no measures to move a threshold. A value on a threshold passes. The `sketches`
     of `earlier` deliveries, if given, count towards the thresholds.
+
+    A null text has no words, and a long one is measured whole. A repeated row counts, and is
+    returned, each time. Other columns are ignored, and an empty table gives no rows.
     """
     measured = save(signals(docs, fences))
     sketched = sketches(measured, fences)

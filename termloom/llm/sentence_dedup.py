@@ -42,7 +42,9 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     by a 128-bit hash of their words. The first occurrence is that in the smallest id, and then
     the earliest; repeats within one text count. A sentence goes with the white space after it,
     and `removed` lists the byte ranges that went. Every row is returned, and a null text stays
-    null. Repeated rows are one document: all of them get its result.
+    null. Repeated rows are one document: all of them get its result. A null id ranks last, long
+    texts are hashed whole, and an empty table gives no rows. Other columns are kept, except one
+    named `removed`.
     """
 
     def hash_spans(batches):

@@ -63,6 +63,9 @@ def repeated_spans(
     occurrence counts, the first too, and a repeated row is another occurrence. The documents go
     through a temporary `SuffixIndex` in `batches` parts; neither that number nor `tile_rows`
     changes the result. Pass it to `spans.cut_text` or `spans.cut_bytes`.
+
+    Null and empty texts have no spans, and long ones are searched whole. A row with a null id is
+    a document like any other. Other columns are ignored, and an empty table gives no rows.
     """
     with workspace(docs.sparkSession) as work:
         index = SuffixIndex(docs.sparkSession, work.uri, min_length)
