@@ -1,15 +1,22 @@
 """Learned models by their accuracy on held-out labels, and on planted structure."""
 
 import hashlib
+import html
 import random
 from collections import Counter
 from statistics import mean
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from termloom.analysis.labels import with_label
 from termloom.learning.predictions import predict_categories
+from termloom.learning.suspects import rank_suspects
+from termloom.learning.topics import backlog_topics
 from termloom.plans import learning
-from termloom.runtime import local_table
+from termloom.runtime import local_table, materialize
+from termloom.tables import Tables
 from tests.brute_force.data import Data, grouped, mapping_key, prefix, trim
 from tests.brute_force.published import winner
 from tests.helpers import assert_same_rows, rows_of, sample_data, settings, write_tables
@@ -138,6 +145,20 @@ def test_planted_errors_are_the_top_suspects(spark, tmp_path):
     assert len(top & {(row["source_name"], row["subject_label"].strip()) for row in wrong}) >= 10
 
 
+def test_terms_swapped_in_the_sample_release_rank_near_the_top(spark, sample):
+    # One mapping in fifty gets the term of another: errors made up for the test.
+    published = Tables(spark, sample.folder).published
+    draw = F.xxhash64(*published.columns)
+    other = F.nullif(F.lag("object_id").over(Window.orderBy(draw)), F.col("object_id"))
+    spoilt = published.withColumn("swapped", F.when(draw % 50 == 0, other))
+    spoilt = materialize(spoilt.withColumn("object_id", F.coalesce("swapped", "object_id")))
+    claim = ["label", "source_name", "object_id"]
+    wrong = set(rows_of(with_label(spoilt.where("swapped IS NOT NULL")).select(claim)))
+    ranked = rows_of(rank_suspects(spoilt).orderBy("place").select(claim))
+    found = wrong.intersection(ranked[: len(ranked) // 10])
+    assert len(found) > 0.85 * len(wrong) > 30
+
+
 def test_every_odd_mapping_gets_a_suspicion(spark, odd):
     ranked = learning.score_suspect_mappings(spark, odd.folder).where("suspicion BETWEEN 0 AND 1")
     claims = [(label, *claim) for label, claims in odd.claims.items() for claim in claims]
@@ -162,6 +183,25 @@ def test_topics_follow_meaning_rather_than_shared_words(spark, tmp_path):
     assert sorted(endings) == [["duct", "gland"], ["fever", "syndrome"]]
 
 
+def test_topics_of_withheld_sample_labels_follow_their_categories(spark, sample):
+    tables = Tables(spark, sample.folder)
+    published = with_label(tables.published)
+    is_withheld = F.xxhash64("label") % 5 == 0
+    category = F.mode(F.nullif(F.lower(F.trim("subject_category")), F.lit("")), True)
+    kinds = dict(rows_of(published.where(is_withheld).groupBy("label").agg(category).dropna()))
+    records = enumerate(map(html.escape, kinds))
+    values = local_table(spark, records, "record_id long, property_value string")
+    values = values.unionByName(tables["annotations"].limit(0), allowMissingColumns=True)
+    placed = backlog_topics(values, published.where(~is_withheld).drop("label"), 16).collect()
+
+    def in_majority(rows):
+        return max(Counter(kinds[row.label] for row in rows).values())
+
+    in_topics = sum(map(in_majority, grouped(placed, lambda row: row.topic_id).values()))
+    print("FIGURE topics", in_topics, in_majority(placed), len(placed))
+    assert len(placed) == len(kinds) and in_topics > 0.6 * len(placed) > in_majority(placed)
+
+
 def test_every_unmapped_odd_label_gets_one_topic(spark, odd):
     backlog = Counter(row.label for row in odd.untagged if row.label not in odd.claims)
     topics = learning.cluster_backlog_topics(spark, odd.folder).where("topic_id >= 0")
