@@ -198,8 +198,7 @@ def test_topics_of_withheld_sample_labels_follow_their_categories(spark, sample)
         return max(Counter(kinds[row.label] for row in rows).values())
 
     in_topics = sum(map(in_majority, grouped(placed, lambda row: row.topic_id).values()))
-    print("FIGURE topics", in_topics, in_majority(placed), len(placed))
-    assert len(placed) == len(kinds) and in_topics > 0.6 * len(placed) > in_majority(placed)
+    assert len(placed) == len(kinds) and in_topics > 0.75 * len(placed) > in_majority(placed)
 
 
 def test_every_unmapped_odd_label_gets_one_topic(spark, odd):

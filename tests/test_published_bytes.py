@@ -20,7 +20,7 @@ LINES = [
     "disease,,http://terms.example/D_1,Al,01/01/2020 00:00",
 ]
 
-# A bar stands for a tab.
+# A bar stands for a tab. Empty cells are quoted.
 PUBLISHED = """\
 #curie_map:
 #  DIS: http://terms.example/D_
@@ -34,7 +34,7 @@ Zed's fever|disease|skos:closeMatch|DIS:7|semapv:ManualMappingCuration|Cy|last M
 asthma|disease|skos:closeMatch|DIS:1|semapv:ManualMappingCuration|Al;bo|2015-02-01
 ear & eye|organ|skos:closeMatch|Organ:20|semapv:ManualMappingCuration|Al|2020-01-01
 ear & eye|organ|skos:closeMatch|Organ:3|semapv:ManualMappingCuration|Al|2020-01-01
-élan duct|organ|skos:closeMatch|Organ:4|semapv:ManualMappingCuration||
+élan duct|organ|skos:closeMatch|Organ:4|semapv:ManualMappingCuration|""|""
 """.replace("|", "\t")
 
 
