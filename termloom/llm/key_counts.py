@@ -1,4 +1,4 @@
-"""Exact counts of very many 64-bit keys, of which most are rare and only the frequent are wanted.
+"""Exact counts and lookups of very many keys, each made of one or more 64-bit numbers.
 
 A row per key would make the shuffle several times as large as the corpus. So counts travel as
 compressed packets, one for each shard. A packet must hold many keys to be worth its row, so a
@@ -7,18 +7,21 @@ task writes to a limited number of shards, and further passes divide those into
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import MIXER, run_starts
+from termloom.llm.arrays import MIXER, bounds_of, run_starts, with_columns
 
 _PACKETS = "shard long, packet binary"
+ADDRESSED_PACKETS = f"asker long, {_PACKETS}"
+ABSENT = -1
 
 
 def frequent_keys(
@@ -27,8 +30,11 @@ def frequent_keys(
     least: int,
     shards: int,
     fan_out: int = 2048,
+    names: Sequence[str] = ("key",),
 ) -> DataFrame:
-    """`key` and `count` of the keys that `keys_of` finds at least `least` times in all `rows`.
+    """`names` and `count` of the keys that `keys_of` finds at least `least` times in all `rows`.
+
+    Keys come as arrays with one row for each of `names`.
 
     Every task of every pass holds about one of `shards` equal parts of the keys. Counts are added
     up before each pass, so a frequent key weighs no more than a rare one.
@@ -37,53 +43,121 @@ def frequent_keys(
 
     def count(batches):
         for keys in keys_of(batches):
-            yield _scatter(*np.unique(keys, return_counts=True), min(shards, fan_out))
+            codes, distinct = _encoded(np.atleast_2d(keys))
+            yield _scatter(distinct, min(shards, fan_out), np.bincount(codes))
 
     def keep_frequent(shard: pa.Table) -> pa.Table:
-        keys, counts = _gather(shard)
-        return pa.table({"key": keys[counts >= least], "count": counts[counts >= least]})
+        keys, counts = _gather(shard, len(names))
+        return pa.table([part[counts >= least] for part in (*keys, counts)], [*names, "count"])
 
     packets = rows.mapInArrow(count, _PACKETS)
     while width < shards:
         lane = F.pmod(F.spark_partition_id(), F.lit(-(-shards // width))).alias("lane")
         width = min(shards, width * fan_out)
         lanes = packets.select("*", lane).groupBy("shard", "lane")
-        packets = lanes.applyInArrow(_divider(width), _PACKETS)
-    return packets.groupBy("shard").applyInArrow(keep_frequent, "key long, count long")
+        packets = lanes.applyInArrow(_divider(width, len(names)), _PACKETS)
+    schema = ", ".join(f"{name} long" for name in (*names, "count"))
+    return packets.groupBy("shard").applyInArrow(keep_frequent, schema)
+
+
+def questions(keys: np.ndarray, shards: int) -> pa.RecordBatch:
+    """The `shard` and `packet` that ask for each distinct key once, so that none is a hot key."""
+    return _scatter(_encoded(keys)[1], shards)
+
+
+def answer(asked: DataFrame, table: DataFrame, names: Sequence[str], shards: int) -> DataFrame:
+    """Reply to each `asker`'s `questions` with the `id` and `gain` of its keys in `table`."""
+
+    def keys_in(rows) -> np.ndarray:
+        return np.stack([rows[name].to_numpy() for name in names])
+
+    def place(batches):
+        return (with_columns(rows, shard=_homes(keys_in(rows), shards)) for rows in batches)
 
+    def reply(packets: pa.Table, known: pa.Table) -> pa.Table:
+        keys = [keys_in(known), *(unpack(own.as_py(), len(names)) for own in packets["packet"])]
+        found = np.minimum(_codes(np.hstack(keys)), len(known))
+        ids = np.append(known["id"].to_numpy(), ABSENT)
+        values = np.stack([ids, np.append(known["gain"].to_numpy(), 0.0).view(np.int64)])
+        places = pairwise(bounds_of([own.shape[1] for own in keys])[1:])
+        replies = pa.array([pack(values[:, found[a:b]]) for a, b in places], pa.binary())
+        return packets.select(["asker", "shard"]).append_column("packet", replies)
 
-def _divider(shards: int) -> Callable[[pa.Table], pa.Table]:
+    table = table.select(*names, "id", "gain")
+    placed = table.mapInArrow(place, f"{table.schema.toDDL()}, shard long")
+    together = asked.groupBy("shard").cogroup(placed.groupBy("shard"))
+    return together.applyInArrow(reply, ADDRESSED_PACKETS)
+
+
+def answered(keys: np.ndarray, replies: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's id and gain, or `ABSENT` and zero, from the `replies` to its `questions`."""
+    codes, distinct = _encoded(keys)
+    values = np.empty((2, distinct.shape[1]), np.int64)
+    if len(codes):
+        parts = [unpack(packet.as_py(), 2) for packet in replies.sort_by("shard")["packet"]]
+        values[:, _by_home(_homes(distinct, shards), shards)] = np.hstack(parts)
+    return values[0][codes], values[1].view(np.float64)[codes]
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Rows of numbers, compressed byte plane by byte plane."""
+    flat = np.ascontiguousarray(numbers, "<i8").ravel()
+    return zstandard.compress(flat.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(packet: bytes, n_rows: int) -> np.ndarray:
+    """The inverse of `pack`."""
+    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1)
+    return planes.T.copy().view("<i8").reshape(n_rows, -1)
+
+
+def _divider(shards: int, n_parts: int) -> Callable[[pa.Table], pa.Table]:
     def divide(lane: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_scatter(*_gather(lane), shards)])
+        keys, counts = _gather(lane, n_parts)
+        return pa.Table.from_batches([_scatter(keys, shards, counts)])
 
     return divide
 
 
-def _scatter(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Packets of sorted `keys` by range of their hash, so finer shards nest in coarser ones."""
-    half = np.uint64(32)
-    homes = ((keys.view(np.uint64) * MIXER >> half) * np.uint64(shards) >> half).astype(np.int64)
-    order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
-    cuts = np.flatnonzero(run_starts(homes[order]))
-    parts = (order[first:end] for first, end in pairwise([*cuts, len(order)]))
-    packets = pa.array([_packet(keys[part], counts[part]) for part in parts], pa.binary())
-    return pa.record_batch({"shard": homes[order[cuts]], "packet": packets})
+def _codes(keys: np.ndarray) -> np.ndarray:
+    """Each key's number among the distinct keys, in the order in which they first appear."""
+    codes = pd.factorize(keys[0])[0]
+    for part in keys[1:]:
+        own, values = pd.factorize(part)
+        codes = pd.factorize(codes * len(values) + own)[0]
+    return codes
 
 
-def _gather(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.hstack([_unpacked(packet.as_py()) for packet in packets["packet"]])
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+def _encoded(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes = _codes(keys)
+    return codes, keys[:, run_starts(np.maximum.accumulate(codes))]
 
 
-def _packet(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted keys as gaps, and their counts, compressed byte plane by byte plane."""
-    numbers = np.concatenate([np.diff(keys, prepend=0), counts]).astype("<i8")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _homes(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Each key's shard, by range of its hash, so finer shards nest in coarser ones."""
+    half, mixed = np.uint64(32), np.zeros(keys.shape[1], np.uint64)
+    for part in keys:
+        mixed = ((mixed ^ mixed >> half) + part.view(np.uint64)) * MIXER
+    return ((mixed >> half) * np.uint64(shards) >> half).astype(np.int64)
 
 
-def _unpacked(packet: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1)
-    gaps, counts = planes.T.copy().view("<i8").reshape(2, -1)
-    return np.stack([np.cumsum(gaps), counts])
+def _by_home(homes: np.ndarray, shards: int) -> np.ndarray:
+    return np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
+
+
+def _scatter(keys: np.ndarray, shards: int, *beside: np.ndarray) -> pa.RecordBatch:
+    """One packet of `keys`, and of the numbers `beside` them, for each shard that has any."""
+    homes, numbers = _homes(keys, shards), np.vstack([keys, *beside])
+    order = _by_home(homes, shards)
+    cuts = np.flatnonzero(run_starts(homes[order]))
+    parts = (order[first:end] for first, end in pairwise([*cuts, len(order)]))
+    packets = pa.array([pack(numbers.take(part, axis=1)) for part in parts], pa.binary())
+    return pa.record_batch({"shard": homes[order[cuts]], "packet": packets})
+
+
+def _gather(packets: pa.Table, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.hstack([unpack(packet.as_py(), n_parts + 1) for packet in packets["packet"]])
+    codes, keys = _encoded(numbers[:-1])
+    counts = np.zeros(keys.shape[1], np.int64)
+    np.add.at(counts, codes, numbers[-1])
+    return keys, counts

@@ -1,9 +1,8 @@
 """Training a probabilistic suffix tree on a whole corpus, and scoring texts with it.
 
-The root is the add-one distribution over the whole vocabulary, and stays a table. The tree is
-grown one depth per pass, from exact counts of all runs that can still be frequent. Its size is
-bounded by `Growth`, so it is broadcast; only the rare words of a text are joined with the table,
-and none of them can be a hot key of the training corpus.
+The root is the add-one distribution over the whole vocabulary. The tree is grown one depth per
+pass, from exact counts of all runs that can still be frequent. The vocabulary and every level stay
+tables, so the tree grows with the corpus and no process has to hold it.
 """
 
 from __future__ import annotations
@@ -12,37 +11,27 @@ import json
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import bounds_of, slabs
-from termloom.llm.documents import save, text_bytes
-from termloom.llm.key_counts import frequent_keys
-from termloom.llm.suffix_tree import Growth, RunFinder, Tokens, estimate, gains
+from termloom.llm import suffix_tree, tree_walk
+from termloom.llm.documents import save, workspace
+from termloom.llm.key_counts import ABSENT
+from termloom.llm.suffix_tree import Growth
 from termloom.runtime import shuffle_partitions
 from termloom.storage import Folder
 
-MAX_TREE_BYTES = 512 << 20
-
-_SLAB_BYTES = 12 << 20
 _TOKENS_PER_SHARD = 2_000_000
-_WALKED = "doc_id long, n_tokens long, frequent_score double, gain double, rare array<binary>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` (word, count), its totals, and the arrays of `suffix_tree`."""
+    """`vocabulary` (word, count, id, gain), its totals, and the `levels` of `suffix_tree`."""
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    frequent_words: pa.Array
-    root: np.ndarray
-    keys: list[np.ndarray]
-    estimates: list[tuple[np.ndarray, np.ndarray]]
+    levels: list[DataFrame]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `n_tokens`, `n_known`, `base_score` and `score` for each row of `docs`.
@@ -54,143 +43,76 @@ class LanguageModel:
         A null text counts as empty, a long one is scored whole, and a null id stays null. A
         repeated row is scored each time. Other columns are ignored; an empty table gives no rows.
         """
-        tree = _broadcast(
-            docs.sparkSession, self.frequent_words, self.keys, np.log10(self.root), self.estimates
-        )
-
-        def walk(batches):
-            words, keys, log_root, estimates = tree.value
-            finder, log_root = RunFinder(words, keys), np.append(log_root, 0)
-            for slab in slabs(batches, _SLAB_BYTES):
-                tokens = Tokens(slab["content"])
-                runs = list(finder.runs(tokens))
-                is_rare = runs[0] < 0
-                rare_words = tokens.distinct.take(tokens.codes[is_rare])
-                rare_bounds = bounds_of(is_rare)[tokens.bounds].astype(np.int32)
-                yield pa.record_batch(
-                    {
-                        "doc_id": slab["doc_id"],
-                        "n_tokens": np.diff(tokens.bounds),
-                        "frequent_score": tokens.per_text(log_root[runs[0]]),
-                        "gain": tokens.per_text(gains(tokens, runs, estimates)),
-                        "rare": pa.ListArray.from_arrays(rare_bounds, rare_words),
-                    }
-                )
-
-        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes())
-        added = {"serial": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
-        walked = save(texts.mapInArrow(walk, _WALKED).withColumns(added))
-        log_count = F.log10(F.col("count") + 1)
-        seen = (
-            walked.select("serial", F.explode("rare").alias("word"))
-            .join(self.vocabulary, "word")
-            .groupBy("serial")
-            .agg(F.count("*").alias("n_seen"), _exact_sum(log_count).alias("seen"))
-        )
-        log_total = math.log10(self.n_tokens + self.n_distinct + 1)
-        base_score = F.col("frequent_score") + F.col("seen") - F.col("n_rare") * log_total
-        return (
-            walked.join(seen, "serial", "left")
-            .fillna(0, ["n_seen", "seen"])
-            .select(
-                "doc_id",
-                "n_tokens",
-                (F.col("n_tokens") - F.col("n_rare") + F.col("n_seen")).alias("n_known"),
-                base_score.alias("base_score"),
-                (base_score + F.col("gain")).alias("score"),
-            )
-        )
+        with workspace(docs.sparkSession) as work:
+            tokens = _save_step(tree_walk.tokenize(docs), work, 0)
+            [n_tokens] = tokens.select(F.explode("n_tokens")).groupBy().sum().first()
+            shards = _shards(docs.sparkSession, max(n_tokens or 0, self.n_tokens))
+            walk = tree_walk.start(tokens, self.vocabulary, self.n_tokens + self.n_distinct + 1)
+            for depth, level in enumerate(self.levels, 1):
+                walk = tree_walk.advance(_save_step(walk, work, depth), level, shards)
+            scored = save(tree_walk.totals(walk))
+        return scored.withColumn("score", F.col("base_score") + F.col("gain")).drop("gain")
 
     def write(self, spark: SparkSession, path: str) -> None:
         """Store the model in the new folder `path`, as Parquet tables and their totals."""
         folder = Folder(spark, path)
-
-        def write_arrays(name: str, **arrays) -> None:
-            table = pa.table(arrays)
-            numbered = table.append_column("number", pa.array(np.arange(len(table))))
-            spark.createDataFrame(numbered).write.parquet(folder / name)
-
         self.vocabulary.write.parquet(folder / "vocabulary")
-        write_arrays("root", word=self.frequent_words, probability=self.root)
-        for depth, (keys, (ratios, factors)) in enumerate(zip(self.keys, self.estimates), 1):
-            write_arrays(f"transitions-{depth}", key=keys, log_ratio=ratios)
-            write_arrays(f"contexts-{depth}", log_factor=factors)
-        totals = {"n_tokens": self.n_tokens, "n_distinct": self.n_distinct, "depth": len(self.keys)}
-        folder.write_text("model.json", json.dumps(totals))
+        for depth, level in enumerate(self.levels, 1):
+            level.write.parquet(folder / f"level-{depth}")
+        totals = {"n_tokens": self.n_tokens, "n_distinct": self.n_distinct}
+        folder.write_text("model.json", json.dumps(totals | {"levels": len(self.levels)}))
 
 
 def read(spark: SparkSession, path: str) -> LanguageModel:
-    """The model that `LanguageModel.write` stored in `path`. Its vocabulary stays a table there."""
+    """The model that `LanguageModel.write` stored in `path`. Its tables stay there."""
     folder = Folder(spark, path)
     totals = json.loads(folder.read_text("model.json"))
-
-    def read_arrays(name: str) -> list[pa.ChunkedArray]:
-        table = spark.read.parquet(folder / name).toArrow()
-        return table.sort_by("number").drop_columns("number").columns
-
-    (words, root), keys, estimates = read_arrays("root"), [], []
-    for depth in range(1, totals["depth"] + 1):
-        arrays = [*read_arrays(f"transitions-{depth}"), *read_arrays(f"contexts-{depth}")]
-        level, ratios, factors = map(np.asarray, arrays)
-        keys.append(level)
-        estimates.append((ratios, factors))
+    if "levels" not in totals:
+        raise ValueError(f"{folder.uri} has an older layout: fit the model again")
     vocabulary = spark.read.parquet(folder / "vocabulary")
-    tree = words.combine_chunks(), root.to_numpy(), keys, estimates
-    return LanguageModel(vocabulary, totals["n_tokens"], totals["n_distinct"], *tree)
+    levels = [spark.read.parquet(folder / f"level-{n + 1}") for n in range(totals["levels"])]
+    return LanguageModel(vocabulary, totals["n_tokens"], totals["n_distinct"], levels)
 
 
 def fit(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every row of `docs`. Without rows, all tokens are unknown, with probability 1."""
-    texts = docs.select(text_bytes())
-    vocabulary = save(
-        texts.mapInArrow(_count_words, "word binary, count long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-    )
-    n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    least = max(growth.min_count, math.ceil(growth.min_probability * n_tokens))
-    frequent = vocabulary.where(F.col("count") >= least).toArrow().sort_by("word")
-    words, counts, keys = frequent["word"].combine_chunks(), [frequent["count"].to_numpy()], []
-    shards = max(4 * shuffle_partitions(docs.sparkSession), n_tokens // _TOKENS_PER_SHARD)
-    while len(keys) < growth.depth and len(counts[-1]):
-        level = _frequent_runs(texts, words, keys, least, shards)
-        keys.append(level["key"].to_numpy())
-        counts.append(level["count"].to_numpy())
-    root = (counts[0] + 1) / (n_tokens + n_distinct + 1)
-    estimates = list(estimate(root, counts, keys, growth))
-    return LanguageModel(vocabulary, n_tokens, n_distinct, words, root, keys, estimates)
-
-
-def _exact_sum(values: Column) -> Column:
-    """A sum in fixed point, which does not depend on the order of the rows."""
-    return F.sum(F.rint(values * 2**34).cast("long")) / 2**34
-
-
-def _broadcast(spark: SparkSession, *parts) -> Broadcast:
-    def size(part) -> int:
-        return sum(map(size, part)) if isinstance(part, (list, tuple)) else part.nbytes
-
-    if size(parts) > MAX_TREE_BYTES:
-        raise ValueError(f"the tree exceeds {MAX_TREE_BYTES} bytes: raise min_probability")
-    return spark.sparkContext.broadcast(parts)
-
-
-def _count_words(batches):
-    for slab in slabs(batches, _SLAB_BYTES):
-        tokens = Tokens(slab["content"])
-        yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.codes)})
-
-
-def _frequent_runs(
-    texts: DataFrame, words: pa.Array, keys: list[np.ndarray], least: int, shards: int
-) -> pa.Table:
-    """The sorted `key` and the `count` of the next level's runs that occur `least` times."""
-    tree = _broadcast(texts.sparkSession, words, keys)
-
-    def candidates(batches):
-        finder = RunFinder(*tree.value)
-        return (finder.candidates(Tokens(slab["content"])) for slab in slabs(batches, _SLAB_BYTES))
-
-    frequent = frequent_keys(texts, candidates, least, shards).toArrow()
-    tree.destroy()
-    return frequent.sort_by("key")
+    with workspace(docs.sparkSession) as work:
+        texts = docs.select("text", F.lit(0).alias("doc_id"))
+        tokens = _save_step(tree_walk.tokenize(texts), work, 0)
+        counts = tokens.select(F.inline(F.arrays_zip("word", "count")))
+        words = save(_nodes(counts.groupBy("word").agg(F.sum("count").alias("count"))), work)
+        n_tokens, n_distinct = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        total, shards = n_tokens + n_distinct + 1, _shards(docs.sparkSession, n_tokens)
+        least = max(growth.min_count, math.ceil(growth.min_probability * n_tokens))
+        if_frequent = {"id": F.when(F.col("count") >= least, F.col("id")).otherwise(ABSENT)}
+
+        walk = tree_walk.start(tokens, words.withColumns(if_frequent), total)
+        below, finished = words.withColumn("probability", (F.col("count") + 1) / total), []
+        for depth in range(1, growth.depth + 1):
+            walk = _save_step(walk, work, depth)
+            with workspace(docs.sparkSession) as drafts:
+                level = save(_nodes(tree_walk.frequent_runs(walk, least, shards)), drafts)
+                smoothed = save(suffix_tree.transitions(level, below, growth), drafts)
+                retained = save(suffix_tree.retained_contexts(smoothed, growth), work)
+                finished.append(suffix_tree.with_back_off(below, retained))
+                below = save(suffix_tree.estimate(smoothed, retained), work)
+            walk = tree_walk.advance(walk, below.withColumn("gain", F.lit(0.0)), shards)
+        vocabulary, *levels = (save(own.drop("probability")) for own in (*finished, below))
+    return LanguageModel(vocabulary.withColumns(if_frequent), n_tokens, n_distinct, levels)
+
+
+def _save_step(walk: DataFrame, work: Folder, step: int) -> DataFrame:
+    """Store a step of a walk in the run's own workspace, and give up the step before it."""
+    stored = save(walk, work, f"step-{step}")
+    if step:
+        work.child(f"step-{step - 1}").discard()
+    return stored
+
+
+def _nodes(counted: DataFrame) -> DataFrame:
+    """Counted words or runs with an `id`, which holds once they are stored, and no `gain` yet."""
+    return counted.withColumns({"id": F.monotonically_increasing_id(), "gain": F.lit(0.0)})
+
+
+def _shards(spark: SparkSession, n_tokens: int) -> int:
+    return max(4 * shuffle_partitions(spark), n_tokens // _TOKENS_PER_SHARD)

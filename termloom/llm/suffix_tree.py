@@ -1,35 +1,33 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as arrays for a task.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as one table per level.
 
 Level k holds the frequent runs of k + 1 tokens. A run is both a *context*, and a transition:
-its last token after the context before it. It is named by two runs of the level below, the one
-that it starts with and the one that it ends with, packed into one sorted key.
+its last token after the context before it. It is named by the `id` of two runs of the level
+below: the `context` that it starts with and the `suffix` that it ends with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from termloom.llm.arrays import Words
 
 # The token that ends a text. No word is empty.
 END = b""
 
-_NO_RUN = -1
-_KEY_BITS = 32
+RUN_KEY = ["context", "suffix"]
 
 
 @dataclass(frozen=True)
 class Growth:
     """Which contexts a tree retains, and how their distributions are smoothed.
 
-    A run is frequent if it starts at a share of `min_probability` of the training tokens, and at
-    `min_count` of them. So a level never holds more than 1 / `min_probability` runs. A context of
+    A run is frequent if it occurs `min_count` times, however large the corpus is. A caller who
+    wants a smaller tree can also ask for a share of `min_probability` of the tokens. A context of
     up to `depth` tokens is retained if its count, times the Kullback-Leibler divergence of its
     distribution from that of its suffix, is `min_divergence` nats for each of its transitions.
     A transition's count is lowered by `discount` and mixed with `prior` observations drawn from
@@ -37,7 +35,7 @@ class Growth:
     """
 
     depth: int = 3
-    min_probability: float = 5e-7
+    min_probability: float = 0.0
     min_count: int = 3
     min_divergence: float = 0.5
     discount: float = 1.0
@@ -58,83 +56,63 @@ class Tokens:
         self.distinct = pa.concat_arrays([distinct, pa.array([END])])
         self.bounds = words.bounds + np.arange(len(words.bounds))
 
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        """The sum of one value per token over each text."""
-        return np.add.reduceat(values, self.bounds[:-1])
 
+def transitions(level: DataFrame, below: DataFrame, growth: Growth) -> DataFrame:
+    """Each run with its context's count `n`, and its `inherited` and `smoothed` probabilities."""
+    contexts = below.selectExpr("id AS context", "count AS n")
+    suffixes = below.selectExpr("id AS suffix", "probability AS inherited")
+    observed = F.col("count") - growth.discount + growth.prior * F.col("inherited")
+    joined = _attach(_attach(level, contexts, "context"), suffixes, "suffix")
+    return joined.withColumn("smoothed", observed / (F.col("n") + growth.prior))
 
-class RunFinder:
-    """Finds frequent runs in texts, given the frequent `words` and the higher levels' `keys`."""
 
-    def __init__(self, words: pa.Array, keys: Sequence[np.ndarray]):
-        self._words = words
-        self._levels = [pd.Index(level) for level in keys]
+def retained_contexts(smoothed: DataFrame, growth: Growth) -> DataFrame:
+    """Each `context` of some `transitions` that passes the divergence test.
 
-    def runs(self, tokens: Tokens) -> Iterator[np.ndarray]:
-        """For each level, the number of the run that ends at each token, or -1."""
-        numbers = pc.index_in(tokens.distinct, self._words).fill_null(_NO_RUN)
-        runs = numbers.to_numpy()[tokens.codes]
-        yield runs
-        for level in self._levels:
-            places, keys = _extensions(runs, tokens)
-            runs = np.full(len(runs), _NO_RUN, np.int32)
-            runs[places] = level.get_indexer(keys)
-            yield runs
-
-    def candidates(self, tokens: Tokens) -> np.ndarray:
-        """The key of every run that is one token longer, and starts and ends with frequent ones."""
-        *_, runs = self.runs(tokens)
-        return _extensions(runs, tokens)[1]
+    `log_factor` is the log10 of its factor on its suffix's distribution for all other tokens.
+    """
+    own, inherited = F.col("smoothed"), F.col("inherited")
+    totals = smoothed.groupBy("context", "n").agg(
+        (1 - _exact_sum(own, 62)).alias("rest"),
+        (1 - _exact_sum(inherited, 62)).alias("inherited_rest"),
+        _exact_sum(own * F.log(own / inherited), 53).alias("divergence"),
+        F.count("*").alias("n_transitions"),
+    )
+    factor = F.col("rest") / F.col("inherited_rest")
+    divergence = F.col("divergence") + F.col("rest") * F.log(factor)
+    passes = F.col("n") * divergence >= growth.min_divergence * F.col("n_transitions")
+    return totals.where(passes).select("context", F.log10(factor).alias("log_factor"))
+
+
+def estimate(smoothed: DataFrame, retained: DataFrame) -> DataFrame:
+    """Each transition's `probability`, and its log10 `gain` over backing off to the suffix.
+
+    A context that is not `retained` has just its suffix's distribution.
+    """
+    own, inherited, log_factor = map(F.col, ("smoothed", "inherited", "log_factor"))
+    return _attach(smoothed, retained, "context").select(
+        *RUN_KEY,
+        "id",
+        "count",
+        F.when(log_factor.isNull(), inherited).otherwise(own).alias("probability"),
+        F.coalesce(F.log10(own / inherited) - log_factor, F.lit(0.0)).alias("gain"),
+    )
 
 
-def _contexts(runs: np.ndarray, tokens: Tokens) -> np.ndarray:
-    """The run that ends just before each token, within its text."""
-    contexts = np.roll(runs, 1)
-    contexts[tokens.bounds[:-1]] = _NO_RUN
-    return contexts
+def with_back_off(level: DataFrame, retained: DataFrame) -> DataFrame:
+    """Add to each run's `gain` the factor that it puts on the next token, as a context.
 
+    A text's log10 probability is then that at the root plus the gains of all the runs in it.
+    """
+    joined = _attach(level, retained.withColumnRenamed("context", "id"), "id")
+    return joined.withColumn("gain", F.expr("gain + coalesce(log_factor, 0)")).drop("log_factor")
 
-def _extensions(runs: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    contexts = _contexts(runs, tokens)
-    places = np.flatnonzero((contexts != _NO_RUN) & (runs != _NO_RUN))
-    return places, contexts[places].astype(np.int64) << _KEY_BITS | runs[places]
 
+def _attach(rows: DataFrame, values: DataFrame, on: str) -> DataFrame:
+    """A left join that never broadcasts: stored levels take far more room in memory."""
+    return rows.join(values.hint("merge"), on, "left")
 
-def estimate(
-    root: np.ndarray, counts: Sequence[np.ndarray], keys: Sequence[np.ndarray], growth: Growth
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The smoothed distributions, from the frequent words' `root` probabilities and all counts.
 
-    For each depth it gives two arrays of log10 ratios: each transition's probability to that of
-    its token at the root, and each context's factor on its suffix's distribution for the other
-    tokens. A context that fails the divergence test has just its suffix's distribution.
-    """
-    below = root
-    for context_counts, own_counts, level in zip(counts, counts[1:], keys):
-        contexts, suffixes = np.divmod(level, 1 << _KEY_BITS)
-        inherited, root = below[suffixes], root[suffixes]
-        smoothed = (own_counts - growth.discount + growth.prior * inherited) / (
-            context_counts[contexts] + growth.prior
-        )
-        own_mass, inherited_mass, divergence, transitions = (
-            np.bincount(contexts, weights, len(context_counts))
-            for weights in (smoothed, inherited, smoothed * np.log(smoothed / inherited), None)
-        )
-        factor = (1 - own_mass) / (1 - inherited_mass)
-        divergence = divergence + (1 - own_mass) * np.log(factor)
-        retained = context_counts * divergence >= growth.min_divergence * transitions
-        below = np.where(retained[contexts], smoothed, inherited)
-        yield np.log10(below / root), np.where(retained, np.log10(factor), 0)
-
-
-def gains(
-    tokens: Tokens, runs: Sequence[np.ndarray], estimates: Sequence[tuple[np.ndarray, np.ndarray]]
-) -> np.ndarray:
-    """log10 of each token's probability in its longest suffix state, over that at the root."""
-    gain = np.zeros(len(tokens.codes))
-    for shorter, transitions, (ratios, factors) in zip(runs, runs[1:], estimates):
-        contexts = _contexts(shorter, tokens)
-        in_state, is_stored = contexts != _NO_RUN, transitions != _NO_RUN
-        gain[in_state] += factors[contexts[in_state]]
-        gain[is_stored] = ratios[transitions[is_stored]]
-    return gain
+def _exact_sum(values: Column, bits: int) -> Column:
+    """A sum in fixed point, which does not depend on the order of the rows."""
+    return F.sum(F.rint(values * 2.0**bits).cast("long")) / 2.0**bits

@@ -105,6 +105,21 @@ def test_long_contexts_help_on_held_out_text(spark):
     assert base < short < 1.5 * long
 
 
+def test_a_rare_phrase_is_learned_however_large_the_corpus(spark):
+    phrase = table(spark, [(n, "quartz herons wade upstream") for n in range(3)])
+    filler = spark.range(0, 700, 1, 4).selectExpr("repeat('a b ', 5000) AS text")
+    model = fit(filler.union(phrase.select("text")))
+    assert model.n_tokens > 7_000_000
+
+    # Only contexts of one word pass the divergence test: longer ones add too little to them.
+    at_root = 4 / (model.n_tokens + model.n_distinct + 1)
+    at_end = (703 + 1) / (model.n_tokens + model.n_distinct + 1)
+    in_context = [(3 - 1 + 10 * p) / (3 + 10) for p in (at_root, at_root, at_root, at_end)]
+    expected = sum(map(math.log10, [at_root, *in_context]))
+    scores = [row.score for row in model.score(phrase).collect()]
+    assert scores == pytest.approx([expected] * 3, rel=1e-9)
+
+
 def test_counts_are_exact_over_several_passes(spark):
     rows = spark.range(0, 20_000, 1, 5).selectExpr("xxhash64(id * id % 1201 div 2) AS key")
 
