@@ -1,4 +1,4 @@
-"""Repeated passages, found by hashing sliding spans of sentences."""
+"""Repeated passages, found by hashing sliding spans of sentences and sliding windows of words."""
 
 from __future__ import annotations
 
@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from termloom.llm.arrays import Words, run_starts, slabs, with_columns
 from termloom.llm.documents import KEY, KEY_SCHEMA, key, save, text_bytes, workspace
 from termloom.llm.spans import cut_text, per_document
+from termloom.llm.word_windows import first_words, with_suspect_windows
 
 # A word ends its sentence if it ends in a stop, or in a stop and one closing mark.
 _STOPS = list(b".!?")
 _CLOSING_MARKS = list(b"\"')]")
 
+# Hashes are joined in so many shares, one after the other, so less is on disk at once.
+_PASSES = 3
+
 _HASH = ["hash_high", "hash_low"]
+_PLACE = [*KEY, "start", "end"]
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start long, end long, hash_high long, hash_low long, beaten boolean"
 
 
@@ -27,49 +32,74 @@ class SpanRule:
     """How far a span reaches from the sentence that it starts or ends with.
 
     It takes `sentences` sentences. It takes more until it has `min_bytes`, since a few short
-    sentences recur by chance, and fewer if they already have `ample_bytes`.
+    sentences recur by chance, and fewer if they already have `ample_bytes`. A passage that
+    starts and ends inside sentences may hold no such span, so `window_words` words are one too.
     """
 
     sentences: int = 3
     min_bytes: int = 100
     ample_bytes: int = 200
+    window_words: int = 50
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut every sentence out of `text` that lies in a later occurrence of a repeated span.
+    """Cut every word out of `text` that lies in a later occurrence of a repeated span.
 
     Sentences end at a line feed, or at a stop that is followed by white space. Spans are compared
     by a 128-bit hash of their words. The first occurrence is that in the smallest id, and then
-    the earliest; repeats within one text count. A sentence goes with the white space after it,
+    the earliest; repeats within one text count. A word goes with the white space after it,
     and `removed` lists the byte ranges that went. Every row is returned, and a null text stays
     null. Repeated rows are one document: all of them get its result. A null id ranks last, long
     texts are hashed whole, and an empty table gives no rows. Other columns are kept, except one
     named `removed`.
     """
 
-    def hash_spans(batches):
-        return (_spans(slab, rule) for slab in slabs(batches, 4 << 20))
+    def hash_sentences(batches):
+        for slab in slabs(batches, 4 << 20):
+            words = Words(slab["content"])
+            yield _hashed(slab, words, *_sentence_spans(words, rule))
+
+    def hash_windows(batches):
+        for slab in slabs(batches):
+            words = Words(slab["content"])
+            firsts = first_words(slab, words)
+            yield _hashed(slab, words, firsts, firsts + rule.window_words)
 
     with workspace(docs.sparkSession) as work:
-        spans = save(docs.select(*key(), text_bytes()).mapInArrow(hash_spans, _SPAN_SCHEMA), work)
-        place = F.struct(*KEY, "start", "end")
+        texts = docs.select(*key(), text_bytes())
+        suspects = with_suspect_windows(texts, rule.window_words, work)
+        windows = suspects.mapInArrow(hash_windows, _SPAN_SCHEMA)
+        spans = save(texts.mapInArrow(hash_sentences, _SPAN_SCHEMA).union(windows), work)
         # Each slab enters only its own first occurrence of a span, so no hash is a hot key.
-        entrants = spans.where("NOT beaten").drop("beaten").repartition(*_HASH)
-        firsts = entrants.groupBy(*_HASH).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        later = entrants.join(firsts.where("n > 1"), _HASH).where(place != F.col("first"))
-        repeats = spans.where("beaten").select(*KEY, "start", "end")
-        return cut_text(docs, per_document(repeats.union(later.select(*repeats.columns))))
+        entrants = spans.where("NOT beaten").drop("beaten")
+        repeats = spans.where("beaten").select(*_PLACE)
+        for number in range(_PASSES):
+            share = entrants.where(F.pmod("hash_low", F.lit(_PASSES)) == number)
+            repeats = repeats.union(save(_later_occurrences(share), work))
+        return cut_text(docs, per_document(repeats))
 
 
-def _spans(slab: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
-    """The hashed spans of a slab. One that is `beaten` has an earlier occurrence in the slab."""
-    words = Words(slab["content"])
+def _later_occurrences(spans: DataFrame) -> DataFrame:
+    """The places of all spans but the first of each hash."""
+    spans, place = spans.repartition(*_HASH), F.struct(*_PLACE)
+    firsts = spans.groupBy(*_HASH).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    later = spans.join(firsts.where("n > 1").hint("shuffle_hash"), _HASH)
+    return later.where(place != F.col("first")).select(*_PLACE).sortWithinPartitions(*_PLACE)
+
+
+def _sentence_spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end, exclusive, of each span of whole sentences."""
     bounds = _sentence_bounds(words)
     firsts, ends = (bounds[edge] for edge in _sliding_spans(words.spaced_bounds[bounds], rule))
     in_one_text = words.owners[firsts] == words.owners[ends - 1]
-    firsts, ends = firsts[in_one_text], ends[in_one_text]
-    owners = words.owners[firsts]
+    return firsts[in_one_text], ends[in_one_text]
+
 
+def _hashed(
+    slab: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    """The hashed spans of a slab. One that is `beaten` has an earlier occurrence in the slab."""
+    owners = words.owners[firsts]
     digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(firsts, ends)))
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     next_starts = np.append(words.starts, len(words.data))[ends]

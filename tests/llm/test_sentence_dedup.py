@@ -1,4 +1,5 @@
 import re
+from itertools import accumulate
 
 import pytest
 
@@ -31,7 +32,7 @@ def spans(own, rule):
         backwards = ((first, at + 1) for first in range(at, -1, -1))
         for candidates in (onwards, backwards):
             found.add(next((span for span in candidates if is_span(*span)), None))
-    return [(span, wording(*span)) for span in sorted(found - {None})]
+    return found - {None}
 
 
 @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 60, 10**6)])
@@ -39,10 +40,15 @@ def test_awkward_rows_keep_only_first_occurrences(docs, rule):
     seen, cleaned = set(), {}
     for doc_id, text in sorted({row[:2] for row in odd_rows()}, key=lambda row: nulls_last(row[0])):
         own, gone = sentences(text or ""), set()
-        for span, wording in spans(own, rule):
-            gone.update(range(*span) if wording in seen else ())
+        spaced, bare = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", text or ""), words(text)
+        bounds = list(accumulate((len(words(sentence)) for sentence in own), initial=0))
+        places = {(bounds[first], bounds[end]) for first, end in spans(own, rule)}
+        places |= {(end - 50, end) for end in range(50, len(bare) + 1)}
+        for first, end in sorted(places):
+            wording = " ".join(bare[first:end])
+            gone.update(range(first, end) if wording in seen else ())
             seen.add(wording)
-        kept = "".join(sentence for n, sentence in enumerate(own) if n not in gone)
+        kept = "".join(word for n, word in enumerate(spaced) if n not in gone)
         cleaned[doc_id, text] = text and text.removesuffix("".join(own)) + kept
     assert_same_rows(
         remove_repeated_sentences(docs, rule).select("doc_id", "text", "row", "`a.b`"),
@@ -60,6 +66,15 @@ def test_a_passage_goes_but_short_sentences_that_recur_stay(spark):
     assert_same_rows(cleaned, [(0, texts[0]), (1, "Yes. No. Why? Other.\nDone.")])
 
 
+@pytest.mark.parametrize(("n_words", "goes"), [(49, False), (51, True)])
+def test_a_passage_that_starts_and_ends_inside_sentences(spark, n_words, goes):
+    passage = "".join(f"word{n}. " if n == 25 else f"word{n} " for n in range(n_words))
+    texts = [f"Opening {n} {passage}{n} closes it." for n in range(4)]
+    cleaned = remove_repeated_sentences(table(spark, enumerate(texts))).select("doc_id", "text")
+    later = [text.replace(passage, "") if goes else text for text in texts[1:]]
+    assert_same_rows(cleaned, list(enumerate([texts[0], *later])))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
     assert_same_rows(remove_repeated_sentences(table(spark, rows)).select("doc_id", "text"), rows)
