@@ -2,10 +2,12 @@
 
 import math
 import os
-from contextlib import contextmanager, redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
+from threading import Event
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,6 +50,31 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def with_shuffled_bytes(spark, job):
+    """The rows of the DataFrame that `job` returns, and the size of the shuffle files it wrote."""
+    folder, done = Path(spark.conf.get("spark.local.dir")), Event()
+    pattern = "blockmgr-*/*/shuffle_*.data"
+    earlier = set(folder.glob(pattern))
+
+    def watch():
+        sizes, is_last = {}, False
+        while not is_last:
+            is_last = done.wait(0.1)
+            for path in set(folder.glob(pattern)) - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+        return sum(sizes.values())
+
+    keep_files = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}
+    with ThreadPoolExecutor() as pool, settings(spark, keep_files):
+        n_bytes = pool.submit(watch)
+        try:
+            rows = rows_of(job())
+        finally:
+            done.set()
+    return rows, n_bytes.result()
+
+
 def rows_of(frame):
     """A DataFrame's rows as tuples. Arrow keeps timestamps as instants."""
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))

@@ -13,7 +13,7 @@ from termloom.operators.edit_distance import nearest_within_two_edits, one_edit_
 from termloom.operators.set_similarity import similar_sets
 from termloom.runtime import local_table
 from tests.brute_force.published import connected, within
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings, with_shuffled_bytes
 
 LETTERS = "ab𝛽1"
 HAN = [chr(0x4E00 + number) for number in range(300)]
@@ -120,3 +120,14 @@ def test_similar_sets_are_found_exactly(spark, threshold, comparisons_per_row):
         found.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "jaccard"),
         [(a, b, float(jaccard)) for a, b, jaccard in scored if jaccard >= threshold],
     )
+
+
+def test_splitting_blocks_does_not_shuffle_the_sets_again(spark):
+    rng = random.Random(3)
+    elements = [rng.getrandbits(60) for _ in range(2000)]
+    sets = [rng.sample(elements, 20) for _ in range(3000)]
+    table = local_table(spark, enumerate([*sets, sets[0][1:]]), "id int, elements array<long>")
+    with settings(spark, {"termloom.broadcastBytes": "200000"}):
+        rows, n_bytes = with_shuffled_bytes(spark, lambda: similar_sets(table, Fraction(4, 5)))
+    assert rows == [(0, 3000, 0.95)]
+    assert 0 < n_bytes < 1300 * len(sets)
