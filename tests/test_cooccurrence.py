@@ -5,7 +5,7 @@ from itertools import combinations
 from termloom.analysis import cooccurrence
 from termloom.operators.joins import pairs_within
 from termloom.runtime import local_table
-from tests.helpers import assert_same_rows, settings
+from tests.helpers import assert_same_rows, settings, with_shuffled_bytes
 
 
 def test_any_number_of_outsized_samples_is_spared(spark, monkeypatch):
@@ -34,3 +34,15 @@ def test_any_number_of_outsized_samples_is_spared(spark, monkeypatch):
             [(f"{a:04d}", f"{b:04d}", n) for (a, b), n in counts.items() if n > 1],
         )
     assert sum(pairs.count() for pairs in formed) < all_pairs / 20
+
+
+def test_small_samples_are_shuffled_once(spark):
+    resolved = spark.range(0, 30_000, 1, 4).selectExpr(
+        "string(null) AS source_name",
+        "'study' AS study",
+        "string(id div 3) AS bioentity",
+        "string(id % 2) AS object_id",
+    )
+    rows, n_bytes = with_shuffled_bytes(spark, lambda: cooccurrence.recurring_pairs(resolved))
+    assert rows == [("0", "1", 10_000, 10_000, 10_000, 1.0)]
+    assert 0 < n_bytes < 60 * 10_000
