@@ -18,11 +18,14 @@ from termloom.functions.text import label_key, tokens
 from termloom.operators.grouping import count_few
 from termloom.operators.joins import Lookup, lookup_join
 from termloom.operators.ordering import in_range_blocks, number_rows
-from termloom.runtime import materialize, with_row_ids
+from termloom.runtime import materialize, materialize_columns
 
 # Terms are exchanged within random groups of about this many claims.
 _CLAIMS_PER_DRAW = 1000
 
+_EXAMPLE = ["id", "is_drawn"]
+_AGREEING = "nvl(array_size(array_remove(sources, source_name)), 0)"
+
 # The inputs of the regression.
 _EVIDENCE = (
     "log1p(agreeing_sources)",
@@ -42,12 +45,16 @@ def rank_suspects(published: DataFrame) -> DataFrame:
     largest share of them that has one of this label's words. `category_fit` is the share of the
     category's other mappings that use the term's prefix.
     """
-    claims = Lookup.of(
+    links = materialize_columns(
         with_label(published)
         .groupBy("label", "source_name", "object_id")
         .agg(F.max(label_key("subject_category")).alias("category"))
-    )
-    examples = materialize(_with_evidence(with_row_ids(_real_and_drawn(claims)), claims.rows))
+        .groupBy("label", "object_id")
+        .agg(F.collect_list(F.struct("source_name", "category")).alias("claims"))
+    ).withColumn("sources", F.array_compact("claims.source_name"))
+    claims = links.select("label", "object_id", "sources", F.inline("claims"))
+    links = links.drop("claims")
+    examples = materialize_columns(_with_evidence(_real_and_drawn(claims), claims, links))
     suspicion = F.lit(0.5)
     if examples.select("is_drawn").distinct().count() == 2:
         evidence = [F.expr(expression) for expression in _EVIDENCE]
@@ -74,64 +81,61 @@ def rank_suspects(published: DataFrame) -> DataFrame:
     )
 
 
-def _real_and_drawn(claims: Lookup) -> DataFrame:
-    """Every claim, and a copy with the term of its neighbour in a random order."""
+def _real_and_drawn(claims: DataFrame) -> DataFrame:
+    """Every claim, stored with an `id` and the term `drawn` from the next in a random order."""
+    labels = claims.groupBy("label").agg(count_few("source_name").alias("label_sources"))
+    claims = claims.withColumn("agreeing_sources", F.expr(_AGREEING)).drop("sources")
     shuffled = F.xxhash64("label", "source_name", "object_id")
-    n_draws = 1 + claims.n_rows // _CLAIMS_PER_DRAW
+    n_draws = 1 + claims.count() // _CLAIMS_PER_DRAW
     draw = Window.partitionBy(F.pmod(shuffled, F.lit(n_draws))).orderBy(shuffled)
-    return (
-        claims.rows.withColumn("drawn", F.nullif(F.lead("object_id").over(draw), "object_id"))
-        .selectExpr(
-            "label",
-            "source_name",
-            "category",
-            "stack(2, object_id, 0, drawn, 1) AS (object_id, is_drawn)",
-        )
-        .where(F.isnotnull("object_id"))
+    return materialize_columns(
+        lookup_join(claims, labels, ["label"])
+        .withColumn("drawn", F.nullif(F.lead("object_id").over(draw), "object_id"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _with_evidence(examples: DataFrame, claims: DataFrame) -> DataFrame:
-    links = Lookup.of(
-        claims.groupBy("label", "object_id").agg(F.collect_set("source_name").alias("sources"))
+def _with_evidence(draws: DataFrame, claims: DataFrame, links: DataFrame) -> DataFrame:
+    """An example for each claim and each drawn term. Only real ones keep their texts."""
+    real = draws.withColumn("is_drawn", F.lit(0))
+    drawn = draws.withColumns({"is_drawn": F.lit(1), "object_id": F.col("drawn")})
+    real, drawn = (own.drop("drawn").where(F.isnotnull("object_id")) for own in (real, drawn))
+    wording = _shared_wording(real.union(drawn), links)
+
+    drawn = Lookup(links).join(drawn, ["label", "object_id"], "left")
+    drawn = drawn.withColumns(
+        {"agreeing_sources": F.expr(_AGREEING), "own_label": F.isnotnull("sources").cast("int")}
     )
-    labels = claims.groupBy("label").agg(count_few("source_name").alias("label_sources"))
-    terms = links.rows.groupBy("object_id").agg(F.count("*").alias("term_labels"))
+    rows = real.withColumn("own_label", F.lit(1)).unionByName(drawn.drop("sources"))
+
     prefix = prefix_of("object_id").alias("prefix")
     in_category = F.sum("count").over(Window.partitionBy("category")).alias("in_category")
-    categories = claims.groupBy("category", prefix).count().select("*", in_category)
-
-    rows = links.join(examples.select("*", prefix), ["label", "object_id"], "left")
-    rows = lookup_join(lookup_join(rows, labels, ["label"]), terms, ["object_id"])
-    categories = materialize(categories)
-    rows = Lookup(categories.drop("in_category")).join(rows, ["category", "prefix"], "left")
+    categories = materialize(claims.groupBy("category", prefix).count().select("*", in_category))
+    by_prefix = Lookup(categories.drop("in_category"))
+    rows = by_prefix.join(rows.select("*", prefix), ["category", "prefix"], "left")
     rows = lookup_join(rows, categories.select("category", "in_category").distinct(), ["category"])
-    return (
-        rows.join(_shared_wording(examples, links.rows), "id", "left")
-        .selectExpr(
-            "*",
-            "nvl(array_size(array_remove(sources, source_name)), 0) AS agreeing_sources",
-            "int(sources IS NOT NULL) AS own_label",
-        )
-        .selectExpr(
-            "label",
-            "source_name",
-            "object_id",
-            "is_drawn",
-            "agreeing_sources",
-            "label_sources - 1 - agreeing_sources AS dissenting_sources",
-            "term_labels - own_label AS other_labels",
-            "nvl(try_divide(worded_alike - own_label, term_labels - own_label), 0) AS wording_fit",
-            "(nvl(count, 0) + is_drawn) / (in_category + 1) AS category_fit",
-        )
+    texts = ("label", "source_name", "object_id")
+    rows = rows.withColumns({name: F.when(F.col("is_drawn") == 0, F.col(name)) for name in texts})
+    return rows.join(wording.hint("merge"), _EXAMPLE).selectExpr(
+        *texts,
+        "is_drawn",
+        "agreeing_sources",
+        "label_sources - 1 - agreeing_sources AS dissenting_sources",
+        "term_labels - own_label AS other_labels",
+        "nvl(try_divide(worded_alike - own_label, term_labels - own_label), 0) AS wording_fit",
+        "(nvl(count, 0) + is_drawn) / (in_category + 1) AS category_fit",
     )
 
 
 def _shared_wording(examples: DataFrame, links: DataFrame) -> DataFrame:
-    """Per example, the most labels of its term that have any one word of its label."""
-    word = F.explode(F.array_distinct(tokens("label"))).alias("word")
+    """Per example, its term's labels, and the most of them that have any one word of its label."""
+    # Every label is given the empty word too, whose count is then that of the term's labels.
+    word = F.explode(F.array_append(F.array_distinct(tokens("label")), "")).alias("word")
     term_words = links.select("object_id", word).groupBy("object_id", "word").count()
-    matched = lookup_join(
-        examples.select("id", "object_id", word), term_words, ["object_id", "word"]
+    matched = Lookup(materialize_columns(term_words)).join(
+        examples.select(*_EXAMPLE, "object_id", word), ["object_id", "word"]
+    )
+    return matched.groupBy(_EXAMPLE).agg(
+        F.max("count").alias("term_labels"),
+        F.max(F.when(F.col("word") != "", F.col("count"))).alias("worded_alike"),
     )
-    return matched.groupBy("id").agg(F.max("count").alias("worded_alike"))

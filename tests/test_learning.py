@@ -19,7 +19,14 @@ from termloom.runtime import local_table, materialize
 from termloom.tables import Tables
 from tests.brute_force.data import Data, grouped, mapping_key, prefix, trim
 from tests.brute_force.published import winner
-from tests.helpers import assert_same_rows, rows_of, sample_data, settings, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    rows_of,
+    sample_data,
+    settings,
+    with_shuffled_bytes,
+    write_tables,
+)
 
 
 def is_held_out(label):
@@ -205,3 +212,16 @@ def test_every_unmapped_odd_label_gets_one_topic(spark, odd):
     backlog = Counter(row.label for row in odd.untagged if row.label not in odd.claims)
     topics = learning.cluster_backlog_topics(spark, odd.folder).where("topic_id >= 0")
     assert_same_rows(topics.select("label", "n_records"), backlog.items())
+
+
+def test_evidence_for_suspects_takes_few_shuffles_of_the_labels(spark):
+    published = spark.range(0, 4000, 1, 4).selectExpr(
+        "'source' AS source_name",
+        "sha2(string(id), 512) AS subject_label",
+        "'kind' AS subject_category",
+        "concat('T:', id div 2) AS object_id",
+    )
+    with settings(spark, {"termloom.broadcastBytes": "10000"}):
+        rows, n_bytes = with_shuffled_bytes(spark, lambda: rank_suspects(published))
+    assert Counter(row[5:9] for row in rows) == {(0, 0, 1, 0.0): 4000}
+    assert 0 < n_bytes < 2600 * 4000
