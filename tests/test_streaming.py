@@ -21,7 +21,7 @@ from termloom.streaming.mappings import LabelConflictAlerts
 from termloom.tables import Tables
 from tests.brute_force import expectation, files
 from tests.brute_force.data import Data
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, with_shuffled_bytes
 
 JOBS = all_jobs()
 ANNOTATION_STREAMS = [name for name in JOBS if name.startswith("stream_") and "files" not in name]
@@ -188,3 +188,23 @@ def test_a_small_batch_reads_little_of_the_history(spark, odd, tmp_path, monkeyp
         job.apply(tables["annotations"].where(batch), number)
     assert shares[-1] < 0.3
     assert_same_rows(job.result(), expectation(name)(odd))
+
+
+def test_tagged_arrivals_leave_the_stored_tagged_records_alone(spark, tmp_path):
+    job = UntaggedFollowUps(spark, str(tmp_path))
+    records = spark.range(0, 20_000, 1, 4).selectExpr(
+        "id AS record_id",
+        "'source' AS source_name",
+        "'value' AS property_value",
+        "if(id = 0, null, md5(string(id))) AS semantic_tag",
+        "timestamp_seconds(id) AS submitted_at",
+    )
+    job.apply(records.where("record_id != 1"), 0)
+
+    def deliver_late():
+        job.apply(records.where("record_id = 1"), 1)
+        return job.result().select("record_id", "followup_record_id", "wait_seconds")
+
+    rows, n_bytes = with_shuffled_bytes(spark, deliver_late)
+    assert rows == [(0, 1, 1)]
+    assert 0 < n_bytes < 20_000
