@@ -3,13 +3,16 @@ import random
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
 
 from termloom.llm.key_counts import frequent_keys
+from termloom.llm.key_kinds import NumberKeys
 from termloom.llm.language_model import fit, read
+from termloom.llm.packets import pack_parts, unpack_parts
 from termloom.llm.suffix_tree import Growth
 from tests.brute_force.data import grouped
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, with_shuffled_bytes
 from tests.llm.brute_force import lower_words, nulls_last
 from tests.llm.corpus import odd_rows, table
 
@@ -131,6 +134,25 @@ def test_counts_are_exact_over_several_passes(spark):
     assert 0 < expected.count() < rows.distinct().count()
 
 
+def test_a_large_vocabulary_is_not_shuffled_word_by_word(spark):
+    words = "transform(sequence(1, 1000), n -> hex(id * 1000 + n))"
+    docs = spark.range(0, 200, 1, 4).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    rows, n_bytes = with_shuffled_bytes(spark, lambda: fit(docs, Growth(depth=1)).score(docs))
+    assert sorted(row[:3] for row in rows) == [(n, 1001, 1001) for n in range(200)]
+    assert 0 < n_bytes < 30 * 200_000
+
+
+@pytest.mark.parametrize("bits", [1, 20, 40, 63])
+def test_keys_of_any_width_are_counted_and_packed_exactly(bits):
+    rng = np.random.default_rng(0)
+    values = np.append(rng.integers(0, 2**bits, 20), [2**bits - 1, -(bits // 63)])
+    keys = rng.choice(values, (2, 3000))
+    distinct, counts = NumberKeys("ab").counted(keys)
+    assert sorted(zip(zip(*distinct), counts)) == sorted(Counter(zip(*keys)).items())
+    unpacked, bounds = unpack_parts(pack_parts(keys, np.array([0, 1, 700, 3000])), 2)
+    assert unpacked.tolist() == keys.tolist() and bounds.tolist() == [0, 1, 700, 3000]
+
+
 def test_empty_tables(spark, no_docs):
     model = fit(no_docs)
     assert not rows_of(model.score(no_docs))
