@@ -10,6 +10,7 @@ import pytest
 from termloom.operators import edit_distance
 from termloom.operators.blocking import candidate_pairs
 from termloom.operators.edit_distance import nearest_within_two_edits, one_edit_links
+from termloom.operators.joins import Lookup
 from termloom.operators.set_similarity import similar_sets
 from termloom.runtime import local_table
 from tests.brute_force.published import connected, within
@@ -122,7 +123,14 @@ def test_similar_sets_are_found_exactly(spark, threshold, comparisons_per_row):
     )
 
 
-def test_splitting_blocks_does_not_shuffle_the_sets_again(spark):
+def test_splitting_blocks_does_not_shuffle_the_sets_again(spark, monkeypatch):
+    join, joined = Lookup.join, []
+
+    def recording(lookup, *arguments):
+        joined.extend(lookup.rows.columns)
+        return join(lookup, *arguments)
+
+    monkeypatch.setattr(Lookup, "join", recording)
     rng = random.Random(3)
     elements = [rng.getrandbits(60) for _ in range(2000)]
     sets = [rng.sample(elements, 20) for _ in range(3000)]
@@ -131,3 +139,5 @@ def test_splitting_blocks_does_not_shuffle_the_sets_again(spark):
         rows, n_bytes = with_shuffled_bytes(spark, lambda: similar_sets(table, Fraction(4, 5)))
     assert rows == [(0, 3000, 0.95)]
     assert 0 < n_bytes < 1300 * len(sets)
+    # The sets are looked up only to verify candidates, once for each side.
+    assert joined.count("elements") == 2
