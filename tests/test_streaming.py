@@ -7,6 +7,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from termloom.plans import all_jobs
 from termloom.settings import Source
@@ -21,7 +22,7 @@ from termloom.streaming.mappings import LabelConflictAlerts
 from termloom.tables import Tables
 from tests.brute_force import expectation, files
 from tests.brute_force.data import Data
-from tests.helpers import assert_same_rows, with_shuffled_bytes
+from tests.helpers import assert_same_rows, settings, with_shuffled_bytes
 
 JOBS = all_jobs()
 ANNOTATION_STREAMS = [name for name in JOBS if name.startswith("stream_") and "files" not in name]
@@ -208,3 +209,39 @@ def test_tagged_arrivals_leave_the_stored_tagged_records_alone(spark, tmp_path):
     rows, n_bytes = with_shuffled_bytes(spark, deliver_late)
     assert rows == [(0, 1, 1)]
     assert 0 < n_bytes < 20_000
+
+
+def test_tagged_records_that_nothing_waits_for_are_never_shuffled(spark, tmp_path):
+    job = UntaggedFollowUps(spark, str(tmp_path))
+    records = spark.range(0, 40_000, 1, 4).selectExpr(
+        "id AS record_id",
+        "'source' AS source_name",
+        "md5(string(id div 2)) AS property_value",
+        "if(id IN (0, 3), null, md5(string(-id))) AS semantic_tag",
+        "timestamp_seconds(id div 2) AS submitted_at",
+    )
+
+    def deliver():
+        for number in range(2):
+            job.apply(records.where(f"record_id % 2 = {number}"), number)
+        return job.result().select("record_id", "followup_record_id", "wait_seconds")
+
+    with settings(spark, {"termloom.broadcastBytes": "50000"}):
+        rows, n_bytes = with_shuffled_bytes(spark, deliver)
+    assert_same_rows(rows, [(0, 1, 0), (3, 2, 0)])
+    assert 0 < n_bytes < 200_000
+
+
+def test_a_backfill_may_keep_a_file_open_for_every_delivery(spark, odd, tmp_path, monkeypatch):
+    write, limits = DataFrameWriter.parquet, []
+
+    def watched(writer, path, **options):
+        if path.endswith("entry/rows"):
+            limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    name = "stream_source_health"
+    assert_same_rows(JOBS[name](spark, odd.folder, str(tmp_path)), expectation(name)(odd))
+    assert limits[0] > len(list(tmp_path.glob("landing/delivery=*"))) == 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
