@@ -1,10 +1,13 @@
 import re
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
+from termloom.llm import sentence_dedup
 from termloom.llm.sentence_dedup import SpanRule, remove_repeated_sentences
-from tests.helpers import assert_same_rows
+from termloom.llm.spans import cut_text, joined_up
+from tests.helpers import assert_same_rows, settings
 from tests.llm.brute_force import nulls_last, words
 from tests.llm.corpus import odd_rows, table
 
@@ -75,6 +78,37 @@ def test_a_passage_that_starts_and_ends_inside_sentences(spark, n_words, goes):
     assert_same_rows(cleaned, list(enumerate([texts[0], *later])))
 
 
+@pytest.mark.parametrize("n_tasks", [1, 4])
+def test_a_repeated_passage_reaches_its_text_as_one_range(spark, monkeypatch, n_tasks):
+    text, n_ranges = " ".join(f"word{n}" for n in range(1000)), []
+
+    def watched(docs, found):
+        n_ranges.extend(len(row.spans) for row in found.collect())
+        return cut_text(docs, found)
+
+    monkeypatch.setattr(sentence_dedup, "cut_text", watched)
+    copies = spark.range(0, 4, 1, n_tasks).selectExpr("id AS doc_id", f"'{text}' AS text")
+    cleaned = remove_repeated_sentences(copies).select("doc_id", "text")
+    assert_same_rows(cleaned, [(0, text), (1, ""), (2, ""), (3, "")])
+    assert n_ranges == [1, 1, 1]
+
+
+def test_a_passage_whose_repeats_fill_several_batches_is_one_removed_run(spark):
+    text = " ".join(f"word{n}" for n in range(300))
+    copies = spark.range(0, 2, 1, 2).selectExpr("id AS doc_id", f"'{text}' AS text")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        removed = remove_repeated_sentences(copies).selectExpr("doc_id", "inline(removed)")
+        assert_same_rows(removed, [(1, 0, len(text))])
+
+
+def test_ranges_are_joined_only_within_a_text_and_without_a_gap():
+    rows = [(1, 0, 9, 12), (2, 0, 0, 4), (1, 0, 2, 3), (1, 0, 13, 20), (1, 0, 0, 9), (1, -5, 1, 20)]
+    batch = pa.record_batch(list(map(list, zip(*rows))), ["doc", "variant", "start", "end"])
+    joined = [tuple(row.values()) for row in joined_up(batch).to_pylist()]
+    assert joined == [(1, -5, 1, 20), (1, 0, 0, 12), (1, 0, 13, 20), (2, 0, 0, 4)]
+    assert len(joined_up(batch[:0])) == 0
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
     assert_same_rows(remove_repeated_sentences(table(spark, rows)).select("doc_id", "text"), rows)
